@@ -1,0 +1,73 @@
+"""Approximate thermodynamic properties of the usual supermarket refrigerants."""
+
+import math
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class Saturation(NamedTuple):
+    """One boiling point: °C, absolute bar, and the enthalpy of liquid and vapour in kJ/kg."""
+
+    temp: float
+    pressure: float
+    liquid: float
+    vapour: float
+
+
+@dataclass(frozen=True)
+class Refrigerant:
+    """A saturation table, and the vapour's heat capacity in kJ/(kg K) on each side of the cycle."""
+
+    name: str
+    table: tuple[Saturation, ...]
+    suction_heat_capacity: float
+    discharge_heat_capacity: float
+
+    def saturated(self, quantity: str, pressure: str) -> Column:
+        """A field of `Saturation` at the pressure in a column; null outside the table."""
+        segments = []
+        for low, high in pairwise(self.table):
+            start, end = getattr(low, quantity), getattr(high, quantity)
+            slope = (end - start) / math.log(high.pressure / low.pressure)
+            segments.append(
+                f"WHEN {pressure} BETWEEN {low.pressure}D AND {high.pressure}D "
+                f"THEN {start}D + {slope}D * ln({pressure} / {low.pressure}D)"
+            )
+        return F.expr(f"CASE {' '.join(segments)} END")
+
+
+# Rounded values, on the scale on which saturated liquid at 0 °C has 200 kJ/kg.
+REFRIGERANTS = (
+    Refrigerant(
+        name="R134a",
+        table=(
+            Saturation(-40, 0.51, 148, 374),
+            Saturation(-20, 1.33, 174, 387),
+            Saturation(0, 2.93, 200, 399),
+            Saturation(20, 5.72, 227, 410),
+            Saturation(40, 10.17, 256, 419),
+            Saturation(60, 16.82, 288, 427),
+            Saturation(70, 21.17, 304, 429),
+        ),
+        suction_heat_capacity=0.88,
+        discharge_heat_capacity=1.12,
+    ),
+    Refrigerant(
+        name="R404A",
+        table=(
+            Saturation(-50, 0.81, 134, 338),
+            Saturation(-40, 1.31, 147, 344),
+            Saturation(-20, 3.00, 173, 355),
+            Saturation(0, 6.00, 200, 366),
+            Saturation(20, 10.84, 229, 375),
+            Saturation(40, 18.15, 260, 380),
+            Saturation(50, 22.96, 277, 381),
+        ),
+        suction_heat_capacity=0.85,
+        discharge_heat_capacity=1.12,
+    ),
+)

@@ -1,0 +1,11 @@
+"""Splitting incoming rows into those that pass and those that are set aside."""
+
+from pyspark.sql import Column, DataFrame
+
+REJECTION_REASON = "rejection_reason"
+
+
+def screen(rows: DataFrame, failed_check: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which `failed_check` is null, and the others with it as `rejection_reason`."""
+    rejected = rows.withColumn(REJECTION_REASON, failed_check).dropna(subset=REJECTION_REASON)
+    return rows.where(failed_check.isNull()), rejected
