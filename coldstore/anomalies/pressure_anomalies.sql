@@ -14,9 +14,8 @@ centred as (
 )
 select
     *,
-    (pressure_bar - median_bar) / nullif(
-        1.4826 * median(abs(pressure_bar - median_bar)) over (partition by installation_id, measure),
-        0
-    ) as robust_z
+    (pressure_bar - median_bar)
+        / nullif(1.4826 * median(abs(pressure_bar - median_bar)) over series, 0) as robust_z
 from centred
+window series as (partition by installation_id, measure)
 qualify abs(robust_z) > 3

@@ -12,7 +12,9 @@ select
     min(minute) as started_at,
     count(distinct minute) as duration_min,
     date_diff(
-        'minute', lag(started_at) over (partition by installation_id order by started_at), started_at
+        'minute',
+        lag(started_at) over (partition by installation_id order by started_at),
+        started_at
     ) as minutes_since_previous,
     max(temp_cabinet) as peak_temp_cabinet,
     case

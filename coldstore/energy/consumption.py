@@ -20,7 +20,9 @@ from coldstore.sources.tables import STORE
 
 def daily_intensity(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Each listed store's daily energy, also per square metre. Missing minutes add nothing."""
-    days = readings.groupBy(STORE, day_of().alias("day")).agg(integrated_energy().alias("daily_kwh"))
+    days = readings.groupBy(STORE, day_of().alias("day")).agg(
+        integrated_energy().alias("daily_kwh")
+    )
     return days.join(stores, STORE).select(
         *days.columns, per_square_meter("daily_kwh").alias("energy_per_sqm")
     )
@@ -49,10 +51,10 @@ def accumulate_energy(readings: DataFrame, power_at_instant: Column) -> DataFram
     """
     instants = readings.groupBy(STORE, "timestamp_utc").agg(power_at_instant.alias("power_kw"))
     totals = running_total(
-        instants, [STORE], "timestamp_utc", block=hour_number(), amount="power_kw", name="kw_minutes"
+        instants, [STORE], "timestamp_utc", block=hour_number(), amount="power_kw", name="kw_sum"
     )
     return totals.select(
-        *instants.columns, (F.col("kw_minutes") / READINGS_PER_HOUR).alias("cumulative_kwh")
+        *instants.columns, (F.col("kw_sum") / READINGS_PER_HOUR).alias("cumulative_kwh")
     )
 
 

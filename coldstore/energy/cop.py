@@ -6,13 +6,18 @@ cancels out of their ratio. Pressures are taken as absolute, and the liquid as l
 condenser just saturated. The property tables are coarse: expect errors of several percent.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstore.energy.refrigerants import (
+    DISCHARGE_HEAT_CAPACITY,
+    SATURATION_TABLES,
+    SUCTION_HEAT_CAPACITY,
+    with_saturation,
+)
 from coldstore.functions import grades
 from coldstore.functions.clock import MINUTES_PER_HOUR, hour_number, hour_start, month_of
 from coldstore.functions.minute_masks import minute_mask
-from coldstore.functions.refrigerants import REFRIGERANTS, Refrigerant
 from coldstore.functions.validation import USABLE_QUALITIES
 from coldstore.operators.picking import first_per_key
 from coldstore.operators.readings import active
@@ -58,8 +63,7 @@ def monthly_cop(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """
     energy = F.col("power_consumption_kw") * F.col("minutes") / MINUTES_PER_HOUR
     candidates = (
-        cooling_hours(readings)
-        .select("*", F.inline(F.array(*map(_cycle, REFRIGERANTS))))
+        _with_cycle(cooling_hours(readings))
         .where((F.col("cop") > 0) & (F.col("cop") < F.col("carnot")))
         .groupBy(STORE, month_of(hour_start("hour")).alias("report_month"), "refrigerant")
         .agg(
@@ -86,22 +90,23 @@ def monthly_cop(readings: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _cycle(refrigerant: Refrigerant) -> Column:
-    """An hour's COP and its limit, supposing that the plant runs on this refrigerant."""
-    evaporating = refrigerant.saturated("temp", "pressure_suction")
-    condensing = refrigerant.saturated("temp", "pressure_discharge")
-    liquid = refrigerant.saturated("liquid", "pressure_discharge")
-    drawn_in = refrigerant.saturated("vapour", "pressure_suction") + (
-        F.greatest(F.col("temp_suction") - evaporating, F.lit(0)) * refrigerant.suction_heat_capacity
-    )
-    compressed = refrigerant.saturated("vapour", "pressure_discharge") + (
-        (F.col("temp_discharge") - condensing) * refrigerant.discharge_heat_capacity
+def _with_cycle(hours: DataFrame) -> DataFrame:
+    """Each hour once per `refrigerant`, with the `cop` and `carnot` limit that it would imply."""
+    evaporating, condensing = F.col("evaporating_temp"), F.col("condensing_temp")
+    superheat = F.greatest(F.col("temp_suction") - evaporating, F.lit(0))
+    drawn_in = F.col("evaporating_vapour") + superheat * SUCTION_HEAT_CAPACITY
+    compressed = F.col("condensing_vapour") + (
+        (F.col("temp_discharge") - condensing) * DISCHARGE_HEAT_CAPACITY
     )
-    return F.struct(
-        F.lit(refrigerant.name).alias("refrigerant"),
-        F.abs(evaporating - F.col("temp_evaporator")).alias("mismatch"),
-        (F.try_divide(drawn_in - liquid, compressed - drawn_in) * INPUT_TO_REFRIGERANT).alias("cop"),
-        F.try_divide(evaporating + ZERO_CELSIUS_K, condensing - evaporating).alias("carnot"),
+    heat, work = drawn_in - F.col("condensing_liquid"), compressed - drawn_in
+    candidates = hours.withColumn("refrigerant", F.explode(F.lit(list(SATURATION_TABLES))))
+    candidates = with_saturation(candidates, "pressure_suction", "evaporating")
+    return with_saturation(candidates, "pressure_discharge", "condensing").withColumns(
+        {
+            "mismatch": F.abs(evaporating - F.col("temp_evaporator")),
+            "cop": F.try_divide(heat, work) * INPUT_TO_REFRIGERANT,
+            "carnot": F.try_divide(evaporating + ZERO_CELSIUS_K, condensing - evaporating),
+        }
     )
 
 

@@ -55,7 +55,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One typed row per distinct valid line, and the invalid lines. Headers and blanks are neither."""
+    """A typed row per distinct valid line, and the invalid lines. Headers and blanks drop out."""
     text = F.col("line_text")
     parts = F.split(text, ",")
     values = {

@@ -80,7 +80,8 @@ def meter_frame_decode(
     """Decode and store the meter's frames, and list every frame with its status."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_frames(warehouse, Inputs(spark, data_dir).read(METER_FRAMES))
-    decoded, malformed = (warehouse.table(each).read() for each in (METER_READINGS, REJECTED_FRAMES))
+    decoded = warehouse.table(METER_READINGS).read()
+    malformed = warehouse.table(REJECTED_FRAMES).read()
     status = F.coalesce(REJECTION_REASON, F.lit("ok")).alias("status")
     frames = decoded.unionByName(malformed, allowMissingColumns=True)
     return frames.select("frame_id", STORE, "polled_at", status, *STEPS_PER_UNIT)

@@ -22,5 +22,7 @@ scored as (
         cop_estimated > 2.5 as cop_ok
     from (${kpi_monthly}) join totals using (installation_id, report_month)
 )
-select *, len([ok for ok in [energy_ok, temp_ok, defrost_ok, uptime_ok, cop_ok] if ok]) as targets_met
+select
+    *,
+    len([ok for ok in [energy_ok, temp_ok, defrost_ok, uptime_ok, cop_ok] if ok]) as targets_met
 from scored

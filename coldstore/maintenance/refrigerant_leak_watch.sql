@@ -10,7 +10,9 @@ with minutes as (
     group by 1, 2
 ),
 summed as (
-    select *, sum(baseline - bar - 0.15) over (partition by installation_id order by minute) as total
+    select
+        *,
+        sum(baseline - bar - 0.15) over (partition by installation_id order by minute) as total
     from minutes
 ),
 charted as (

@@ -28,7 +28,7 @@ _REGULARISATION = 0.1
 
 
 def case_files(failures: DataFrame, readings: DataFrame) -> DataFrame:
-    """The reports that have readings in the hour before, with that hour's symptoms as `features`."""
+    """The reports with readings in the hour before, and that hour's symptoms as `features`."""
     look_back = LookBack(failures, hours=1)
     instants = (
         with_symptoms(look_back.near(readings))
@@ -43,7 +43,9 @@ def case_files(failures: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(*weighted_symptoms("recency"))
     )
     features = array_to_vector(F.array(*hinged(SYMPTOMS))).alias("features")
-    return failures.join(symptoms, BREAKDOWN).select("failure_id", *BREAKDOWN, "failure_kind", features)
+    return failures.join(symptoms, BREAKDOWN).select(
+        "failure_id", *BREAKDOWN, "failure_kind", features
+    )
 
 
 def diagnose(solved: DataFrame, cases: DataFrame) -> DataFrame:

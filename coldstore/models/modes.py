@@ -56,9 +56,8 @@ def with_mode(hours: DataFrame, modes: int = MODES) -> DataFrame:
 def _fit(points: DataFrame, modes: int) -> KMeansModel:
     """Seeding is random and can leave a mode empty when few points differ; then it is repeated."""
     for passes in _SEEDING_PASSES:
-        model = KMeans(
-            k=modes, initSteps=passes, seed=passes, maxIter=100, tol=_SETTLED, predictionCol="mode_id"
-        ).fit(points)
+        kmeans = KMeans(k=modes, initSteps=passes, seed=passes, maxIter=100, tol=_SETTLED)
+        model = kmeans.setPredictionCol("mode_id").fit(points)
         sizes = [size for size in model.summary.clusterSizes if size]
         if len(sizes) == modes or len(sizes) == points.select(*FEATURES).distinct().count():
             break

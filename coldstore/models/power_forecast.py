@@ -124,7 +124,7 @@ def hourly_power_forecast(
     hold_out_start: datetime = HOLD_OUT_START,
     hold_out_end: datetime = HOLD_OUT_END,
 ) -> DataFrame:
-    """Learn from the past, and forecast each store's power for every hour of the hold-out period."""
+    """Learn from the past, and forecast each store's hourly power in the hold-out period."""
     examples = materialize(hourly_examples(Inputs(spark, data_dir).readings))
     past = examples.where(F.col("hour") < moment(hold_out_start))
     forecasts = forecast(past, examples.where(during(hold_out_start, hold_out_end, "hour")))

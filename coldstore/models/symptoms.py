@@ -42,7 +42,7 @@ def with_symptoms(readings: DataFrame) -> DataFrame:
 
 
 def weighted_symptoms(weight: str) -> list[Column]:
-    """Aggregates: each symptom's mean under a weight, so that the latest readings can count most."""
+    """Aggregates: each symptom's weighted mean, so that the latest readings can count most."""
     return [
         F.expr(
             f"try_divide(sum({name} * {weight}), sum(IF({name} IS NULL, 0, {weight}))) AS {name}"

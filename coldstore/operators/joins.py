@@ -56,7 +56,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / rows.agg(F.count("*")).scalar()
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     return counts.select(*keys, F.ceil(share * pieces).cast("int").alias("_salts")).where(
         F.col("_salts") > 1
     )

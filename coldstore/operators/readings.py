@@ -38,4 +38,4 @@ def within_days(readings: DataFrame, first: date, last: date | None = None) -> D
 
 def by_measure(readings: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One (`measure`, `value`) row for each non-null value in the given sensor columns."""
-    return readings.unpivot(list(ids), list(measures), "measure", "value").where("value IS NOT NULL")
+    return readings.unpivot(list(ids), list(measures), "measure", "value").dropna(subset="value")

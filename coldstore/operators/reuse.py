@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from coldstore.sources.folders import checkpoint_folder
+from coldstore.sources.folders import Location, checkpoint_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,10 +19,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write `rows` to the shared checkpoint folder for the length of a block.
+
+    Unlike `materialize` it cleans up at once, which a stream that runs for months needs.
+    """
+    spark = rows.sparkSession
+    with Location(spark, checkpoint_folder(spark)).work_folder() as folder:
+        rows.write.parquet(str(folder / "rows"))
+        yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))

@@ -26,6 +26,11 @@ log = logging.getLogger(__name__)
 NEWEST_PARTITIONS = 10
 
 
+def open_stores(warehouse: Warehouse, data: Inputs) -> Table:
+    """The master table, loaded with the input's stores if the warehouse has none yet."""
+    return warehouse.table(STORES).fill_once(lambda: data.stores)
+
+
 def open_bronze(warehouse: Warehouse, data: Inputs) -> Table:
     """The bronze table, loaded with the input's readings if the warehouse has none yet."""
     return warehouse.table(READINGS).fill_once(lambda: data.readings)
@@ -38,8 +43,7 @@ def deploy(warehouse: Warehouse, data: Inputs, run_time: datetime) -> dict[str,
     not undo later loads.
     """
     tables = {definition.name: warehouse.table(definition) for definition in CORE_TABLES}
-    stores = tables[STORES.name].fill_once(lambda: data.stores).read()
-    readings = open_bronze(warehouse, data).read()
+    stores, readings = open_stores(warehouse, data).read(), open_bronze(warehouse, data).read()
     tables[KPIS.name].overwrite(gold_rows(readings, stores, run_time, "warehouse_deploy"))
     return {name: table.read() for name, table in tables.items()} | publish_dashboards(warehouse)
 

@@ -10,19 +10,17 @@ from coldstore.defaults import RESTATED_MONTH, RUN_TIME
 from coldstore.functions.clock import moment, month_of
 from coldstore.kpis.monthly import gold_rows, with_efficiency_ratio
 from coldstore.operators.reuse import materialize
-from coldstore.plans.deployment import open_bronze
+from coldstore.plans.deployment import open_bronze, open_stores
 from coldstore.plans.staging import merge_deliveries, new_readings, sound_deliveries
 from coldstore.sources.definitions import DAY_PARTITION
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import KPIS, READINGS, STAGING, STORE
+from coldstore.sources.tables import KPIS, READINGS, STAGING, STORE, STORES
 from coldstore.sources.warehouse import Table, Warehouse
 
 _STORE_MONTH = [STORE, "report_month"]
 
 
-def refresh(
-    warehouse: Warehouse, deliveries: DataFrame, stores: DataFrame, run_time: datetime
-) -> DataFrame:
+def refresh(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> DataFrame:
     """Merge the sound, unseen deliveries into bronze and recalculate the months they fall in.
 
     Returns the number of `new_readings` per store and month. Whole months are recalculated, since
@@ -32,7 +30,7 @@ def refresh(
     that stopped before the KPIs were written is finished by the next one.
     """
     bronze, gold = warehouse.table(READINGS), warehouse.table(KPIS)
-    journal = warehouse.journal("kpi_scheduled_refresh")
+    stores, journal = warehouse.table(STORES).read(), warehouse.journal("kpi_scheduled_refresh")
 
     def recalculate(added: DataFrame) -> DataFrame:
         counts = materialize(
@@ -53,7 +51,6 @@ def refresh(
         bronze.append(added)
         return recalculate(added)
 
-    bronze.recover()
     counts = journal.recover(finish_interrupted)
     sound = sound_deliveries(warehouse, deliveries, moment(run_time))
     counts.append(journal.run(new_readings(sound, bronze.read()), load))
@@ -84,9 +81,10 @@ def kpi_scheduled_refresh(
 ) -> DataFrame:
     """The scheduled run from staging to gold. Lists all KPIs, with the readings each gained."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    open_stores(warehouse, data)
     open_bronze(warehouse, data)
     gold = _open_gold(warehouse, data, run_time)
-    gained = refresh(warehouse, data.read(STAGING), data.stores, run_time)
+    gained = refresh(warehouse, data.read(STAGING), run_time)
     return (
         gold.read()
         .join(gained, _STORE_MONTH, "left")

@@ -60,7 +60,8 @@ def silver_promotion(
     """Promote the sound readings to silver, and list what became of every reading."""
     warehouse = Warehouse(spark, warehouse_dir)
     promote(warehouse, Inputs(spark, data_dir).readings, run_time)
-    accepted, rejected = (warehouse.table(each).read() for each in (VALID_READINGS, REJECTED_READINGS))
+    accepted = warehouse.table(VALID_READINGS).read()
+    rejected = warehouse.table(REJECTED_READINGS).read()
     return accepted.select(*READINGS.required, F.lit("accepted").alias("outcome")).union(
         rejected.select(*READINGS.required, REJECTION_REASON)
     )

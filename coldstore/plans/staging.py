@@ -39,7 +39,6 @@ def new_readings(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def merge_deliveries(bronze: Table, deliveries: DataFrame) -> None:
     """Append the unseen readings. After a stop, running it again appends just the rest."""
-    bronze.recover()
     bronze.append(new_readings(deliveries, bronze.read()))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldstore.functions.validation import first_missing
 from coldstore.operators.picking import last_per_key
 from coldstore.operators.screening import screen
+from coldstore.plans.deployment import open_stores
 from coldstore.sources.feeds import STORE_ENTRIES
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE, STORES, quarantine_of
@@ -35,7 +36,8 @@ def with_entries(stores: DataFrame, entries: DataFrame) -> DataFrame:
             return F.when(is_new, entered_at).otherwise(stored)
         if name == "updated_at":
             return F.coalesce(entered_at, stored)
-        return F.coalesce(f"form.{name}", F.when(is_new, STORES.default(name)).otherwise(stored))
+        if_blank = F.when(is_new, F.expr(STORES.default(name))).otherwise(stored)
+        return F.coalesce(f"form.{name}", if_blank)
 
     listed = stores.withColumn("known", F.lit(True)).alias("listed")
     merged = listed.join(latest.alias("form"), STORE, "full")
@@ -56,6 +58,6 @@ def installation_upsert(
 ) -> DataFrame:
     """Insert and update stores from their forms, and return the whole master list."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stores = warehouse.table(STORES).fill_once(lambda: data.stores)
+    stores = open_stores(warehouse, data)
     apply_entries(warehouse, data.read(STORE_ENTRIES))
     return stores.read()

@@ -12,7 +12,7 @@ from coldstore.functions.clock import moment
 from coldstore.functions.electrical import PHASE_CURRENTS, clipped_power, current_per_phase
 from coldstore.functions.measures import ALARM_TYPES, alarm_rules
 from coldstore.functions.validation import first_missing
-from coldstore.operators.joins import join_lookup
+from coldstore.operators.joins import join_lookup, unseen
 from coldstore.operators.readings import with_target
 from coldstore.operators.reuse import materialize
 from coldstore.operators.screening import screen
@@ -21,11 +21,11 @@ from coldstore.sources.definitions import Field
 from coldstore.sources.feeds import UPLOADS
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE, quarantine_of
-from coldstore.sources.warehouse import Warehouse
+from coldstore.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTED_UPLOADS = quarantine_of(UPLOADS)
+REJECTED_UPLOADS = quarantine_of(UPLOADS, *READINGS.pick("ingestion_timestamp"))
 
 _SHOWN = (
     "measurement_id",
@@ -57,7 +57,7 @@ def complete(uploads: DataFrame, stores: DataFrame, load_time: datetime) -> Data
         **dict.fromkeys(PHASE_CURRENTS, current_per_phase(clipped_power())),
         **{f"alarm_{alarm}": rule for alarm, rule in alarm_rules().items()},
         "ingestion_timestamp": moment(load_time),
-        "source_system": F.coalesce("source_system", READINGS.default("source_system")),
+        "source_system": F.coalesce("source_system", F.expr(READINGS.default("source_system"))),
     }
     counted = join_lookup(uploads, materialize(counters), instant)
     return with_target(counted, stores, "left").withColumns(derived).drop("target_operation_temp")
@@ -68,26 +68,39 @@ def append_uploads(
 ) -> int:
     """Complete and append the uploads, adding any columns that bronze lacks; return how many.
 
-    Repeats are loaded as they come, so each batch of uploads should be handed over once.
-    Deliveries that may come again belong in staging.
+    Repeats are loaded as they come, even of readings that bronze has. A load is known by its time:
+    running it again with the same `load_time` only adds what the earlier attempt did not.
     """
     accepted, rejected = screen(uploads, first_missing(READINGS.required))
     quarantine, bronze = warehouse.table(REJECTED_UPLOADS), warehouse.table(READINGS)
-    quarantine.append(rejected)
+    rejected = rejected.withColumn("ingestion_timestamp", moment(load_time))
+    due = complete(accepted, stores, load_time)
+    if bronze.is_retry(f"{load_time:%Y%m%dT%H%M%S%f}"):
+        due = unseen(due, _loaded_at(bronze, load_time), READINGS.required)
+        rejected = rejected.select(REJECTED_UPLOADS.columns).exceptAll(
+            _loaded_at(quarantine, load_time)
+        )
 
+    quarantine.append(rejected)
     bronze.add_columns(_fields_of(uploads))
-    before, loaded = bronze.read().count(), accepted.count()
-    bronze.append(complete(accepted, stores, load_time))
+    before, added = bronze.read().count(), due.count()
+    bronze.append(due)
     after = bronze.read().count()
-    if after != before + loaded:
-        raise RuntimeError(f"{bronze.name} has {after} rows, not {before} + {loaded}")
-    log.info("appended %d rows, making %d; rejected ones are in %s", loaded, after, quarantine.name)
-    return loaded
+    if after != before + added:
+        raise RuntimeError(f"{bronze.name} has {after} rows, not {before} + {added}")
+    log.info("appended %d rows, making %d; rejected ones are in %s", added, after, quarantine.name)
+    return added
+
+
+def _loaded_at(table: Table, load_time: datetime) -> DataFrame:
+    return table.read().where(F.col("ingestion_timestamp") == moment(load_time))
 
 
 def _fields_of(uploads: DataFrame) -> list[Field]:
     known = {column.name: column for column in UPLOADS.fields}
-    return [known.get(name, Field(name, kind, "Added by a sender")) for name, kind in uploads.dtypes]
+    return [
+        known.get(name) or Field(name, kind, "Added by a sender") for name, kind in uploads.dtypes
+    ]
 
 
 def sensor_append_load(
@@ -99,10 +112,9 @@ def sensor_append_load(
     """Complete the raw uploads, append them to bronze, and read the appended rows back."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     bronze = open_bronze(warehouse, data)
-    stamped = F.col("ingestion_timestamp") == moment(run_time)
-    stamped_earlier = materialize(bronze.read().where(stamped))
+    stamped_earlier = materialize(_loaded_at(bronze, run_time))
     append_uploads(warehouse, data.read(UPLOADS), data.stores, run_time)
-    appended = bronze.read().where(stamped).select(*_SHOWN)
+    appended = _loaded_at(bronze, run_time).select(*_SHOWN)
     if stamped_earlier.isEmpty():
         return appended
     return appended.exceptAll(stamped_earlier.to(appended.schema))

@@ -3,9 +3,6 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The column that is added to a table only to partition it by day.
 DAY_PARTITION = "partition_day"
 
@@ -72,10 +69,9 @@ class TableDefinition:
         by_name = {column.name: column for column in self.fields}
         return tuple(by_name[name] for name in names)
 
-    def default(self, name: str) -> Column:
-        """A column's declared default; null if it has none."""
-        (column,) = self.pick(name)
-        return F.expr(column.default or "NULL")
+    def default(self, name: str) -> str:
+        """A column's declared default as SQL; NULL if it has none."""
+        return {column.name: column.default for column in self.fields}.get(name) or "NULL"
 
 
 def unchecked(fields: Iterable[Field]) -> tuple[Field, ...]:

@@ -5,6 +5,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         unqualified = context._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._spark = spark
         self._files = unqualified.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
 
@@ -23,7 +23,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether a file or folder lies here."""

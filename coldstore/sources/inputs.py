@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from coldstore.sources.definitions import TableDefinition
 from coldstore.sources.feeds import FAILURES
 from coldstore.sources.tables import READINGS, STORES
+from coldstore.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, a file or a folder of files.
 
-    Tables are read with their declared schemas, so nothing is inferred.
+    Tables are read with their declared schemas, so nothing is inferred. The folder of a warehouse
+    serves as well, which lets every report run on the loaded tables.
     """
 
     spark: SparkSession
@@ -22,6 +24,8 @@ class Inputs:
 
     def read(self, table: TableDefinition) -> DataFrame:
         """All rows of a table."""
+        if stored := self._in_warehouse(table):
+            return stored.read()
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
     def stream(self, table: TableDefinition, files_per_batch: int | None = None) -> DataFrame:
@@ -29,14 +33,18 @@ class Inputs:
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if stored := self._in_warehouse(table):
+            return reader.parquet(str(stored.location), recursiveFileLookup=True)
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
         return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 
     def check_schema(self, table: TableDefinition) -> None:
-        """Raise if the files lack a declared column, which a read would silently fill with nulls."""
-        stored = dict(self.spark.read.parquet(f"{self.folder}/{table.name}.parquet").dtypes)
-        wrong = [column.name for column in table.fields if stored.get(column.name) != column.type]
+        """Raise if the files lack a declared column, which a read would fill with nulls."""
+        if self._in_warehouse(table):
+            return
+        found = dict(self.spark.read.parquet(f"{self.folder}/{table.name}.parquet").dtypes)
+        wrong = [column.name for column in table.fields if found.get(column.name) != column.type]
         if wrong:
             raise ValueError(f"{table.name} has missing or mistyped columns: {', '.join(wrong)}")
 
@@ -54,3 +62,8 @@ class Inputs:
     def failures(self) -> DataFrame:
         """The reported breakdowns."""
         return self.read(FAILURES)
+
+    def _in_warehouse(self, table: TableDefinition) -> Table | None:
+        if not Warehouse.holds(self.spark, self.folder, table):
+            return None
+        return Warehouse(self.spark, self.folder).table(table)

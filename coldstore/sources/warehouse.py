@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coldstore.functions.clock import day_of
 from coldstore.operators.joins import unseen
-from coldstore.operators.reuse import cached
+from coldstore.operators.reuse import working_copy
 from coldstore.operators.sizes import MEGABYTE, estimated_bytes
 from coldstore.sources.definitions import DAY_PARTITION, Field, TableDefinition, sql_name, sql_text
 from coldstore.sources.folders import Location, scratch_folder
@@ -23,25 +23,33 @@ from coldstore.sources.journal import Journal
 _SMALL_WRITE_BYTES = 64 * MEGABYTE
 _SMALL_WRITE_TASKS = 8
 
+_WAREHOUSE_MARKER = "_warehouse"
 _CHANGES_SCHEMA = "changed_at timestamp, added_columns string, kept_from date"
 
 
 class Warehouse:
     """A catalog database whose tables lie under `folder`.
 
-    Without a folder it is a scratch warehouse that lasts as long as the application. Without a
-    database name, one is derived from the folder.
+    Without a folder it is a scratch warehouse, whose files last as long as the application. The
+    database is named after the folder, so one folder is never entered in the catalog twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.location = Location(spark, folder or scratch_folder(spark))
         digest = hashlib.sha256(str(self.location).encode()).hexdigest()
-        self.database = database or f"coldstore_{digest[:12]}"
+        self.database = f"coldstore_{digest[:12]}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} "
             f"LOCATION {sql_text(str(self.location))}"
         )
+        (self.location / _WAREHOUSE_MARKER).touch()
+
+    @staticmethod
+    def holds(spark: SparkSession, folder: str, definition: TableDefinition) -> bool:
+        """Whether a folder is a warehouse with this table in it. Nothing is created."""
+        location = Location(spark, folder)
+        return all((location / name).exists() for name in (_WAREHOUSE_MARKER, definition.name))
 
     def table(self, definition: TableDefinition) -> "Table":
         """Open a table, creating it if it is absent."""
@@ -56,7 +64,10 @@ class Warehouse:
 
 
 class Table:
-    """One table of a warehouse. Rows are matched to its columns by name."""
+    """One table of a warehouse.
+
+    Rows are matched to its columns by name, and a column that they lack takes its default.
+    """
 
     def __init__(self, warehouse: Warehouse, definition: TableDefinition):
         self.spark = warehouse.spark
@@ -96,16 +107,23 @@ class Table:
 
     def fill_once(self, first_rows: Callable[[], DataFrame]) -> "Table":
         """Give a new table its first rows. A table that is already in use is left alone."""
-        begun, filled = self._notes / "FILLING_BEGUN", self._notes / "FILLED"
+        begun, filled = self._notes / "filling_begun", self._notes / "filled"
         if self._is_new() or (begun.exists() and not filled.exists()):
             begun.touch()
             self.overwrite(first_rows())
             filled.touch()
         return self
 
+    def is_retry(self, load: str) -> bool:
+        """Note that a named load is starting, and tell whether it has started before."""
+        note = self._notes / f"loads/{load}"
+        started_before = note.exists()
+        note.touch()
+        return started_before
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self.recover()
+        self._recover()
         self._insert(rows, overwrite=False)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
@@ -113,20 +131,20 @@ class Table:
 
         `among` narrows the stored rows whose keys count.
         """
-        self.recover()
+        self._recover()
         if self._is_new():
             self.append(rows)
             return
-        with cached(rows):
-            stored = self.read_around(rows)
-            self.append(unseen(rows, stored if among is None else stored.where(among), keys))
+        with working_copy(rows) as given:
+            stored = self.read_around(given)
+            self.append(unseen(given, stored if among is None else stored.where(among), keys))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall, or all of an unpartitioned table.
 
         This is for rows that can be computed again if it is interrupted; otherwise use `rewrite`.
         """
-        self.recover()
+        self._recover()
         self._replace(rows)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -135,29 +153,25 @@ class Table:
         The new rows are saved in the journal before any old one is touched. After a stop, the
         next write to the table finishes this one first.
         """
-        self.recover()
+        self._recover()
         self._journal.run(self._conform(change(self.read())), self._replace)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions into which `rows` fall as `combine(stored rows, rows)`."""
-        self.recover()
+        self._recover()
         if self._is_new():
             self.overwrite(rows)
             return
-        with cached(rows):
-            self.rewrite(lambda _: combine(self.read_around(rows).select(rows.columns), rows))
+        with working_copy(rows) as given:
+            self.rewrite(lambda _: combine(self.read_around(given).select(given.columns), given))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, each replacing the stored row with its key if there is one."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
 
-    def recover(self) -> None:
-        """Finish a rewrite that was interrupted, if there is one."""
-        self._journal.recover(self._replace)
-
     def add_columns(self, fields: Sequence[Field]) -> None:
         """Add those of the columns that the table lacks. Older rows read them as null."""
-        present = self.spark.table(self.name).columns
+        present = self.read().columns
         missing = ", ".join(column.ddl for column in fields if column.name not in present)
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing})")
@@ -192,6 +206,10 @@ class Table:
     def _is_new(self) -> bool:
         return not self.location.has_children()
 
+    def _recover(self) -> None:
+        """Finish a rewrite that was interrupted, if there is one."""
+        self._journal.recover(self._replace)
+
     def _replace(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=True)
 
@@ -202,16 +220,21 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order. A null in a required one fails the whole write."""
+        definition, given = self.definition, rows.columns
 
-        def value(name: str) -> Column | str:
+        def column(name: str, kind: str) -> str:
             if name == DAY_PARTITION:
-                return day_of(self.definition.partition_by).alias(name)
-            if name in self.definition.required:
-                refusal = F.raise_error(f"{self.definition.name}.{name} must not be null")
-                return F.coalesce(name, refusal).alias(name)
-            return sql_name(name)
-
-        return rows.select([value(name) for name in self.spark.table(self.name).columns])
+                value = f"to_date({sql_name(definition.partition_by)})"
+            elif name in given:
+                value = sql_name(name)
+            else:
+                value = f"CAST({definition.default(name)} AS {kind})"
+            if name in definition.required:
+                refusal = sql_text(f"{definition.name}.{name} must not be null")
+                value = f"coalesce({value}, raise_error({refusal}))"
+            return f"{value} AS {sql_name(name)}"
+
+        return rows.selectExpr(*(column(name, kind) for name, kind in self.read().dtypes))
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each file holds one narrow, sorted range of a partition.

@@ -41,9 +41,9 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         return F.try_parse_json(F.concat(F.lit(opening), "payload", F.lit(closing)))
 
     def field(name: str, variant_types: str, as_type: str) -> Column:
-        path = f"$.message.{name}"
-        found = F.schema_of_variant(F.try_variant_get("envelope", path, "variant"))
-        return F.when(found.rlike(f"^({variant_types})"), F.try_variant_get("envelope", path, as_type))
+        value = F.try_variant_get("envelope", f"$.message.{name}", "variant")
+        is_right_type = F.schema_of_variant(value).rlike(f"^({variant_types})")
+        return F.when(is_right_type, value.try_cast(as_type))
 
     envelope = F.when(parsed_within("[", "]").isNotNull(), parsed_within('{"message":', "}"))
     day = F.regexp_extract(field("report_date", "STRING", "string"), r"\A\d{4}-\d\d-\d\d\z", 0)
@@ -85,5 +85,6 @@ def stream_benchmark_board(
 ) -> DataFrame:
     """Stream the stores' KPI messages into the shared table, and show the ranked board."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    start_board(data.stream(STORE_REPORTS, pace.files_per_batch), warehouse, pace).awaitTermination()
+    reports = data.stream(STORE_REPORTS, pace.files_per_batch)
+    start_board(reports, warehouse, pace).awaitTermination()
     return ranked_board(warehouse.table(STATED_KPIS).read(), data.stores)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldstore.defaults import RUN_TIME
@@ -26,9 +27,10 @@ def start_ingest(
     bronze = warehouse.table(READINGS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(bronze, sound_deliveries(warehouse, batch, present(run_time, pace)))
+        merge_deliveries(bronze, sound_deliveries(warehouse, batch, F.col("received_at")))
 
-    return start("ingest", deliveries, handle, warehouse, pace)
+    received = deliveries.withColumn("received_at", present(run_time, pace))
+    return start("ingest", received, handle, warehouse, pace)
 
 
 def stream_ingest(

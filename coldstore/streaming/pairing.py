@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldstore.functions.clock import minute_number, minute_start
 from coldstore.gateways.buffers import CONTROLLER_RECORDS, RECORD_KEY, split_messages
 from coldstore.gateways.meter_frames import METER_READINGS, decode_frames
-from coldstore.operators.reuse import cached
+from coldstore.operators.reuse import working_copy
 from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.feeds import GATEWAY_MESSAGES, METER_FRAMES
 from coldstore.sources.inputs import Inputs
@@ -36,7 +36,7 @@ COMBINED_READINGS = TableDefinition(
 
 
 def pair(records: DataFrame, frames: DataFrame) -> DataFrame:
-    """Each record with each frame of its gateway and minute. The gateway keeps a hub's keys small."""
+    """Each record with each frame of its minute and gateway; gateways split a hub's rows."""
     by_minute = records.withColumn("minute", minute_number())
     polled = frames.withColumn("minute", minute_number("polled_at"))
     return (
@@ -58,7 +58,7 @@ def start_pairing(
         is_message = F.isnotnull("message_id")
         records, _ = split_messages(batch.where(is_message).select(GATEWAY_MESSAGES.columns))
         decoded, _ = decode_frames(batch.where(~is_message).select(METER_FRAMES.columns))
-        with cached(records), cached(decoded):
+        with working_copy(records) as records, working_copy(decoded) as decoded:
             stored_records.insert_new(records, RECORD_KEY)
             stored_frames.insert_new(decoded, ["frame_id"])
             all_frames = stored_frames.read_around(records, "timestamp_utc")

@@ -46,7 +46,7 @@ _TOTALS = {"readings": F.sum, "degraded_readings": F.sum}
 def start_sessions(
     readings: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Merge each batch's readings into the stored pieces, extending and joining those they touch."""
+    """Merge each batch into the stored pieces, extending and joining those that it touches."""
     table = warehouse.table(SESSION_PIECES)
 
     def merge(spans: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def start_status(
 
 
 def status_board(warehouse: Warehouse, stores: DataFrame, as_of: datetime) -> DataFrame:
-    """The board at a given time: whether each cabinet is in range, and how long it has been quiet."""
+    """Whether each cabinet is in range, and how long its store has been quiet at `as_of`."""
     return (
         warehouse.table(LATEST_READINGS)
         .read()

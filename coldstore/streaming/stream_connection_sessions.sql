@@ -1,9 +1,9 @@
 with paused as (
     select
         *,
-        timestamp_utc - lag(timestamp_utc) over (partition by installation_id order by timestamp_utc)
-            > interval 5 minutes as after_pause
+        timestamp_utc - lag(timestamp_utc) over series > interval 5 minutes as after_pause
     from sensor_measurements
+    window series as (partition by installation_id order by timestamp_utc)
 ),
 numbered as (
     select

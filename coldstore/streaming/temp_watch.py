@@ -80,5 +80,6 @@ def stream_temp_watch(
 ) -> DataFrame:
     """Stream the cabinet temperatures, and list the half-hour windows that are out of range."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    start_temp_watch(data.stream(READINGS, pace.files_per_batch), warehouse, pace).awaitTermination()
+    readings = data.stream(READINGS, pace.files_per_batch)
+    start_temp_watch(readings, warehouse, pace).awaitTermination()
     return windows_out_of_range(warehouse.table(TEMP_PANES).read(), data.stores)
