@@ -8,16 +8,29 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# DuckDB multiplies by a power of ten before it rounds, which moves halves such as 4.725 off the
+# half. Rounding the printed number is exact.
+_DECIMAL_ROUNDING = """
+    create macro round(x, places) as
+    system.main.round(x::double::varchar::decimal(38, 20), places)::varchar::double
+"""
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
+        connection.execute(_DECIMAL_ROUNDING)
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"create view {path.stem} as from read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that a statement gives."""
+    return _tuples(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that the statement gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
