@@ -1,7 +1,5 @@
 """Reported breakdowns: what led up to them, and how reliable each controller model is."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,51 +7,17 @@ from coldstore.functions.clock import MINUTES_PER_HOUR, hour_number, seconds_bet
 from coldstore.functions.measures import any_alarm
 from coldstore.functions.minute_masks import minute_mask
 from coldstore.operators.joins import join_lookup
+from coldstore.operators.look_back import LookBack
+from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
-LEAD_UP_HOURS = 2
+LEAD_UP_MINUTES = 120
 
 # Several reports of one store and time describe the same breakdown.
 BREAKDOWN = [STORE, "failed_at"]
 
 
-class LookBack:
-    """The whole hours before each breakdown, for joining readings to breakdowns by equality.
-
-    A join on the store with a time range would test all of a store's readings against all of its
-    breakdowns. With the clock hour in the key, a reading only meets the breakdowns just after it.
-    """
-
-    def __init__(self, failures: DataFrame, hours: int):
-        self._length = timedelta(hours=hours)
-        last_hour = hour_number("failed_at")
-        self._hours = (
-            failures.select(BREAKDOWN)
-            .distinct()
-            .withColumn("hour", F.explode(F.sequence(last_hour - hours, last_hour)))
-        )
-
-    def near(self, readings: DataFrame) -> DataFrame:
-        """The readings in a clock hour that some window touches, each still only once."""
-        wanted = self._hours.select(STORE, "hour").distinct()
-        hourly = readings.withColumn("hour", hour_number())
-        return join_lookup(hourly, wanted, [STORE, "hour"], "left_semi").drop("hour")
-
-    def match(self, instants: DataFrame) -> DataFrame:
-        """Add `failed_at` to rows that are already reduced to one per store and time.
-
-        A row appears once for every window that it lies in. A window includes its start only.
-        """
-        time, failed_at = F.col("timestamp_utc"), F.col("failed_at")
-        return (
-            instants.withColumn("hour", hour_number())
-            .join(self._hours, [STORE, "hour"])
-            .where((time >= failed_at - self._length) & (time < failed_at))
-            .drop("hour")
-        )
-
-
 def lead_ups(failures: DataFrame, readings: DataFrame) -> DataFrame:
     """What the sensors said in the two hours before each report. Copies of a reading count once."""
     extremes = {
@@ -61,7 +25,7 @@ def lead_ups(failures: DataFrame, readings: DataFrame) -> DataFrame:
         "max_pressure_discharge": (F.max, "pressure_discharge"),
         "max_temp_discharge": (F.max, "temp_discharge"),
     }
-    look_back = LookBack(failures, LEAD_UP_HOURS)
+    look_back = LookBack(failures, STORE, "failed_at", LEAD_UP_MINUTES)
     instants = (
         look_back.near(readings)
         .dropDuplicates([STORE, "timestamp_utc", "measurement_id"])
@@ -71,28 +35,23 @@ def lead_ups(failures: DataFrame, readings: DataFrame) -> DataFrame:
             F.count_if(any_alarm()).alias("alarms"),
             F.sum("power_consumption_kw").alias("power_sum"),
             F.count("power_consumption_kw").alias("power_count"),
-            *(extreme(sensor).alias(name) for name, (extreme, sensor) in extremes.items()),
+            *(extreme(sensor).alias(sensor) for extreme, sensor in extremes.values()),
         )
     )
-    windows = (
-        look_back.match(instants)
-        .groupBy(BREAKDOWN)
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("alarms").alias("alarms"),
-            F.min(F.when(F.col("alarms") > 0, F.col("timestamp_utc"))).alias("first_alarm"),
-            F.try_divide(F.sum("power_sum"), F.sum("power_count")).alias("avg_power_kw"),
-            *(extreme(name).alias(name) for name, (extreme, _) in extremes.items()),
-        )
-    )
-    return failures.join(windows, BREAKDOWN, "left").select(
+    totals = {
+        **{name: (F.sum, name) for name in ("readings", "alarms", "power_sum", "power_count")},
+        "first_alarm": (F.min, F.when(F.col("alarms") > 0, F.col("timestamp_utc"))),
+        **extremes,
+    }
+    lead_up = materialize(look_back.totals(instants, totals))
+    return join_lookup(failures, lead_up, BREAKDOWN).select(
         "failure_id",
         *BREAKDOWN,
-        F.coalesce("readings", F.lit(0)).alias("readings"),
-        F.coalesce("alarms", F.lit(0)).alias("alarm_readings"),
+        F.zeroifnull("readings").alias("readings"),
+        F.zeroifnull("alarms").alias("alarm_readings"),
         (seconds_between("first_alarm", "failed_at") / 60).alias("warning_lead_min"),
         *extremes,
-        "avg_power_kw",
+        F.try_divide("power_sum", "power_count").alias("avg_power_kw"),
     )
 
 

@@ -4,20 +4,24 @@ import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.defaults import HOLD_OUT_START
-from coldstore.functions.clock import moment, seconds_between
-from coldstore.maintenance.failures import BREAKDOWN, LookBack
-from coldstore.models.symptoms import SYMPTOMS, hinged, weighted_symptoms, with_symptoms
+from coldstore.functions.clock import moment
+from coldstore.maintenance.failures import BREAKDOWN
+from coldstore.models.linear import fit, linear_score
+from coldstore.models.symptoms import SYMPTOMS, hinged, with_symptoms
+from coldstore.operators.joins import join_lookup
+from coldstore.operators.look_back import OFFSET, LookBack
 from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
 log = logging.getLogger(__name__)
 
+EVIDENCE_MINUTES = 60
+
 # The kind is typed by hand, so stray spellings must not each become a class of the model.
 MOST_KINDS = 50
 
@@ -29,22 +33,24 @@ _REGULARISATION = 0.1
 
 def case_files(failures: DataFrame, readings: DataFrame) -> DataFrame:
     """The reports with readings in the hour before, and that hour's symptoms as `features`."""
-    look_back = LookBack(failures, hours=1)
+    look_back = LookBack(failures, STORE, "failed_at", EVIDENCE_MINUTES)
     instants = (
         with_symptoms(look_back.near(readings))
         .groupBy(STORE, "timestamp_utc")
         .agg(*(F.avg(name).alias(name) for name in SYMPTOMS))
     )
-    age = seconds_between("timestamp_utc", "failed_at")
+    recency = F.pow(2, F.col(OFFSET) / _HALF_LIFE_SECONDS)
+    totals = {"last_reading": (F.max, "timestamp_utc")}
+    for name in SYMPTOMS:
+        totals[f"{name}_sum"] = (F.sum, F.col(name) * recency)
+        totals[f"{name}_weight"] = (F.sum, F.when(F.isnotnull(name), recency))
     symptoms = (
-        look_back.match(instants)
-        .withColumn("recency", F.pow(0.5, age / _HALF_LIFE_SECONDS))
-        .groupBy(BREAKDOWN)
-        .agg(*weighted_symptoms("recency"))
+        look_back.totals(instants, totals)
+        .dropna(subset="last_reading")
+        .withColumns({name: F.try_divide(f"{name}_sum", f"{name}_weight") for name in SYMPTOMS})
     )
-    features = array_to_vector(F.array(*hinged(SYMPTOMS))).alias("features")
-    return failures.join(symptoms, BREAKDOWN).select(
-        "failure_id", *BREAKDOWN, "failure_kind", features
+    return join_lookup(failures, materialize(symptoms), BREAKDOWN).select(
+        "failure_id", *BREAKDOWN, "failure_kind", F.array(*hinged(SYMPTOMS)).alias("features")
     )
 
 
@@ -59,9 +65,13 @@ def diagnose(solved: DataFrame, cases: DataFrame) -> DataFrame:
     labelled = solved.where(F.col("failure_kind").isin(kinds)).withColumn(
         "label", F.array_position(F.lit(kinds), F.col("failure_kind")) - 1
     )
-    model = LogisticRegression(family="multinomial", regParam=_REGULARISATION).fit(labelled)
-    predicted = F.get(F.lit(kinds), F.col("prediction").cast("int"))
-    return model.transform(cases).select(*cases.columns, predicted.alias("predicted_kind"))
+    model = fit(LogisticRegression(family="multinomial", regParam=_REGULARISATION), labelled)
+    scores = map(linear_score, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    candidates = [
+        F.struct(score.alias("score"), F.lit(kind).alias("kind"))
+        for kind, score in zip(kinds, scores)
+    ]
+    return cases.withColumn("predicted_kind", F.greatest(*candidates).kind)
 
 
 def accuracy(diagnosed: DataFrame) -> float | None:

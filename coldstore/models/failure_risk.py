@@ -5,14 +5,14 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldstore.defaults import HOLD_OUT_END, HOLD_OUT_START
 from coldstore.functions.clock import MINUTES_PER_HOUR, during, hour_number, hour_start, moment
 from coldstore.functions.measures import any_alarm, out_of_range, share_with
-from coldstore.models.symptoms import SYMPTOMS, hinged, weighted_symptoms, with_symptoms
+from coldstore.models.linear import fit, linear_score
+from coldstore.models.symptoms import SYMPTOMS, hinged, with_symptoms
 from coldstore.operators.reuse import materialize
 from coldstore.sources.folders import Location, scratch_folder
 from coldstore.sources.inputs import Inputs
@@ -33,10 +33,10 @@ def hourly_examples(readings: DataFrame, stores: DataFrame, failures: DataFrame)
     hours = (
         with_symptoms(readings)
         .withColumn("progress", (F.minute("timestamp_utc") + 1) / MINUTES_PER_HOUR)
-        .withColumn("recency", F.pow("progress", 3))
+        .withColumn("recency", F.expr("progress * progress * progress"))
         .groupBy(STORE, hour_number().alias("hour"))
         .agg(
-            *weighted_symptoms("recency"),
+            *(_weighted_mean(name, "recency").alias(name) for name in SYMPTOMS),
             F.max("progress").alias("reported_until"),
             F.avg("temp_cabinet").alias("temp_cabinet"),
             share_with(any_alarm()).alias("alarm_share"),
@@ -54,7 +54,7 @@ def hourly_examples(readings: DataFrame, stores: DataFrame, failures: DataFrame)
         .select(
             STORE,
             hour_start("hour").alias("hour"),
-            array_to_vector(features).alias("features"),
+            features.alias("features"),
             F.isnotnull("fails").alias("failed_next_hour"),
             F.isnotnull("fails").cast("double").alias("label"),
         )
@@ -66,15 +66,15 @@ def train(examples: DataFrame, until: datetime) -> LogisticRegressionModel | Non
     known = examples.where(F.col("hour") <= moment(until - timedelta(hours=2)))
     if not _has_both_outcomes(known):
         return None
-    return LogisticRegression(regParam=_REGULARISATION).fit(known)
+    return fit(LogisticRegression(regParam=_REGULARISATION), known)
 
 
 def score(model: LogisticRegressionModel | None, examples: DataFrame) -> DataFrame:
     """Add `risk`, the probability of a breakdown in the next hour; zero without a model."""
     if model is None:
         return examples.withColumn("risk", F.lit(0.0))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*examples.columns, risk.alias("risk"))
+    log_odds = linear_score(model.coefficients, model.intercept)
+    return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -84,6 +84,10 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
 
 
+def _weighted_mean(value: str, weight: str) -> Column:
+    return F.expr(f"sum({value} * {weight}) / sum({weight}) FILTER (WHERE {value} IS NOT NULL)")
+
+
 def _has_both_outcomes(examples: DataFrame) -> bool:
     return bool(examples.agg(F.min("label") < F.max("label")).first()[0])
 

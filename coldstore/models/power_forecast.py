@@ -8,7 +8,6 @@ import logging
 import math
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from coldstore.defaults import HOLD_OUT_END, HOLD_OUT_START
 from coldstore.functions.clock import during, hour_number, hour_start, moment
 from coldstore.functions.measures import mean_with, share_with
+from coldstore.models.linear import fit, linear_score
 from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
@@ -93,7 +93,7 @@ def hourly_examples(readings: DataFrame) -> DataFrame:
             "previous_kw",
             guess,
             level,
-            array_to_vector(F.array(*map(F.zeroifnull, features))).alias("features"),
+            F.array(*map(F.zeroifnull, features)).alias("features"),
             ((F.col("actual_kw") - guess) / level).alias("label"),
         )
     )
@@ -103,9 +103,9 @@ def forecast(past: DataFrame, examples: DataFrame) -> DataFrame:
     """Add `forecast_kw` to `examples`, learnt from the `past` ones; the guess if there are none."""
     if past.isEmpty():
         return examples.withColumn("forecast_kw", F.col("guess_kw"))
-    model = LinearRegression(regParam=_REGULARISATION).fit(past)
-    corrected = F.col("guess_kw") + F.col("prediction") * F.col("level_kw")
-    return model.transform(examples).select(*examples.columns, corrected.alias("forecast_kw"))
+    model = fit(LinearRegression(regParam=_REGULARISATION), past)
+    correction = linear_score(model.coefficients, model.intercept) * F.col("level_kw")
+    return examples.withColumn("forecast_kw", F.col("guess_kw") + correction)
 
 
 def errors(forecasts: DataFrame) -> Row:

@@ -41,16 +41,6 @@ def with_symptoms(readings: DataFrame) -> DataFrame:
     return readings.withColumns(derived).withColumns(scaled)
 
 
-def weighted_symptoms(weight: str) -> list[Column]:
-    """Aggregates: each symptom's weighted mean, so that the latest readings can count most."""
-    return [
-        F.expr(
-            f"try_divide(sum({name} * {weight}), sum(IF({name} IS NULL, 0, {weight}))) AS {name}"
-        )
-        for name in SYMPTOMS
-    ]
-
-
 def hinged(values: Iterable[str]) -> list[Column]:
     """Each value, and how far it lies above 1 and below -1; a null counts as normal.
 

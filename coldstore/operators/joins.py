@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldstore.operators.salts import with_origin
 from coldstore.operators.sizes import fits_broadcast
 
 # A stream cannot be counted in advance, so each of its keys is spread over this many tasks.
@@ -32,20 +33,16 @@ def join_lookup(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of `rows` over as many tasks as its share needs.
-
-    The salt is a row's input partition. That separates even identical rows, and a task that is
-    run again after a failure assigns the same salts.
-    """
-    keys = list(keys)
+    """A shuffle join that spreads each hot key of `rows` over as many tasks as its share needs."""
+    keys, sides = list(keys), (with_origin(rows, "_salt"), lookup)
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
+        left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in sides)
     else:
         hot = F.broadcast(hot_keys(rows, keys))
-        rows, lookup = (side.join(hot, keys, "left") for side in (rows, lookup))
+        left, right = (side.join(hot, keys, "left") for side in sides)
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    spread = left.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -69,7 +66,7 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     never shuffled. Either way, repeats of a stored key collapse before they meet in a task.
     """
     keys = list(keys)
-    new_keys, stored_keys = rows.select(keys), stored.select(keys)
+    new_keys, stored_keys = rows.select(keys).distinct(), stored.select(keys)
     if fits_broadcast(new_keys):
         stored_keys = stored_keys.join(F.broadcast(new_keys), keys, "left_semi")
     return rows.join(stored_keys.distinct(), keys, "left_anti")

@@ -38,4 +38,7 @@ def within_days(readings: DataFrame, first: date, last: date | None = None) -> D
 
 def by_measure(readings: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One (`measure`, `value`) row for each non-null value in the given sensor columns."""
-    return readings.unpivot(list(ids), list(measures), "measure", "value").dropna(subset="value")
+    # Unlike `unpivot`, this keeps the rows' file positions available to a salted join.
+    cells = [cell for name in measures for cell in (F.lit(name), F.col(name))]
+    stacked = F.stack(F.lit(len(measures)), *cells).alias("measure", "value")
+    return readings.select(*ids, stacked).dropna(subset="value")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldstore.operators.salts import with_origin
+
 
 def with_rolling_mean(
     rows: DataFrame,
@@ -25,8 +27,8 @@ def with_rolling_mean(
     the second shuffle moves little more than the rows that are kept.
     """
     sliced = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
+        with_origin(rows, "_origin")
+        .repartitionByRange(*keys, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)

@@ -46,7 +46,7 @@ def export_analyses(readings: DataFrame, stores: DataFrame, folder: str) -> dict
     }
 
     def export(name: str) -> DataFrame:
-        return write_csv(reports[name](), f"{folder}/{name}")
+        return write_csv(reports[name](), folder, name)
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         running = {
@@ -91,7 +91,7 @@ def period_report_export(
 ) -> DataFrame:
     """Export each store's daily consumption and compressor time for a period, and read it back."""
     report = period_report(Inputs(spark, data_dir).readings, first_day, last_day)
-    return write_csv(report, f"{output_dir or scratch_folder(spark)}/period_{first_day}_{last_day}")
+    return write_csv(report, output_dir or scratch_folder(spark), f"period_{first_day}_{last_day}")
 
 
 def kpi_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

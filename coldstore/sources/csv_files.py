@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coldstore.sources.folders import Location
+
 # RFC 4180 quoting, with no trimming. Null is an empty field and empty text is "".
 _DIALECT = {
     "header": True,
@@ -18,10 +20,18 @@ _DIALECT = {
 _NEVER_WRITTEN = "\0null\0"
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Export rows, replacing the folder's earlier export, and return them as read back."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
-    return read_csv(rows.sparkSession, folder, rows.schema)
+def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Export rows to the subfolder `name`, and return them as read back.
+
+    An earlier export of that name is replaced. A folder that was not made here is never touched.
+    """
+    output = Location(rows.sparkSession, output_dir)
+    folder, claim = output / name, output / f"_exports/{name}"
+    if folder.exists() and not claim.exists():
+        raise FileExistsError(f"{folder} exists and is not an earlier export")
+    claim.touch()
+    rows.write.options(**_DIALECT).csv(str(folder), mode="overwrite")
+    return read_csv(rows.sparkSession, str(folder), rows.schema)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

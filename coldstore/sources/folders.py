@@ -81,12 +81,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir() or ""
+    if configured:
+        if not in_use.startswith(str(Location(spark, configured))):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="coldstore-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="coldstore-"))
     return context.getCheckpointDir()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coldstore.functions.clock import day_of
 from coldstore.operators.joins import unseen
 from coldstore.operators.reuse import working_copy
+from coldstore.operators.salts import with_origin
 from coldstore.operators.sizes import MEGABYTE, estimated_bytes
 from coldstore.sources.definitions import DAY_PARTITION, Field, TableDefinition, sql_name, sql_text
 from coldstore.sources.folders import Location, scratch_folder
@@ -239,8 +240,8 @@ class Table:
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each file holds one narrow, sorted range of a partition.
 
-        Range partitioning gives a crowded day or store as many writers as it needs; the input
-        partition is the last sort term so that even copies of one row can be split.
+        Range partitioning gives a crowded day or store as many writers as it needs; a row's origin
+        is the last term so that even copies of one row can be split.
         """
         partition = self.definition.partition_column
         if partition is None:
@@ -249,8 +250,8 @@ class Table:
         if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
             spread = rows.repartition(_SMALL_WRITE_TASKS, partition)
         else:
-            sourced = rows.withColumn("_source", F.spark_partition_id())
-            spread = sourced.repartitionByRange(*order, "_source").drop("_source")
+            placed = with_origin(rows, "_origin")
+            spread = placed.repartitionByRange(*order, "_origin").drop("_origin")
         return spread.sortWithinPartitions(*order)
 
     def _unlist_before(self, first_kept: date) -> list[date]:

@@ -4,6 +4,8 @@ import csv
 import json
 from datetime import date
 
+import pytest
+
 from coldstore.jobs import JOBS
 from coldstore.plans.exports import export_analyses
 from coldstore.sources.csv_files import write_csv
@@ -19,19 +21,26 @@ def test_csv_keeps_every_value(spark, tmp_path):
     rows = [(text, 0.1 + 0.2, at("2024-03-10 02:30:59.999999"), text) for text in texts]
     rows.append((None, None, None, None))
     exported = frame(spark, "a string, x double, t timestamp_ntz, b string", rows).coalesce(1)
-    assert write_csv(exported, str(tmp_path / "out")).collect() == rows
+    assert write_csv(exported, str(tmp_path), "out").collect() == rows
 
     (file,) = tmp_path.glob("out/*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         assert [row["a"] for row in csv.DictReader(lines)] == [row[0] or "" for row in rows]
 
 
+def test_an_export_never_replaces_a_folder_that_it_did_not_make(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "out")
+    assert (tmp_path / "out" / "notes.txt").exists()
+
+
 def test_each_analysis_folder_holds_its_report(spark, awkward_dir, tmp_path):
     data = Inputs(spark, awkward_dir)
-    (tmp_path / "notes.txt").write_text("not ours")
     export_analyses(data.readings.limit(50), data.stores, str(tmp_path))
     exports = export_analyses(data.readings, data.stores, str(tmp_path))
-    assert len(exports) == 11 and (tmp_path / "notes.txt").exists()
+    assert len(exports) == 11
     for name, read_back in exports.items():
         assert_matches_sql(read_back, statement(name), awkward_dir)
 

@@ -2,6 +2,7 @@
 
 import statistics
 from collections import Counter
+from datetime import timedelta
 from itertools import groupby
 from random import Random
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from coldstore.operators import sizes
 from coldstore.operators.cumulative import exact_median, running_total, with_rank
 from coldstore.operators.joins import hot_keys, join_lookup, salted_join, unseen
+from coldstore.operators.look_back import LookBack
 from coldstore.operators.picking import first_per_key, last_per_key, nulls_last
 from coldstore.operators.rolling import with_rolling_mean
 from coldstore.operators.spans import minute_runs
 from tests.compare import assert_same_rows
-from tests.tables import frame
+from tests.tables import at, frame
 
 EXTREMES = [-1e300, -2.0, -5e-324, -0.0, 0.0, 5e-324, 1.0, 1.0000000000000002, 1e300]
 
@@ -46,6 +48,17 @@ def test_a_hot_key_is_spread_over_several_tasks(spark, skewed, no_broadcasts, co
     assert max(task_sizes) < 60_000 / 10
 
 
+def test_copies_in_a_single_file_are_spread_too(spark, tmp_path, no_broadcasts, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.enabled", "false")
+    spark.range(60_000, numPartitions=1).selectExpr("0L AS key").write.parquet(f"{tmp_path}/copies")
+    copies = spark.read.parquet(f"{tmp_path}/copies").where("key >= 0")
+    joined = join_lookup(copies, spark.range(9).selectExpr("id AS key"), ["key"])
+    task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 60_000
+    assert max(task_sizes) < 60_000 / 5
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 5 * sizes.MEGABYTE)
     lookup = spark.range(1_000_000).selectExpr("id", "string(id) AS text")
@@ -134,6 +147,24 @@ def test_rolling_means_do_not_depend_on_the_slicing(spark, configure, slices):
     assert_same_rows(found.collect(), expected)
 
 
+def test_look_back_totals_cover_overlapping_stretches_exactly(spark):
+    random = Random(7)
+    times = [at("2024-01-31 22:00", step * 2.5) for step in range(100)]
+    times += [time + timedelta.resolution for time in times]
+    rows = [(key, time, random.randint(1, 99)) for key in "ab" for time in random.sample(times, 90)]
+    events = [(random.choice("aabc"), random.choice(times)) for _ in range(300)]
+
+    def totals(key, end):
+        start = end - timedelta(minutes=30)
+        values = [x for k, time, x in rows if k == key and start <= time < end]
+        return (sum(values), min(values)) if values else (None, None)
+
+    look_back = LookBack(frame(spark, "key string, at timestamp_ntz", events), "key", "at", 30)
+    instants = look_back.near(frame(spark, "key string, timestamp_utc timestamp_ntz, x long", rows))
+    found = look_back.totals(instants, {"sum": (F.sum, "x"), "min": (F.min, "x")})
+    assert_same_rows(found.collect(), [(*event, *totals(*event)) for event in set(events)])
+
+
 def test_runs_and_their_neighbours_cross_days(spark):
     random, rows, expected = Random(6), [], []
     for key in range(12):
