@@ -17,7 +17,7 @@ from coldstore.kpis.benchmarking import rank_store_months, savings_against_best
 from coldstore.kpis.monthly import monthly_kpis, store_months
 from coldstore.operators.summaries import row_counts
 from coldstore.sources.csv_files import write_csv
-from coldstore.sources.folders import Location, scratch_folder
+from coldstore.sources.folders import Location, fresh_writer, scratch_folder
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 from coldstore.temperature import compliance
@@ -69,7 +69,8 @@ def publish_kpis(kpis: DataFrame, folder: str) -> DataFrame:
         F.col("report_month").alias("report_date"),
         F.col("energy_per_sqm").alias("kpi_energy_per_sqm_monthly"),
     )
-    messages.join(published(), [STORE, "report_date"], "anti").write.json(folder, mode="append")
+    unpublished = messages.join(published(), [STORE, "report_date"], "anti")
+    fresh_writer(unpublished).json(folder, mode="append")
     return published()
 
 

@@ -1,13 +1,14 @@
 """Folders on any file system that Spark can reach, and shared scratch space."""
 
+import secrets
 import tempfile
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Location:
@@ -35,10 +36,26 @@ class Location:
         """Whether this folder holds anything at all."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()
 
-    def children(self) -> list["Location"]:
-        """The entries of this folder by name; none if it does not exist."""
+    def names(self) -> list[str]:
+        """The names in this folder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def children(self) -> list["Location"]:
+        """The entries of this folder, by name."""
+        return [self / name for name in self.names()]
+
+    def read_text(self) -> str:
+        """The content of a small file; empty if it does not exist."""
+        if not self.exists():
+            return ""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -71,11 +88,20 @@ class Location:
     def flagged(self, name: str) -> Iterator[None]:
         """Create a new marker file, and remove it again only if the block succeeds."""
         marker = self / name
-        self._files.create(marker._path, False).close()
+        marker.write_text("")
         yield
         self._files.delete(marker._path, False)
 
 
+def fresh_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that cannot pick up what a killed application left behind.
+
+    Hadoop parks finished tasks under `_temporary/<attempt>` and commits all that it finds there.
+    Spark's attempt is always 0, so a rerun would commit the dead run's rows along with its own.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -5,8 +5,8 @@ the jobs need instead. Each table expects one writer at a time.
 """
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +16,18 @@ from coldstore.operators.joins import unseen
 from coldstore.operators.reuse import working_copy
 from coldstore.operators.salts import with_origin
 from coldstore.operators.sizes import MEGABYTE, estimated_bytes
-from coldstore.sources.definitions import DAY_PARTITION, Field, TableDefinition, sql_name, sql_text
-from coldstore.sources.folders import Location, scratch_folder
+from coldstore.sources.catalog import CatalogTable
+from coldstore.sources.definitions import DAY_PARTITION, TableDefinition, sql_name, sql_text
+from coldstore.sources.folders import Location, fresh_writer, scratch_folder
 from coldstore.sources.journal import Journal
 
+log = logging.getLogger(__name__)
+
 # A write of up to this size makes one file per partition, in a few tasks.
 _SMALL_WRITE_BYTES = 64 * MEGABYTE
 _SMALL_WRITE_TASKS = 8
 
 _WAREHOUSE_MARKER = "_warehouse"
-_CHANGES_SCHEMA = "changed_at timestamp, added_columns string, kept_from date"
 
 
 class Warehouse:
@@ -40,6 +42,7 @@ class Warehouse:
         self.location = Location(spark, folder or scratch_folder(spark))
         digest = hashlib.sha256(str(self.location).encode()).hexdigest()
         self.database = f"coldstore_{digest[:12]}"
+        self._tables: dict[str, Table] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} "
             f"LOCATION {sql_text(str(self.location))}"
@@ -54,45 +57,27 @@ class Warehouse:
 
     def table(self, definition: TableDefinition) -> "Table":
         """Open a table, creating it if it is absent."""
-        table = Table(self, definition)
-        if not self.spark.catalog.tableExists(table.name):
-            table.register()
-        return table
+        if definition.name not in self._tables:
+            table = Table(self, definition)
+            table.open()
+            self._tables[definition.name] = table
+        return self._tables[definition.name]
 
     def journal(self, name: str) -> Journal:
         """The journal of one table or job."""
         return Journal(self.spark, self.location / f"_journals/{name}")
 
 
-class Table:
+class Table(CatalogTable):
     """One table of a warehouse.
 
     Rows are matched to its columns by name, and a column that they lack takes its default.
     """
 
     def __init__(self, warehouse: Warehouse, definition: TableDefinition):
-        self.spark = warehouse.spark
-        self.definition = definition
-        self.name = f"{sql_name(warehouse.database)}.{sql_name(definition.name)}"
-        self.location = warehouse.location / definition.name
-        self._notes = warehouse.location / f"_notes/{definition.name}"
-        self._changes = self._notes / "changes"
+        super().__init__(warehouse.spark, warehouse.database, warehouse.location, definition)
         self._journal = warehouse.journal(definition.name)
 
-    def register(self) -> None:
-        """Enter the table in the catalog, with whatever earlier sessions stored in its folder."""
-        has_files = self.location.exists()
-        self.location.make_folder()
-        self.spark.sql(self._create_statement())
-        if has_files and self.definition.partition_column:
-            self.spark.catalog.recoverPartitions(self.name)
-        if self._changes.exists():
-            self._repeat_changes()
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.spark.table(self.name)
-
     def read_around(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """The stored rows of just those partitions into which `rows`, or their `time`, fall."""
         if self.definition.partition_by is None:
@@ -101,11 +86,6 @@ class Table:
         days = rows.agg(F.collect_set(day_of(time or self.definition.partition_by))).first()[0]
         return self.read().where(F.col(self.definition.partition_column).isin(days))
 
-    def partitions(self) -> list[date]:
-        """The days or months that the catalog lists, oldest first."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(date.fromisoformat(row.partition.partition("=")[2]) for row in listed)
-
     def fill_once(self, first_rows: Callable[[], DataFrame]) -> "Table":
         """Give a new table its first rows. A table that is already in use is left alone."""
         begun, filled = self._notes / "filling_begun", self._notes / "filled"
@@ -113,6 +93,8 @@ class Table:
             begun.touch()
             self.overwrite(first_rows())
             filled.touch()
+        else:
+            log.info("%s is already loaded and keeps its rows", self.name)
         return self
 
     def is_retry(self, load: str) -> bool:
@@ -170,40 +152,6 @@ class Table:
         """Insert rows, each replacing the stored row with its key if there is one."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
 
-    def add_columns(self, fields: Sequence[Field]) -> None:
-        """Add those of the columns that the table lacks. Older rows read them as null."""
-        present = self.read().columns
-        missing = ", ".join(column.ddl for column in fields if column.name not in present)
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing})")
-            self._record_change("added_columns", missing)
-
-    def drop_partitions_before(self, first_kept: date) -> list[date]:
-        """Drop older partitions from the table and return their dates.
-
-        The table is external, so their files stay until the storage's lifecycle rule takes them.
-        """
-        self._record_change("kept_from", first_kept)
-        return self._unlist_before(first_kept)
-
-    def _create_statement(self) -> str:
-        definition = self.definition
-        fields = list(definition.fields)
-        if definition.partition_column == DAY_PARTITION:
-            fields.append(Field(DAY_PARTITION, "date", f"UTC day of {definition.partition_by}"))
-        labels = ", ".join(
-            f"{sql_text(label)} = {sql_text(value)}" for label, value in definition.labels.items()
-        )
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(each.ddl for each in fields)})",
-            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')",
-            f"PARTITIONED BY ({definition.partition_column})" if definition.partition_by else "",
-            f"LOCATION {sql_text(str(self.location))}",
-            f"COMMENT {sql_text(definition.description)}",
-            f"TBLPROPERTIES ({labels})" if labels else "",
-        ]
-        return " ".join(clauses)
-
     def _is_new(self) -> bool:
         return not self.location.has_children()
 
@@ -215,9 +163,13 @@ class Table:
         self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self._cluster(self._conform(rows)).write.insertInto(self.name, overwrite=overwrite)
-        # A micro-batch writes through its stream's own session, which this one does not see.
-        self.spark.catalog.refreshTable(self.name)
+        writer = fresh_writer(self._cluster(self._conform(rows)))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            str(self.location),
+            mode="overwrite" if overwrite else "append",
+            partitionBy=self.definition.partition_column,
+        )
+        self._refresh()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order. A null in a required one fails the whole write."""
@@ -226,14 +178,12 @@ class Table:
         def column(name: str, kind: str) -> str:
             if name == DAY_PARTITION:
                 value = f"to_date({sql_name(definition.partition_by)})"
-            elif name in given:
-                value = sql_name(name)
             else:
-                value = f"CAST({definition.default(name)} AS {kind})"
+                value = sql_name(name) if name in given else definition.default(name)
             if name in definition.required:
                 refusal = sql_text(f"{definition.name}.{name} must not be null")
                 value = f"coalesce({value}, raise_error({refusal}))"
-            return f"{value} AS {sql_name(name)}"
+            return f"CAST({value} AS {kind}) AS {sql_name(name)}"
 
         return rows.selectExpr(*(column(name, kind) for name, kind in self.read().dtypes))
 
@@ -253,25 +203,3 @@ class Table:
             placed = with_origin(rows, "_origin")
             spread = placed.repartitionByRange(*order, "_origin").drop("_origin")
         return spread.sortWithinPartitions(*order)
-
-    def _unlist_before(self, first_kept: date) -> list[date]:
-        expired = [day for day in self.partitions() if day < first_kept]
-        if expired:
-            column = self.definition.partition_column
-            specs = ", ".join(f"PARTITION ({column} = '{day}')" for day in expired)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-        return expired
-
-    def _record_change(self, column: str, value: str | date) -> None:
-        """Without a metastore the catalog ends with the session, so changes are also logged."""
-        change = self.spark.range(1, numPartitions=1).select(
-            F.current_timestamp().alias("changed_at"), F.lit(value).alias(column)
-        )
-        change.write.mode("append").parquet(str(self._changes))
-
-    def _repeat_changes(self) -> None:
-        changes = self.spark.read.schema(_CHANGES_SCHEMA).parquet(str(self._changes))
-        for change in changes.dropna(subset="added_columns").orderBy("changed_at").collect():
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({change.added_columns})")
-        if first_kept := changes.agg(F.max("kept_from")).first()[0]:
-            self._unlist_before(first_kept)

@@ -8,7 +8,7 @@ from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import KPIS, READINGS, STORE
 from coldstore.sources.warehouse import Warehouse
-from coldstore.streaming.runner import CATCH_UP, Pace, start
+from coldstore.streaming.runner import CATCH_UP, Pace, start_upserts
 
 MONTH_TO_DATE = TableDefinition(
     name="kpi_month_to_date",
@@ -30,12 +30,8 @@ def start_month_to_date(
 ) -> StreamingQuery:
     """Run the batch KPI aggregation on a stream, and upsert the store-months that change."""
     table = warehouse.table(MONTH_TO_DATE)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, [STORE, "report_month"])
-
     kpis = store_months(readings, stores).select(MONTH_TO_DATE.columns)
-    return start(MONTH_TO_DATE.name, kpis, handle, warehouse, pace)
+    return start_upserts(kpis, table, [STORE, "report_month"], warehouse, pace)
 
 
 def stream_month_to_date_kpis(

@@ -14,7 +14,7 @@ from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE
 from coldstore.sources.warehouse import Warehouse
-from coldstore.streaming.runner import CATCH_UP, Pace, present, start
+from coldstore.streaming.runner import CATCH_UP, Pace, present, start_upserts
 
 LATEST_READINGS = TableDefinition(
     name="latest_readings",
@@ -32,18 +32,13 @@ def start_status(
     readings: DataFrame, warehouse: Warehouse, run_time: datetime, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep each store's latest reading. One stamped in the future would stick, so it is ignored."""
-    table = warehouse.table(LATEST_READINGS)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, [STORE])
-
     credible = (
         readings.where(F.col("timestamp_utc") <= present(run_time, pace))
         .withColumn("any_alarm", any_alarm().eqNullSafe(True))
         .select(LATEST_READINGS.columns)
     )
     latest = last_per_key(credible, [STORE], ["timestamp_utc", "measurement_id"])
-    return start(LATEST_READINGS.name, latest, handle, warehouse, pace)
+    return start_upserts(latest, warehouse.table(LATEST_READINGS), [STORE], warehouse, pace)
 
 
 def status_board(warehouse: Warehouse, stores: DataFrame, as_of: datetime) -> DataFrame:

@@ -38,7 +38,7 @@ def forget_catalog(warehouse: Warehouse) -> Warehouse:
     for table in warehouse.spark.catalog.listTables(warehouse.database):
         if not table.isTemporary:
             warehouse.spark.sql(f"DROP TABLE {warehouse.database}.{table.name}")
-    return warehouse
+    return Warehouse(warehouse.spark, str(warehouse.location))
 
 
 def run_with_stops(run: Callable[[], DataFrame], warehouse: Warehouse) -> DataFrame:

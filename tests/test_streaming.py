@@ -143,6 +143,14 @@ def test_late_readings_join_sessions_and_clear_windows(spark, warehouse, tmp_pat
     assert window.window_start == at("2024-01-01 23:30")
 
 
+def test_state_is_sized_by_the_cores(spark, awkward_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "5000")
+    JOBS["stream_store_status"](spark, awkward_dir, str(tmp_path))
+    state_partitions = list(tmp_path.glob("_streams/*/state/0/[0-9]*"))
+    assert len(state_partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_stream_that_keeps_running_follows_the_clock_and_a_warehouse(spark, warehouse):
     bronze, now = warehouse.table(READINGS), datetime.now(UTC).replace(tzinfo=None)
     readings = Inputs(spark, str(warehouse.location)).stream(READINGS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldstore.plans.deployment import bronze_table_build, newest_partitions, schema_report
 from coldstore.sources import warehouse as warehouse_module
-from coldstore.sources.definitions import Field, TableDefinition
+from coldstore.sources.definitions import DAY_PARTITION, Field, TableDefinition
 from coldstore.sources.folders import checkpoint_folder, scratch_folder
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import KPIS, READINGS, STAGING, STORES
@@ -121,6 +121,20 @@ def test_an_interrupted_rewrite_is_finished_once_by_the_next_write(spark, wareho
     assert cities == {**dict.fromkeys("ABCDEFGH", "Salta"), "Y": None, "Z": None}
 
 
+def test_task_output_left_by_a_killed_application_is_never_committed(spark, warehouse):
+    bronze, rows = warehouse.table(READINGS), frame(spark, READINGS, [reading("A", "2024-01-01")])
+    finished_task = bronze.location / "_temporary/0/task_202401010000_0001_m_000000"
+    rows.write.parquet(str(finished_task / f"{DAY_PARTITION}=2024-01-01"))
+    bronze.append(rows)
+    assert bronze.read().count() == 1
+
+
+def test_files_committed_just_before_a_stop_are_found_on_opening(spark, warehouse):
+    bronze, rows = warehouse.table(READINGS), frame(spark, READINGS, [reading("A", "2024-01-01")])
+    rows.write.parquet(str(bronze.location / f"{DAY_PARTITION}=2024-01-01"))
+    assert Warehouse(spark, str(warehouse.location)).table(READINGS).read().count() == 1
+
+
 def test_a_finished_rewrite_leaves_no_copy_behind(spark, warehouse, tmp_path):
     stores = warehouse.table(STORES)
     stores.append(frame(spark, STORES, [store("A")]))
