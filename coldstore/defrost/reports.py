@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions import grades
-from coldstore.functions.clock import day_of, month_of
 from coldstore.functions.measures import (
     DEFROST_CYCLE_MINUTES,
     hours_with,
@@ -12,7 +11,7 @@ from coldstore.functions.measures import (
     metered_energy,
     nominal_defrost_cycles,
 )
-from coldstore.operators.readings import active
+from coldstore.operators.readings import active, reading_day, report_month
 from coldstore.operators.summaries import labelled_figures, mean_in_units
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
@@ -43,7 +42,7 @@ def defrost_totals(readings: DataFrame, *period: Column) -> DataFrame:
 
 def daily_defrosts(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Cycles per listed store and day, with power while defrosting beside normal power."""
-    days = defrost_totals(readings, day_of().alias("date"))
+    days = defrost_totals(readings, reading_day(readings).alias("date"))
     return days.join(stores, STORE).select(
         STORE,
         "cabinet_type",
@@ -64,7 +63,7 @@ def monthly_efficiency(readings: DataFrame, stores: DataFrame) -> DataFrame:
     one. `coldstore.defrost.cycles` measures the real cycles.
     """
     duration = F.lit(float(DEFROST_CYCLE_MINUTES))
-    months = defrost_totals(readings, month_of().alias("report_month"))
+    months = defrost_totals(readings, report_month(readings))
     return months.join(active(stores), STORE).select(
         STORE,
         "cabinet_type",
@@ -88,7 +87,7 @@ def daily_energy_share(readings: DataFrame) -> DataFrame:
     """The energy used while defrosting, as a share of each store's metered energy of the day."""
     defrost_energy = F.col("defrost_power") * F.col("defrost_hours")
     percent = F.try_divide(defrost_energy, "energy") * 100
-    return defrost_totals(readings, day_of().alias("date")).select(
+    return defrost_totals(readings, reading_day(readings).alias("date")).select(
         STORE,
         "date",
         F.round("energy", 2).alias("total_energy_kwh"),

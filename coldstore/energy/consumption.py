@@ -13,14 +13,14 @@ from coldstore.functions.measures import (
     per_square_meter,
 )
 from coldstore.operators.cumulative import running_total
-from coldstore.operators.readings import within_days
+from coldstore.operators.readings import reading_day, within_days
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
 
 def daily_intensity(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Each listed store's daily energy, also per square metre. Missing minutes add nothing."""
-    days = readings.groupBy(STORE, day_of().alias("day")).agg(
+    days = readings.groupBy(STORE, reading_day(readings).alias("day")).agg(
         integrated_energy().alias("daily_kwh")
     )
     return days.join(stores, STORE).select(
@@ -32,7 +32,7 @@ def period_report(readings: DataFrame, first_day: date, last_day: date) -> DataF
     """Each store's daily energy and compressor time in a period, both days included."""
     return (
         within_days(readings, first_day, last_day)
-        .groupBy(STORE, day_of().alias("day"))
+        .groupBy(STORE, reading_day(readings).alias("day"))
         .agg(
             F.count("*").alias("readings"),
             integrated_energy().alias("energy_kwh"),

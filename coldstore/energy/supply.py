@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstore.functions.clock import day_of
 from coldstore.functions.electrical import (
     clipped_power,
     current_per_phase,
     imbalance_pct,
     mean_current,
 )
+from coldstore.operators.readings import reading_day
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -23,7 +23,7 @@ def daily_imbalance(readings: DataFrame) -> DataFrame:
     )
     return (
         readings.where(mean_current() > 0)
-        .groupBy(STORE, day_of().alias("day"))
+        .groupBy(STORE, reading_day(readings).alias("day"))
         .agg(
             F.count("*").alias("readings"),
             F.avg(imbalance_pct()).alias("avg_imbalance_pct"),

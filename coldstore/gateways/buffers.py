@@ -1,20 +1,16 @@
 """Splitting the gateways' buffered messages into single controller records."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions.validation import first_missing
-from coldstore.operators.screening import screen
 from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.feeds import CONTROLLER_RECORD, GATEWAY_MESSAGES
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import STORE, quarantine_of
+from coldstore.sources.quarantine import quarantine_of, report_rejections, screen
+from coldstore.sources.tables import STORE
 from coldstore.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 RECORD_KEY = ["message_id", "record_index"]
 
 CONTROLLER_RECORDS = TableDefinition(
@@ -49,7 +45,7 @@ def store_records(warehouse: Warehouse, messages: DataFrame) -> None:
     usable, rejected = split_messages(messages)
     quarantine = warehouse.table(REJECTED_RECORDS)
     quarantine.insert_new(rejected, RECORD_KEY)
-    log.info("records that are null or have no time are in %s", quarantine.name)
+    report_rejections(quarantine)
     warehouse.table(CONTROLLER_RECORDS).insert_new(usable, RECORD_KEY)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions.validation import first_failure
-from coldstore.operators.screening import screen
 from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.feeds import EXPORT_LINES, UPLOADS
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import READINGS, STORE, quarantine_of
+from coldstore.sources.quarantine import quarantine_of, screen
+from coldstore.sources.tables import READINGS, STORE
 from coldstore.sources.warehouse import Warehouse
 
 # The fields of a line in their order, under the warehouse's names.

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions.validation import first_failure
-from coldstore.operators.screening import REJECTION_REASON, screen
 from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.feeds import METER_FRAMES
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import READINGS, STORE, quarantine_of
+from coldstore.sources.quarantine import REJECTION_REASON, quarantine_of, screen
+from coldstore.sources.tables import READINGS, STORE
 from coldstore.sources.warehouse import Warehouse
 
 # The meter's register map: its quantities in frame order, each with the raw steps in one unit.

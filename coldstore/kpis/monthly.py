@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coldstore.defaults import RUN_TIME
 from coldstore.functions import grades
-from coldstore.functions.clock import moment, month_of
+from coldstore.functions.clock import moment
 from coldstore.functions.measures import (
     any_alarm,
     estimated_cop,
@@ -22,7 +22,7 @@ from coldstore.functions.measures import (
     percent_with,
 )
 from coldstore.operators.joins import join_lookup
-from coldstore.operators.readings import active
+from coldstore.operators.readings import active, report_month
 from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import KPIS, STORE
@@ -45,7 +45,7 @@ def store_months(readings: DataFrame, stores: DataFrame) -> DataFrame:
     runtime = hours_with("compressor_status")
     return (
         with_active_store(readings, stores)
-        .groupBy(STORE, month_of().alias("report_month"), "square_meters")
+        .groupBy(STORE, report_month(readings), "square_meters")
         .agg(
             per_square_meter(metered_energy()).alias("energy_per_sqm"),
             metered_energy().alias("total_energy_kwh"),

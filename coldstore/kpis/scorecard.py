@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstore.functions.clock import month_of
 from coldstore.functions.grades import COMPLIANT_BELOW_PCT, EFFICIENT_DEFROST_BELOW
 from coldstore.functions.measures import (
     estimated_cop,
@@ -12,7 +11,7 @@ from coldstore.functions.measures import (
     per_square_meter,
     percent_with,
 )
-from coldstore.operators.readings import active, with_target
+from coldstore.operators.readings import active, report_month, with_target
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -27,7 +26,7 @@ def score_targets(readings: DataFrame, stores: DataFrame) -> DataFrame:
     judged = F.count(out_of_range()) > 0
     months = (
         with_target(readings, active(stores))
-        .groupBy(STORE, month_of().alias("report_month"))
+        .groupBy(STORE, report_month(readings))
         .agg(
             metered_energy().alias("energy"),
             F.when(judged, percent_with(out_of_range())).alias("out_of_range_pct"),

@@ -13,7 +13,7 @@ from coldstore.functions.measures import (
     mean_with,
     share_with,
 )
-from coldstore.operators.readings import with_target
+from coldstore.operators.readings import reading_day, with_target
 from coldstore.operators.spans import covered_runs, run_length
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
@@ -24,7 +24,7 @@ def alarm_hours(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Every store-hour with an alarm: its severity, main type, shift and operating context."""
     counts = {f"alarm_{alarm}_count": F.count_if(f"alarm_{alarm}") for alarm in ALARM_TYPES}
     hours = (
-        readings.groupBy(STORE, hour_number().alias("hour"))
+        readings.groupBy(STORE, reading_day(readings).alias("date"), hour_number().alias("hour"))
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.count_if(any_alarm()).alias("total_alarms"),
@@ -40,9 +40,9 @@ def alarm_hours(readings: DataFrame, stores: DataFrame) -> DataFrame:
     return hours.join(stores, STORE, "left").select(
         STORE,
         "hour",
-        day_of("hour").alias("date"),
+        "date",
         hour_of_day("hour").alias("hour_of_day"),
-        grades.day_name(day_of("hour")).alias("day_name"),
+        grades.day_name(F.col("date")).alias("day_name"),
         "city",
         "cabinet_type",
         *counts,

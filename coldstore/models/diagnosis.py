@@ -1,6 +1,5 @@
 """The likely kind of a breakdown, so that the technician can bring the right parts."""
 
-import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +10,7 @@ from coldstore.defaults import HOLD_OUT_START
 from coldstore.functions.clock import moment
 from coldstore.maintenance.failures import BREAKDOWN
 from coldstore.models.linear import fit, linear_score
+from coldstore.models.records import record_run
 from coldstore.models.symptoms import SYMPTOMS, hinged, with_symptoms
 from coldstore.operators.joins import join_lookup
 from coldstore.operators.look_back import OFFSET, LookBack
@@ -18,8 +18,6 @@ from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
-log = logging.getLogger(__name__)
-
 EVIDENCE_MINUTES = 60
 
 # The kind is typed by hand, so stray spellings must not each become a class of the model.
@@ -80,12 +78,15 @@ def accuracy(diagnosed: DataFrame) -> float | None:
 
 
 def fault_diagnosis(
-    spark: SparkSession, data_dir: str, hold_out_start: datetime = HOLD_OUT_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hold_out_start: datetime = HOLD_OUT_START,
 ) -> DataFrame:
     """Learn from technicians' past findings, and diagnose the breakdowns from the hold-out on."""
     data = Inputs(spark, data_dir)
     cases = materialize(case_files(data.failures, data.readings))
     is_past = F.col("failed_at") < moment(hold_out_start)
     diagnosed = diagnose(cases.where(is_past), cases.where(~is_past))
-    log.info("held-out diagnosis accuracy: %s", accuracy(diagnosed))
+    record_run(spark, output_dir, {"accuracy": accuracy(diagnosed)})
     return diagnosed.select("failure_id", STORE, "failure_kind", "predicted_kind")

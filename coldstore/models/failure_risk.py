@@ -1,6 +1,5 @@
 """The risk, for every store and hour, of a breakdown in the hour that follows."""
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,14 +11,12 @@ from coldstore.defaults import HOLD_OUT_END, HOLD_OUT_START
 from coldstore.functions.clock import MINUTES_PER_HOUR, during, hour_number, hour_start, moment
 from coldstore.functions.measures import any_alarm, out_of_range, share_with
 from coldstore.models.linear import fit, linear_score
+from coldstore.models.records import record_run
 from coldstore.models.symptoms import SYMPTOMS, hinged, with_symptoms
 from coldstore.operators.reuse import materialize
-from coldstore.sources.folders import Location, scratch_folder
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
-log = logging.getLogger(__name__)
-
 _REGULARISATION = 0.05
 
 
@@ -99,18 +96,10 @@ def failure_prediction(
     hold_out_start: datetime = HOLD_OUT_START,
     hold_out_end: datetime = HOLD_OUT_END,
 ) -> DataFrame:
-    """Train on past breakdowns, save the model, and score every store-hour of the hold-out period.
-
-    Each run saves its model in a new subfolder of `output_dir`.
-    """
+    """Train on past breakdowns, save the model, and score each hour of the hold-out period."""
     data = Inputs(spark, data_dir)
     examples = materialize(hourly_examples(data.readings, data.stores, data.failures))
     model = train(examples, hold_out_start)
-    if model is not None:
-        folder = Location(spark, output_dir or scratch_folder(spark)).new_subfolder() / "model"
-        model.save(str(folder))
-        log.info("saved the failure model in %s", folder)
-
     scored = score(model, examples.where(during(hold_out_start, hold_out_end, "hour")))
-    log.info("held-out area under the ROC curve: %s", area_under_roc(scored))
+    record_run(spark, output_dir, {"area_under_roc": area_under_roc(scored)}, model)
     return scored.select(STORE, "hour", "risk", "failed_next_hour")

@@ -4,24 +4,22 @@ One linear model serves all stores. It works relative to a store's own level, so
 drown out the small shops and a store that was never seen in training can still be forecast.
 """
 
-import logging
 import math
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldstore.defaults import HOLD_OUT_END, HOLD_OUT_START
 from coldstore.functions.clock import during, hour_number, hour_start, moment
 from coldstore.functions.measures import mean_with, share_with
 from coldstore.models.linear import fit, linear_score
+from coldstore.models.records import record_run
 from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
-log = logging.getLogger(__name__)
-
 HOURS_PER_DAY = 24
 USUAL_DEFROST_INTERVAL_HOURS = 6
 
@@ -108,19 +106,19 @@ def forecast(past: DataFrame, examples: DataFrame) -> DataFrame:
     return examples.withColumn("forecast_kw", F.col("guess_kw") + correction)
 
 
-def errors(forecasts: DataFrame) -> Row:
+def errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean squared error of `forecast_kw`, and of simply repeating `previous_kw`."""
-    return forecasts.agg(
-        *(
-            F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual_kw"), 2))).alias(name)
-            for name in ("forecast_kw", "previous_kw")
-        )
-    ).first()
+    figures = [
+        F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual_kw"), 2))).alias(f"rmse_{name}")
+        for name in ("forecast_kw", "previous_kw")
+    ]
+    return forecasts.agg(*figures).first().asDict()
 
 
 def hourly_power_forecast(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     hold_out_start: datetime = HOLD_OUT_START,
     hold_out_end: datetime = HOLD_OUT_END,
 ) -> DataFrame:
@@ -128,5 +126,5 @@ def hourly_power_forecast(
     examples = materialize(hourly_examples(Inputs(spark, data_dir).readings))
     past = examples.where(F.col("hour") < moment(hold_out_start))
     forecasts = forecast(past, examples.where(during(hold_out_start, hold_out_end, "hour")))
-    log.info("held-out error: %s kW, against %s kW by repeating the last hour", *errors(forecasts))
+    record_run(spark, output_dir, errors(forecasts))
     return forecasts.select(STORE, "hour", "actual_kw", "previous_kw", "forecast_kw")

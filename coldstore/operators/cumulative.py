@@ -20,9 +20,9 @@ _SMALLEST_EXPONENT = -1075
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, amount: str, name: str
 ) -> DataFrame:
-    """Add `name`: the sum of `amount` over a key's rows up to and including this one's `order`.
+    """Add `name`: the sum of `amount` over a key's rows so far; null until the first amount.
 
-    It is null until the first amount. `block` must never decrease as `order` rises, and neither
+    `order` must be unique within a key. `block` must never decrease as `order` rises, and neither
     it nor the keys may be null.
     """
     blocked = rows.withColumn("_block", block)
@@ -64,9 +64,8 @@ def exact_median(
         .withColumn("_size", F.sum("_inside").over(Window.partitionBy(*keys)))
         .where(covers_middle(before, before + F.col("_inside")))
     )
-    distinct = blocked.groupBy(*keys, "_block", value).agg(F.sum(count).alias(count))
     return (
-        _continue_blocks(distinct, middle_blocks, keys, value, count, "_through")
+        _continue_blocks(blocked, middle_blocks, keys, value, count, "_through")
         .where(covers_middle(F.col("_through") - F.col(count), F.col("_through")))
         .groupBy(*keys)
         .agg(((F.min(value) + F.max(value)) / 2).alias(name))
@@ -89,7 +88,8 @@ def _block_offsets(blocked: DataFrame, keys: Sequence[str], amount: str) -> Data
 def _continue_blocks(
     blocked: DataFrame, offsets: DataFrame, keys: Sequence[str], order: str, amount: str, name: str
 ) -> DataFrame:
-    so_far = F.sum(amount).over(Window.partitionBy(*keys, "_block").orderBy(order))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    so_far = F.sum(amount).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     return (
         blocked.join(offsets, [*keys, "_block"])
         .withColumn(name, so_far)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldstore.functions.clock import moment
+from coldstore.functions.clock import day_of, moment, month_of
 from coldstore.operators.joins import join_lookup
 from coldstore.sources.definitions import DAY_PARTITION
 from coldstore.sources.tables import STORE
@@ -22,6 +22,19 @@ def with_target(readings: DataFrame, stores: DataFrame, how: str = "inner") -> D
     return join_lookup(readings, stores.select(STORE, "target_operation_temp"), [STORE], how)
 
 
+def reading_day(readings: DataFrame) -> Column:
+    """Each reading's UTC day, taken from its partition where it has one.
+
+    A filter on the day or month of a report that groups by it then skips whole partitions.
+    """
+    return F.col(DAY_PARTITION) if DAY_PARTITION in readings.columns else day_of()
+
+
+def report_month(readings: DataFrame) -> Column:
+    """The first day of each reading's month, as `report_month`."""
+    return month_of(reading_day(readings)).alias("report_month")
+
+
 def within_days(readings: DataFrame, first: date, last: date | None = None) -> DataFrame:
     """The readings of whole UTC days from `first` to `last`, or onward.
 

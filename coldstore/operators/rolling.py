@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldstore.operators.joins import hot_keys
 from coldstore.operators.salts import with_origin
 
 
@@ -12,6 +13,7 @@ def with_rolling_mean(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    block: Column,
     value: str,
     preceding: int,
     name: str,
@@ -19,20 +21,14 @@ def with_rolling_mean(
 ) -> DataFrame:
     """Add `name`, the mean of `value` over a row and those `preceding` it, and filter by `keep`.
 
-    Rows that tie in `order` must be interchangeable.
+    Rows that tie in `order` must be interchangeable, and `block` must never decrease along it.
 
-    Range partitioning cuts the data into slices of even size, whether the crowd is one key, one
-    instant or the copies of one row. Inside a slice, only the first rows have an incomplete frame.
-    They are averaged again in a lane that holds just the first and last rows of every slice, so
-    the second shuffle moves little more than the rows that are kept.
+    The data is cut into slices, inside which only the first rows have an incomplete frame. Those
+    are averaged again in a lane that holds just the first and last rows of every slice, so the
+    second shuffle moves little more than the rows that are kept.
     """
-    sliced = (
-        with_origin(rows, "_origin")
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-    )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    averaged = sliced.withColumns(
+    averaged = _sliced(rows, keys, order, block).withColumns(
         {
             name: F.avg(value).over(in_slice.rowsBetween(-preceding, 0)),
             "_place": F.row_number().over(in_slice),
@@ -50,3 +46,19 @@ def with_rolling_mean(
         .where(keep)
         .select(*rows.columns, name)
     )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+    """The blocks serve as slices unless one is crowded.
+
+    Then range partitioning is worth its extra shuffle: it gives even slices whether the crowd is
+    one key, one instant or the copies of one row.
+    """
+    blocked = rows.withColumn("_slice", block)
+    if hot_keys(blocked, [*keys, "_slice"]).isEmpty():
+        return blocked
+    return (
+        with_origin(rows, "_origin")
+        .repartitionByRange(*keys, *order, "_origin")
+        .withColumn("_slice", F.spark_partition_id())
+    )

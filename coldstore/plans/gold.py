@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coldstore.defaults import RESTATED_MONTH, RUN_TIME
 from coldstore.functions.clock import moment, month_of
 from coldstore.kpis.monthly import gold_rows, with_efficiency_ratio
+from coldstore.operators.readings import report_month
 from coldstore.operators.reuse import materialize
 from coldstore.plans.deployment import open_bronze, open_stores
 from coldstore.plans.staging import merge_deliveries, new_readings, sound_deliveries
@@ -34,7 +35,7 @@ def refresh(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) ->
 
     def recalculate(added: DataFrame) -> DataFrame:
         counts = materialize(
-            added.groupBy(STORE, month_of().alias("report_month")).agg(
+            added.groupBy(STORE, report_month(added)).agg(
                 F.count("*").alias("new_readings")
             )
         )

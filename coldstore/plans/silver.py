@@ -10,10 +10,10 @@ from coldstore.defaults import RUN_TIME
 from coldstore.functions.clock import minute_number, minute_start, moment
 from coldstore.functions.validation import USABLE_QUALITIES, failed_sanity_check
 from coldstore.operators.picking import first_per_key, nulls_last
-from coldstore.operators.screening import REJECTION_REASON, screen
 from coldstore.sources.definitions import Field
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import READINGS, STORE, quarantine_of
+from coldstore.sources.quarantine import REJECTION_REASON, quarantine_of, screen
+from coldstore.sources.tables import READINGS, STORE
 from coldstore.sources.warehouse import Warehouse
 
 VALID_READINGS = replace(

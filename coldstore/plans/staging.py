@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from coldstore.functions.validation import failed_sanity_check
 from coldstore.operators.joins import unseen
 from coldstore.operators.picking import first_per_key, nulls_last
-from coldstore.operators.screening import screen
 from coldstore.plans.deployment import open_bronze
 from coldstore.sources.definitions import Field
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import READING_DIGEST, STAGING, quarantine_of
+from coldstore.sources.quarantine import quarantine_of, screen
+from coldstore.sources.tables import READING_DIGEST, STAGING
 from coldstore.sources.warehouse import Table, Warehouse
 
 REJECTED_DELIVERIES = quarantine_of(

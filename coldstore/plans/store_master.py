@@ -1,21 +1,17 @@
 """Keeping the master list of stores up to date from hand-typed forms."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions.validation import first_missing
 from coldstore.operators.picking import last_per_key
-from coldstore.operators.screening import screen
 from coldstore.plans.deployment import open_stores
 from coldstore.sources.feeds import STORE_ENTRIES
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import STORE, STORES, quarantine_of
+from coldstore.sources.quarantine import quarantine_of, report_rejections, screen
+from coldstore.sources.tables import STORE, STORES
 from coldstore.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 REJECTED_ENTRIES = quarantine_of(STORE_ENTRIES)
 
 
@@ -49,7 +45,7 @@ def apply_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     valid, invalid = screen(entries, first_missing(STORES.required))
     quarantine = warehouse.table(REJECTED_ENTRIES)
     quarantine.insert_new(invalid, ["entry_id"])
-    log.info("forms that lack a required field are in %s", quarantine.name)
+    report_rejections(quarantine)
     warehouse.table(STORES).rewrite(lambda stores: with_entries(stores, valid))
 
 

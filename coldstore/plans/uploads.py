@@ -15,12 +15,12 @@ from coldstore.functions.validation import first_missing
 from coldstore.operators.joins import join_lookup, unseen
 from coldstore.operators.readings import with_target
 from coldstore.operators.reuse import materialize
-from coldstore.operators.screening import screen
 from coldstore.plans.deployment import open_bronze
 from coldstore.sources.definitions import Field
 from coldstore.sources.feeds import UPLOADS
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import READINGS, STORE, quarantine_of
+from coldstore.sources.quarantine import quarantine_of, report_rejections, screen
+from coldstore.sources.tables import READINGS, STORE
 from coldstore.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,13 +82,14 @@ def append_uploads(
         )
 
     quarantine.append(rejected)
+    report_rejections(quarantine)
     bronze.add_columns(_fields_of(uploads))
     before, added = bronze.read().count(), due.count()
     bronze.append(due)
     after = bronze.read().count()
     if after != before + added:
         raise RuntimeError(f"{bronze.name} has {after} rows, not {before} + {added}")
-    log.info("appended %d rows, making %d; rejected ones are in %s", added, after, quarantine.name)
+    log.info("appended %d rows, making %d in %s", added, after, bronze.name)
     return added
 
 

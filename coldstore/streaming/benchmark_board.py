@@ -8,11 +8,11 @@ from coldstore.functions.clock import month_of
 from coldstore.functions.validation import first_missing
 from coldstore.operators.cumulative import with_rank
 from coldstore.operators.picking import last_per_key
-from coldstore.operators.screening import screen
 from coldstore.sources.definitions import TableDefinition
 from coldstore.sources.feeds import STORE_REPORTS
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import KPIS, STORE, quarantine_of
+from coldstore.sources.quarantine import quarantine_of, screen
+from coldstore.sources.tables import KPIS, STORE
 from coldstore.sources.warehouse import Warehouse
 from coldstore.streaming.runner import CATCH_UP, Pace, start
 

@@ -49,7 +49,10 @@ def pair(records: DataFrame, frames: DataFrame) -> DataFrame:
 def start_pairing(
     messages: DataFrame, frames: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Store both feeds and their pairs, whichever half of a pair comes first and however late."""
+    """Store both feeds and their pairs, whichever half of a pair comes first and however late.
+
+    Unusable records and frames are passed over; the batch decoders are what quarantines them.
+    """
     stored_records, stored_frames, combined = (
         warehouse.table(each) for each in (CONTROLLER_RECORDS, METER_READINGS, COMBINED_READINGS)
     )

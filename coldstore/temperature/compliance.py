@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions import grades
-from coldstore.functions.clock import hour_of_day, month_of
+from coldstore.functions.clock import hour_of_day
 from coldstore.functions.measures import (
     READINGS_PER_HOUR,
     hours_with,
@@ -17,7 +17,7 @@ from coldstore.functions.measures import (
     percent_with,
     temp_offset,
 )
-from coldstore.operators.readings import active, with_target
+from coldstore.operators.readings import active, report_month, with_target
 from coldstore.operators.summaries import labelled_figures, mean_in_units
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
@@ -27,7 +27,7 @@ def monthly_compliance(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Time out of range for each active store and month, with the risk to its goods."""
     months = (
         with_target(readings, active(stores))
-        .groupBy(STORE, month_of().alias("report_month"))
+        .groupBy(STORE, report_month(readings))
         .agg(
             percent_with(out_of_range()).alias("percent_out"),
             hours_with(out_of_range()).alias("hours_out"),

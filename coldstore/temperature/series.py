@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldstore.functions.clock import MINUTES_PER_DAY, minute_number, minute_start
+from coldstore.functions.clock import MINUTES_PER_DAY, day_of, minute_number, minute_start
 from coldstore.functions.measures import TEMP_TOLERANCE_C, out_of_range, temp_offset
 from coldstore.functions.validation import plausible_cabinet_temp
 from coldstore.operators.readings import active, with_target
@@ -59,6 +59,7 @@ def spikes(readings: DataFrame) -> DataFrame:
         readings.select("measurement_id", STORE, "timestamp_utc", "temp_cabinet"),
         keys=[STORE],
         order=["timestamp_utc", "measurement_id"],
+        block=day_of(),
         value="temp_cabinet",
         preceding=SPIKE_PRECEDING_READINGS,
         name="temp_30min_avg",

@@ -1,5 +1,7 @@
 """Learned jobs: held-out quality, blindness to the future, and scarce training data."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
@@ -58,9 +60,12 @@ def test_failure_risk_ranks_the_held_out_month(spark, data_root, tmp_path):
     risks = scored.risk.to_numpy()
     failing, sound = risks[scored.failed_next_hour], risks[~scored.failed_next_hour]
     assert scored.risk.between(0, 1).all() and len(failing) >= 30
-    assert (failing[:, None] > sound).mean() >= 0.75
+    area = (failing[:, None] > sound).mean()
+    assert area >= 0.75
 
     (saved,) = tmp_path.glob("*/model")
+    recorded = json.loads(saved.with_name("quality.json").read_text())
+    assert recorded["area_under_roc"] == pytest.approx(area, abs=0.001)
     examples = hourly_examples(data.readings, data.stores, data.failures).where("month(hour) = 3")
     again = score(LogisticRegressionModel.load(str(saved)), examples)
     end = at("2024-04-01")

@@ -125,13 +125,16 @@ def test_medians_are_exact(spark):
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("slices", [2, 9, 150])
-def test_rolling_means_do_not_depend_on_the_slicing(spark, configure, slices):
+@pytest.mark.parametrize(
+    ("slices", "copies", "block_length"),
+    [(2, 200, 50), (9, 200, 50), (150, 200, 50), (2, 9, 50), (2, 9, 3)],
+)
+def test_rolling_means_do_not_depend_on_the_slicing(spark, configure, slices, copies, block_length):
     configure("spark.sql.shuffle.partitions", str(slices))
     configure("spark.sql.adaptive.enabled", "false")
     random = Random(5)
     rows = [(random.choice("aaabc"), t, random.choice([None, 0.0, 1.0, 9.0])) for t in range(400)]
-    rows += [("a", 1000, 50.0)] * 200 + [("a", 1001, 0.0)]
+    rows += [("a", 1000, 50.0)] * copies + [("a", 1001, 0.0)]
 
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: row[:2]), lambda row: row[0]):
@@ -143,7 +146,8 @@ def test_rolling_means_do_not_depend_on_the_slicing(spark, configure, slices):
 
     data = frame(spark, "key string, time int, x double", rows).repartition(6)
     keep = F.abs(F.col("x") - F.col("mean")) > 2
-    found = with_rolling_mean(data, ["key"], ["time"], "x", 5, "mean", keep)
+    block = F.floor(F.col("time") / block_length)
+    found = with_rolling_mean(data, ["key"], ["time"], block, "x", 5, "mean", keep)
     assert_same_rows(found.collect(), expected)
 
 

@@ -11,7 +11,7 @@ from coldstore.energy.consumption import period_report
 from coldstore.jobs import JOBS
 from coldstore.kpis.monthly import store_months
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import READINGS
+from coldstore.sources.tables import READINGS, STORES
 
 
 @pytest.fixture
@@ -77,3 +77,20 @@ def test_a_period_prunes_partitions_and_row_groups(data, warehouse):
     (scan,) = scans_of_readings(plan_of(period_report(bronze, date(2024, 2, 1), date(2024, 2, 2))))
     assert re.search(r"PartitionFilters: \[[^]]*2024-02-01[^]]*2024-02-02", scan)
     assert re.search(r"PushedFilters: \[[^]]*LessThan\(timestamp_utc", scan)
+
+
+@pytest.mark.parametrize(
+    ("name", "period"),
+    [
+        ("vw_alarm_analysis", "date"),
+        ("temp_compliance", "report_month"),
+        ("defrost_efficiency", "report_month"),
+        ("daily_energy_per_sqm", "day"),
+    ],
+)
+def test_a_filter_on_a_report_prunes_the_warehouse_partitions(data, warehouse, name, period):
+    warehouse.table(READINGS)
+    warehouse.table(STORES)
+    report = JOBS[name](data.spark, str(warehouse.location))
+    (scan,) = scans_of_readings(plan_of(report.where(report[period] == date(2024, 2, 1))))
+    assert re.search(r"PartitionFilters: \[[^]]*2024-02-01", scan)
