@@ -4,13 +4,13 @@ One error value such as -99.9 °C inflates a standard deviation enough to hide r
 Dropping what lies beyond three sigmas and measuring again converges on the normal behaviour.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.anomalies.zscores import SIGMAS
 from coldstore.operators.joins import join_lookup
 from coldstore.operators.readings import by_measure
-from coldstore.operators.reuse import materialize
+from coldstore.operators.reuse import materialize, materialize_large
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -23,13 +23,18 @@ _SERIES = [STORE, "measure"]
 def clipped_baselines(readings: DataFrame, most_clips: int = MOST_CLIPS) -> DataFrame:
     """The mean and deviation of each store and measure, once nothing more lies beyond the limit.
 
-    The values that are still kept always form an interval. So the only state is one row per
-    series, and each clip is a scan with map-side aggregation over the series that still change.
+    The readings are scanned once, into a count of each distinct value. The values that are still
+    kept always form an interval, so the state between clips is just one row per series.
     """
     values = by_measure(readings, [STORE], MEASURES)
-    series = _describe(values, []).withColumns({"clips": F.lit(0), "all": F.col("kept")})
-    reach = F.col("stddev") * SIGMAS
+    tallies = materialize_large(values.groupBy(*_SERIES, "value").count())
+    unclipped = tallies.groupBy(_SERIES).agg(
+        _commonest(), F.lit(0).alias("clips"), F.sum("count").alias("all")
+    )
+    series = _describe(join_lookup(tallies, materialize(unclipped), _SERIES))
+
     lowest, mean, highest, value = map(F.col, ("lowest", "mean", "highest", "value"))
+    reach = F.col("stddev") * SIGMAS
     has_outliers = (highest > lowest) & (F.greatest(highest - mean, mean - lowest) > reach)
     for _ in range(most_clips):
         series = materialize(series)
@@ -37,11 +42,11 @@ def clipped_baselines(readings: DataFrame, most_clips: int = MOST_CLIPS) -> Data
         if unsettled.isEmpty():
             break
         survivors = (
-            join_lookup(values, unsettled, _SERIES)
+            join_lookup(tallies, unsettled, _SERIES)
             .where(value.between(lowest, highest) & (F.abs(value - mean) <= reach))
             .withColumn("clips", F.col("clips") + 1)
         )
-        series = series.where(~has_outliers).unionByName(_describe(survivors, ["clips", "all"]))
+        series = series.where(~has_outliers).unionByName(_describe(survivors))
     return series.select(
         *_SERIES,
         F.col("clips").cast("long").alias("rounds"),
@@ -52,16 +57,26 @@ def clipped_baselines(readings: DataFrame, most_clips: int = MOST_CLIPS) -> Data
     )
 
 
-def _describe(values: DataFrame, carried: list[str]) -> DataFrame:
-    return values.groupBy(*_SERIES, *carried).agg(
-        F.count("*").alias("kept"),
+def _describe(tallies: DataFrame) -> DataFrame:
+    """Moments are taken about the commonest value, so that a small variance does not cancel out."""
+    kept, shifted = F.sum("count"), F.col("value") - F.col("commonest")
+    first, second = F.sum(shifted * F.col("count")), F.sum(shifted * shifted * F.col("count"))
+    varies = F.max("value") > F.min("value")
+    squares = F.when(varies, F.greatest(second - first * first / kept, F.lit(0.0))).otherwise(0.0)
+    return tallies.groupBy(*_SERIES, "clips", "all").agg(
+        _commonest(),
+        kept.alias("kept"),
         F.min("value").alias("lowest"),
-        F.avg("value").alias("mean"),
+        (F.max("commonest") + first / kept).alias("mean"),
         F.max("value").alias("highest"),
-        F.stddev("value").alias("stddev"),
+        F.sqrt(F.try_divide(squares, kept - 1)).alias("stddev"),
     )
 
 
+def _commonest() -> Column:
+    return F.max_by("value", "count").alias("commonest")
+
+
 def clipped_sensor_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each store's normal power and temperature, undisturbed by error values."""
     return clipped_baselines(Inputs(spark, data_dir).readings)

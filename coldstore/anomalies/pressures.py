@@ -11,7 +11,7 @@ from coldstore.anomalies.zscores import SIGMAS
 from coldstore.operators.cumulative import exact_median
 from coldstore.operators.joins import join_lookup
 from coldstore.operators.readings import by_measure
-from coldstore.operators.reuse import materialize
+from coldstore.operators.reuse import materialize, materialize_large
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -26,7 +26,8 @@ _SERIES = [STORE, "measure"]
 def pressure_norms(running: DataFrame) -> DataFrame:
     """The exact median and spread of each store's two pressures. Copies count once."""
     once = running.select("measurement_id", STORE, *PRESSURES).distinct()
-    tallies = materialize(by_measure(once, [STORE], PRESSURES).groupBy(*_SERIES, "value").count())
+    values = by_measure(once, [STORE], PRESSURES)
+    tallies = materialize_large(values.groupBy(*_SERIES, "value").count())
     medians = materialize(exact_median(tallies, _SERIES, "value", "count", "median_bar"))
     distances = join_lookup(tallies, medians, _SERIES).withColumn(
         "distance", F.abs(F.col("value") - F.col("median_bar"))

@@ -16,16 +16,20 @@ _BLOCKS_PER_DOUBLING = 256
 # No positive double is smaller than 2 ** -1075.
 _SMALLEST_EXPONENT = -1075
 
+_FIRST_BLOCK = -(2**63)
+
 
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, amount: str, name: str
 ) -> DataFrame:
     """Add `name`: the sum of `amount` over a key's rows so far; null until the first amount.
 
-    `order` must be unique within a key. `block` must never decrease as `order` rises, and neither
-    it nor the keys may be null.
+    `order` must be unique within a key, and no key may be null. The integer `block` must never
+    decrease as `order` rises; null comes first.
     """
-    blocked = rows.withColumn("_block", block)
+    # A block that cannot be null also keeps Spark from filtering the two branches differently,
+    # which would stop them from sharing one scan.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(_FIRST_BLOCK)))
     offsets = _block_offsets(blocked, keys, amount).drop("_inside")
     return _continue_blocks(blocked, offsets, keys, order, amount, name)
 
@@ -36,7 +40,7 @@ def with_rank(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()
     Ties share a rank and nulls are smallest. Ties are counted before anything is sorted, so a
     value that very many rows share costs no more than any other.
     """
-    block = F.coalesce(magnitude_block(value), F.lit(float("-inf")))
+    block = magnitude_block(value)
     tallies = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
     ranks = running_total(tallies, within, value, block, "_ties", "_through").select(
         *within, value, (F.col("_through") - F.col("_ties") + 1).alias(name)
@@ -75,7 +79,7 @@ def exact_median(
 def magnitude_block(value: str) -> Column:
     """A block number that rises with a value and needs no knowledge of its range."""
     step = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BLOCKS_PER_DOUBLING)
-    return F.when(F.col(value) == 0, 0.0).otherwise(F.signum(value) * step)
+    return F.when(F.col(value) == 0, 0).when(F.col(value) < 0, -step).otherwise(step)
 
 
 def _block_offsets(blocked: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:

@@ -1,30 +1,38 @@
-"""Ways to compute a DataFrame once and read it several times."""
+"""Ways to compute a DataFrame once and read it several times.
+
+Spark otherwise repeats the scan behind an aggregate for every branch that uses it. All copies lie
+in the shared checkpoint folder, where they survive the loss of any executor.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from coldstore.sources.folders import Location, checkpoint_folder
+from coldstore.sources.folders import Location, checkpoint_folder, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared checkpoint folder.
-
-    Spark otherwise repeats the scan behind an aggregate for every branch that uses it. The copy
-    survives the loss of any executor.
-    """
+    """Checkpoint `rows`. This is the quickest way for aggregates."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """Keep `rows` as Parquet, which takes longer to set up but is much faster to read again."""
+    spark = rows.sparkSession
+    return saved_in(Location(spark, scratch_folder(spark)), rows)
+
+
 @contextmanager
 def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Write `rows` to the shared checkpoint folder for the length of a block.
-
-    Unlike `materialize` it cleans up at once, which a stream that runs for months needs.
-    """
+    """Keep `rows` as Parquet only for the length of a block, as a long-running stream must."""
     spark = rows.sparkSession
     with Location(spark, checkpoint_folder(spark)).work_folder() as folder:
-        rows.write.parquet(str(folder / "rows"))
-        yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))
+        yield saved_in(folder, rows)
+
+
+def saved_in(folder: Location, rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new subfolder `rows`, and return them as read from there."""
+    rows.write.parquet(str(folder / "rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder / "rows"))

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldstore.operators.joins import hot_keys
 from coldstore.operators.salts import with_origin
 
+# A task sorts and averages this many rows in a second or two.
+CROWDED_ROWS = 500_000
+
 
 def with_rolling_mean(
     rows: DataFrame,
@@ -55,7 +57,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: C
     one key, one instant or the copies of one row.
     """
     blocked = rows.withColumn("_slice", block)
-    if hot_keys(blocked, [*keys, "_slice"]).isEmpty():
+    if blocked.groupBy(*keys, "_slice").count().where(F.col("count") > CROWDED_ROWS).isEmpty():
         return blocked
     return (
         with_origin(rows, "_origin")

@@ -11,7 +11,6 @@ from coldstore.functions.clock import (
     day_of,
     during,
     hour_number,
-    hour_start,
     minute_number,
     minute_start,
     moment,
@@ -19,6 +18,7 @@ from coldstore.functions.clock import (
 from coldstore.functions.measures import degraded_connection
 from coldstore.functions.minute_masks import minute_mask
 from coldstore.functions.validation import first_missing
+from coldstore.operators.readings import reading_day
 from coldstore.operators.spans import covered_runs
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE
@@ -51,19 +51,27 @@ def daily_quality(readings: DataFrame) -> DataFrame:
         "incomplete_rows": first_missing(_SENSORS).isNotNull(),
         "late_rows": day_of("ingestion_timestamp") > day_of(),
     }
-    # Copies of a reading share its time, so distinct ids and minutes add up over the hours.
-    hours = readings.groupBy(STORE, hour_number().alias("hour")).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("measurement_id").alias("ids"),
-        F.bit_count(minute_mask()).alias("minutes"),
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+    by_day = readings.withColumn("day", reading_day(readings))
+    days = (
+        by_day.groupBy(STORE, "day", hour_number())
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.bit_count(minute_mask()).alias("covered_minutes"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        )
+        .groupBy(STORE, "day")
+        .agg(*(F.sum(name).alias(name) for name in ("total_rows", "covered_minutes", *counted)))
     )
-    return hours.groupBy(STORE, day_of(hour_start("hour")).alias("day")).agg(
-        F.sum("rows").alias("total_rows"),
-        (F.sum("rows") - F.sum("ids")).alias("exact_copies"),
-        F.sum("minutes").alias("covered_minutes"),
-        (F.sum("minutes") * 100 / MINUTES_PER_DAY).alias("coverage_pct"),
-        *(F.sum(name).alias(name) for name in counted),
+    # Ids have to be shuffled one by one. Counted apart, they do not drag the other totals along.
+    ids = by_day.groupBy(STORE, "day").agg(F.count_distinct("measurement_id").alias("ids"))
+    return days.join(ids, [STORE, "day"]).select(
+        STORE,
+        "day",
+        "total_rows",
+        (F.col("total_rows") - F.col("ids")).alias("exact_copies"),
+        "covered_minutes",
+        (F.col("covered_minutes") * 100 / MINUTES_PER_DAY).alias("coverage_pct"),
+        *counted,
     )
 
 

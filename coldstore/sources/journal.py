@@ -5,6 +5,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldstore.operators.reuse import saved_in
 from coldstore.sources.folders import Location
 
 Result = TypeVar("Result")
@@ -23,10 +24,9 @@ class Journal:
     def run(self, rows: DataFrame, apply: Callable[[DataFrame], Result]) -> Result:
         """Save `rows`, then apply the saved copy. The copy is kept only if that is interrupted."""
         with self._folder.work_folder() as entry:
-            saved = str(entry / "rows")
-            rows.write.parquet(saved)
+            saved = saved_in(entry, rows)
             with entry.flagged(_PENDING):
-                return apply(self._spark.read.schema(rows.schema).parquet(saved))
+                return apply(saved)
 
     def recover(self, apply: Callable[[DataFrame], Result]) -> list[Result]:
         """Apply the rows of every interrupted run, oldest first. Part may be applied already."""

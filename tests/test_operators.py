@@ -126,15 +126,18 @@ def test_medians_are_exact(spark):
 
 
 @pytest.mark.parametrize(
-    ("slices", "copies", "block_length"),
-    [(2, 200, 50), (9, 200, 50), (150, 200, 50), (2, 9, 50), (2, 9, 3)],
+    ("slices", "crowded_rows", "block_length"),
+    [(2, 100, 50), (9, 100, 50), (150, 100, 50), (2, 1000, 50), (2, 1000, 3)],
 )
-def test_rolling_means_do_not_depend_on_the_slicing(spark, configure, slices, copies, block_length):
+def test_rolling_means_do_not_depend_on_the_slicing(
+    spark, configure, monkeypatch, slices, crowded_rows, block_length
+):
+    monkeypatch.setattr("coldstore.operators.rolling.CROWDED_ROWS", crowded_rows)
     configure("spark.sql.shuffle.partitions", str(slices))
     configure("spark.sql.adaptive.enabled", "false")
     random = Random(5)
     rows = [(random.choice("aaabc"), t, random.choice([None, 0.0, 1.0, 9.0])) for t in range(400)]
-    rows += [("a", 1000, 50.0)] * copies + [("a", 1001, 0.0)]
+    rows += [("a", 1000, 50.0)] * 200 + [("a", 1001, 0.0)]
 
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: row[:2]), lambda row: row[0]):

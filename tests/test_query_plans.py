@@ -49,7 +49,6 @@ def test_kpis_take_one_pruned_scan_and_shuffle_only_partial_totals(data):
         "rolling_temp_spikes",
         "temp_gap_fill",
         "meter_reconciliation",
-        "daily_data_quality",
         "approx_feed_volumes",
     ],
 )
@@ -59,6 +58,19 @@ def test_the_readings_are_scanned_once_in_the_jvm(data, name):
     assert "Python" not in plan
 
 
+def test_daily_quality_reads_only_its_keys_twice(data):
+    scans = scans_of_readings(plan_of(JOBS["daily_data_quality"](data.spark, data.folder)))
+    first, second = ({name for name in READINGS.columns if name in scan} for scan in scans)
+    assert first & second == {"installation_id", "timestamp_utc"}
+
+
+def test_both_branches_of_a_running_total_share_one_scan(data):
+    result = JOBS["running_energy"](data.spark, data.folder)
+    result.collect()
+    executed, _, _ = plan_of(result).partition("== Initial Plan ==")
+    assert len(scans_of_readings(executed)) == 1
+
+
 @pytest.mark.parametrize("name", ["efficiency_ranking", "failure_lead_up", "door_open_impact"])
 def test_comparisons_and_time_ranges_join_by_equality(data, no_broadcasts, name):
     plan = plan_of(JOBS[name](data.spark, data.folder))

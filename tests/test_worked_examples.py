@@ -1,9 +1,11 @@
 """Small cases worked out by hand, as a check that is independent of the SQL statements."""
 
+import statistics
 from datetime import date
 
 import pytest
 
+from coldstore.anomalies.clipping import clipped_baselines
 from coldstore.defrost.cycles import recoveries
 from coldstore.energy.consumption import reconcile_meter
 from coldstore.energy.cop import measured_cop, monthly_cop
@@ -100,6 +102,31 @@ def test_recovery_is_awaited_for_two_hours(spark, settles_after, recovery):
     assert (cycle.last_defrost_at, cycle.recovery_min) == (at(MIDNIGHT), recovery)
 
 
+@pytest.mark.parametrize(
+    "temps",
+    [
+        [4.0, 5.0] * 20 + [10.0**power for power in range(2, 16, 2)],
+        [1e6 + step / 1000 for step in range(50)] + [-99.9],
+        [0.1] * 40 + [85.0],
+        [3.0],
+    ],
+    ids=["more outliers than clips", "tiny variance", "stuck probe", "one value"],
+)
+def test_clipping_matches_a_plain_loop(spark, temps):
+    kept, clips = temps, 0
+    while clips < 5 and len(kept) > 1:
+        mean, reach = statistics.mean(kept), 3 * statistics.stdev(kept)
+        inside = [temp for temp in kept if abs(temp - mean) <= reach]
+        if inside == kept:
+            break
+        kept, clips = inside, clips + 1
+
+    deviation = statistics.stdev(kept) if len(kept) > 1 else None
+    expected = (clips, len(kept), len(temps) - len(kept), statistics.mean(kept), deviation)
+    found = clipped_baselines(series(spark, "temp_cabinet", dict(enumerate([*temps, None]))))
+    assert_same_rows([found.where("measure = 'temp_cabinet'").first()[2:]], [expected])
+
+
 def test_cop_of_a_textbook_cycle(spark):
     # R134a boiling at 0 °C and condensing at 40 °C, with 10 K and 20 K of superheat.
     cycle = {
