@@ -30,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = query_warehouse(Warehouse(spark, options.warehouse_dir), options.statement)
     else:
         result = _run_job(JOBS[options.command], spark, options)
+    if options.order_by:
+        result = result.orderBy(options.order_by, ascending=not options.descending)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -49,6 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
     common.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
+    common.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
+    common.add_argument("--descending", action="store_true", help="put the greatest first")
     common.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="coldstore", description=main.__doc__)

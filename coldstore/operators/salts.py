@@ -1,7 +1,7 @@
 """A number by which even identical rows can be sent to different tasks."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,17 @@ def with_origin(rows: DataFrame, name: str) -> DataFrame:
     run again, and rows are then dropped or doubled. These two do not. The position is preferred
     because millions of copies of a row compress into a single partition.
     """
+    position = _file_position(rows)
+    return rows.withColumn(name, F.spark_partition_id() if position is None else position)
+
+
+def _file_position(rows: DataFrame) -> Column | None:
+    # After `distinct`, a row would show the position of whichever copy happened to come first.
+    if "Deduplicate" in rows._jdf.queryExecution().analyzed().toString():
+        return None
     try:
-        return rows.withColumn(name, rows.metadataColumn("_metadata").row_index)
+        source = rows.metadataColumn("_metadata")
     except AnalysisException:
-        return rows.withColumn(name, F.spark_partition_id())
+        return None
+    (described,) = rows.select(source).schema
+    return F.zeroifnull(source.row_index) if "row_index" in described.dataType.names else None

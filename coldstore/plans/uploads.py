@@ -14,7 +14,7 @@ from coldstore.functions.measures import ALARM_TYPES, alarm_rules
 from coldstore.functions.validation import first_missing
 from coldstore.operators.joins import join_lookup, unseen
 from coldstore.operators.readings import with_target
-from coldstore.operators.reuse import materialize
+from coldstore.operators.reuse import materialize, materialize_large
 from coldstore.plans.deployment import open_bronze
 from coldstore.sources.definitions import Field
 from coldstore.sources.feeds import UPLOADS
@@ -59,7 +59,7 @@ def complete(uploads: DataFrame, stores: DataFrame, load_time: datetime) -> Data
         "ingestion_timestamp": moment(load_time),
         "source_system": F.coalesce("source_system", F.expr(READINGS.default("source_system"))),
     }
-    counted = join_lookup(uploads, materialize(counters), instant)
+    counted = join_lookup(uploads, materialize_large(counters), instant)
     return with_target(counted, stores, "left").withColumns(derived).drop("target_operation_temp")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldstore.sources.definitions import TableDefinition
 from coldstore.sources.feeds import FAILURES
+from coldstore.sources.folders import Location
 from coldstore.sources.tables import READINGS, STORES
 from coldstore.sources.warehouse import Table, Warehouse
 
@@ -26,7 +27,7 @@ class Inputs:
         """All rows of a table."""
         if stored := self._in_warehouse(table):
             return stored.read()
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(self._path(table))
 
     def stream(self, table: TableDefinition, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table as a stream that follows the arrival of its files."""
@@ -35,6 +36,8 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if stored := self._in_warehouse(table):
             return reader.parquet(str(stored.location), recursiveFileLookup=True)
+        if not Location(self.spark, self._path(table)).exists():
+            raise FileNotFoundError(self._path(table))
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
         return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
@@ -43,7 +46,7 @@ class Inputs:
         """Raise if the files lack a declared column, which a read would fill with nulls."""
         if self._in_warehouse(table):
             return
-        found = dict(self.spark.read.parquet(f"{self.folder}/{table.name}.parquet").dtypes)
+        found = dict(self.spark.read.parquet(self._path(table)).dtypes)
         wrong = [column.name for column in table.fields if found.get(column.name) != column.type]
         if wrong:
             raise ValueError(f"{table.name} has missing or mistyped columns: {', '.join(wrong)}")
@@ -63,6 +66,9 @@ class Inputs:
         """The reported breakdowns."""
         return self.read(FAILURES)
 
+    def _path(self, table: TableDefinition) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
     def _in_warehouse(self, table: TableDefinition) -> Table | None:
         if not Warehouse.holds(self.spark, self.folder, table):
             return None

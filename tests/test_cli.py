@@ -26,6 +26,12 @@ def test_options_become_the_jobs_arguments(spark, awkward_dir, tmp_path):
     assert list(tmp_path.glob("period_2024-02-01_2024-02-01/*.csv"))
 
 
+def test_results_can_be_sorted(awkward_dir, capsys):
+    order = ["--order-by", "readings", "--descending", "--rows", "1"]
+    cli.main(["store_reference_audit", awkward_dir, *order])
+    assert "STUCK" in capsys.readouterr().out
+
+
 def test_a_stream_takes_its_pace_from_the_options(awkward_dir, tmp_path):
     options = ["--warehouse-dir", str(tmp_path), "--files-per-batch", "2"]
     cli.main(["stream_store_status", awkward_dir, *options])

@@ -15,6 +15,7 @@ from coldstore.operators.joins import hot_keys, join_lookup, salted_join, unseen
 from coldstore.operators.look_back import LookBack
 from coldstore.operators.picking import first_per_key, last_per_key, nulls_last
 from coldstore.operators.rolling import with_rolling_mean
+from coldstore.operators.salts import with_origin
 from coldstore.operators.spans import minute_runs
 from tests.compare import assert_same_rows
 from tests.tables import at, frame
@@ -59,6 +60,17 @@ def test_copies_in_a_single_file_are_spread_too(spark, tmp_path, no_broadcasts,
     assert max(task_sizes) < 60_000 / 5
 
 
+def test_a_salt_is_a_file_position_only_where_that_is_stable(spark, tmp_path):
+    def salts(rows):
+        return [row.salt for row in with_origin(rows.coalesce(1), "salt").collect()]
+
+    for kind in ("parquet", "json"):
+        spark.range(3, numPartitions=1).write.save(f"{tmp_path}/{kind}", kind)
+    stored = spark.read.parquet(f"{tmp_path}/parquet")
+    assert salts(stored) == [0, 1, 2]
+    assert salts(stored.distinct()) == salts(spark.read.json(f"{tmp_path}/json")) == [0, 0, 0]
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 5 * sizes.MEGABYTE)
     lookup = spark.range(1_000_000).selectExpr("id", "string(id) AS text")

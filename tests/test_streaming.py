@@ -143,6 +143,11 @@ def test_late_readings_join_sessions_and_clear_windows(spark, warehouse, tmp_pat
     assert window.window_start == at("2024-01-01 23:30")
 
 
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Inputs(spark, str(tmp_path)).stream(READINGS)
+
+
 def test_state_is_sized_by_the_cores(spark, awkward_dir, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "5000")
     JOBS["stream_store_status"](spark, awkward_dir, str(tmp_path))
