@@ -1,4 +1,4 @@
-"""Abnormal pressures, judged by the median and the median absolute deviation.
+"""Abnormal pressures, measured by the median and the median absolute deviation.
 
 A leak or a blocked condenser lasts for hours and would drag a mean and a standard deviation along
 with it. Medians stay where normal operation is.

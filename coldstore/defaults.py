@@ -12,7 +12,7 @@ COLLECTION_START = datetime(2024, 1, 1)
 # The moment at which loads, checks and boards are taken to run.
 RUN_TIME = datetime(2024, 4, 1)
 
-# Models learn from what happened before this period and are judged on the period itself.
+# Models learn from what happened before this period and are tested on the period itself.
 HOLD_OUT_START = datetime(2024, 3, 1)
 HOLD_OUT_END = datetime(2024, 4, 1)
 

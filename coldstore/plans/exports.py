@@ -57,7 +57,10 @@ def export_analyses(readings: DataFrame, stores: DataFrame, folder: str) -> dict
 
 
 def publish_kpis(kpis: DataFrame, folder: str) -> DataFrame:
-    """Append a JSON message for each store-month that the folder lacks; return all its messages."""
+    """Append a JSON message for each store-month that the folder lacks; return all its messages.
+
+    A published figure is never restated, so leave out months that may still change.
+    """
     spark = kpis.sparkSession
     Location(spark, folder).make_folder()
 

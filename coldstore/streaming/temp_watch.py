@@ -1,7 +1,7 @@
 """A watch on the sliding half-hour mean of cabinet temperature.
 
 The stream appends totals for ten-minute panes, so a batch never rewrites anything. A window is the
-sum of three panes, and is judged when it is read: late readings can clear it as well as raise it.
+sum of three panes, and is graded when it is read: late readings can clear it as well as raise it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
