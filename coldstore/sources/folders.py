@@ -53,9 +53,13 @@ class Location:
             return stream.readAllBytes().decode()
 
     def write_text(self, text: str) -> None:
+        """Create a small text file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
