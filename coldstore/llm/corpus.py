@@ -35,14 +35,14 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
-def with_others_folded(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text`, and a struct `others` in which the remaining columns travel unharmed."""
+def with_others_folded(docs: DataFrame, *more: Column) -> DataFrame:
+    """`doc_id`, `text`, `more`, and a struct `others` in which all other columns travel unharmed."""
     others = [
         _named(name).alias(f"column_{place}")
         for place, name in enumerate(docs.columns)
         if name != "text"
     ]
-    return id_and_text(docs, F.struct(*others).alias("others"))
+    return id_and_text(docs, F.struct(*others).alias("others"), *more)
 
 
 def unfolded(rows: DataFrame, like: DataFrame, *added: str) -> DataFrame:

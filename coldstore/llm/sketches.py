@@ -6,10 +6,9 @@ from itertools import pairwise
 from math import comb
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
-from coldstore.llm.texts import Words, sliced
+from coldstore.llm.texts import Rows, Words, sliced
 
 # The chance that the sketches hide a pair that is exactly at the threshold. It falls steeply for
 # more similar pairs.
@@ -37,7 +36,7 @@ class Similarity:
                 return agreeing / size
         return 1.0
 
-    def shingle_sets(self, docs: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    def shingle_sets(self, docs: Rows) -> Iterator[np.ndarray]:
         """Per text, the sorted 64-bit hashes of its distinct shingles."""
         for part in sliced([docs]):
             words = Words.between_whitespace(pc.ascii_lower(part["text"]))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 Texts = pa.Array | pa.ChunkedArray
+Rows = pa.RecordBatch | pa.Table
 
 # Working arrays take tens of bytes per byte of text, so texts are handled this much at a time.
 SLICE_BYTES = 1 << 20
@@ -26,10 +27,10 @@ def byte_lengths(texts: Texts) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
-def sliced(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch | pa.Table]:
-    """The same rows in slices of about SLICE_BYTES of `text`. No text is cut."""
+def sliced(batches: Iterable[Rows], row_bytes: int = 256) -> Iterator[Rows]:
+    """The rows in slices of about SLICE_BYTES, counting `text` and `row_bytes`. No text is cut."""
     for batch in batches:
-        starts = bounds_of(byte_lengths(batch["text"]) + 256)[:-1] // SLICE_BYTES
+        starts = bounds_of(byte_lengths(batch["text"]) + row_bytes)[:-1] // SLICE_BYTES
         firsts = np.flatnonzero(np.diff(starts, prepend=-1)).tolist()
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
@@ -84,7 +85,11 @@ class Words:
     @classmethod
     def between_whitespace(cls, texts: Texts) -> "Words":
         """The runs of anything but space and the control characters 9 to 13."""
-        data, text_bounds = flat_bytes(texts, after=b" ")
+        return cls.spaced(*flat_bytes(texts, after=b" "))
+
+    @classmethod
+    def spaced(cls, data: np.ndarray, text_bounds: np.ndarray) -> "Words":
+        """The same from bytes in which every text ends with whitespace."""
         starts, ends, inside = word_extents(data)
         words = as_binary(data[inside], bounds_of(ends - starts)).dictionary_encode()
         return cls(words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, text_bounds))
