@@ -2,25 +2,20 @@
 
 No flow meter is needed. Each kilogram of refrigerant takes up heat in the evaporator and work in
 the compressor, and both are differences of enthalpy that the sensors determine, so the flow
-cancels out of their ratio. Pressures are taken as absolute, and the liquid as leaving the
-condenser just saturated. The property tables are coarse: expect errors of several percent.
+cancels out of their ratio. The liquid is taken to leave the condenser just saturated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstore.energy.refrigerants import (
-    DISCHARGE_HEAT_CAPACITY,
-    SATURATION_TABLES,
-    SUCTION_HEAT_CAPACITY,
-    with_saturation,
-)
+from coldstore.energy.refrigerants import as_typed, with_saturation
 from coldstore.functions import grades
 from coldstore.functions.clock import MINUTES_PER_HOUR, hour_number, hour_start, month_of
+from coldstore.functions.measures import mean_with
 from coldstore.functions.minute_masks import minute_mask
-from coldstore.functions.validation import USABLE_QUALITIES
-from coldstore.operators.picking import first_per_key
+from coldstore.functions.validation import USABLE_QUALITIES, first_failure
 from coldstore.operators.readings import active
+from coldstore.sources.feeds import PLANTS, REFRIGERANT_SHEETS
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -29,88 +24,92 @@ INPUT_TO_REFRIGERANT = 0.93
 
 ZERO_CELSIUS_K = 273.15
 
-_CYCLE_SENSORS = (
-    "temp_evaporator",
-    "temp_suction",
-    "temp_discharge",
-    "pressure_suction",
-    "pressure_discharge",
-    "power_consumption_kw",
-)
+# The absolute pressure, in bar, at which each kind of sensor reads zero.
+PRESSURE_ZEROS = {"ABSOLUTE": 0.0, "GAUGE": 1.01325}
+
+_PRESSURES = ("pressure_suction", "pressure_discharge")
+_CYCLE_SENSORS = ("temp_suction", "temp_discharge", *_PRESSURES, "power_consumption_kw")
 
 
 def cooling_hours(readings: DataFrame) -> DataFrame:
-    """Each store-hour's mean cycle while it was cooling, and the `minutes` for which it was."""
+    """Each store-hour's `minutes` of cooling, and the mean cycle of its plausible readings."""
+    is_plausible = F.col("data_quality").isin(*USABLE_QUALITIES) & F.expr(
+        "power_consumption_kw > 0 AND pressure_discharge > pressure_suction"
+        " AND temp_discharge > temp_suction"
+    )
     return (
-        readings.where("compressor_status AND NOT defrost_cycle_active")
-        .where("power_consumption_kw > 0 AND pressure_suction > 0")
-        .where("pressure_discharge > pressure_suction AND temp_discharge > temp_suction")
-        .where(F.col("data_quality").isin(*USABLE_QUALITIES) & F.isnotnull("temp_evaporator"))
+        readings.where("compressor_status AND defrost_cycle_active IS NOT TRUE")
         .groupBy(STORE, hour_number().alias("hour"))
         .agg(
             F.bit_count(minute_mask()).alias("minutes"),
-            *(F.avg(sensor).alias(sensor) for sensor in _CYCLE_SENSORS),
+            *(mean_with(sensor, is_plausible).alias(sensor) for sensor in _CYCLE_SENSORS),
         )
     )
 
 
-def monthly_cop(readings: DataFrame, stores: DataFrame) -> DataFrame:
+def monthly_cop(
+    readings: DataFrame, stores: DataFrame, plants: DataFrame, sheets: DataFrame
+) -> DataFrame:
     """Heat removed over electrical energy, for each active store and month in which it cooled.
 
-    The master list does not name the refrigerant. Each is tried, and the month takes the one whose
-    boiling point at the suction pressure best matches the evaporator's temperature. Hours that
-    would beat the Carnot limit come from a faulty sensor and are left out.
+    Of the `cooling_hours`, the `unrated_hours` are those whose cycle cannot be worked out, mostly
+    for the `unrated_reason`. Energies and COPs cover the others, and are null if there are none.
     """
-    energy = F.col("power_consumption_kw") * F.col("minutes") / MINUTES_PER_HOUR
-    candidates = (
-        _with_cycle(cooling_hours(readings))
-        .where((F.col("cop") > 0) & (F.col("cop") < F.col("carnot")))
+    hours, is_rated = F.col("minutes") / MINUTES_PER_HOUR, F.isnull("obstacle")
+    energy = F.when(is_rated, F.col("power_consumption_kw") * hours)
+    heat = F.sum(energy * F.col("cop"))
+    months = (
+        _with_cycle(_with_plant(cooling_hours(readings), plants), sheets)
         .groupBy(STORE, month_of(hour_start("hour")).alias("report_month"), "refrigerant")
         .agg(
-            F.avg("mismatch").alias("mismatch"),
-            (F.sum("minutes") / MINUTES_PER_HOUR).alias("cooling_hours"),
+            F.sum(hours).alias("cooling_hours"),
+            F.sum(F.when(is_rated, 0).otherwise(hours)).alias("unrated_hours"),
+            F.mode("obstacle", deterministic=True).alias("unrated_reason"),
             F.sum(energy).alias("electrical_kwh"),
-            F.sum(energy * F.col("cop")).alias("heat_removed_kwh"),
+            heat.alias("heat_removed_kwh"),
+            (heat / F.sum(energy)).alias("cop_measured"),
             (F.sum(energy * F.col("carnot")) / F.sum(energy)).alias("carnot_cop"),
         )
+        .withColumn("cop_band", grades.cop_band("cop_measured"))
     )
-    cop = F.col("heat_removed_kwh") / F.col("electrical_kwh")
-    months = first_per_key(candidates, [STORE, "report_month"], ["mismatch", "refrigerant"])
-    return months.join(active(stores), STORE).select(
-        STORE,
-        "report_month",
-        "cabinet_type",
-        "refrigerant",
-        "cooling_hours",
-        "electrical_kwh",
-        "heat_removed_kwh",
-        cop.alias("cop_measured"),
-        "carnot_cop",
-        grades.cop_band(cop).alias("cop_band"),
-    )
+    listed = months.join(active(stores), STORE)
+    return listed.select(STORE, "report_month", "cabinet_type", *months.columns[2:])
 
 
-def _with_cycle(hours: DataFrame) -> DataFrame:
-    """Each hour once per `refrigerant`, with the `cop` and `carnot` limit that it would imply."""
-    evaporating, condensing = F.col("evaporating_temp"), F.col("condensing_temp")
-    superheat = F.greatest(F.col("temp_suction") - evaporating, F.lit(0))
-    drawn_in = F.col("evaporating_vapour") + superheat * SUCTION_HEAT_CAPACITY
-    compressed = F.col("condensing_vapour") + (
-        (F.col("temp_discharge") - condensing) * DISCHARGE_HEAT_CAPACITY
-    )
-    heat, work = drawn_in - F.col("condensing_liquid"), compressed - drawn_in
-    candidates = hours.withColumn("refrigerant", F.explode(F.lit(list(SATURATION_TABLES))))
-    candidates = with_saturation(candidates, "pressure_suction", "evaporating")
-    return with_saturation(candidates, "pressure_discharge", "condensing").withColumns(
-        {
-            "mismatch": F.abs(evaporating - F.col("temp_evaporator")),
-            "cop": F.try_divide(heat, work) * INPUT_TO_REFRIGERANT,
-            "carnot": F.try_divide(evaporating + ZERO_CELSIUS_K, condensing - evaporating),
-        }
+def _with_plant(hours: DataFrame, plants: DataFrame) -> DataFrame:
+    """Add the `refrigerant`, and make the pressures absolute by adding the sensors' `zero`."""
+    basis = as_typed("pressure_basis")
+    zero = F.coalesce(*(F.when(basis == name, bar) for name, bar in PRESSURE_ZEROS.items()))
+    known = plants.select(STORE, as_typed("refrigerant").alias("refrigerant"), zero.alias("zero"))
+    absolute = {name: F.col(name) + F.col("zero") for name in _PRESSURES}
+    return hours.join(known, STORE, "left").withColumns(absolute)
+
+
+def _with_cycle(hours: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add each hour's `cop` and `carnot` limit, or the `obstacle` to working them out."""
+    low, high = F.col("evaporating"), F.col("condensing")
+    superheat = F.greatest(F.col("temp_suction") - low.saturation_temp, F.lit(0))
+    drawn_in = low.vapour_enthalpy + superheat * low.vapour_heat_capacity
+    discharge_superheat = F.col("temp_discharge") - high.saturation_temp
+    compressed = high.vapour_enthalpy + discharge_superheat * high.vapour_heat_capacity
+    heat, work = drawn_in - high.liquid_enthalpy, compressed - drawn_in
+    lift = high.saturation_temp - low.saturation_temp
+    checks = {
+        "unknown_plant": F.isnotnull("refrigerant") & F.isnotnull("zero"),
+        "implausible_readings": F.isnotnull("pressure_suction"),
+        "not_on_data_sheet": lift.isNotNull(),
+        "impossible_cycle": (F.col("cop") > 0) & (F.col("cop") < F.col("carnot")),
+    }
+    saturated = with_saturation(hours, sheets, "pressure_suction", "evaporating")
+    return (
+        with_saturation(saturated, sheets, "pressure_discharge", "condensing")
+        .withColumn("cop", F.try_divide(heat, work) * INPUT_TO_REFRIGERANT)
+        .withColumn("carnot", F.try_divide(low.saturation_temp + ZERO_CELSIUS_K, lift))
+        .withColumn("obstacle", first_failure(checks))
     )
 
 
 def measured_cop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calculate each store's monthly COP from its cycle, in place of the KPI table's proxy."""
     data = Inputs(spark, data_dir)
-    return monthly_cop(data.readings, data.stores)
+    return monthly_cop(data.readings, data.stores, data.read(PLANTS), data.read(REFRIGERANT_SHEETS))

@@ -1,59 +1,37 @@
-"""Approximate thermodynamic properties of the usual supermarket refrigerants."""
+"""Thermodynamic properties of a refrigerant, interpolated from its data sheet."""
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Boiling points: absolute bar, °C, and the enthalpy of the liquid and of the vapour in kJ/kg.
-# The values are rounded, on the scale on which saturated liquid at 0 °C has 200 kJ/kg.
-SATURATION_COLUMNS = ("pressure", "temp", "liquid", "vapour")
-SATURATION_TABLES = {
-    "R134a": (
-        (0.51, -40, 148, 374),
-        (1.33, -20, 174, 387),
-        (2.93, 0, 200, 399),
-        (5.72, 20, 227, 410),
-        (10.17, 40, 256, 419),
-        (16.82, 60, 288, 427),
-        (21.17, 70, 304, 429),
-    ),
-    "R404A": (
-        (0.81, -50, 134, 338),
-        (1.31, -40, 147, 344),
-        (3.00, -20, 173, 355),
-        (6.00, 0, 200, 366),
-        (10.84, 20, 229, 375),
-        (18.15, 40, 260, 380),
-        (22.96, 50, 277, 381),
-    ),
-}
+PROPERTIES = ("saturation_temp", "liquid_enthalpy", "vapour_enthalpy", "vapour_heat_capacity")
+
 
-# Heat capacity of the vapour, kJ/(kg K), on each side of the cycle. The two differ little in it.
-SUCTION_HEAT_CAPACITY = 0.87
-DISCHARGE_HEAT_CAPACITY = 1.12
+def as_typed(name: str) -> Column:
+    """A hand-typed name without its case and padding; null if it is blank."""
+    return F.nullif(F.upper(F.trim(name)), F.lit(""))
 
 
-def with_saturation(rows: DataFrame, pressure: str, prefix: str) -> DataFrame:
-    """Add `<prefix>_temp`, `_liquid` and `_vapour` for each row's `refrigerant` at a pressure.
+def with_saturation(rows: DataFrame, sheets: DataFrame, pressure: str, name: str) -> DataFrame:
+    """Add the struct `name`: the properties of each row's `refrigerant` at an absolute pressure.
 
-    Values are interpolated in the logarithm of the pressure. Rows outside the table are left out.
+    Values are interpolated in the logarithm of the pressure. They are null for a refrigerant
+    without a sheet and for a pressure beyond it.
     """
-    bar, low, high = F.col(pressure), F.col("_low"), F.col("_high")
-    fraction = F.log(bar / low.pressure) / F.log(high.pressure / low.pressure)
-    interpolated = [
-        (low[name] + (high[name] - low[name]) * fraction).alias(f"{prefix}_{name}")
-        for name in SATURATION_COLUMNS[1:]
-    ]
-    point = f"struct<{', '.join(f'{name}: double' for name in SATURATION_COLUMNS)}>"
-    values = ", ".join(
-        f"('{refrigerant}', CAST({start} AS {point}), CAST({end} AS {point}))"
-        for refrigerant, table in SATURATION_TABLES.items()
-        for start, end in pairwise(table)
-    )
-    segments = rows.sparkSession.sql(f"VALUES {values} AS segments(refrigerant, _low, _high)")
-    return (
-        rows.join(F.broadcast(segments), "refrigerant")
-        .where((bar >= low.pressure) & (bar < high.pressure))
-        .select(*rows.columns, *interpolated)
+    by_pressure = Window.partitionBy("sheet").orderBy("low.pressure_bar")
+    segments = (
+        sheets.where(F.col("pressure_bar") > 0)
+        .groupBy(as_typed("refrigerant").alias("sheet"), "pressure_bar")
+        .agg(F.min(F.struct("pressure_bar", *PROPERTIES)).alias("low"))
+        .select(
+            "sheet",
+            "low",
+            F.lead("low").over(by_pressure).alias("high"),
+            F.lead("low", 2).over(by_pressure).isNull().alias("is_last"),
+        )
     )
+    bar, low, high = F.col(pressure), F.col("low"), F.col("high")
+    is_below_end = (bar < high.pressure_bar) | (F.col("is_last") & (bar == high.pressure_bar))
+    applies = (F.col("refrigerant") == F.col("sheet")) & (bar >= low.pressure_bar) & is_below_end
+    fraction = F.log(bar / low.pressure_bar) / F.log(high.pressure_bar / low.pressure_bar)
+    values = ((low[each] + (high[each] - low[each]) * fraction).alias(each) for each in PROPERTIES)
+    return rows.join(segments, applies, "left").select(*rows.columns, F.struct(*values).alias(name))

@@ -20,9 +20,6 @@ from coldstore.sources.tables import STORE
 
 EVIDENCE_MINUTES = 60
 
-# The kind is typed by hand, so stray spellings must not each become a class of the model.
-MOST_KINDS = 50
-
 # A reading counts half as much for every this many seconds before the breakdown.
 _HALF_LIFE_SECONDS = 1200
 
@@ -53,16 +50,14 @@ def case_files(failures: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def diagnose(solved: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add `predicted_kind` to `cases`, learnt from the `solved` ones; null if there are none."""
+    """Add `predicted_kind` to `cases`, learnt from all `solved` ones; null if there are none."""
     solved = solved.dropna(subset="failure_kind")
-    commonest = solved.groupBy("failure_kind").count().orderBy(F.desc("count"), "failure_kind")
-    kinds = [row.failure_kind for row in commonest.take(MOST_KINDS)]
+    # The model has a row of weights for every kind, so their names take less room than it does.
+    kinds = sorted(row.failure_kind for row in solved.select("failure_kind").distinct().collect())
     if len(kinds) < 2:
         return cases.withColumn("predicted_kind", F.lit(kinds[0] if kinds else None).cast("string"))
 
-    labelled = solved.where(F.col("failure_kind").isin(kinds)).withColumn(
-        "label", F.array_position(F.lit(kinds), F.col("failure_kind")) - 1
-    )
+    labelled = solved.withColumn("label", F.array_position(F.lit(kinds), F.col("failure_kind")) - 1)
     model = fit(LogisticRegression(family="multinomial", regParam=_REGULARISATION), labelled)
     scores = map(linear_score, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
     candidates = [

@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldstore.operators.salts import with_origin
-
-# A task sorts and averages this many rows in a second or two.
-CROWDED_ROWS = 500_000
-
 
 def with_rolling_mean(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     value: str,
     preceding: int,
     name: str,
@@ -23,44 +18,31 @@ def with_rolling_mean(
 ) -> DataFrame:
     """Add `name`, the mean of `value` over a row and those `preceding` it, and filter by `keep`.
 
-    Rows that tie in `order` must be interchangeable, and `block` must never decrease along it.
-
-    The data is cut into slices, inside which only the first rows have an incomplete frame. Those
-    are averaged again in a lane that holds just the first and last rows of every slice, so the
-    second shuffle moves little more than the rows that are kept.
-    """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    averaged = _sliced(rows, keys, order, block).withColumns(
-        {
-            name: F.avg(value).over(in_slice.rowsBetween(-preceding, 0)),
-            "_place": F.row_number().over(in_slice),
-            "_near_end": F.lead("_slice", preceding).over(in_slice).isNull(),
-        }
-    )
-    near_start = F.col("_place") <= preceding
-    at_edge = near_start | F.col("_near_end")
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slice", "_place")
-    across_slices = F.avg(value).over(in_lane.rowsBetween(-preceding, 0))
-    return (
-        averaged.where(at_edge | keep)
-        .withColumn("_lane", F.when(~at_edge, F.col("_slice")))
-        .withColumn(name, F.when(near_start, across_slices).otherwise(F.col(name)))
-        .where(keep)
-        .select(*rows.columns, name)
-    )
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
-    """The blocks serve as slices unless one is crowded.
+    Rows that tie in `order` must be interchangeable. `blocks` cut that order ever more coarsely,
+    such as into minutes and then days; each must hold whole blocks of the one before.
 
-    Then range partitioning is worth its extra shuffle: it gives even slices whether the crowd is
-    one key, one instant or the copies of one row.
+    Inside a block only the first rows have an incomplete frame. They go on to the next coarser
+    block together with the last rows, which the following block needs. All others are settled, so
+    no task gets more than one finest block, or the edges of the blocks inside a coarser one.
     """
-    blocked = rows.withColumn("_slice", block)
-    if blocked.groupBy(*keys, "_slice").count().where(F.col("count") > CROWDED_ROWS).isEmpty():
-        return blocked
-    return (
-        with_origin(rows, "_origin")
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    state = rows.withColumns({name: F.lit(None).cast("double"), "_open": F.lit(True)})
+    # Settled rows that are kept only pass through, each finest block of them in a lane of its own.
+    state = state.withColumn("_lane", F.lit(None).cast("long"))
+    for block in [*blocks, F.lit(0)]:
+        in_block = Window.partitionBy(*keys, "_block", "_lane").orderBy(*order, F.desc("_open"))
+        mean = F.avg(value).over(in_block.rowsBetween(-preceding, 0))
+        state = state.withColumn("_block", block).withColumns(
+            {
+                name: F.when(F.col("_open"), mean).otherwise(F.col(name)),
+                "_near_start": F.row_number().over(in_block) <= preceding,
+                "_near_end": F.lead("_open", preceding).over(in_block).isNull(),
+            }
+        )
+        at_edge = F.col("_lane").isNull() & (F.col("_near_start") | F.col("_near_end"))
+        state = state.where(at_edge | keep).withColumns(
+            {
+                "_open": F.col("_open") & F.col("_near_start"),
+                "_lane": F.when(~at_edge, F.xxhash64(blocks[0])),
+            }
+        )
+    return state.where(keep).select(*rows.columns, name)

@@ -110,3 +110,26 @@ WATERMARKS = TableDefinition(
         Field("last_processed", "timestamp_ntz", "Latest arrival it loaded; null if it failed"),
     ),
 )
+
+PLANTS = TableDefinition(
+    name="refrigeration_plants",
+    description="What each store's plant is filled with and how its pressure sensors read",
+    fields=(
+        STORE_ID,
+        Field("refrigerant", "string", "The refrigerant's name, typed by hand"),
+        Field("pressure_basis", "string", "What its pressures count from: absolute or gauge"),
+    ),
+)
+
+REFRIGERANT_SHEETS = TableDefinition(
+    name="refrigerant_properties",
+    description="The refrigerants' data sheets, one row per refrigerant and pressure",
+    fields=(
+        Field("refrigerant", "string", "The refrigerant's name", required=True),
+        Field("pressure_bar", "double", "Absolute pressure, bar", required=True),
+        Field("saturation_temp", "double", "Boiling point at that pressure, °C", required=True),
+        Field("liquid_enthalpy", "double", "Of the boiling liquid, kJ/kg", required=True),
+        Field("vapour_enthalpy", "double", "Of the gas at the boiling point, kJ/kg", required=True),
+        Field("vapour_heat_capacity", "double", "Of the gas above it, kJ/(kg K)", required=True),
+    ),
+)

@@ -65,21 +65,14 @@ def start_upserts(
 ) -> StreamingQuery:
     """Start a streaming aggregation, and upsert the rows that each batch changes into a table.
 
-    Spark gives the state one partition per shuffle partition, and commits each in every batch. A
-    setting meant for shuffling readings is far too high for that, so it is capped at the number of
-    cores while the stream takes its copy of the settings.
+    The state gets as many partitions as `spark.sql.shuffle.partitions` says at the first start, and
+    the checkpoint fixes that number for good.
     """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, keys)
 
-    spark, setting = aggregate.sparkSession, "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        return start(table.definition.name, aggregate, handle, warehouse, pace)
-    finally:
-        spark.conf.set(setting, configured)
+    return start(table.definition.name, aggregate, handle, warehouse, pace)
 
 
 def fold_batch(

@@ -59,7 +59,7 @@ def spikes(readings: DataFrame) -> DataFrame:
         readings.select("measurement_id", STORE, "timestamp_utc", "temp_cabinet"),
         keys=[STORE],
         order=["timestamp_utc", "measurement_id"],
-        block=day_of(),
+        blocks=[minute_number(), day_of()],
         value="temp_cabinet",
         preceding=SPIKE_PRECEDING_READINGS,
         name="temp_30min_avg",

@@ -26,6 +26,8 @@ INPUT_TABLES = (
     feeds.STORE_REPORTS,
     feeds.FAILURES,
     feeds.WATERMARKS,
+    feeds.PLANTS,
+    feeds.REFRIGERANT_SHEETS,
 )
 
 _serial = itertools.count()

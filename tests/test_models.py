@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from coldstore.models.diagnosis import fault_diagnosis
+from coldstore.models.diagnosis import diagnose, fault_diagnosis
 from coldstore.models.failure_risk import failure_prediction, hourly_examples, score
 from coldstore.models.modes import FEATURES, operating_mode_clusters, with_mode
 from coldstore.models.power_forecast import hourly_power_forecast
@@ -93,6 +93,12 @@ def test_diagnosis_is_mostly_right_on_held_out_failures(spark, data_root):
     assert (cases.predicted_kind == cases.failure_kind).mean() >= 0.7
 
 
+def test_diagnosis_learns_every_kind(spark):
+    rows = [(f"kind {kind}", np.eye(60)[kind].tolist()) for kind in range(60)]
+    cases = frame(spark, "failure_kind string, features array<double>", rows).coalesce(1)
+    assert all(row.predicted_kind == row.failure_kind for row in diagnose(cases, cases).collect())
+
+
 def test_diagnosis_is_complete_and_ignores_the_answer(spark, awkward_dir, other_future_dir):
     result, other = (fault_diagnosis(spark, each) for each in (awkward_dir, other_future_dir))
     usable = """

@@ -138,13 +138,10 @@ def test_medians_are_exact(spark):
 
 
 @pytest.mark.parametrize(
-    ("slices", "crowded_rows", "block_length"),
-    [(2, 100, 50), (9, 100, 50), (150, 100, 50), (2, 1000, 50), (2, 1000, 3)],
+    ("slices", "block_lengths"),
+    [(2, [50]), (9, [1, 50]), (150, [25, 100]), (2, [3]), (2, [3, 12, 48]), (2, [5000])],
 )
-def test_rolling_means_do_not_depend_on_the_slicing(
-    spark, configure, monkeypatch, slices, crowded_rows, block_length
-):
-    monkeypatch.setattr("coldstore.operators.rolling.CROWDED_ROWS", crowded_rows)
+def test_rolling_means_do_not_depend_on_the_slicing(spark, configure, slices, block_lengths):
     configure("spark.sql.shuffle.partitions", str(slices))
     configure("spark.sql.adaptive.enabled", "false")
     random = Random(5)
@@ -161,8 +158,8 @@ def test_rolling_means_do_not_depend_on_the_slicing(
 
     data = frame(spark, "key string, time int, x double", rows).repartition(6)
     keep = F.abs(F.col("x") - F.col("mean")) > 2
-    block = F.floor(F.col("time") / block_length)
-    found = with_rolling_mean(data, ["key"], ["time"], block, "x", 5, "mean", keep)
+    blocks = [F.floor(F.col("time") / length) for length in block_lengths]
+    found = with_rolling_mean(data, ["key"], ["time"], blocks, "x", 5, "mean", keep)
     assert_same_rows(found.collect(), expected)
 
 

@@ -148,12 +148,11 @@ def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         Inputs(spark, str(tmp_path)).stream(READINGS)
 
 
-def test_state_is_sized_by_the_cores(spark, awkward_dir, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "5000")
+def test_state_is_sized_by_the_session_setting(spark, awkward_dir, tmp_path, configure):
+    wanted = spark.sparkContext.defaultParallelism + 5
+    configure("spark.sql.shuffle.partitions", str(wanted))
     JOBS["stream_store_status"](spark, awkward_dir, str(tmp_path))
-    state_partitions = list(tmp_path.glob("_streams/*/state/0/[0-9]*"))
-    assert len(state_partitions) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("_streams/*/state/0/[0-9]*"))) == wanted
 
 
 def test_a_stream_that_keeps_running_follows_the_clock_and_a_warehouse(spark, warehouse):

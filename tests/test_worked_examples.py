@@ -13,6 +13,7 @@ from coldstore.kpis.drill_through import store_drill_through
 from coldstore.kpis.monthly import monthly_kpis
 from coldstore.maintenance.compressors import monthly_starts
 from coldstore.maintenance.leaks import daily_deficits
+from coldstore.sources.feeds import PLANTS, REFRIGERANT_SHEETS
 from coldstore.sources.tables import READINGS, STORES
 from coldstore.statements import statement
 from coldstore.temperature.doors import with_door_phase
@@ -127,26 +128,44 @@ def test_clipping_matches_a_plain_loop(spark, temps):
     assert_same_rows([found.where("measure = 'temp_cabinet'").first()[2:]], [expected])
 
 
-def test_cop_of_a_textbook_cycle(spark):
+def test_cop_of_a_textbook_cycle_and_of_plants_that_cannot_be_rated(spark):
     # R134a boiling at 0 °C and condensing at 40 °C, with 10 K and 20 K of superheat.
+    points = [("R134a", 2.93, 0, 200, 399, 0.87), ("R134a", 10.17, 40, 256, 419, 1.12)]
     cycle = {
         "pressure_suction": 2.93,
         "pressure_discharge": 10.17,
-        "temp_evaporator": 1.0,
         "temp_suction": 10.0,
         "temp_discharge": 60.0,
     }
     rows = [reading("A", at(MIDNIGHT, minute // 2), **cycle) for minute in range(60)]
     odd = [{"compressor_status": False}, {"pressure_suction": None}, {"temp_discharge": 31.0}]
     rows += [reading("A", at(MIDNIGHT, 90), **cycle | fault) for fault in odd]
-    stores = frame(spark, STORES, [store("A")])
-    (month,) = monthly_cop(frame(spark, READINGS, rows), stores).collect()
+    rows += [
+        reading("B", MIDNIGHT, **cycle | {"pressure_suction": 1.917, "pressure_discharge": 9.156}),
+        reading("C", MIDNIGHT, **cycle | {"pressure_discharge": 25.0}),
+        reading("D", MIDNIGHT, **cycle),
+        reading("E", MIDNIGHT),
+    ]
+    plants = [(name, "R134a", "absolute") for name in "ACE"] + [("B", " r134a", "Gauge")]
+    month, gauged, *unrated = sorted(
+        monthly_cop(
+            frame(spark, READINGS, rows),
+            frame(spark, STORES, map(store, "ABCDE")),
+            frame(spark, PLANTS, plants),
+            frame(spark, REFRIGERANT_SHEETS, points * 2),
+        ).collect()
+    )
 
     drawn_in, compressed = 399 + 10 * 0.87, 419 + 20 * 1.12
-    assert (month.refrigerant, month.cooling_hours, month.electrical_kwh) == ("R134a", 0.5, 3.0)
+    assert (month.cooling_hours, month.unrated_hours) == pytest.approx((31 / 60, 1 / 60))
+    assert (month.unrated_reason, month.electrical_kwh) == ("impossible_cycle", 3.0)
     assert month.cop_measured == pytest.approx(0.93 * (drawn_in - 256) / (compressed - drawn_in))
     assert month.heat_removed_kwh == pytest.approx(3 * month.cop_measured)
     assert month.carnot_cop == pytest.approx(273.15 / 40)
+    assert gauged.cop_measured == pytest.approx(month.cop_measured, rel=1e-3)
+    reasons = ["not_on_data_sheet", "unknown_plant", "implausible_readings"]
+    assert [row.unrated_reason for row in unrated] == reasons
+    assert all(row.cop_measured is None and row.unrated_hours == 1 / 60 for row in unrated)
 
 
 def test_freezers_have_a_lower_cop_than_chillers(spark, data_root):
