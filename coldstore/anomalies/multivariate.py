@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstore.functions.measures import deviation
 from coldstore.operators.joins import join_lookup
 from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
@@ -28,9 +29,9 @@ def store_models(readings: DataFrame) -> DataFrame:
     """Each store's means, deviations and pairwise correlations, if they can be inverted."""
     moments = [F.count("*").alias("readings")]
     for key, sensor in SENSORS.items():
-        moments += [F.avg(sensor).alias(f"mean_{key}"), F.stddev(sensor).alias(f"stddev_{key}")]
+        moments += [F.avg(sensor).alias(f"mean_{key}"), deviation(sensor).alias(f"stddev_{key}")]
     for (a, first), (b, second) in combinations(SENSORS.items(), 2):
-        scale = F.stddev(first) * F.stddev(second)
+        scale = deviation(first) * deviation(second)
         moments.append(F.try_divide(F.covar_samp(first, second), scale).alias(f"r_{a}{b}"))
     return (
         readings.groupBy(STORE)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coldstore.functions import grades
 from coldstore.operators.joins import join_lookup
 from coldstore.operators.reuse import materialize
+from coldstore.operators.totals import Totals
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 from coldstore.sources.views import publish_view
@@ -16,20 +17,25 @@ SHORTLIST_LENGTH = 100
 
 def store_statistics(readings: DataFrame) -> DataFrame:
     """The mean and sample standard deviation of each store's power and cabinet temperature."""
+    totals = Totals.over(readings)
     return readings.groupBy(STORE).agg(
-        F.avg("power_consumption_kw").alias("avg_power"),
-        F.stddev("power_consumption_kw").alias("stddev_power"),
-        F.avg("temp_cabinet").alias("avg_temp"),
-        F.stddev("temp_cabinet").alias("stddev_temp"),
+        totals.mean("power").alias("avg_power"),
+        totals.deviation("power").alias("stddev_power"),
+        totals.mean("temp").alias("avg_temp"),
+        totals.deviation("temp").alias("stddev_temp"),
     )
 
 
-def abnormal_readings(readings: DataFrame) -> DataFrame:
-    """Every reading whose power or temperature is over three deviations from its store's mean."""
+def abnormal_readings(readings: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+    """Every reading whose power or temperature is over three deviations from its store's mean.
+
+    Pass the readings' `store_hours`, if they are at hand, to save the scan for the statistics.
+    """
+    statistics = materialize(store_statistics(readings if hours is None else hours))
     power_z = F.try_divide(F.col("power_consumption_kw") - F.col("avg_power"), "stddev_power")
     temp_z = F.try_divide(F.col("temp_cabinet") - F.col("avg_temp"), "stddev_temp")
     return (
-        join_lookup(readings, materialize(store_statistics(readings)), [STORE])
+        join_lookup(readings, statistics, [STORE])
         .where(F.greatest(F.abs(power_z), F.abs(temp_z)) > SIGMAS)
         .select(
             STORE,

@@ -16,7 +16,7 @@ from coldstore.sources.views import publish_view
 from coldstore.sources.warehouse import Warehouse
 from coldstore.streaming.runner import Pace
 
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,9 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def query_warehouse(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse's core tables and dashboard views, by their plain names."""
-    for definition in CORE_TABLES:
-        publish_view(definition.name, warehouse.table(definition).read())
-    publish_dashboards(warehouse)
+    tables = {definition.name: warehouse.table(definition).read() for definition in CORE_TABLES}
+    for name, rows in (tables | publish_dashboards(warehouse)).items():
+        publish_view(name, rows)
     return warehouse.spark.sql(statement)
 
 

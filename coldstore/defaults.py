@@ -20,6 +20,9 @@ HOLD_OUT_END = datetime(2024, 4, 1)
 REPORT_FIRST_DAY = date(2024, 1, 15)
 REPORT_LAST_DAY = date(2024, 3, 15)
 
+# The dashboards show from this day to the last day of the consumption report.
+DASHBOARD_FIRST_DAY = date(2024, 2, 1)
+
 # The KPI month whose efficiency ratio is restated.
 RESTATED_MONTH = date(2024, 2, 1)
 

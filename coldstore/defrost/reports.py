@@ -4,15 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions import grades
-from coldstore.functions.measures import (
-    DEFROST_CYCLE_MINUTES,
-    hours_with,
-    mean_with,
-    metered_energy,
-    nominal_defrost_cycles,
-)
+from coldstore.functions.measures import DEFROST_CYCLE_MINUTES
 from coldstore.operators.readings import active, reading_day, report_month
 from coldstore.operators.summaries import labelled_figures, mean_in_units
+from coldstore.operators.totals import Totals
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -22,18 +17,18 @@ def defrost_totals(readings: DataFrame, *period: Column) -> DataFrame:
 
     A reading whose defrost flag is null counts neither as defrosting nor as normal operation.
     """
-    defrosting = F.col("defrost_cycle_active")
+    totals = Totals.over(readings)
     return (
         readings.groupBy(STORE, *period)
         .agg(
-            F.count_if(defrosting).alias("defrost_readings"),
-            hours_with(defrosting).alias("defrost_hours"),
-            hours_with("compressor_status").alias("runtime_hours"),
-            nominal_defrost_cycles().alias("cycles"),
-            mean_with("power_consumption_kw", defrosting).alias("defrost_power"),
-            mean_with("power_consumption_kw", ~defrosting).alias("normal_power"),
-            mean_with("temp_cabinet", defrosting).alias("defrost_temp"),
-            metered_energy().alias("energy"),
+            totals.count("defrosting").alias("defrost_readings"),
+            totals.hours("defrosting").alias("defrost_hours"),
+            totals.hours("running").alias("runtime_hours"),
+            (totals.count("defrosting") / DEFROST_CYCLE_MINUTES).alias("cycles"),
+            totals.mean("defrost_power").alias("defrost_power"),
+            totals.mean("normal_power").alias("normal_power"),
+            totals.mean("defrost_temp").alias("defrost_temp"),
+            totals.metered_energy().alias("energy"),
         )
         .withColumn("extra_power", F.col("defrost_power") - F.col("normal_power"))
         .withColumn("time_ratio", F.try_divide("defrost_hours", "runtime_hours"))

@@ -4,68 +4,63 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldstore.functions import grades
-from coldstore.functions.clock import hour_number, hour_of_day, hour_start
-from coldstore.functions.measures import (
-    any_alarm,
-    metered_energy,
-    percent_with,
-    share_with,
-    temp_offset,
-)
+from coldstore.functions.clock import hour_of_day
+from coldstore.functions.measures import ANY_ALARM, temp_offset
+from coldstore.operators.readings import with_partition_day
+from coldstore.operators.totals import Totals
+from coldstore.sources.definitions import DAY_PARTITION
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
-from coldstore.sources.views import publish_view
+from coldstore.sources.views import View, publish_view
 
 # The hours of the day that the dashboard plots.
 DASHBOARD_HOURS = (0, 6, 12, 18)
 
-_AVERAGED = (
-    "temp_cabinet",
-    "temp_evaporator",
-    "temp_suction",
-    "temp_discharge",
-    "temp_ambient",
-    "pressure_suction",
-    "pressure_discharge",
+# `total_energy_kwh` adds up values of the cumulative meter and is kept for the dashboards that use
+# it. The energy consumed in the hour is `energy_delta_kwh`.
+HOURLY_METRICS_VIEW = View(
+    "vw_hourly_metrics",
+    "Means and counts of each store for every sixth hour; filter on date to read only those days",
+    f"""
+    SELECT
+        installation_id,
+        timestampadd(HOUR, hour(timestamp_utc), CAST({DAY_PARTITION} AS TIMESTAMP_NTZ)) AS hour,
+        avg(temp_cabinet) AS avg_temp_cabinet,
+        avg(temp_evaporator) AS avg_temp_evaporator,
+        avg(temp_suction) AS avg_temp_suction,
+        avg(temp_discharge) AS avg_temp_discharge,
+        avg(temp_ambient) AS avg_temp_ambient,
+        avg(pressure_suction) AS avg_pressure_suction,
+        avg(pressure_discharge) AS avg_pressure_discharge,
+        avg(power_consumption_kw) AS avg_power_kw,
+        sum(energy_consumption_kwh) AS total_energy_kwh,
+        max(energy_consumption_kwh) - min(energy_consumption_kwh) AS energy_delta_kwh,
+        count_if(compressor_status) / count(*) AS compressor_utilization,
+        count_if(defrost_cycle_active) AS defrost_minutes,
+        count_if({ANY_ALARM}) AS alarm_count,
+        {DAY_PARTITION} AS date
+    FROM {{readings}}
+    WHERE hour(timestamp_utc) IN {DASHBOARD_HOURS}
+    GROUP BY installation_id, {DAY_PARTITION}, hour(timestamp_utc)
+    """,
 )
 
 
-def hourly_metrics(readings: DataFrame) -> DataFrame:
-    """One row of means and counts for each store and clock hour.
-
-    `total_energy_kwh` adds up values of the cumulative meter and is kept for the dashboards that
-    use it. The energy consumed in the hour is `energy_delta_kwh`.
-    """
-    return (
-        readings.groupBy(STORE, hour_number().alias("hour"))
-        .agg(
-            *(F.avg(sensor).alias(f"avg_{sensor}") for sensor in _AVERAGED),
-            F.avg("power_consumption_kw").alias("avg_power_kw"),
-            F.sum("energy_consumption_kwh").alias("total_energy_kwh"),
-            metered_energy().alias("energy_delta_kwh"),
-            share_with("compressor_status").alias("compressor_utilization"),
-            F.count_if("defrost_cycle_active").alias("defrost_minutes"),
-            F.count_if(any_alarm()).alias("alarm_count"),
-        )
-        .withColumn("hour", hour_start("hour"))
-    )
-
-
 def dashboard_hours(readings: DataFrame) -> DataFrame:
     """The hourly metrics of every sixth hour, which is all that the dashboard plots."""
-    return hourly_metrics(readings.where(hour_of_day().isin(*DASHBOARD_HOURS)))
+    return HOURLY_METRICS_VIEW.over(readings=with_partition_day(readings)).drop("date")
 
 
 def daily_rhythm(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Each listed store's typical day, with its peak hours and its thermally weak hours marked."""
-    hours_of_store = Window.partitionBy(STORE)
+    totals, hours_of_store = Totals.over(readings), Window.partitionBy(STORE)
     hours = (
         readings.groupBy(STORE, hour_of_day().alias("hour_of_day"))
         .agg(
-            F.avg("power_consumption_kw").alias("power"),
-            F.avg("temp_cabinet").alias("temp_cabinet"),
-            F.avg("temp_ambient").alias("temp_ambient"),
-            percent_with(any_alarm()).alias("alarm_rate"),
+            totals.mean("power").alias("power"),
+            totals.mean("temp").alias("temp_cabinet"),
+            totals.mean("ambient").alias("temp_ambient"),
+            totals.percent("alarm").alias("alarm_rate"),
         )
         .withColumn("usual_power", F.avg("power").over(hours_of_store))
     )

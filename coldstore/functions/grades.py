@@ -9,38 +9,55 @@ from operator import ge, gt, le, lt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coldstore.sources.definitions import sql_text
+
 Step = tuple[Callable[[Column, float], Column], float, str]
 
+_SIGNS = {lt: "<", le: "<=", gt: ">", ge: ">="}
+
 
 def first_match(cases: Iterable[tuple[Column, str]], otherwise: str | None) -> Column:
     """The label of the first condition that holds. A null condition does not hold."""
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(otherwise))
 
 
-def scale(*steps: Step, otherwise: str | None) -> Callable[[Column | str], Column]:
-    """A function that labels a value by the first (comparison, limit, label) step it meets."""
+def first_match_sql(cases: Iterable[tuple[str, str]], otherwise: str | None) -> str:
+    """`first_match` as SQL text, for the definition of a view."""
+    branches = " ".join(f"WHEN {condition} THEN {sql_text(label)}" for condition, label in cases)
+    return f"CASE {branches} ELSE {sql_text(otherwise) if otherwise else 'NULL'} END"
+
+
+class Scale:
+    """Labels a value by the first (comparison, limit, label) step that it meets."""
 
-    def grade(value: Column | str) -> Column:
+    def __init__(self, *steps: Step, otherwise: str | None):
+        self._steps, self._otherwise = steps, otherwise
+
+    def __call__(self, value: Column | str) -> Column:
         value = F.col(value) if isinstance(value, str) else value
-        return first_match(((test(value, limit), label) for test, limit, label in steps), otherwise)
+        cases = ((test(value, limit), label) for test, limit, label in self._steps)
+        return first_match(cases, self._otherwise)
 
-    return grade
+    def sql(self, value: str) -> str:
+        """The same as SQL text."""
+        cases = ((f"{value} {_SIGNS[test]} {limit}", label) for test, limit, label in self._steps)
+        return first_match_sql(cases, self._otherwise)
 
 
 # Energy per square metre relative to the month's average: the narrow and the wide banding.
-performance = scale(
+performance = Scale(
     (lt, 0.95, "🟢 Excelente"),
     (lt, 1.05, "🟡 Normal"),
     otherwise="🔴 Ineficiente",
 )
-performance_category = scale(
+performance_category = Scale(
     (lt, 0.90, "🟢 Excelente (<10% del promedio)"),
     (lt, 1.10, "🟡 Normal (±10% del promedio)"),
     otherwise="🔴 Ineficiente (>10% del promedio)",
 )
 
 # Monthly kWh per square metre.
-efficiency_category = scale(
+efficiency_category = Scale(
     (lt, 30, "Excelente"),
     (lt, 40, "Bueno"),
     (lt, 50, "Regular"),
@@ -48,7 +65,7 @@ efficiency_category = scale(
 )
 
 # Coefficient of performance.
-cop_band = scale(
+cop_band = Scale(
     (ge, 3.5, "Eficiente"),
     (ge, 2.5, "Aceptable"),
     (lt, 2.5, "Ineficiente"),
@@ -58,57 +75,57 @@ cop_band = scale(
 # Percentage of a month's readings that are out of range. "%d" stands for the hours out of range.
 COMPLIANT_BELOW_PCT = 5
 NEEDS_ATTENTION_ABOVE_PCT = 10
-compliance_status = scale(
+compliance_status = Scale(
     (lt, COMPLIANT_BELOW_PCT, "🟢 Excelente (<5%)"),
     (lt, NEEDS_ATTENTION_ABOVE_PCT, "🟡 Aceptable (5-10%)"),
     otherwise="🔴 Problema (>10%)",
 )
-product_risk = scale(
+product_risk = Scale(
     (gt, NEEDS_ATTENTION_ABOVE_PCT, "⚠️ Riesgo de pérdida de producto (%d horas)"),
     (gt, COMPLIANT_BELOW_PCT, "⚠️ Monitorear de cerca"),
     otherwise="✅ Control de temperatura adecuado",
 )
 
 # Percentage of the readings at one hour of the day that are out of range.
-hour_status = scale(
+hour_status = Scale(
     (gt, 15, "🔴 Hora crítica"),
     (gt, 8, "🟡 Hora de atención"),
     otherwise="🟢 Normal",
 )
 
 # Degrees between the mean temperature at one hour of the day and the target.
-temp_status = scale((gt, 3, "🌡️ Desviación térmica"), otherwise="OK")
+temp_status = Scale((gt, 3, "🌡️ Desviación térmica"), otherwise="OK")
 
 # Defrost time over compressor runtime.
 EFFICIENT_DEFROST_BELOW = 0.1
 WASTEFUL_DEFROST_ABOVE = 0.2
-defrost_efficiency = scale(
+defrost_efficiency = Scale(
     (lt, EFFICIENT_DEFROST_BELOW, "🟢 Excelente (<0.1)"),
     (lt, WASTEFUL_DEFROST_ABOVE, "🟡 Normal (0.1-0.2)"),
     otherwise="🔴 Ineficiente (>0.2)",
 )
 
 # Defrost cycles in a day, and in a week.
-daily_defrost_frequency = scale(
+daily_defrost_frequency = Scale(
     (lt, 3, "⚠️ Pocos ciclos - Verificar"),
     (gt, 5, "⚠️ Muchos ciclos - Revisar programación"),
     otherwise="✅ Normal (3-5 ciclos/día)",
 )
-weekly_defrost_frequency = scale(
+weekly_defrost_frequency = Scale(
     (lt, 21, "⚠️ Pocos ciclos - Verificar programación"),
     (gt, 35, "⚠️ Muchos ciclos - Optimizar frecuencia"),
     otherwise="✅ Frecuencia de descongelamiento adecuada (3-5 ciclos/día)",
 )
 
 # Minutes that one defrost cycle lasts.
-defrost_duration = scale(
+defrost_duration = Scale(
     (lt, 15, "⚠️ Ciclos muy cortos - Puede ser inefectivo"),
     (gt, 30, "⚠️ Ciclos muy largos - Revisar programación"),
     otherwise="✅ Duración de ciclo adecuada (15-30 min)",
 )
 
 # Percentage of a day's energy that is spent while defrosting.
-defrost_energy_impact = scale(
+defrost_energy_impact = Scale(
     (gt, 15, "🔴 Alto impacto energético (>15%)"),
     (gt, 10, "🟡 Impacto moderado (10-15%)"),
     otherwise="🟢 Impacto bajo (<10%)",
@@ -116,7 +133,7 @@ defrost_energy_impact = scale(
 
 # Readings with an alarm in one hour.
 CRITICAL_ALARMS_ABOVE = 15
-alarm_severity = scale(
+alarm_severity = Scale(
     (le, 0, "✅ Sin alarmas"),
     (le, 5, "⚠️ Alarmas menores"),
     (le, CRITICAL_ALARMS_ABOVE, "🟠 Alarmas moderadas"),
@@ -124,7 +141,7 @@ alarm_severity = scale(
 )
 
 # Work shifts by hour of the day.
-shift = scale(
+shift = Scale(
     (lt, 6, "Noche"),
     (le, 14, "Mañana"),
     (le, 22, "Tarde"),
@@ -146,9 +163,9 @@ RECOMMENDATIONS = (
 PEAK_POWER_FACTOR = 1.2
 
 
-def day_name(day: Column) -> Column:
+def day_name_sql(day: str) -> str:
     """The name of a date's weekday."""
-    return F.element_at(F.lit(list(DAY_NAMES)), F.dayofweek(day))
+    return f"elt(dayofweek({day}), {', '.join(map(sql_text, DAY_NAMES))})"
 
 
 def recommendation() -> Column:
@@ -162,21 +179,24 @@ def consumption_pattern(power: Column, usual_power: Column) -> Column:
     return first_match([(power > usual_power * PEAK_POWER_FACTOR, "⚡ Hora pico")], "Normal")
 
 
-def standing(rank: Column, value: Column, mean: Column, deviation: Column) -> Column:
+def standing_sql(rank: str, value: str, mean: str, deviation: str) -> str:
     """Where a store stands among its peers, for a value that should be low."""
     cases = [
-        (rank == 1, "🏆 Líder"),
-        (value <= mean, "✅ Sobre el promedio"),
-        (value <= mean + deviation, "⚠️ Bajo el promedio"),
+        (f"{rank} = 1", "🏆 Líder"),
+        (f"{value} <= {mean}", "✅ Sobre el promedio"),
+        (f"{value} <= {mean} + {deviation}", "⚠️ Bajo el promedio"),
     ]
-    return first_match(cases, "🔴 Requiere atención")
+    return first_match_sql(cases, "🔴 Requiere atención")
 
 
-def primary_alarm_type(high_temp: Column, low_pressure: Column, high_pressure: Column) -> Column:
+def primary_alarm_type_sql(high_temp: str, low_pressure: str, high_pressure: str) -> str:
     """The most frequent of three alarm counts; a tie goes to the later argument."""
-    most = F.greatest(high_temp, low_pressure, high_pressure)
-    cases = [(high_pressure == most, "Presión Alta"), (low_pressure == most, "Presión Baja")]
-    return first_match(cases, "Temperatura")
+    most = f"greatest({high_temp}, {low_pressure}, {high_pressure})"
+    cases = [
+        (f"{high_pressure} = {most}", "Presión Alta"),
+        (f"{low_pressure} = {most}", "Presión Baja"),
+    ]
+    return first_match_sql(cases, "Temperatura")
 
 
 def anomaly_type(power_is_abnormal: Column) -> Column:

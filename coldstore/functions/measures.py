@@ -23,6 +23,7 @@ ALARM_HIGH_PRESSURE_BAR = 4.5
 
 # Each alarm type has a flag column named `alarm_<type>`.
 ALARM_TYPES = ("high_temp", "low_pressure", "high_pressure")
+ANY_ALARM = " OR ".join(f"alarm_{alarm}" for alarm in ALARM_TYPES)
 
 # Connection states in which a gateway may lose readings.
 DEGRADED_CONNECTIONS = ("offline", "intermittent")
@@ -40,7 +41,7 @@ def out_of_range() -> Column:
 
 def any_alarm() -> Column:
     """Whether a reading carries at least one alarm flag."""
-    return F.expr(" OR ".join(f"alarm_{alarm}" for alarm in ALARM_TYPES))
+    return F.expr(ANY_ALARM)
 
 
 def alarm_rules() -> dict[str, Column]:
@@ -71,19 +72,23 @@ def share_with(condition: Column | str) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
-def percent_with(condition: Column | str) -> Column:
-    """Aggregate: the percentage of all readings for which a condition held."""
-    return F.count_if(condition) * 100 / F.count("*")
-
-
 def mean_with(value: str, condition: Column) -> Column:
     """Aggregate: the mean of a column over the readings for which a condition held."""
     return F.avg(F.when(condition, F.col(value)))
 
 
-def metered_energy() -> Column:
-    """Aggregate: kWh as the range of the cumulative meter. A meter restart inflates it."""
-    return F.max("energy_consumption_kwh") - F.min("energy_consumption_kwh")
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether a column has at least two different values."""
+    return F.max(value) > F.min(value)
+
+
+def deviation(value: Column | str) -> Column:
+    """Aggregate: the sample standard deviation; exactly 0 for a stuck sensor.
+
+    When Spark merges partial moments, equal values can come out with a deviation near 1e-16, and
+    dividing by that would turn rounding noise into anomalies.
+    """
+    return F.stddev(value) * varies(value).cast("int")
 
 
 def integrated_energy() -> Column:
@@ -91,22 +96,11 @@ def integrated_energy() -> Column:
     return F.sum("power_consumption_kw") / READINGS_PER_HOUR
 
 
-def nominal_defrost_cycles() -> Column:
-    """Aggregate: defrost time expressed in cycles of the nominal length."""
-    return F.count_if("defrost_cycle_active") / DEFROST_CYCLE_MINUTES
-
-
 def nominal_compressor_cycles(runtime_hours: Column) -> Column:
     """Compressor runtime expressed in whole cycles of the nominal length."""
     return nearest_integer(runtime_hours / COMPRESSOR_CYCLE_HOURS)
 
 
-def estimated_cop() -> Column:
-    """Aggregate: degrees held below room temperature per kW drawn, a proxy for the COP."""
-    power = F.avg("power_consumption_kw")
-    return F.when(power > 0, F.try_divide(ROOM_TEMP_C - F.avg("temp_cabinet"), power))
-
-
 def per_square_meter(amount: Column | str) -> Column:
     """An amount relative to the store's floor area; null for an area of zero."""
     return F.try_divide(amount, "square_meters")

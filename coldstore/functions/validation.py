@@ -28,13 +28,18 @@ def plausible_cabinet_temp() -> Column:
     return F.col("temp_cabinet").between(*PLAUSIBLE_CABINET_TEMP_C)
 
 
-def failed_sanity_check(now: Column) -> Column:
-    """The first sanity rule that a reading breaks; null for a sound reading."""
+def failed_value_check(now: Column) -> Column:
+    """The first of its time, temperature and power that is implausible in a reading, or null."""
     return first_failure(
         {
             "timestamp": F.col("timestamp_utc").between(moment(COLLECTION_START), now),
             "temperature": plausible_cabinet_temp(),
             "power": F.col("power_consumption_kw") >= 0,
-            "quality": F.col("data_quality").isin(*USABLE_QUALITIES),
         }
     )
+
+
+def failed_sanity_check(now: Column) -> Column:
+    """The first sanity rule that a reading breaks; null for a sound reading."""
+    is_usable = F.col("data_quality").isin(*USABLE_QUALITIES)
+    return F.coalesce(failed_value_check(now), first_failure({"quality": is_usable}))

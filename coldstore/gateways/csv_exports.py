@@ -55,7 +55,10 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A typed row per distinct valid line, and the invalid lines. Headers and blanks drop out."""
+    """A typed row per distinct valid line, with its last `line_id`; and the invalid lines.
+
+    Headers and blanks drop out.
+    """
     text = F.col("line_text")
     parts = F.split(text, ",")
     values = {
@@ -70,8 +73,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         }
     )
     valid, invalid = screen(lines.where((text != "") & ~text.startswith(f"{STORE},")), defect)
-    typed = valid.select(text).distinct().withColumns({**values, "line_hash": F.sha2(text, 256)})
-    return typed.drop("line_text"), invalid
+    distinct = valid.groupBy(text).agg(F.max("line_id").alias("line_id"))
+    return distinct.withColumns({**values, "line_hash": F.sha2(text, 256)}).drop(text), invalid
 
 
 def import_lines(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -22,6 +22,7 @@ from coldstore.energy.supply import phase_imbalance
 from coldstore.gateways.buffers import gateway_buffer_split
 from coldstore.gateways.csv_exports import gateway_csv_import
 from coldstore.gateways.meter_frames import meter_frame_decode
+from coldstore.gateways.staging import gateway_staging_load
 from coldstore.kpis.benchmarking import (
     best_practice,
     efficiency_ranking,
@@ -61,6 +62,7 @@ from coldstore.plans.exports import analysis_reports_export, kpi_publish, period
 from coldstore.plans.gold import kpi_month_update, kpi_scheduled_refresh
 from coldstore.plans.incremental import incremental_load
 from coldstore.plans.retention import retention_expiry
+from coldstore.plans.serving import dashboard_refresh, kpi_history_reports
 from coldstore.plans.silver import minute_grain_compaction, silver_promotion
 from coldstore.plans.staging import staging_merge
 from coldstore.plans.store_master import installation_upsert
@@ -71,10 +73,11 @@ from coldstore.quality.estimates import (
     approx_sensor_percentiles,
 )
 from coldstore.quality.feed import daily_data_quality, dataset_profile, reporting_gaps
+from coldstore.quality.sensors import sensor_health_audit
 from coldstore.quality.stores import cabinet_type_summary, store_reference_audit
 from coldstore.streaming.alerts import stream_critical_alerts
 from coldstore.streaming.benchmark_board import stream_benchmark_board
-from coldstore.streaming.hourly import stream_hourly_metrics
+from coldstore.streaming.hourly import hourly_metrics_compaction, stream_hourly_metrics
 from coldstore.streaming.ingest import stream_ingest
 from coldstore.streaming.month_to_date import stream_month_to_date_kpis
 from coldstore.streaming.pairing import stream_controller_meter_join
@@ -95,6 +98,8 @@ JOBS = {
         analysis_reports_export,
         period_report_export,
         kpi_publish,
+        kpi_history_reports,
+        dashboard_refresh,
         kpi_scheduled_refresh,
         kpi_month_update,
         incremental_load,
@@ -107,6 +112,7 @@ JOBS = {
         gateway_buffer_split,
         gateway_csv_import,
         meter_frame_decode,
+        gateway_staging_load,
         efficiency_ranking,
         best_practice,
         improvement_opportunities,
@@ -160,11 +166,13 @@ JOBS = {
         dataset_profile,
         daily_data_quality,
         reporting_gaps,
+        sensor_health_audit,
         cabinet_type_summary,
         store_reference_audit,
         stream_critical_alerts,
         stream_benchmark_board,
         stream_hourly_metrics,
+        hourly_metrics_compaction,
         stream_ingest,
         stream_month_to_date_kpis,
         stream_controller_meter_join,

@@ -5,16 +5,71 @@ from pyspark.sql import functions as F
 
 from coldstore.functions import grades
 from coldstore.functions.measures import USD_PER_KWH
-from coldstore.kpis.monthly import monthly_kpis, store_months
-from coldstore.operators.cumulative import with_rank
+from coldstore.kpis.monthly import kpis_of
+from coldstore.operators.cumulative import magnitude_block_sql, with_rank
 from coldstore.operators.joins import join_lookup
-from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
-from coldstore.sources.views import publish_view
+from coldstore.sources.views import View, publish_view
 
 HOURS_PER_WEEK = 168
 
+_STANDING = grades.standing_sql("efficiency_rank", "energy_per_sqm", "mean", "deviation")
+
+# A month is ranked in blocks of similar values, so that no task sorts all its stores. Summing equal
+# values can leave their mean a hair outside them and their deviation a hair above 0; both are kept
+# in bounds.
+BENCHMARKING_VIEW = View(
+    "vw_benchmarking",
+    "Each store's rank in its month, its distance from the average and its gap to the best",
+    f"""
+    WITH blocked AS (
+        SELECT *, {magnitude_block_sql("energy_per_sqm")} AS block FROM {{kpis}}
+    ), blocks AS (
+        SELECT
+            report_month,
+            block,
+            sum(count(*)) OVER (PARTITION BY report_month ORDER BY block) - count(*) AS ahead
+        FROM blocked
+        GROUP BY report_month, block
+    ), ranked AS (
+        SELECT
+            k.*,
+            ahead + rank() OVER (PARTITION BY k.report_month, k.block ORDER BY energy_per_sqm)
+                AS efficiency_rank
+        FROM blocked k JOIN blocks b ON k.report_month = b.report_month AND k.block <=> b.block
+    ), months AS (
+        SELECT
+            report_month,
+            least(greatest(avg(energy_per_sqm), min(energy_per_sqm)), max(energy_per_sqm)) AS mean,
+            min(energy_per_sqm) AS best,
+            stddev(energy_per_sqm) * int(max(energy_per_sqm) > min(energy_per_sqm)) AS deviation
+        FROM blocked
+        GROUP BY report_month
+    )
+    SELECT
+        installation_id,
+        report_month AS month,
+        energy_per_sqm,
+        total_energy_kwh,
+        compressor_runtime_hours,
+        cop_estimated,
+        alarm_count,
+        city,
+        cabinet_type,
+        square_meters AS floor_area_sqm,
+        efficiency_rank,
+        round(mean, 2) AS market_avg_energy_per_sqm,
+        round(best, 2) AS best_performer_energy_per_sqm,
+        round(try_divide(energy_per_sqm - mean, mean) * 100, 1) AS variance_from_avg_pct,
+        round((energy_per_sqm - best) * square_meters, 2) AS potential_savings_kwh,
+        round((energy_per_sqm - best) * square_meters * {USD_PER_KWH}, 2) AS potential_savings_usd,
+        {_STANDING} AS performance_status,
+        round(try_divide(energy_per_sqm - mean, deviation), 2) AS z_score
+    FROM ranked JOIN months USING (report_month) LEFT JOIN {{stores}} USING (installation_id)
+    """,
+)
+
 
 def rank_store_months(kpis: DataFrame, stores: DataFrame) -> DataFrame:
     """Rank all store-months together, and compare each with the best of them.
@@ -76,40 +131,7 @@ def savings_against_best(kpis: DataFrame, stores: DataFrame) -> DataFrame:
 
 def benchmark_within_month(kpis: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's rank in its month, its distance from the average and its gap to the best."""
-    energy, mean, best, deviation = map(F.col, ("energy_per_sqm", "mean", "best", "deviation"))
-    # Summing equal values can leave their mean a hair outside them; keep it inside.
-    bounded_mean = F.least(F.greatest(F.avg(energy), F.min(energy)), F.max(energy))
-    months = kpis.groupBy("report_month").agg(
-        bounded_mean.alias("mean"), F.min(energy).alias("best"), F.stddev(energy).alias("deviation")
-    )
-    savings = (energy - best) * F.col("square_meters")
-    return (
-        with_rank(kpis, "energy_per_sqm", "efficiency_rank", within=["report_month"])
-        .join(F.broadcast(months), "report_month")  # One row per calendar month.
-        .join(stores, STORE, "left")
-        .select(
-            STORE,
-            F.col("report_month").alias("month"),
-            "energy_per_sqm",
-            "total_energy_kwh",
-            "compressor_runtime_hours",
-            "cop_estimated",
-            "alarm_count",
-            "city",
-            "cabinet_type",
-            F.col("square_meters").alias("floor_area_sqm"),
-            "efficiency_rank",
-            F.round(mean, 2).alias("market_avg_energy_per_sqm"),
-            F.round(best, 2).alias("best_performer_energy_per_sqm"),
-            F.round(F.try_divide(energy - mean, mean) * 100, 1).alias("variance_from_avg_pct"),
-            F.round(savings, 2).alias("potential_savings_kwh"),
-            F.round(savings * USD_PER_KWH, 2).alias("potential_savings_usd"),
-            grades.standing(F.col("efficiency_rank"), energy, mean, deviation).alias(
-                "performance_status"
-            ),
-            F.round(F.try_divide(energy - mean, deviation), 2).alias("z_score"),
-        )
-    )
+    return BENCHMARKING_VIEW.over(kpis=kpis, stores=stores)
 
 
 def month_on_month(kpis: DataFrame) -> DataFrame:
@@ -131,30 +153,27 @@ def month_on_month(kpis: DataFrame) -> DataFrame:
 def efficiency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all store-months together by energy per square metre."""
     data = Inputs(spark, data_dir)
-    return rank_store_months(monthly_kpis(data.readings, data.stores), data.stores)
+    return rank_store_months(kpis_of(data, with_ratio=True), data.stores)
 
 
 def best_practice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best energy per square metre of each cabinet type, as a target for the others."""
     data = Inputs(spark, data_dir)
-    return best_of_each_type(store_months(data.readings, data.stores), data.stores)
+    return best_of_each_type(kpis_of(data), data.stores)
 
 
 def improvement_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each store-month's savings against the best of its type, with an action."""
     data = Inputs(spark, data_dir)
-    return savings_against_best(materialize(store_months(data.readings, data.stores)), data.stores)
+    return savings_against_best(kpis_of(data), data.stores)
 
 
 def vw_benchmarking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard view that ranks the stores within each month."""
     data = Inputs(spark, data_dir)
-    kpis = materialize(store_months(data.readings, data.stores))
-    return publish_view("vw_benchmarking", benchmark_within_month(kpis, data.stores))
+    return publish_view("vw_benchmarking", benchmark_within_month(kpis_of(data), data.stores))
 
 
 def energy_intensity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each store's energy intensity and standing from month to month."""
-    data = Inputs(spark, data_dir)
-    kpis = store_months(data.readings, data.stores).select(STORE, "report_month", "energy_per_sqm")
-    return month_on_month(materialize(kpis))
+    return month_on_month(kpis_of(Inputs(spark, data_dir)))

@@ -5,51 +5,56 @@ from pyspark.sql import functions as F
 
 from coldstore.functions import grades
 from coldstore.functions.measures import USD_PER_KWH
-from coldstore.kpis.monthly import monthly_kpis, store_months
-from coldstore.operators.reuse import materialize
+from coldstore.kpis.monthly import kpis_of
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
-from coldstore.sources.views import publish_view
+from coldstore.sources.views import View, publish_view
 
 # The dashboard's map looks every city up in this country.
 MAP_COUNTRY = "Argentina"
 
 _SLICERS = {"by_city": "city", "by_type": "cabinet_type", "by_month": "report_month"}
 
+# The master table knows neither refrigerant nor compressor, so both dashboard fields show the
+# controller model.
+KPI_DETAILS_VIEW = View(
+    "vw_kpis_with_metadata",
+    "The monthly KPIs with each store's place, equipment, efficiency category and estimated cost",
+    f"""
+    SELECT
+        installation_id,
+        report_month AS month,
+        total_energy_kwh,
+        energy_per_sqm,
+        avg_power_kw,
+        peak_power_kw,
+        compressor_runtime_hours,
+        compressor_cycles,
+        defrost_cycles_count,
+        alarm_count,
+        temp_deviation_hours,
+        cop_estimated,
+        energy_efficiency_ratio,
+        city,
+        '{MAP_COUNTRY}' AS country,
+        city || ', {MAP_COUNTRY}' AS location_full,
+        cabinet_type,
+        square_meters AS floor_area_sqm,
+        target_operation_temp,
+        controller_model AS refrigerant_type,
+        controller_model AS compressor_model,
+        installation_date,
+        round(energy_per_sqm, 2) AS energy_intensity,
+        {grades.efficiency_category.sql("energy_per_sqm")} AS efficiency_category,
+        round(total_energy_kwh * {USD_PER_KWH}, 2) AS estimated_cost_usd
+    FROM {{kpis}} LEFT JOIN {{stores}} USING (installation_id)
+    """,
+)
 
-def kpis_with_store_details(kpis: DataFrame, stores: DataFrame) -> DataFrame:
-    """The KPIs with each store's place, equipment, efficiency category and estimated cost.
 
-    The master table knows neither refrigerant nor compressor, so both dashboard fields show the
-    controller model.
-    """
-    return kpis.join(stores, STORE, "left").select(
-        STORE,
-        F.col("report_month").alias("month"),
-        "total_energy_kwh",
-        "energy_per_sqm",
-        "avg_power_kw",
-        "peak_power_kw",
-        "compressor_runtime_hours",
-        "compressor_cycles",
-        "defrost_cycles_count",
-        "alarm_count",
-        "temp_deviation_hours",
-        "cop_estimated",
-        "energy_efficiency_ratio",
-        "city",
-        F.lit(MAP_COUNTRY).alias("country"),
-        F.concat("city", F.lit(f", {MAP_COUNTRY}")).alias("location_full"),
-        "cabinet_type",
-        F.col("square_meters").alias("floor_area_sqm"),
-        "target_operation_temp",
-        F.col("controller_model").alias("refrigerant_type"),
-        F.col("controller_model").alias("compressor_model"),
-        "installation_date",
-        F.round("energy_per_sqm", 2).alias("energy_intensity"),
-        grades.efficiency_category("energy_per_sqm").alias("efficiency_category"),
-        F.round(F.col("total_energy_kwh") * USD_PER_KWH, 2).alias("estimated_cost_usd"),
-    )
+def kpis_with_store_details(kpis: DataFrame, stores: DataFrame) -> DataFrame:
+    """The KPIs with each store's place, equipment, efficiency category and estimated cost."""
+    return KPI_DETAILS_VIEW.over(kpis=kpis, stores=stores)
 
 
 def headline_cards(kpis: DataFrame) -> DataFrame:
@@ -88,17 +93,16 @@ def _consumption() -> list[Column]:
 def vw_kpis_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard view of monthly KPIs with store details."""
     data = Inputs(spark, data_dir)
-    kpis = monthly_kpis(data.readings, data.stores)
+    kpis = kpis_of(data, with_ratio=True)
     return publish_view("vw_kpis_with_metadata", kpis_with_store_details(kpis, data.stores))
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the dashboard's cards, COP gauge and intensity line."""
-    data = Inputs(spark, data_dir)
-    return headline_cards(materialize(store_months(data.readings, data.stores)))
+    return headline_cards(kpis_of(Inputs(spark, data_dir)))
 
 
 def dashboard_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the dashboard's city map, bars and slicers."""
     data = Inputs(spark, data_dir)
-    return slicer_totals(store_months(data.readings, data.stores), data.stores)
+    return slicer_totals(kpis_of(data), data.stores)

@@ -5,30 +5,34 @@ from pyspark.sql import functions as F
 
 from coldstore.anomalies.zscores import abnormal_readings
 from coldstore.energy.hourly import daily_rhythm
-from coldstore.functions.grades import CRITICAL_ALARMS_ABOVE, primary_alarm_type
+from coldstore.functions.clock import hour_start
+from coldstore.functions.grades import CRITICAL_ALARMS_ABOVE, primary_alarm_type_sql
 from coldstore.functions.measures import ALARM_TYPES
 from coldstore.kpis.benchmarking import benchmark_within_month
-from coldstore.kpis.monthly import store_months
-from coldstore.maintenance.alarms import alarm_hours
+from coldstore.kpis.monthly import kpis_of
 from coldstore.operators.reuse import materialize
+from coldstore.operators.totals import store_hours
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
 _DETAILS = ("cabinet_type", "city", "square_meters", "target_operation_temp", "is_active")
 
 
-def store_pages(readings: DataFrame, stores: DataFrame, kpis: DataFrame) -> DataFrame:
+def store_pages(
+    readings: DataFrame, hours: DataFrame, stores: DataFrame, kpis: DataFrame
+) -> DataFrame:
     """One row for every listed store, so that opening a store's page is a single lookup.
 
     The two lists hold a row per month and per hour of the day. Alarms and anomalies, which have no
     such bound, are summarised. A store without KPIs or readings has nulls and zero counts.
+    Only the anomalies need the readings; all else comes from their `store_hours`.
     """
     page = stores.select(STORE, *_DETAILS)
     for section in (
         _standing(benchmark_within_month(kpis, stores)),
-        _profile(daily_rhythm(readings, stores)),
-        _alarms(alarm_hours(readings, stores)),
-        _anomalies(abnormal_readings(readings)),
+        _profile(daily_rhythm(hours, stores)),
+        _alarms(hours),
+        _anomalies(abnormal_readings(readings, hours)),
     ):
         page = page.join(section, STORE, "left")
     return page.fillna(0, ["alarm_readings", "critical_alarm_hours", "anomalous_readings"])
@@ -61,12 +65,17 @@ def _profile(rhythm: DataFrame) -> DataFrame:
 
 
 def _alarms(hours: DataFrame) -> DataFrame:
-    by_type = (F.sum(f"alarm_{alarm}_count") for alarm in ALARM_TYPES)
-    return hours.groupBy(STORE).agg(
-        F.sum("total_alarms").alias("alarm_readings"),
-        F.count_if(F.col("total_alarms") > CRITICAL_ALARMS_ABOVE).alias("critical_alarm_hours"),
-        primary_alarm_type(*by_type).alias("primary_alarm_type"),
-        F.max("hour").alias("last_alarm_hour"),
+    alarms = F.col("count_alarm")
+    by_type = (f"sum(count_alarm_{alarm})" for alarm in ALARM_TYPES)
+    return (
+        hours.where(alarms > 0)
+        .groupBy(STORE)
+        .agg(
+            F.sum(alarms).alias("alarm_readings"),
+            F.count_if(alarms > CRITICAL_ALARMS_ABOVE).alias("critical_alarm_hours"),
+            F.expr(primary_alarm_type_sql(*by_type)).alias("primary_alarm_type"),
+            hour_start(F.max("hour")).alias("last_alarm_hour"),
+        )
     )
 
 
@@ -85,5 +94,5 @@ def _sorted_list(*columns: str) -> Column:
 def store_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's KPIs, rank, hourly profile, alarms and anomalies in one row."""
     data = Inputs(spark, data_dir)
-    kpis = materialize(store_months(data.readings, data.stores))
-    return store_pages(data.readings, data.stores, kpis)
+    hours = materialize(store_hours(data.readings, data.stores))
+    return store_pages(data.readings, hours, data.stores, kpis_of(data, hours=hours))

@@ -1,7 +1,7 @@
 """The monthly energy KPIs of each active store: the gold table and its checks."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +10,18 @@ from coldstore.defaults import RUN_TIME
 from coldstore.functions import grades
 from coldstore.functions.clock import moment
 from coldstore.functions.measures import (
-    any_alarm,
-    estimated_cop,
-    hours_with,
-    metered_energy,
+    DEFROST_CYCLE_MINUTES,
     nearest_integer,
     nominal_compressor_cycles,
-    nominal_defrost_cycles,
-    out_of_range,
     per_square_meter,
-    percent_with,
 )
 from coldstore.operators.joins import join_lookup
 from coldstore.operators.readings import active, report_month
 from coldstore.operators.reuse import materialize
+from coldstore.operators.totals import Totals
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import KPIS, STORE
-from coldstore.sources.warehouse import Warehouse
+from coldstore.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,24 +37,26 @@ def store_months(readings: DataFrame, stores: DataFrame) -> DataFrame:
 
     Readings of every quality count; quality only shows in `data_completeness_pct`.
     """
-    runtime = hours_with("compressor_status")
+    totals = Totals.over(readings)
+    runtime, energy = totals.hours("running"), totals.metered_energy()
+    defrost_cycles = totals.count("defrosting") / DEFROST_CYCLE_MINUTES
     return (
         with_active_store(readings, stores)
         .groupBy(STORE, report_month(readings), "square_meters")
         .agg(
-            per_square_meter(metered_energy()).alias("energy_per_sqm"),
-            metered_energy().alias("total_energy_kwh"),
-            F.avg("power_consumption_kw").alias("avg_power_kw"),
-            F.max("power_consumption_kw").alias("peak_power_kw"),
-            F.min("power_consumption_kw").alias("min_power_kw"),
+            per_square_meter(energy).alias("energy_per_sqm"),
+            energy.alias("total_energy_kwh"),
+            totals.mean("power").alias("avg_power_kw"),
+            totals.max("power").alias("peak_power_kw"),
+            totals.min("power").alias("min_power_kw"),
             runtime.alias("compressor_runtime_hours"),
             nominal_compressor_cycles(runtime).alias("compressor_cycles"),
-            nearest_integer(nominal_defrost_cycles()).alias("defrost_cycles_count"),
-            F.avg("temp_cabinet").alias("avg_temp_cabinet"),
-            hours_with(out_of_range()).alias("temp_deviation_hours"),
-            estimated_cop().alias("cop_estimated"),
-            percent_with(F.col("data_quality") == "good").alias("data_completeness_pct"),
-            F.count_if(any_alarm()).alias("alarm_count"),
+            nearest_integer(defrost_cycles).alias("defrost_cycles_count"),
+            totals.mean("temp").alias("avg_temp_cabinet"),
+            totals.hours("out_of_range").alias("temp_deviation_hours"),
+            totals.estimated_cop().alias("cop_estimated"),
+            totals.percent("good").alias("data_completeness_pct"),
+            totals.count("alarm").alias("alarm_count"),
             F.max("timestamp_utc").alias("last_reading_at"),
         )
         .drop("square_meters")
@@ -89,12 +86,38 @@ def monthly_kpis(readings: DataFrame, stores: DataFrame) -> DataFrame:
     return kpis.select([name for name in KPIS.columns if name in kpis.columns])
 
 
+def kpis_of(data: Inputs, with_ratio: bool = False, hours: DataFrame | None = None) -> DataFrame:
+    """The KPIs on which a report builds: those that the folder has stored, or else calculated.
+
+    Stored KPIs include restatements and months whose readings have expired, and cost no scan of the
+    readings. Calculated ones use the readings' `store_hours` if given, and have their
+    `energy_efficiency_ratio` only if it is asked for.
+    """
+    if data.has(KPIS):
+        return data.read(KPIS)
+    kpis = materialize(store_months(data.readings if hours is None else hours, data.stores))
+    return with_efficiency_ratio(kpis) if with_ratio else kpis
+
+
 def gold_rows(readings: DataFrame, stores: DataFrame, run_time: datetime, job: str) -> DataFrame:
     """The monthly KPIs as the gold table stores them: with when and by which job they were made."""
     audit = {"calculated_at": moment(run_time), "calculation_source": F.lit(job)}
     return monthly_kpis(readings, stores).withColumns(audit)
 
 
+def store_kpis(
+    gold: Table, readings: DataFrame, stores: DataFrame, run_time: datetime, job: str
+) -> None:
+    """Replace the KPIs of every month that has readings. Other months are history and stay."""
+    earlier, kpis = gold.partitions(), gold_rows(readings, stores, run_time, job)
+    gold.overwrite(kpis)
+    # A month whose stores have all become inactive gets no new rows to replace its old ones.
+    if earlier and (unreplaced := set(earlier) - _months(kpis)):
+        month = F.col("report_month")
+        if stale := _months(readings.select(report_month(readings)).where(month.isin(unreplaced))):
+            gold.rewrite(lambda rows: rows.where(~month.isin(stale)), whole=True)
+
+
 def classify(kpis: DataFrame) -> DataFrame:
     """The main KPIs, rounded for reading, with each store-month classed against its month."""
     return kpis.select(
@@ -109,6 +132,10 @@ def classify(kpis: DataFrame) -> DataFrame:
     )
 
 
+def _months(rows: DataFrame) -> set[date]:
+    return set(rows.agg(F.collect_set("report_month")).first()[0])
+
+
 def _kpi_id() -> Column:
     """Derived rather than random, so that a retried task or a rerun gives the same id."""
     return F.sha2(F.concat_ws("|", STORE, "report_month"), 256)
@@ -122,20 +149,18 @@ def kpi_monthly(
 ) -> DataFrame:
     """Calculate each active store's monthly KPIs, write the gold table and read it back."""
     data, gold = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir).table(KPIS)
-    gold.overwrite(gold_rows(data.readings, data.stores, run_time, "kpi_monthly"))
+    store_kpis(gold, data.readings, data.stores, run_time, "kpi_monthly")
     return gold.read().select(KPIS.columns).drop("calculated_at", "calculation_source")
 
 
 def kpi_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's mean kWh per square metre, against which the stores are measured."""
-    data = Inputs(spark, data_dir)
-    baselines = month_baselines(store_months(data.readings, data.stores))
+    baselines = month_baselines(kpis_of(Inputs(spark, data_dir)))
     return baselines.withColumnRenamed("baseline", "baseline_energy_per_sqm")
 
 
 def kpi_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the calculated KPIs with their class, and log how many there are."""
-    data = Inputs(spark, data_dir)
-    kpis = monthly_kpis(data.readings, data.stores)
+    kpis = kpis_of(Inputs(spark, data_dir), with_ratio=True)
     log.info("%s has %d rows", KPIS.name, kpis.count())
     return classify(kpis)

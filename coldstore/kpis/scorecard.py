@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions.grades import COMPLIANT_BELOW_PCT, EFFICIENT_DEFROST_BELOW
-from coldstore.functions.measures import (
-    estimated_cop,
-    metered_energy,
-    out_of_range,
-    per_square_meter,
-    percent_with,
-)
+from coldstore.functions.measures import out_of_range, per_square_meter
 from coldstore.operators.readings import active, report_month, with_target
+from coldstore.operators.totals import Totals
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
@@ -23,17 +18,17 @@ COP_ABOVE = 2.5
 
 def score_targets(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Whether each target was met; null where the month's data cannot tell."""
-    judged = F.count(out_of_range()) > 0
+    totals, judged = Totals.over(readings), F.count(out_of_range()) > 0
     months = (
         with_target(readings, active(stores))
         .groupBy(STORE, report_month(readings))
         .agg(
-            metered_energy().alias("energy"),
-            F.when(judged, percent_with(out_of_range())).alias("out_of_range_pct"),
-            F.count_if("defrost_cycle_active").alias("defrosting"),
-            F.count_if("compressor_status").alias("running"),
-            percent_with("compressor_status").alias("uptime_pct"),
-            estimated_cop().alias("cop"),
+            totals.metered_energy().alias("energy"),
+            F.when(judged, totals.percent("out_of_range")).alias("out_of_range_pct"),
+            totals.count("defrosting").alias("defrosting"),
+            totals.count("running").alias("running"),
+            totals.percent("running").alias("uptime_pct"),
+            totals.estimated_cop().alias("cop"),
         )
     )
     energy_limit = F.coalesce(

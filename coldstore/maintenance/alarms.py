@@ -7,56 +7,71 @@ from coldstore.functions import grades
 from coldstore.functions.clock import day_of, hour_number, hour_of_day, hour_start, minute_start
 from coldstore.functions.measures import (
     ALARM_TYPES,
+    ANY_ALARM,
     READINGS_PER_HOUR,
     alarm_rules,
     any_alarm,
-    mean_with,
-    share_with,
 )
-from coldstore.operators.readings import reading_day, with_target
+from coldstore.operators.readings import with_partition_day, with_target
 from coldstore.operators.spans import covered_runs, run_length
+from coldstore.sources.definitions import DAY_PARTITION
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
-from coldstore.sources.views import publish_view
+from coldstore.sources.views import View, publish_view
+
+_MAIN_TYPE = grades.primary_alarm_type_sql(*(f"alarm_{alarm}_count" for alarm in ALARM_TYPES))
+
+ALARM_ANALYSIS_VIEW = View(
+    "vw_alarm_analysis",
+    "Every store-hour with an alarm; filter on date to read only those days",
+    f"""
+    WITH hours AS (
+        SELECT
+            installation_id,
+            {DAY_PARTITION} AS date,
+            bigint(hour(timestamp_utc)) AS hour_of_day,
+            count_if(alarm_high_temp) AS alarm_high_temp_count,
+            count_if(alarm_low_pressure) AS alarm_low_pressure_count,
+            count_if(alarm_high_pressure) AS alarm_high_pressure_count,
+            count_if({ANY_ALARM}) AS total_alarms,
+            avg(temp_cabinet) FILTER (WHERE alarm_high_temp) AS alarm_temp,
+            avg(pressure_suction) FILTER (WHERE alarm_low_pressure) AS alarm_pressure,
+            avg(power_consumption_kw) AS power,
+            count_if(compressor_status) / count(*) AS uptime,
+            count_if(defrost_cycle_active) AS defrost_minutes
+        FROM {{readings}}
+        GROUP BY ALL
+    )
+    SELECT
+        installation_id,
+        timestampadd(HOUR, hour_of_day, CAST(date AS TIMESTAMP_NTZ)) AS hour,
+        date,
+        hour_of_day,
+        {grades.day_name_sql("date")} AS day_name,
+        city,
+        cabinet_type,
+        alarm_high_temp_count,
+        alarm_low_pressure_count,
+        alarm_high_pressure_count,
+        total_alarms,
+        round(total_alarms / {READINGS_PER_HOUR}, 2) AS alarm_hours,
+        {grades.alarm_severity.sql("total_alarms")} AS alarm_severity,
+        {_MAIN_TYPE} AS primary_alarm_type,
+        round(alarm_temp, 2) AS temp_during_alarm,
+        round(alarm_pressure, 2) AS pressure_during_alarm,
+        round(power, 2) AS avg_power_kw,
+        round(uptime * 100, 1) AS compressor_uptime_pct,
+        defrost_minutes,
+        {grades.shift.sql("hour_of_day")} AS shift
+    FROM hours LEFT JOIN {{stores}} USING (installation_id)
+    WHERE total_alarms > 0
+    """,
+)
 
 
 def alarm_hours(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Every store-hour with an alarm: its severity, main type, shift and operating context."""
-    counts = {f"alarm_{alarm}_count": F.count_if(f"alarm_{alarm}") for alarm in ALARM_TYPES}
-    hours = (
-        readings.groupBy(STORE, reading_day(readings).alias("date"), hour_number().alias("hour"))
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.count_if(any_alarm()).alias("total_alarms"),
-            mean_with("temp_cabinet", F.col("alarm_high_temp")).alias("alarm_temp"),
-            mean_with("pressure_suction", F.col("alarm_low_pressure")).alias("alarm_pressure"),
-            F.avg("power_consumption_kw").alias("power"),
-            share_with("compressor_status").alias("uptime"),
-            F.count_if("defrost_cycle_active").alias("defrost_minutes"),
-        )
-        .where(F.col("total_alarms") > 0)
-        .withColumn("hour", hour_start("hour"))
-    )
-    return hours.join(stores, STORE, "left").select(
-        STORE,
-        "hour",
-        "date",
-        hour_of_day("hour").alias("hour_of_day"),
-        grades.day_name(F.col("date")).alias("day_name"),
-        "city",
-        "cabinet_type",
-        *counts,
-        "total_alarms",
-        F.round(F.col("total_alarms") / READINGS_PER_HOUR, 2).alias("alarm_hours"),
-        grades.alarm_severity("total_alarms").alias("alarm_severity"),
-        grades.primary_alarm_type(*map(F.col, counts)).alias("primary_alarm_type"),
-        F.round("alarm_temp", 2).alias("temp_during_alarm"),
-        F.round("alarm_pressure", 2).alias("pressure_during_alarm"),
-        F.round("power", 2).alias("avg_power_kw"),
-        F.round(F.col("uptime") * 100, 1).alias("compressor_uptime_pct"),
-        "defrost_minutes",
-        grades.shift(hour_of_day("hour")).alias("shift"),
-    )
+    return ALARM_ANALYSIS_VIEW.over(readings=with_partition_day(readings), stores=stores)
 
 
 def episodes(readings: DataFrame) -> DataFrame:

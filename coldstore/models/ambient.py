@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstore.functions.measures import per_square_meter
+from coldstore.functions.measures import per_square_meter, varies
 from coldstore.operators.readings import active
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
@@ -15,9 +15,11 @@ def power_against_ambient(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Each active store's least-squares line of cooling power on ambient temperature.
 
     The fit is an aggregate, so all stores are fitted in one scan and none has to fit in a task.
+    A store whose ambient never changed has no line, and one with constant power no `r_squared`.
     """
     power, ambient = F.col("power_consumption_kw"), F.col("temp_ambient")
-    slope = F.regr_slope(power, ambient)
+    slope = F.when(varies(ambient), F.regr_slope(power, ambient) * varies(power).cast("int"))
+    explained = F.try_divide(slope * F.covar_pop(power, ambient), F.var_pop(power))
     lines = (
         readings.where("compressor_status AND NOT defrost_cycle_active")
         .where((power >= 0) & ambient.isNotNull())
@@ -26,7 +28,7 @@ def power_against_ambient(readings: DataFrame, stores: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             slope.alias("kw_per_degree"),
             (F.avg(power) + slope * (COMMON_AMBIENT_C - F.avg(ambient))).alias("power_at_20c_kw"),
-            F.try_divide(slope * F.covar_pop(power, ambient), F.var_pop(power)).alias("r_squared"),
+            F.when(varies(power), explained).alias("r_squared"),
         )
         .dropna(subset="kw_per_degree")
     )

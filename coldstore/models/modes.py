@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.functions.clock import hour_number, hour_start
-from coldstore.functions.measures import share_with, temp_offset
+from coldstore.functions.measures import deviation, share_with, temp_offset
 from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
@@ -45,7 +45,7 @@ def store_hours(readings: DataFrame, stores: DataFrame) -> DataFrame:
 def with_mode(hours: DataFrame, modes: int = MODES) -> DataFrame:
     """Add `mode_id` by k-means, with each feature in units of its standard deviation."""
     hours = materialize(hours)
-    deviations = hours.agg(*(F.stddev(name).alias(name) for name in FEATURES)).first().asDict()
+    deviations = hours.agg(*(deviation(name).alias(name) for name in FEATURES)).first().asDict()
     scaled = [F.col(name) / deviation for name, deviation in deviations.items() if deviation]
     if not scaled:
         return hours.withColumn("mode_id", F.lit(0))

@@ -78,8 +78,13 @@ def exact_median(
 
 def magnitude_block(value: str) -> Column:
     """A block number that rises with a value and needs no knowledge of its range."""
-    step = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BLOCKS_PER_DOUBLING)
-    return F.when(F.col(value) == 0, 0).when(F.col(value) < 0, -step).otherwise(step)
+    return F.expr(magnitude_block_sql(value))
+
+
+def magnitude_block_sql(value: str) -> str:
+    """The same as SQL text."""
+    step = f"floor((log2(abs(`{value}`)) - ({_SMALLEST_EXPONENT})) * {_BLOCKS_PER_DOUBLING})"
+    return f"CASE WHEN `{value}` = 0 THEN 0 WHEN `{value}` < 0 THEN -{step} ELSE {step} END"
 
 
 def _block_offsets(blocked: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:

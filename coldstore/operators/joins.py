@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldstore.operators.reuse import materialize
 from coldstore.operators.salts import with_origin
 from coldstore.operators.sizes import fits_broadcast
 
@@ -38,7 +39,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if rows.isStreaming:
         left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in sides)
     else:
-        hot = F.broadcast(hot_keys(rows, keys))
+        hot = F.broadcast(materialize(hot_keys(rows, keys)))
         left, right = (side.join(hot, keys, "left") for side in sides)
     salts = F.coalesce("_salts", F.lit(1))
     spread = left.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
@@ -52,7 +53,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Shares add up to one, so there are fewer such keys than twice the number of partitions.
     """
     pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     return counts.select(*keys, F.ceil(share * pieces).cast("int").alias("_salts")).where(
         F.col("_salts") > 1

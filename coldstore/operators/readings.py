@@ -30,6 +30,11 @@ def reading_day(readings: DataFrame) -> Column:
     return F.col(DAY_PARTITION) if DAY_PARTITION in readings.columns else day_of()
 
 
+def with_partition_day(readings: DataFrame) -> DataFrame:
+    """The readings as a warehouse table shows them, with their day in the partition column."""
+    return readings.withColumn(DAY_PARTITION, reading_day(readings))
+
+
 def report_month(readings: DataFrame) -> Column:
     """The first day of each reading's month, as `report_month`."""
     return month_of(reading_day(readings)).alias("report_month")

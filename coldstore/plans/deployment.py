@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstore.defaults import RUN_TIME
-from coldstore.energy.hourly import dashboard_hours
-from coldstore.kpis.benchmarking import benchmark_within_month
-from coldstore.kpis.dashboards import kpis_with_store_details
-from coldstore.kpis.monthly import gold_rows
-from coldstore.maintenance.alarms import alarm_hours
+from coldstore.energy.hourly import HOURLY_METRICS_VIEW
+from coldstore.kpis.benchmarking import BENCHMARKING_VIEW
+from coldstore.kpis.dashboards import KPI_DETAILS_VIEW
+from coldstore.kpis.monthly import store_kpis
+from coldstore.maintenance.alarms import ALARM_ANALYSIS_VIEW
 from coldstore.operators.reuse import materialize
 from coldstore.operators.summaries import row_counts
 from coldstore.sources.definitions import DAY_PARTITION
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import CORE_TABLES, KPIS, READINGS, STAGING, STORES
-from coldstore.sources.views import publish_view
 from coldstore.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 NEWEST_PARTITIONS = 10
 
+DASHBOARD_VIEWS = (HOURLY_METRICS_VIEW, KPI_DETAILS_VIEW, BENCHMARKING_VIEW, ALARM_ANALYSIS_VIEW)
+
 
 def open_stores(warehouse: Warehouse, data: Inputs) -> Table:
     """The master table, loaded with the input's stores if the warehouse has none yet."""
@@ -44,20 +45,15 @@ def deploy(warehouse: Warehouse, data: Inputs, run_time: datetime) -> dict[str,
     """
     tables = {definition.name: warehouse.table(definition) for definition in CORE_TABLES}
     stores, readings = open_stores(warehouse, data).read(), open_bronze(warehouse, data).read()
-    tables[KPIS.name].overwrite(gold_rows(readings, stores, run_time, "warehouse_deploy"))
+    store_kpis(tables[KPIS.name], readings, stores, run_time, "warehouse_deploy")
     return {name: table.read() for name, table in tables.items()} | publish_dashboards(warehouse)
 
 
 def publish_dashboards(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Create or replace the four dashboard views over the warehouse's tables."""
-    stores, readings, kpis = (warehouse.table(each).read() for each in (STORES, READINGS, KPIS))
-    views = {
-        "vw_hourly_metrics": dashboard_hours(readings),
-        "vw_kpis_with_metadata": kpis_with_store_details(kpis, stores),
-        "vw_benchmarking": benchmark_within_month(kpis, stores),
-        "vw_alarm_analysis": alarm_hours(readings, stores),
-    }
-    return {name: publish_view(name, rows) for name, rows in views.items()}
+    """Create or replace the four dashboard views in the warehouse's database."""
+    definitions = {"stores": STORES, "readings": READINGS, "kpis": KPIS}
+    tables = {role: warehouse.table(definition) for role, definition in definitions.items()}
+    return {view.name: view.create_in(warehouse, **tables) for view in DASHBOARD_VIEWS}
 
 
 def partition_sizes(table: Table) -> DataFrame:

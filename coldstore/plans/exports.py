@@ -14,8 +14,10 @@ from coldstore.defrost import reports as defrost
 from coldstore.energy.consumption import period_report
 from coldstore.energy.hourly import daily_rhythm
 from coldstore.kpis.benchmarking import rank_store_months, savings_against_best
-from coldstore.kpis.monthly import monthly_kpis, store_months
+from coldstore.kpis.monthly import kpis_of
+from coldstore.operators.reuse import materialize, materialize_large
 from coldstore.operators.summaries import row_counts
+from coldstore.operators.totals import store_hours
 from coldstore.sources.csv_files import write_csv
 from coldstore.sources.folders import Location, fresh_writer, scratch_folder
 from coldstore.sources.inputs import Inputs
@@ -27,26 +29,54 @@ CONCURRENT_REPORTS = 4
 
 KPI_MESSAGE_SCHEMA = "installation_id string, report_date date, kpi_energy_per_sqm_monthly double"
 
-
-def export_analyses(readings: DataFrame, stores: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write each standard analysis to its own subfolder as CSV; return them as read back."""
-    kpis = monthly_kpis(readings, stores)
+# The columns by which each report is sorted for its readers; a minus puts the greatest first.
+READING_ORDERS = {
+    "kpi_validation_report": ("report_month", STORE),
+    "efficiency_ranking": ("efficiency_rank", STORE, "report_month"),
+    "improvement_opportunities": ("-improvement_potential", STORE, "report_month"),
+    "hourly_patterns": (STORE, "hour_of_day"),
+    "defrost_events_daily": (STORE, "date"),
+    "zscore_anomalies": (STORE, "timestamp_utc"),
+    "temp_compliance": ("-temp_out_of_range_pct", STORE, "report_month"),
+    "hourly_temp_trend": (STORE, "hour_of_day"),
+    "defrost_efficiency": ("-defrost_efficiency_ratio", STORE, "report_month"),
+    "defrost_energy_impact": (STORE, "date"),
+}
+
+
+def export_report(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Write a report to its own subfolder as CSV, in reading order; return it as read back."""
+    if order := READING_ORDERS.get(name):
+        # Sorting first samples its input, which would otherwise be computed twice.
+        terms = [F.desc(term[1:]) if term.startswith("-") else F.asc(term) for term in order]
+        rows = materialize(rows).orderBy(terms)
+    return write_csv(rows, folder, name)
+
+
+def export_analyses(data: Inputs, folder: str) -> dict[str, DataFrame]:
+    """Export each standard analysis, and return them as read back.
+
+    The readings are scanned twice: for their totals by store and hour, and for the anomalies.
+    """
+    readings, stores = data.readings, data.stores
+    hours = materialize_large(store_hours(readings, stores))
+    kpis = kpis_of(data, with_ratio=True, hours=hours)
     reports: dict[str, Callable[[], DataFrame]] = {
         "efficiency_ranking": lambda: rank_store_months(kpis, stores),
         "improvement_opportunities": lambda: savings_against_best(kpis, stores),
-        "hourly_patterns": lambda: daily_rhythm(readings, stores),
-        "defrost_events_daily": lambda: defrost.daily_defrosts(readings, stores),
-        "zscore_anomalies": lambda: abnormal_readings(readings),
-        "temp_compliance": lambda: compliance.monthly_compliance(readings, stores),
-        "hourly_temp_trend": lambda: compliance.compliance_by_hour(readings, stores),
-        "compliance_summary": lambda: compliance.overall_compliance(readings, stores),
-        "defrost_efficiency": lambda: defrost.monthly_efficiency(readings, stores),
-        "defrost_energy_impact": lambda: defrost.daily_energy_share(readings),
-        "defrost_summary": lambda: defrost.overall_efficiency(readings),
+        "hourly_patterns": lambda: daily_rhythm(hours, stores),
+        "defrost_events_daily": lambda: defrost.daily_defrosts(hours, stores),
+        "zscore_anomalies": lambda: abnormal_readings(readings, hours),
+        "temp_compliance": lambda: compliance.monthly_compliance(hours, stores),
+        "hourly_temp_trend": lambda: compliance.compliance_by_hour(hours, stores),
+        "compliance_summary": lambda: compliance.overall_compliance(hours, stores),
+        "defrost_efficiency": lambda: defrost.monthly_efficiency(hours, stores),
+        "defrost_energy_impact": lambda: defrost.daily_energy_share(hours),
+        "defrost_summary": lambda: defrost.overall_efficiency(hours),
     }
 
     def export(name: str) -> DataFrame:
-        return write_csv(reports[name](), folder, name)
+        return export_report(name, reports[name](), folder)
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         running = {
@@ -81,8 +111,7 @@ def analysis_reports_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the eleven standard analyses as CSV, and count the rows of each export."""
-    data = Inputs(spark, data_dir)
-    exports = export_analyses(data.readings, data.stores, output_dir or scratch_folder(spark))
+    exports = export_analyses(Inputs(spark, data_dir), output_dir or scratch_folder(spark))
     return row_counts(exports, "report")
 
 
@@ -100,6 +129,4 @@ def period_report_export(
 
 def kpi_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each store's monthly headline KPI as a message, and read the messages back."""
-    data = Inputs(spark, data_dir)
-    kpis = store_months(data.readings, data.stores)
-    return publish_kpis(kpis, output_dir or scratch_folder(spark))
+    return publish_kpis(kpis_of(Inputs(spark, data_dir)), output_dir or scratch_folder(spark))

@@ -16,10 +16,17 @@ from coldstore.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
+def drop_expired(table: Table, run_date: date, retention_days: int = RETENTION_DAYS) -> list[date]:
+    """Drop the days over `retention_days` old, and return them. No row is read."""
+    dropped = table.drop_partitions_before(run_date - timedelta(days=retention_days))
+    log.info("dropped %d expired partitions from %s", len(dropped), table.name)
+    return dropped
+
+
 def expire(table: Table, run_date: date, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Drop the days over `retention_days` old, and report each day's rows before and after.
 
-    Only the catalog changes: no kept partition is read beyond its row counts, or rewritten.
+    No kept partition is read beyond its row counts, or rewritten.
     """
 
     def rows_per_day(name: str) -> DataFrame:
@@ -27,8 +34,7 @@ def expire(table: Table, run_date: date, retention_days: int = RETENTION_DAYS) -
         return table.read().groupBy(day).agg(F.count("*").alias(name))
 
     before = materialize(rows_per_day("rows_before"))
-    dropped = table.drop_partitions_before(run_date - timedelta(days=retention_days))
-    log.info("dropped %d expired partitions from %s", len(dropped), table.name)
+    dropped = drop_expired(table, run_date, retention_days)
     return (
         before.join(rows_per_day("rows_after"), "day", "left")
         .fillna(0, "rows_after")

@@ -36,7 +36,7 @@ MINUTE_READINGS = replace(
 def promote(warehouse: Warehouse, readings: DataFrame, run_time: datetime) -> None:
     """Write the sound readings to silver and the others to its quarantine, replacing both."""
     sound, rejected = screen(readings, failed_sanity_check(moment(run_time)))
-    warehouse.table(VALID_READINGS).overwrite(sound)
+    warehouse.table(VALID_READINGS).overwrite(sound, whole=True)
     warehouse.table(REJECTED_READINGS).overwrite(rejected)
 
 
@@ -72,7 +72,7 @@ def minute_grain_compaction(
 ) -> DataFrame:
     """Rewrite the readings at one per store and minute, the grain that the hour formulas assume."""
     table = Warehouse(spark, warehouse_dir).table(MINUTE_READINGS)
-    table.overwrite(best_per_minute(Inputs(spark, data_dir).readings))
+    table.overwrite(best_per_minute(Inputs(spark, data_dir).readings), whole=True)
     return table.read().select(
         STORE,
         minute_start(minute_number()).alias("minute"),

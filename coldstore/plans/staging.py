@@ -1,16 +1,18 @@
 """Merging staged deliveries into bronze, so that delivering a reading twice is harmless."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstore.functions.validation import failed_sanity_check
+from coldstore.functions.validation import failed_sanity_check, first_failure
 from coldstore.operators.joins import unseen
 from coldstore.operators.picking import first_per_key, nulls_last
 from coldstore.plans.deployment import open_bronze
 from coldstore.sources.definitions import Field
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.quarantine import quarantine_of, screen
-from coldstore.sources.tables import READING_DIGEST, STAGING
+from coldstore.sources.tables import READING_DIGEST, READINGS, STAGING
 from coldstore.sources.warehouse import Table, Warehouse
 
 REJECTED_DELIVERIES = quarantine_of(
@@ -20,7 +22,18 @@ REJECTED_DELIVERIES = quarantine_of(
 
 def sound_deliveries(warehouse: Warehouse, deliveries: DataFrame, now: Column) -> DataFrame:
     """The deliveries that pass the sanity rules. The others go to the quarantine, once."""
-    sound, rejected = screen(deliveries, failed_sanity_check(now))
+    failed = F.coalesce(failed_sanity_check(now), failed_retention_check(warehouse.table(READINGS)))
+    return passing_deliveries(warehouse, deliveries, failed)
+
+
+def failed_retention_check(bronze: Table) -> Column:
+    """`expired` for a reading of a day that bronze has dropped; null for any other."""
+    return first_failure({"expired": bronze.retains()})
+
+
+def passing_deliveries(warehouse: Warehouse, deliveries: DataFrame, failed: Column) -> DataFrame:
+    """The deliveries for which `failed` is null. The others go to the quarantine, once."""
+    sound, rejected = screen(deliveries, failed)
     delivery_id = F.concat_ws("@", "measurement_id", "ingestion_timestamp")
     warehouse.table(REJECTED_DELIVERIES).insert_new(
         rejected.withColumn("delivery_id", delivery_id), ["delivery_id"]
@@ -45,8 +58,13 @@ def merge_deliveries(bronze: Table, deliveries: DataFrame) -> None:
 def staging_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the staged deliveries into bronze by id, unchecked, and list the merged table."""
-    data = Inputs(spark, data_dir)
-    bronze = open_bronze(Warehouse(spark, warehouse_dir), data)
-    merge_deliveries(bronze, data.read(STAGING))
+    """Merge the staged deliveries into bronze by id, unchecked, and list the merged table.
+
+    Deliveries for days that have expired from bronze go to the quarantine.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    bronze, deliveries = open_bronze(warehouse, data), data.read(STAGING)
+    if bronze.first_kept() > date.min:
+        deliveries = passing_deliveries(warehouse, deliveries, failed_retention_check(bronze))
+    merge_deliveries(bronze, deliveries)
     return bronze.read().select(*READING_DIGEST)

@@ -14,14 +14,15 @@ from coldstore.functions.measures import ALARM_TYPES, alarm_rules
 from coldstore.functions.validation import first_missing
 from coldstore.operators.joins import join_lookup, unseen
 from coldstore.operators.readings import with_target
-from coldstore.operators.reuse import materialize, materialize_large
+from coldstore.operators.reuse import materialize_large
 from coldstore.plans.deployment import open_bronze
+from coldstore.plans.staging import failed_retention_check
 from coldstore.sources.definitions import Field
 from coldstore.sources.feeds import UPLOADS
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.quarantine import quarantine_of, report_rejections, screen
 from coldstore.sources.tables import READINGS, STORE
-from coldstore.sources.warehouse import Table, Warehouse
+from coldstore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -65,36 +66,33 @@ def complete(uploads: DataFrame, stores: DataFrame, load_time: datetime) -> Data
 
 def append_uploads(
     warehouse: Warehouse, uploads: DataFrame, stores: DataFrame, load_time: datetime
-) -> int:
-    """Complete and append the uploads, adding any columns that bronze lacks; return how many.
+) -> DataFrame:
+    """Complete and append the uploads, adding any columns that bronze lacks; read them back.
 
     Repeats are loaded as they come, even of readings that bronze has. A load is known by its time:
-    running it again with the same `load_time` only adds what the earlier attempt did not.
+    running it again with the same `load_time` only adds what the earlier attempt did not. Of bronze,
+    only the files that the load adds are read, and on a retry the days that it touches.
     """
-    accepted, rejected = screen(uploads, first_missing(READINGS.required))
     quarantine, bronze = warehouse.table(REJECTED_UPLOADS), warehouse.table(READINGS)
+    failed = F.coalesce(first_missing(READINGS.required), failed_retention_check(bronze))
+    accepted, rejected = screen(uploads, failed)
     rejected = rejected.withColumn("ingestion_timestamp", moment(load_time))
     due = complete(accepted, stores, load_time)
     if bronze.is_retry(f"{load_time:%Y%m%dT%H%M%S%f}"):
-        due = unseen(due, _loaded_at(bronze, load_time), READINGS.required)
-        rejected = rejected.select(REJECTED_UPLOADS.columns).exceptAll(
-            _loaded_at(quarantine, load_time)
-        )
+        of_this_load = F.col("ingestion_timestamp") == moment(load_time)
+        due = unseen(due, bronze.read_around(accepted).where(of_this_load), READINGS.required)
+        set_aside = quarantine.read().where(of_this_load)
+        rejected = rejected.select(REJECTED_UPLOADS.columns).exceptAll(set_aside)
 
     quarantine.append(rejected)
     report_rejections(quarantine)
     bronze.add_columns(_fields_of(uploads))
-    before, added = bronze.read().count(), due.count()
-    bronze.append(due)
-    after = bronze.read().count()
-    if after != before + added:
-        raise RuntimeError(f"{bronze.name} has {after} rows, not {before} + {added}")
-    log.info("appended %d rows, making %d in %s", added, after, bronze.name)
-    return added
-
-
-def _loaded_at(table: Table, load_time: datetime) -> DataFrame:
-    return table.read().where(F.col("ingestion_timestamp") == moment(load_time))
+    due = materialize_large(due)
+    appended = bronze.append_and_read_back(due)
+    if (found := appended.count()) != (expected := due.count()):
+        raise RuntimeError(f"{bronze.name} gained {found} rows, not {expected}")
+    log.info("appended %d rows to %s", found, bronze.name)
+    return appended
 
 
 def _fields_of(uploads: DataFrame) -> list[Field]:
@@ -112,10 +110,5 @@ def sensor_append_load(
 ) -> DataFrame:
     """Complete the raw uploads, append them to bronze, and read the appended rows back."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    bronze = open_bronze(warehouse, data)
-    stamped_earlier = materialize(_loaded_at(bronze, run_time))
-    append_uploads(warehouse, data.read(UPLOADS), data.stores, run_time)
-    appended = _loaded_at(bronze, run_time).select(*_SHOWN)
-    if stamped_earlier.isEmpty():
-        return appended
-    return appended.exceptAll(stamped_earlier.to(appended.schema))
+    open_bronze(warehouse, data)
+    return append_uploads(warehouse, data.read(UPLOADS), data.stores, run_time).select(*_SHOWN)

@@ -5,6 +5,7 @@ job can stop between committing its files and listing their partitions.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coldstore.sources.definitions import DAY_PARTITION, Field, TableDefinition, sql_name, sql_text
 from coldstore.sources.folders import Location
 
+log = logging.getLogger(__name__)
+
 
 class CatalogTable:
     """An external Parquet table. Changes to its definition are noted beside its folder."""
@@ -54,21 +57,30 @@ class CatalogTable:
             note.write_text(json.dumps([asdict(each) for each in missing]))
             self._alter_columns(missing)
 
+    def first_kept(self) -> date:
+        """The oldest day that has not expired."""
+        return max(map(date.fromisoformat, (self._notes / "kept_from").names()), default=date.min)
+
     def drop_partitions_before(self, first_kept: date) -> list[date]:
         """Drop older partitions from the table for good, and return their dates.
 
-        The table is external, so their files stay until the storage's lifecycle rule takes them.
+        The folders that this run wrote are erased. The library never deletes what it did not make,
+        so those of earlier runs are logged for the storage's lifecycle rule. No job reads or adds
+        to them any more.
         """
         expired = [day for day in self.partitions() if day < first_kept]
         (self._notes / f"kept_from/{first_kept}").touch()
         self._refresh()
+        stored = self._dates(self.location.names())
+        folders = [f"{self.definition.partition_column}={day}" for day in stored if day < first_kept]
+        if left := [name for name in folders if not self.location.erase_own(name)]:
+            log.warning("expired folders of earlier runs remain in %s: %s", self.location, left)
         return expired
 
     def _refresh(self) -> None:
         """List exactly the partitions that have a folder and have not expired."""
         if self.definition.partition_column:
-            cut_offs = (self._notes / "kept_from").names()
-            first_kept = max(map(date.fromisoformat, cut_offs), default=date.min)
+            first_kept = self.first_kept()
             due = {day for day in self._dates(self.location.names()) if day >= first_kept}
             listed = set(self.partitions())
             if new := due - listed:

@@ -1,8 +1,10 @@
 """CSV exports that read back exactly as they were written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldstore.operators.cumulative import running_total
 from coldstore.sources.folders import Location
 
 # RFC 4180 quoting, with no trimming. Null is an empty field and empty text is "".
@@ -38,3 +40,17 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     """Read an export. A row that does not fit the schema is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(folder, multiLine=True, nullValue=_NEVER_WRITTEN, mode="FAILFAST")
+
+
+def with_position(export: DataFrame) -> DataFrame:
+    """Add each row's `position`, from 1, in an export just read, taking its files in order."""
+    # A file with quoted line breaks is never split, so one task numbers all its rows in order.
+    numbered = export.withColumns(
+        {
+            "_file": F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long"),
+            "_line": F.monotonically_increasing_id(),
+            "_one": F.lit(1),
+        }
+    )
+    counted = running_total(numbered, [], "_line", F.col("_file"), "_one", "position")
+    return counted.select(*export.columns, "position")

@@ -10,6 +10,9 @@ from copy import copy
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The subfolders that this run's own writes created. Nothing else is ever erased.
+_OWN_FOLDERS: set[tuple[str, str]] = set()
+
 
 class Location:
     """A path together with its Hadoop file system."""
@@ -88,6 +91,20 @@ class Location:
         yield folder
         self._files.delete(folder._path, True)
 
+    @contextmanager
+    def owning_new_subfolders(self) -> Iterator[None]:
+        """Remember the subfolders that a write creates here, so that `erase_own` may remove them."""
+        before, parent = set(self.names()), str(self)
+        yield
+        _OWN_FOLDERS.update((parent, name) for name in set(self.names()) - before)
+
+    def erase_own(self, name: str) -> bool:
+        """Remove a subfolder if this run created it, and tell whether it did."""
+        if (str(self), name) not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove((str(self), name))
+        return self._files.delete((self / name)._path, True)
+
     @contextmanager
     def flagged(self, name: str) -> Iterator[None]:
         """Create a new marker file, and remove it again only if the block succeeds."""

@@ -29,13 +29,20 @@ class Inputs:
             return stored.read()
         return self.spark.read.schema(table.schema).parquet(self._path(table))
 
+    def has(self, table: TableDefinition) -> bool:
+        """Whether the folder holds the table, and not just its empty definition."""
+        if stored := self._in_warehouse(table):
+            return not stored.is_new()
+        return Location(self.spark, self._path(table)).exists()
+
     def stream(self, table: TableDefinition, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table as a stream that follows the arrival of its files."""
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if stored := self._in_warehouse(table):
-            return reader.parquet(str(stored.location), recursiveFileLookup=True)
+            rows = reader.parquet(str(stored.location), recursiveFileLookup=True)
+            return rows.where(stored.retains()) if table.partition_by else rows
         if not Location(self.spark, self._path(table)).exists():
             raise FileNotFoundError(self._path(table))
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.

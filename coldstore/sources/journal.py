@@ -31,8 +31,18 @@ class Journal:
     def recover(self, apply: Callable[[DataFrame], Result]) -> list[Result]:
         """Apply the rows of every interrupted run, oldest first. Part may be applied already."""
         results = []
-        for entry in self._folder.children():
-            if (entry / _PENDING).exists() and not (entry / _RECOVERED).exists():
-                results.append(apply(self._spark.read.parquet(str(entry / "rows"))))
-                (entry / _RECOVERED).touch()
+        for entry in self._unfinished():
+            results.append(apply(self._spark.read.parquet(str(entry / "rows"))))
+            (entry / _RECOVERED).touch()
         return results
+
+    def pending(self) -> list[DataFrame]:
+        """The rows of the runs that have begun to be applied and not finished, oldest first."""
+        return [self._spark.read.parquet(str(entry / "rows")) for entry in self._unfinished()]
+
+    def _unfinished(self) -> list[Location]:
+        return [
+            entry
+            for entry in self._folder.children()
+            if (entry / _PENDING).exists() and not (entry / _RECOVERED).exists()
+        ]

@@ -1,9 +1,39 @@
 """Named views, through which SQL users and dashboards reach the reports."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from coldstore.sources.definitions import sql_name, sql_text
+from coldstore.sources.warehouse import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class View:
+    """A report as Spark SQL, the only form that a catalog can store. Its tables stand in braces."""
+
+    name: str
+    description: str
+    query: str
+
+    def over(self, **tables: DataFrame) -> DataFrame:
+        """The view's rows for any DataFrames in place of its tables."""
+        spark = next(iter(tables.values())).sparkSession
+        return spark.sql(self.query, **tables)
+
+    def create_in(self, warehouse: Warehouse, **tables: Table) -> DataFrame:
+        """Create or replace the view in the warehouse's database, where every session finds it."""
+        query = self.query.format(**{role: table.name for role, table in tables.items()})
+        name, comment = self.name_in(warehouse), sql_text(self.description)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {query}")
+        return warehouse.spark.table(name)
+
+    def name_in(self, warehouse: Warehouse) -> str:
+        """The name under which SQL reaches the view."""
+        return f"{sql_name(warehouse.database)}.{sql_name(self.name)}"
+
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Create or replace a view for this session, and return it."""
+    """Create or replace a view for this session only, and return it."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

@@ -6,7 +6,7 @@ the jobs need instead. Each table expects one writer at a time.
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ _SMALL_WRITE_TASKS = 8
 
 _WAREHOUSE_MARKER = "_warehouse"
 
+# Journaled rows with a column of this name replace the whole table, not just their partitions.
+_WHOLE = "_replaces_all"
+
 
 class Warehouse:
     """A catalog database whose tables lie under `folder`.
@@ -78,18 +81,45 @@ class Table(CatalogTable):
         super().__init__(warehouse.spark, warehouse.database, warehouse.location, definition)
         self._journal = warehouse.journal(definition.name)
 
+    def read(self) -> DataFrame:
+        """The current rows. A rewrite that has stopped halfway is shown as finished."""
+        rows, partition = super().read(), self.definition.partition_column
+        for pending in self._journal.pending():
+            if partition is None or _WHOLE in pending.columns:
+                rows = pending.drop(_WHOLE)
+            else:
+                rows = rows.where(~self._in_partitions_of(pending)).unionByName(pending)
+        return rows
+
+    def is_new(self) -> bool:
+        """Whether nothing has ever been written to the table."""
+        return not self.location.has_children() and not self._journal.pending()
+
+    def retains(self) -> Column:
+        """Whether an incoming row is recent enough for the table to keep it."""
+        return day_of(self.definition.partition_by) >= F.expr(f"DATE '{self.first_kept()}'")
+
     def read_around(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """The stored rows of just those partitions into which `rows`, or their `time`, fall."""
         if self.definition.partition_by is None:
             return self.read()
-        # One value per calendar day at most.
-        days = rows.agg(F.collect_set(day_of(time or self.definition.partition_by))).first()[0]
-        return self.read().where(F.col(self.definition.partition_column).isin(days))
+        return self.read().where(self._in_partitions_of(rows, time))
+
+    def read_near(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """`read_around`, narrowed to the range that `rows` span in the first clustering column.
+
+        Files are sorted by that column, so the backlog of one store skips nearly all of each day.
+        """
+        stored = self.read_around(rows, time)
+        for column in self.definition.cluster_by[:1]:
+            low, high = rows.agg(F.min(column), F.max(column)).first()
+            stored = stored.where(F.col(column).between(low, high))
+        return stored
 
     def fill_once(self, first_rows: Callable[[], DataFrame]) -> "Table":
         """Give a new table its first rows. A table that is already in use is left alone."""
         begun, filled = self._notes / "filling_begun", self._notes / "filled"
-        if self._is_new() or (begun.exists() and not filled.exists()):
+        if self.is_new() or (begun.exists() and not filled.exists()):
             begun.touch()
             self.overwrite(first_rows())
             filled.touch()
@@ -109,40 +139,58 @@ class Table(CatalogTable):
         self._recover()
         self._insert(rows, overwrite=False)
 
+    def append_and_read_back(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return all that the table gained. Raise if it lost a file meanwhile."""
+        before = self.file_names()
+        self.append(rows)
+        after = self.file_names()
+        if not before <= after:
+            raise RuntimeError(f"another job changed {self.name} during an append")
+        return self.read_files(after - before)
+
+    def file_names(self) -> set[str]:
+        """The names of the table's files. No two writes use the same name."""
+        return {path.rpartition("/")[2] for path in super().read().inputFiles()}
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows in the files of these names. No other file is opened."""
+        listed = ", ".join(map(sql_text, ["", *names]))
+        return super().read().where(f"_metadata.file_name IN ({listed})")
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
-        """Add the rows whose key their partition lacks, so that repeating it adds nothing.
+        """Add the rows whose key their day and store lack, so that repeating it adds nothing.
 
         `among` narrows the stored rows whose keys count.
         """
         self._recover()
-        if self._is_new():
+        if self.is_new():
             self.append(rows)
             return
         with working_copy(rows) as given:
-            stored = self.read_around(given)
+            stored = self.read_near(given)
             self.append(unseen(given, stored if among is None else stored.where(among), keys))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions into which `rows` fall, or all of an unpartitioned table.
+    def overwrite(self, rows: DataFrame, whole: bool = False) -> None:
+        """Replace the partitions into which `rows` fall; all rows if `whole` or unpartitioned.
 
         This is for rows that can be computed again if it is interrupted; otherwise use `rewrite`.
         """
         self._recover()
-        self._replace(rows)
+        self._replace(_marked(rows, whole))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], whole: bool = False) -> None:
         """Overwrite with rows that `change` derives from the table's own.
 
-        The new rows are saved in the journal before any old one is touched. After a stop, the
-        next write to the table finishes this one first.
+        The new rows are saved in the journal before any old one is touched. After a stop, readers
+        see the journal's rows, and the next write to the table finishes this one first.
         """
         self._recover()
-        self._journal.run(self._conform(change(self.read())), self._replace)
+        self._journal.run(_marked(self._conform(change(self.read())), whole), self._replace)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions into which `rows` fall as `combine(stored rows, rows)`."""
         self._recover()
-        if self._is_new():
+        if self.is_new():
             self.overwrite(rows)
             return
         with working_copy(rows) as given:
@@ -152,8 +200,10 @@ class Table(CatalogTable):
         """Insert rows, each replacing the stored row with its key if there is one."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
 
-    def _is_new(self) -> bool:
-        return not self.location.has_children()
+    def _in_partitions_of(self, rows: DataFrame, time: str | None = None) -> Column:
+        # One value per calendar day at most.
+        days = rows.agg(F.collect_set(day_of(time or self.definition.partition_by))).first()[0]
+        return F.col(self.definition.partition_column).isin(days)
 
     def _recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one."""
@@ -164,16 +214,18 @@ class Table(CatalogTable):
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         writer = fresh_writer(self._cluster(self._conform(rows)))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            str(self.location),
-            mode="overwrite" if overwrite else "append",
-            partitionBy=self.definition.partition_column,
-        )
+        writer.option("partitionOverwriteMode", "static" if _WHOLE in rows.columns else "dynamic")
+        with self.location.owning_new_subfolders():
+            writer.parquet(
+                str(self.location),
+                mode="overwrite" if overwrite else "append",
+                partitionBy=self.definition.partition_column,
+            )
         self._refresh()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order. A null in a required one fails the whole write."""
-        definition, given = self.definition, rows.columns
+        definition, given, stored = self.definition, rows.columns, super().read()
 
         def column(name: str, kind: str) -> str:
             if name == DAY_PARTITION:
@@ -185,7 +237,7 @@ class Table(CatalogTable):
                 value = f"coalesce({value}, raise_error({refusal}))"
             return f"CAST({value} AS {kind}) AS {sql_name(name)}"
 
-        return rows.selectExpr(*(column(name, kind) for name, kind in self.read().dtypes))
+        return rows.selectExpr(*(column(name, kind) for name, kind in stored.dtypes))
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each file holds one narrow, sorted range of a partition.
@@ -203,3 +255,7 @@ class Table(CatalogTable):
             placed = with_origin(rows, "_origin")
             spread = placed.repartitionByRange(*order, "_origin").drop("_origin")
         return spread.sortWithinPartitions(*order)
+
+
+def _marked(rows: DataFrame, whole: bool) -> DataFrame:
+    return rows.withColumn(_WHOLE, F.lit(True)) if whole else rows

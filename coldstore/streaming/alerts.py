@@ -7,16 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from coldstore.functions.clock import hour_number, hour_start
 from coldstore.functions.grades import CRITICAL_ALARMS_ABOVE
 from coldstore.functions.measures import any_alarm
+from coldstore.operators.joins import join_lookup
+from coldstore.operators.reuse import working_copy
 from coldstore.sources.definitions import Field, TableDefinition, unchecked
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE, STORE_ID, STORES
 from coldstore.sources.warehouse import Warehouse
 from coldstore.streaming.hourly import HOUR, STORE_HOUR
-from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, add_up, fold_batch, start
+from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, append_batch, start
 
 ALARM_COUNTS = TableDefinition(
     name="hourly_alarm_counts",
-    description="Readings with an alarm, for each store-hour that has any",
+    description="The readings with an alarm that each micro-batch adds to each store-hour",
     labels={"layer": "state"},
     partition_by="hour",
     cluster_by=tuple(STORE_HOUR),
@@ -34,6 +36,7 @@ ALERTS = TableDefinition(
         HOUR,
         *unchecked(STORES.pick("city", "cabinet_type")),
         Field("alarms_when_raised", "bigint", "The hour's alarm readings when it was alerted"),
+        BATCH_ID,
     ),
 )
 
@@ -44,24 +47,27 @@ def start_alerts(
     """Log an alert in the very batch that makes an hour critical, and never a second one."""
     counts, alerts = warehouse.table(ALARM_COUNTS), warehouse.table(ALERTS)
 
-    def count(alarms: DataFrame) -> DataFrame:
-        return add_up(alarms, STORE_HOUR, {"alarms": F.sum})
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(counts, count(batch), batch_id, STORE_HOUR, count)
-        critical = (
-            counts.read_around(batch)
-            .where(F.col("alarms") > CRITICAL_ALARMS_ABOVE)
-            .withColumnRenamed("alarms", "alarms_when_raised")
-        )
-        alerts.insert_new(critical.join(stores, STORE, "left").select(ALERTS.columns), STORE_HOUR)
+        with working_copy(batch.groupBy(STORE_HOUR).agg(F.count("*").alias("alarms"))) as added:
+            append_batch(counts, added, batch_id, STORE_HOUR)
+            touched = join_lookup(counts.read_near(added), added, STORE_HOUR, "left_semi")
+            new_alerts = _turned_critical(touched, batch_id).join(stores, STORE, "left")
+            append_batch(alerts, new_alerts, batch_id, STORE_HOUR)
 
-    alarms = readings.where(any_alarm()).select(
-        STORE, hour_start(hour_number()).alias("hour"), F.lit(1).alias("alarms")
-    )
+    alarms = readings.where(any_alarm()).select(STORE, hour_start(hour_number()).alias("hour"))
     return start(ALERTS.name, alarms, handle, warehouse, pace)
 
 
+def _turned_critical(counts: DataFrame, batch_id: int) -> DataFrame:
+    before = F.sum(F.when(F.col("batch_id") < batch_id, F.col("alarms")).otherwise(0))
+    return (
+        counts.groupBy(STORE_HOUR)
+        .agg(before.alias("before"), F.sum("alarms").alias("alarms_when_raised"))
+        .where(F.col("before") <= CRITICAL_ALARMS_ABOVE)
+        .where(F.col("alarms_when_raised") > CRITICAL_ALARMS_ABOVE)
+    )
+
+
 def stream_critical_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -69,4 +75,4 @@ def stream_critical_alerts(
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     readings = data.stream(READINGS, pace.files_per_batch)
     start_alerts(readings, data.stores, warehouse, pace).awaitTermination()
-    return warehouse.table(ALERTS).read().select(ALERTS.columns)
+    return warehouse.table(ALERTS).read().select(ALERTS.columns).drop("batch_id")

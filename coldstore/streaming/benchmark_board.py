@@ -46,7 +46,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         return F.when(is_right_type, value.try_cast(as_type))
 
     envelope = F.when(parsed_within("[", "]").isNotNull(), parsed_within('{"message":', "}"))
-    day = F.regexp_extract(field("report_date", "STRING", "string"), r"\A\d{4}-\d\d-\d\d\z", 0)
+    written = field("report_date", "STRING", "string")
+    day = F.regexp_extract(written, r"\A(?!0000)\d{4}-\d\d-\d\d\z", 0)
     stated = {
         STORE: F.nullif(field(STORE, "STRING", "string"), F.lit("")),
         "report_month": month_of(day.try_cast("date")),

@@ -1,4 +1,9 @@
-"""The dashboard's hourly metrics as a stored table that follows the feed."""
+"""The dashboard's hourly metrics, kept current as the feed arrives.
+
+Each batch appends its own totals per store and hour, so its cost does not depend on how many days
+its late readings touch. The view `hourly_metrics` adds them up to one current row per store and
+hour, and a compaction folds the table itself to that grain.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,61 +11,87 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coldstore.functions.clock import hour_number, hour_start
 from coldstore.functions.measures import any_alarm
-from coldstore.sources.definitions import Field, TableDefinition
+from coldstore.sources.definitions import DAY_PARTITION, Field, TableDefinition
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE, STORE_ID
-from coldstore.sources.warehouse import Warehouse
-from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, add_up, fold_batch, start
+from coldstore.sources.views import View
+from coldstore.sources.warehouse import Table, Warehouse
+from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, append_batch, start
 
 HOUR = Field("hour", "timestamp_ntz", "Start of the clock hour, UTC", required=True)
 STORE_HOUR = [STORE, "hour"]
 
-_MEANS = {
-    "avg_temp_cabinet": "temp_cabinet",
-    "avg_temp_ambient": "temp_ambient",
-    "avg_pressure_suction": "pressure_suction",
-    "avg_power_kw": "power_consumption_kw",
-}
+_AVERAGED = ("temp_cabinet", "temp_ambient", "pressure_suction", "power_consumption_kw")
 
-_METRICS = (
-    STORE_ID,
-    HOUR,
+_SUMMED = (
     Field("readings", "bigint", "Readings in the hour"),
-    *(Field(name, "double", f"Mean of {sensor}") for name, sensor in _MEANS.items()),
-    Field("energy_delta_kwh", "double", "Range of the energy meter, kWh"),
-    Field("compressor_utilization", "double", "Share of the readings with the compressor on"),
+    Field("running", "bigint", "Readings with the compressor on"),
     Field("defrost_minutes", "bigint", "Readings taken while defrosting"),
     Field("alarm_count", "bigint", "Readings with at least one alarm"),
+    *(Field(f"{sensor}_sum", "double", f"Sum of {sensor}") for sensor in _AVERAGED),
+    *(Field(f"{sensor}_count", "bigint", f"Values of {sensor}") for sensor in _AVERAGED),
 )
 
-HOURLY_METRICS = TableDefinition(
-    name="hourly_metrics",
-    description="Each store's hours, with the totals that let a late reading be added in",
+HOURLY_TOTALS = TableDefinition(
+    name="hourly_totals",
+    description="Each store's hours; a late reading adds a row until the next compaction",
     labels={"layer": "gold", "frequency": "hourly"},
     partition_by="hour",
     cluster_by=tuple(STORE_HOUR),
     fields=(
-        *_METRICS,
-        *(Field(f"{sensor}_sum", "double", f"Sum of {sensor}") for sensor in _MEANS.values()),
-        *(Field(f"{sensor}_count", "bigint", f"Values of {sensor}") for sensor in _MEANS.values()),
+        STORE_ID,
+        HOUR,
+        *_SUMMED,
         Field("meter_low", "double", "Lowest value of the energy meter"),
         Field("meter_high", "double", "Highest value of the energy meter"),
-        Field("running", "bigint", "Readings with the compressor on"),
         BATCH_ID,
     ),
 )
 
+HOURLY_METRICS = View(
+    "hourly_metrics",
+    "One current row per store and hour; filter on date to read only those days",
+    f"""
+    SELECT
+        installation_id,
+        hour,
+        sum(readings) AS readings,
+        try_divide(sum(temp_cabinet_sum), sum(temp_cabinet_count)) AS avg_temp_cabinet,
+        try_divide(sum(temp_ambient_sum), sum(temp_ambient_count)) AS avg_temp_ambient,
+        try_divide(sum(pressure_suction_sum), sum(pressure_suction_count)) AS avg_pressure_suction,
+        try_divide(sum(power_consumption_kw_sum), sum(power_consumption_kw_count)) AS avg_power_kw,
+        max(meter_high) - min(meter_low) AS energy_delta_kwh,
+        sum(running) / sum(readings) AS compressor_utilization,
+        sum(defrost_minutes) AS defrost_minutes,
+        sum(alarm_count) AS alarm_count,
+        {DAY_PARTITION} AS date
+    FROM {{totals}}
+    GROUP BY installation_id, hour, {DAY_PARTITION}
+    """,
+)
+
 
 def start_hourly_metrics(
     readings: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep one current row per store and hour; a late reading counts in its own hour."""
-    table = warehouse.table(HOURLY_METRICS)
+    """Publish the view, and append each batch's totals once. A late reading counts in its hour."""
+    table = warehouse.table(HOURLY_TOTALS)
+    HOURLY_METRICS.create_in(warehouse, totals=table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(table, _combine(batch), batch_id, STORE_HOUR, _combine)
+        totals = _added_up(batch.withColumn("batch_id", F.lit(batch_id)))
+        append_batch(table, totals, batch_id, STORE_HOUR)
+
+    return start(HOURLY_TOTALS.name, _as_totals(readings), handle, warehouse, pace)
+
+
+def compact_hours(table: Table) -> None:
+    """Fold the days in which an hour has several rows to one row per store and hour.
 
-    return start(HOURLY_METRICS.name, _as_totals(readings), handle, warehouse, pace)
+    The stream must not be running. A row keeps its last batch's id, so a replay still finds it.
+    """
+    split_hours = table.read().groupBy(STORE_HOUR).count().where(F.col("count") > 1)
+    table.rewrite(lambda _: _added_up(table.read_around(split_hours)))
 
 
 def _as_totals(readings: DataFrame) -> DataFrame:
@@ -70,35 +101,42 @@ def _as_totals(readings: DataFrame) -> DataFrame:
         "running": F.col("compressor_status"),
         "defrost_minutes": F.col("defrost_cycle_active"),
         "alarm_count": any_alarm(),
-        **{f"{sensor}_count": F.isnotnull(sensor) for sensor in _MEANS.values()},
+        **{f"{sensor}_count": F.isnotnull(sensor) for sensor in _AVERAGED},
     }
     return readings.select(
         STORE,
         hour_start(hour_number()).alias("hour"),
         F.col("energy_consumption_kwh").alias("meter_low"),
         F.col("energy_consumption_kwh").alias("meter_high"),
-        *(F.col(sensor).alias(f"{sensor}_sum") for sensor in _MEANS.values()),
+        *(F.col(sensor).alias(f"{sensor}_sum") for sensor in _AVERAGED),
         *(holds.eqNullSafe(True).cast("long").alias(name) for name, holds in counted.items()),
     )
 
 
-def _combine(totals: DataFrame) -> DataFrame:
-    summed = ["readings", "running", "defrost_minutes", "alarm_count"]
-    summed += [f"{sensor}_{part}" for sensor in _MEANS.values() for part in ("sum", "count")]
-    how = {**dict.fromkeys(summed, F.sum), "meter_low": F.min, "meter_high": F.max}
-    metrics = {
-        **{name: F.try_divide(f"{each}_sum", f"{each}_count") for name, each in _MEANS.items()},
-        "energy_delta_kwh": F.col("meter_high") - F.col("meter_low"),
-        "compressor_utilization": F.col("running") / F.col("readings"),
-    }
-    return add_up(totals, STORE_HOUR, how).withColumns(metrics)
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(STORE_HOUR).agg(
+        *(F.sum(column.name).alias(column.name) for column in _SUMMED),
+        F.min("meter_low").alias("meter_low"),
+        F.max("meter_high").alias("meter_high"),
+        F.max("batch_id").alias("batch_id"),
+    )
 
 
 def stream_hourly_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Stream the readings into the table of hourly metrics, and read it."""
+    """Stream the readings into the stored hourly metrics, and read them."""
     warehouse = Warehouse(spark, warehouse_dir)
     readings = Inputs(spark, data_dir).stream(READINGS, pace.files_per_batch)
     start_hourly_metrics(readings, warehouse, pace).awaitTermination()
-    return warehouse.table(HOURLY_METRICS).read().select([column.name for column in _METRICS])
+    return spark.table(HOURLY_METRICS.name_in(warehouse)).drop("date")
+
+
+def hourly_metrics_compaction(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Catch the hourly metrics up, fold their table to one row per store and hour, and read them."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    stream_hourly_metrics(spark, data_dir, str(warehouse.location))
+    compact_hours(warehouse.table(HOURLY_TOTALS))
+    return spark.table(HOURLY_METRICS.name_in(warehouse)).drop("date")

@@ -7,27 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldstore.defaults import RUN_TIME
-from coldstore.operators.joins import join_lookup, unseen
-from coldstore.operators.reuse import materialize
+from coldstore.operators.reuse import working_copy
 from coldstore.plans.deployment import open_bronze
-from coldstore.plans.staging import merge_deliveries, sound_deliveries
+from coldstore.plans.staging import new_readings, sound_deliveries
+from coldstore.sources.definitions import TableDefinition
+from coldstore.sources.id_index import IdIndex
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READING_DIGEST, READINGS, STAGING
 from coldstore.sources.warehouse import Warehouse
-from coldstore.streaming.runner import CATCH_UP, Pace, present, start
+from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, append_batch, present, start
+
+INGEST_LOG = TableDefinition(
+    name="ingest_log",
+    description="The readings that each micro-batch appended to bronze",
+    labels={"layer": "control"},
+    fields=(*READINGS.pick(*READING_DIGEST), BATCH_ID),
+)
 
 
 def start_ingest(
     deliveries: DataFrame, warehouse: Warehouse, run_time: datetime, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Quarantine unsound deliveries, and append each sound reading that bronze lacks.
+    """Quarantine unsound deliveries, and append and log each sound reading that bronze lacks.
 
-    Bronze itself is the record of what has been seen, so a repeat is caught however late it comes.
+    An index of all of bronze's ids tells what has been seen, so a repeat is caught however late it
+    comes. The log is written first, because a reading in bronze no longer looks new to a replay.
     """
-    bronze = warehouse.table(READINGS)
+    bronze, log = warehouse.table(READINGS), warehouse.table(INGEST_LOG)
+    seen = IdIndex(warehouse, bronze, "measurement_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(bronze, sound_deliveries(warehouse, batch, F.col("received_at")))
+        sound = sound_deliveries(warehouse, batch, F.col("received_at"))
+        with working_copy(new_readings(sound, seen.near(sound))) as added:
+            append_batch(log, added, batch_id, ["measurement_id"])
+            bronze.append(added)
 
     received = deliveries.withColumn("received_at", present(run_time, pace))
     return start("ingest", received, handle, warehouse, pace)
@@ -42,10 +55,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Stream the staged deliveries into bronze, and list the readings that they added to it."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    bronze = open_bronze(warehouse, data)
+    open_bronze(warehouse, data)
     deliveries = data.stream(STAGING, pace.files_per_batch)
     start_ingest(deliveries, warehouse, run_time, pace).awaitTermination()
-
-    key = ["measurement_id"]
-    new_ids = materialize(unseen(data.read(STAGING).select(key).distinct(), data.readings, key))
-    return join_lookup(bronze.read(), new_ids, key, "left_semi").select(*READING_DIGEST)
+    return warehouse.table(INGEST_LOG).read().select(*READING_DIGEST)

@@ -1,7 +1,8 @@
 """Pairing the controller's records with the energy meter's frames of the same minute.
 
 Without a watermark, a stream-stream join would hold both feeds in the state store for ever. Here
-each feed is stored in its own table, and a batch looks for partners only in the days it touches.
+each feed is stored in its own table, and a batch looks for partners only in the minutes and
+gateways that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from coldstore.functions.clock import minute_number, minute_start
 from coldstore.gateways.buffers import CONTROLLER_RECORDS, RECORD_KEY, split_messages
 from coldstore.gateways.meter_frames import METER_READINGS, decode_frames
+from coldstore.operators.joins import join_lookup
 from coldstore.operators.reuse import working_copy
 from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.feeds import GATEWAY_MESSAGES, METER_FRAMES
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE, STORE_ID
-from coldstore.sources.warehouse import Warehouse
+from coldstore.sources.warehouse import Table, Warehouse
 from coldstore.streaming.runner import CATCH_UP, Pace, start
 
 COMBINED_READINGS = TableDefinition(
@@ -34,16 +36,13 @@ COMBINED_READINGS = TableDefinition(
     ),
 )
 
+_MEETING = [STORE, "gateway_id", "minute"]
+
 
 def pair(records: DataFrame, frames: DataFrame) -> DataFrame:
     """Each record with each frame of its minute and gateway; gateways split a hub's rows."""
-    by_minute = records.withColumn("minute", minute_number())
-    polled = frames.withColumn("minute", minute_number("polled_at"))
-    return (
-        by_minute.join(polled, [STORE, "gateway_id", "minute"])
-        .withColumn("minute", minute_start("minute"))
-        .select(COMBINED_READINGS.columns)
-    )
+    by_minute, polled = _with_minute(records, "timestamp_utc"), _with_minute(frames, "polled_at")
+    return by_minute.join(polled, _MEETING).select(COMBINED_READINGS.columns)
 
 
 def start_pairing(
@@ -64,18 +63,26 @@ def start_pairing(
         with working_copy(records) as records, working_copy(decoded) as decoded:
             stored_records.insert_new(records, RECORD_KEY)
             stored_frames.insert_new(decoded, ["frame_id"])
-            all_frames = stored_frames.read_around(records, "timestamp_utc")
-            other_records = stored_records.read_around(decoded, "polled_at").join(
-                records, RECORD_KEY, "anti"
-            )
-            pairs = pair(records, all_frames).unionByName(pair(other_records, decoded))
-            combined.insert_new(pairs, [*RECORD_KEY, "frame_id"])
+            halves = (_with_minute(records, "timestamp_utc"), _with_minute(decoded, "polled_at"))
+            touched = DataFrame.union(*(half.select(_MEETING) for half in halves)).distinct()
+            with working_copy(touched) as minutes:
+                partners = (_in_minutes(table, minutes) for table in (stored_records, stored_frames))
+                combined.insert_new(pair(*partners), [*RECORD_KEY, "frame_id"])
 
     # One query reads both feeds, so that two halves of a pair cannot pass each other unseen.
     both = messages.unionByName(frames, allowMissingColumns=True)
     return start(COMBINED_READINGS.name, both, handle, warehouse, pace)
 
 
+def _with_minute(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("minute", minute_start(minute_number(time)))
+
+
+def _in_minutes(table: Table, minutes: DataFrame) -> DataFrame:
+    stored = _with_minute(table.read_near(minutes, "minute"), table.definition.partition_by)
+    return join_lookup(stored, minutes, _MEETING, "left_semi")
+
+
 def stream_controller_meter_join(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a stream into the warehouse, with every micro-batch taking effect exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -75,29 +75,14 @@ def start_upserts(
     return start(table.definition.name, aggregate, handle, warehouse, pace)
 
 
-def fold_batch(
-    table: Table,
-    partials: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Fold a batch's partial results into a table that has a `batch_id` column.
+def append_batch(table: Table, partials: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
+    """Append a batch's partial results, which are unique in `keys`, to a table with a `batch_id`.
 
-    `combine` reduces stored and partial rows, stacked, to the rows to store. A key whose stored row
-    carries this batch's id already includes the batch, so a replay does not count it twice.
+    No stored row is read or rewritten, however late the batch's readings are. Only a replay after a
+    stop looks up which of its rows were written already.
     """
-    this_batch = F.lit(batch_id).cast("long")
-
-    def folded(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        pending = fresh.join(stored.where(F.col("batch_id") == batch_id), list(keys), "anti")
-        return combine(stored.unionByName(pending)).withColumn("batch_id", this_batch)
-
-    table.merge(partials.withColumn("batch_id", this_batch), folded)
-
-
-def add_up(
-    partials: DataFrame, keys: Sequence[str], totals: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """One row per key, each column combined by its aggregate, such as `F.sum`."""
-    return partials.groupBy(*keys).agg(*(total(name).alias(name) for name, total in totals.items()))
+    rows = partials.withColumn("batch_id", F.lit(batch_id))
+    if table.is_retry(f"batch-{batch_id}"):
+        table.insert_new(rows, keys, among=F.col("batch_id") == batch_id)
+    else:
+        table.append(rows)

@@ -1,7 +1,7 @@
 """Each store's unbroken reporting sessions, a measure of gateway connectivity.
 
-Sessions are stored cut at midnight, so a late reading touches only its own day however long the
-session around it is. Reading joins the pieces up again.
+Each batch appends the pieces of sessions that it holds, cut at midnight, and rewrites nothing.
+Reading joins the pieces up, so a late reading extends or bridges the sessions that it touches.
 """
 
 from datetime import timedelta
@@ -17,13 +17,13 @@ from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE, STORE_ID
 from coldstore.sources.warehouse import Warehouse
-from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, fold_batch, start
+from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, append_batch, start
 
 LONGEST_PAUSE_MINUTES = 5
 
 SESSION_PIECES = TableDefinition(
     name="connection_session_pieces",
-    description="Reporting sessions, cut at midnight",
+    description="The pieces of reporting sessions in each micro-batch, cut at midnight",
     labels={"layer": "state"},
     partition_by="day",
     cluster_by=(STORE,),
@@ -46,12 +46,9 @@ _TOTALS = {"readings": F.sum, "degraded_readings": F.sum}
 def start_sessions(
     readings: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Merge each batch into the stored pieces, extending and joining those that it touches."""
+    """Append each batch's pieces of sessions, once."""
     table = warehouse.table(SESSION_PIECES)
 
-    def merge(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, _STORE_DAY, _PAUSE, _TOTALS)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Readings in a slot no longer than the pause are always in one session.
         slots = batch.groupBy(STORE, day_of().alias("day"), slot_number(LONGEST_PAUSE_MINUTES)).agg(
@@ -60,7 +57,7 @@ def start_sessions(
             F.count("*").alias("readings"),
             F.count_if("degraded").alias("degraded_readings"),
         )
-        fold_batch(table, merge(slots), batch_id, _STORE_DAY, merge)
+        append_batch(table, _merged_by_day(slots), batch_id, [STORE, "start"])
 
     contacts = readings.select(STORE, "timestamp_utc", degraded_connection().alias("degraded"))
     return start(SESSION_PIECES.name, contacts, handle, warehouse, pace)
@@ -68,7 +65,7 @@ def start_sessions(
 
 def whole_sessions(pieces: DataFrame) -> DataFrame:
     """The sessions that the stored pieces add up to."""
-    return join_days(pieces, [STORE], _PAUSE, _TOTALS).select(
+    return join_days(_merged_by_day(pieces), [STORE], _PAUSE, _TOTALS).select(
         STORE,
         F.col("start").alias("first_reading_at"),
         F.col("end").alias("last_reading_at"),
@@ -76,6 +73,10 @@ def whole_sessions(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _merged_by_day(pieces: DataFrame) -> DataFrame:
+    return merge_spans(pieces, _STORE_DAY, _PAUSE, _TOTALS)
+
+
 def stream_connection_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

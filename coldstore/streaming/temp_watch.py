@@ -15,7 +15,7 @@ from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORE, STORE_ID
 from coldstore.sources.warehouse import Warehouse
-from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, start
+from coldstore.streaming.runner import BATCH_ID, CATCH_UP, Pace, append_batch, start
 
 WINDOW_MINUTES = 30
 PANE_MINUTES = 10
@@ -46,9 +46,9 @@ def start_temp_watch(
         panes = (
             batch.groupBy(STORE, slot_number(PANE_MINUTES).alias("pane"))
             .agg(F.count("*").alias("readings"), F.sum("temp_cabinet").alias("temp_sum"))
-            .withColumns({"pane": slot_start(PANE_MINUTES, "pane"), "batch_id": F.lit(batch_id)})
+            .withColumn("pane", slot_start(PANE_MINUTES, "pane"))
         )
-        table.insert_new(panes, [STORE, "pane"], among=F.col("batch_id") == batch_id)
+        append_batch(table, panes, batch_id, [STORE, "pane"])
 
     temperatures = readings.select(STORE, "timestamp_utc", "temp_cabinet").dropna()
     return start(TEMP_PANES.name, temperatures, handle, warehouse, pace)

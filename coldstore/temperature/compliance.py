@@ -9,31 +9,26 @@ from pyspark.sql import functions as F
 
 from coldstore.functions import grades
 from coldstore.functions.clock import hour_of_day
-from coldstore.functions.measures import (
-    READINGS_PER_HOUR,
-    hours_with,
-    nearest_integer,
-    out_of_range,
-    percent_with,
-    temp_offset,
-)
+from coldstore.functions.measures import READINGS_PER_HOUR, nearest_integer
 from coldstore.operators.readings import active, report_month, with_target
 from coldstore.operators.summaries import labelled_figures, mean_in_units
+from coldstore.operators.totals import Totals
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
 
 def monthly_compliance(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Time out of range for each active store and month, with the risk to its goods."""
+    totals = Totals.over(readings)
     months = (
         with_target(readings, active(stores))
         .groupBy(STORE, report_month(readings))
         .agg(
-            percent_with(out_of_range()).alias("percent_out"),
-            hours_with(out_of_range()).alias("hours_out"),
-            F.avg("temp_cabinet").alias("mean_temp"),
-            F.avg(F.abs(temp_offset())).alias("mean_distance"),
-            F.stddev("temp_cabinet").alias("variability"),
+            totals.percent("out_of_range").alias("percent_out"),
+            totals.hours("out_of_range").alias("hours_out"),
+            totals.mean("temp").alias("mean_temp"),
+            totals.mean("temp_distance").alias("mean_distance"),
+            totals.deviation("temp").alias("variability"),
         )
     )
     risk = F.printf(grades.product_risk("percent_out"), nearest_integer(F.col("hours_out")))
@@ -55,8 +50,8 @@ def monthly_compliance(readings: DataFrame, stores: DataFrame) -> DataFrame:
 
 def compliance_by_hour(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """For each listed store and hour of the day, how far and how often the cabinet strays."""
-    target = F.col("target_operation_temp")
-    mean_temp, percent_out = F.avg("temp_cabinet"), percent_with(out_of_range())
+    totals, target = Totals.over(readings), F.col("target_operation_temp")
+    mean_temp, percent_out = totals.mean("temp"), totals.percent("out_of_range")
     return (
         with_target(readings, stores)
         .groupBy(STORE, hour_of_day().alias("hour_of_day"), target)
@@ -73,12 +68,13 @@ def compliance_by_hour(readings: DataFrame, stores: DataFrame) -> DataFrame:
 
 def overall_compliance(readings: DataFrame, stores: DataFrame) -> DataFrame:
     """Four lines on the active stores, over the whole period that the readings cover."""
+    totals = Totals.over(readings)
     per_store = (
         with_target(readings, active(stores))
         .groupBy(STORE)
         .agg(
-            F.count_if(out_of_range()).alias("readings_out"),
-            percent_with(out_of_range()).alias("percent_out"),
+            totals.count("out_of_range").alias("readings_out"),
+            totals.percent("out_of_range").alias("percent_out"),
         )
     )
     compliant = F.col("percent_out") < grades.COMPLIANT_BELOW_PCT

@@ -5,40 +5,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldstore.functions.clock import slot_number
+from coldstore.functions.clock import hour_number
 from coldstore.functions.grades import first_match
-from coldstore.operators.joins import join_lookup
-from coldstore.operators.reuse import materialize
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import STORE
 
 AFTERMATH_MINUTES = 10
 
+_MEANS = {"avg_temp_cabinet": "temp_cabinet", "avg_power_kw": "power_consumption_kw"}
 
-def with_door_phase(readings: DataFrame) -> DataFrame:
-    """Add `door_phase`: `open`, `after` for ten minutes from an open reading, or `closed`.
 
-    Time is cut into slots as long as that aftermath. An opening can then only matter to a reading
-    if it is earlier in the same slot or late enough in the slot before, so two times per slot
-    decide, and readings are never paired with one another.
+def door_phases(readings: DataFrame) -> DataFrame:
+    """Totals per store, instant and `door_phase`: `open`, `after` for ten minutes, or `closed`.
+
+    Each hour of a store is sorted by itself. An opening near its end is repeated, without totals,
+    in the next hour, so the readings are scanned once and never paired with one another.
     """
-    time, slot = F.col("timestamp_utc"), F.col("slot")
-    slotted = readings.withColumn("slot", slot_number(AFTERMATH_MINUTES))
-    openings = (
-        slotted.where("door_open")
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(STORE, (slot + F.col("ahead")).alias("slot"))
-        .agg(
-            F.min(F.when(F.col("ahead") == 0, time)).alias("first_in_slot"),
-            F.max(F.when(F.col("ahead") == 1, time)).alias("last_before_slot"),
-        )
+    time, is_open = F.col("timestamp_utc"), F.col("is_open")
+    instants = readings.groupBy(STORE, time, F.expr("door_open IS TRUE").alias("is_open")).agg(
+        F.count("*").alias("readings"),
+        *(F.sum(sensor).alias(f"sum_{sensor}") for sensor in _MEANS.values()),
+        *(F.count(sensor).alias(f"count_{sensor}") for sensor in _MEANS.values()),
     )
-    recently_open = (F.col("first_in_slot") <= time) | (
-        F.col("last_before_slot") >= time - timedelta(minutes=AFTERMATH_MINUTES)
+    felt_until = F.when(is_open, time + timedelta(minutes=AFTERMATH_MINUTES))
+    hours = F.sequence(hour_number(), F.coalesce(hour_number("felt_until"), hour_number()))
+    is_felt = F.max("felt_until").over(Window.partitionBy(STORE, "hour").orderBy(time)) >= time
+    return (
+        instants.withColumn("felt_until", felt_until)
+        .withColumn("hour", F.explode(hours))
+        .withColumn("door_phase", first_match([(is_open, "open"), (is_felt, "after")], "closed"))
+        .where(F.col("hour") == hour_number())
     )
-    phase = first_match([(F.col("door_open"), "open"), (recently_open, "after")], "closed")
-    joined = join_lookup(slotted, materialize(openings), [STORE, "slot"], "left")
-    return joined.select(*readings.columns, phase.alias("door_phase"))
 
 
 def door_impact(readings: DataFrame) -> DataFrame:
@@ -46,12 +43,14 @@ def door_impact(readings: DataFrame) -> DataFrame:
     undisturbed = F.when(F.col("door_phase") == "closed", F.col("avg_power_kw"))
     phases_of_store = Window.partitionBy(STORE)
     return (
-        with_door_phase(readings)
+        door_phases(readings)
         .groupBy(STORE, "door_phase")
         .agg(
-            F.count("*").alias("readings"),
-            F.avg("temp_cabinet").alias("avg_temp_cabinet"),
-            F.avg("power_consumption_kw").alias("avg_power_kw"),
+            F.sum("readings").alias("readings"),
+            *(
+                F.try_divide(F.sum(f"sum_{sensor}"), F.sum(f"count_{sensor}")).alias(name)
+                for name, sensor in _MEANS.items()
+            ),
         )
         .withColumn(
             "extra_power_kw", F.col("avg_power_kw") - F.max(undisturbed).over(phases_of_store)

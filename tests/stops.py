@@ -37,7 +37,8 @@ def forget_catalog(warehouse: Warehouse) -> Warehouse:
     """Leave only the files, which is what a new application without a metastore finds."""
     for table in warehouse.spark.catalog.listTables(warehouse.database):
         if not table.isTemporary:
-            warehouse.spark.sql(f"DROP TABLE {warehouse.database}.{table.name}")
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            warehouse.spark.sql(f"DROP {kind} {warehouse.database}.{table.name}")
     return Warehouse(warehouse.spark, str(warehouse.location))
 
 

@@ -1,6 +1,7 @@
 """Exported files read back exactly, and exporting again doubles nothing."""
 
 import csv
+import io
 import json
 from datetime import date
 
@@ -36,14 +37,25 @@ def test_an_export_never_replaces_a_folder_that_it_did_not_make(spark, tmp_path)
     assert (tmp_path / "out" / "notes.txt").exists()
 
 
-def test_each_analysis_folder_holds_its_report(spark, awkward_dir, tmp_path):
-    data = Inputs(spark, awkward_dir)
-    export_analyses(data.readings.limit(50), data.stores, str(tmp_path))
-    exports = export_analyses(data.readings, data.stores, str(tmp_path))
+def test_each_analysis_folder_holds_its_report_in_order(spark, data_root, awkward_dir, tmp_path):
+    export_analyses(Inputs(spark, str(data_root / "sf0.001")), str(tmp_path))
+    exports = export_analyses(Inputs(spark, awkward_dir), str(tmp_path))
     assert len(exports) == 11
     for name, read_back in exports.items():
         assert_matches_sql(read_back, statement(name), awkward_dir)
 
+    def column(report, name):
+        texts = (file.read_text("utf-8") for file in sorted(tmp_path.glob(f"{report}/*.csv")))
+        return [float(row[name]) for text in texts for row in csv.DictReader(io.StringIO(text))]
+
+    ranks = column("efficiency_ranking", "efficiency_rank")
+    assert len(set(ranks)) > 1 and ranks == sorted(ranks)
+    for worst_first in (
+        column("improvement_opportunities", "improvement_potential"),
+        column("temp_compliance", "temp_out_of_range_pct"),
+    ):
+        assert len(set(worst_first)) > 1 and worst_first == sorted(worst_first, reverse=True)
+
 
 def test_the_report_period_includes_both_its_days(spark, awkward_dir):
     days = {"first_day": date(2024, 1, 31), "last_day": date(2024, 2, 3)}

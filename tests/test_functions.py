@@ -104,7 +104,7 @@ def test_grades_around_their_limits(spark, grade, limit, below, on, above, unkno
 
 def test_a_tie_between_alarm_types_goes_to_pressure(spark):
     counts = frame(spark, "t int, l int, h int", [(2, 1, 1), (2, 2, 1), (2, 0, 2), (0, 1, 1)])
-    labels = counts.select(grades.primary_alarm_type(counts.t, counts.l, counts.h)).collect()
+    labels = counts.selectExpr(grades.primary_alarm_type_sql("t", "l", "h")).collect()
     assert [row[0] for row in labels] == ["Temperatura", "Presión Baja", *["Presión Alta"] * 2]
 
 

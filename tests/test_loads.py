@@ -71,6 +71,7 @@ def two_months(spark, tmp_path):
         ("gateway_buffer_split", REJECTED_RECORDS, "record timestamp_utc"),
         ("meter_frame_decode", REJECTED_FRAMES, "bad_length bad_word"),
         ("gateway_csv_import", REJECTED_LINES, "bad_format impossible_time"),
+        ("gateway_staging_load", REJECTED_FRAMES, "bad_length bad_word"),
     ],
 )
 def test_stops_and_reruns_change_nothing(awkward_dir, warehouse, name, quarantine, reasons):
@@ -175,14 +176,16 @@ def test_jobs_build_on_each_other_in_one_warehouse(spark, two_months, warehouse)
     for name in ("warehouse_deploy", "sensor_append_load", "staging_merge", "warehouse_deploy"):
         counts = job_in(warehouse, name, two_months)()
     assert dict(counts.collect())[READINGS.name] == 8 + 1 + 2
-    assert spark.table("vw_benchmarking").count() == 5
+    assert spark.table(f"{warehouse.database}.vw_benchmarking").count() == 5
     assert JOBS["dataset_profile"](spark, str(warehouse.location)).first().total_rows == 11
 
 
-def test_deployed_views_hold_the_rows_of_their_jobs(spark, awkward_dir):
-    for name, _ in JOBS["warehouse_deploy"](spark, awkward_dir).collect():
+def test_deployed_views_hold_the_rows_of_their_jobs(spark, awkward_dir, warehouse):
+    for name, _ in job_in(warehouse, "warehouse_deploy", awkward_dir)().collect():
         if name.startswith("vw_"):
-            assert_matches_sql(spark.table(name), statement(name), awkward_dir)
+            rows = spark.newSession().table(f"{warehouse.database}.{name}")
+            shown = rows.drop("date") if name == "vw_hourly_metrics" else rows
+            assert_matches_sql(shown, statement(name), awkward_dir)
 
 
 def test_overlapping_export_files_load_once(spark, warehouse, tmp_path):

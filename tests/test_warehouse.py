@@ -112,7 +112,7 @@ def test_an_interrupted_rewrite_is_finished_once_by_the_next_write(spark, wareho
     stores.append(frame(spark, STORES, map(store, "ABCDEFGH")))
     with pytest.raises(SimulatedStop), torn_write(1):
         stores.rewrite(lambda rows: rows.withColumn("city", F.lit("Salta")))
-    assert stores.read().count() < 8
+    assert spark.table(stores.name).count() < stores.read().count() == 8
 
     stores = forget_catalog(warehouse).table(STORES)
     for name in "YZ":

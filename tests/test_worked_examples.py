@@ -16,7 +16,7 @@ from coldstore.maintenance.leaks import daily_deficits
 from coldstore.sources.feeds import PLANTS, REFRIGERANT_SHEETS
 from coldstore.sources.tables import READINGS, STORES
 from coldstore.statements import statement
-from coldstore.temperature.doors import with_door_phase
+from coldstore.temperature.doors import door_phases
 from coldstore.temperature.series import filled_holes
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import at, frame, reading, store
@@ -92,7 +92,7 @@ def test_holes_are_filled_up_to_thirty_minutes(spark):
 
 def test_the_aftermath_of_a_door_lasts_exactly_ten_minutes(spark):
     doors = series(spark, "door_open", {-3.5: False, -3: True, -2: None, 7: False, 7.001: False})
-    phases = [row.door_phase for row in with_door_phase(doors).orderBy("timestamp_utc").collect()]
+    phases = [row.door_phase for row in door_phases(doors).orderBy("timestamp_utc").collect()]
     assert phases == ["closed", "open", "after", "after", "closed"]
 
 
