@@ -1,43 +1,64 @@
 """Document fingerprints from closed syncmers, as plain column expressions.
 
-A k-mer, k consecutive bytes, is a closed syncmer if the smallest of its inner s-mers, by hash, is
+A k-mer, k consecutive symbols, is a closed syncmer if the smallest of its inner s-mers, by hash, is
 its first or its last. That depends on nothing around the k-mer, so a passage gives the same anchors
 in whatever text it stands. About 2 in every k - s + 1 places are anchors, and never are k - s
 places in a row without one.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldstore.llm.corpus import let
 
-KMER_BYTES = 36
-SMER_BYTES = 5
+# Thai, Lao, kana and ideographs, which are written without spaces.
+_UNSPACED = r"฀-໿぀-鿿"
+
+# Two alphabets. With words, a very long run counts as several and an unspaced character as one.
+WORDS = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}|[{_UNSPACED}]"
+CHARACTERS = r"(?s)."
+
+
+@dataclass(frozen=True)
+class Syncmers:
+    """The pattern of one symbol, and how many symbols a k-mer and its inner substrings have."""
 
+    symbol: str = WORDS
+    k: int = 10
+    s: int = 3
 
-def anchors(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
-    """The closed syncmers of a text in order, each with its byte `position` from 0 and its `hash`.
 
-    A text shorter than 2k - s - 1 bytes is filled up with zero bytes, so that it has an anchor too.
-    Null is the empty text.
+def anchors(text: Column, scheme: Syncmers = Syncmers()) -> Column:
+    """The closed syncmers of a text in order, each with its first symbol's `position` and a `hash`.
+
+    Both ends are padded with k - 1 empty symbols, so that even the shortest text has an anchor and
+    positions begin at 1 - k. Null is the empty text.
     """
-    data = F.coalesce(text, F.lit("")).cast("binary")
-    filled = F.rpad(data, F.greatest(F.octet_length(data), F.lit(2 * k - s - 1)), F.lit(b"\0"))
+    padding, window = F.array_repeat(F.lit(""), scheme.k - 1), scheme.k - scheme.s + 1
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(scheme.symbol), 0)
+
+    def inner_hashes(symbols: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(symbols) - scheme.s),
+            lambda first: F.hash(*(symbols[first + step] for step in range(scheme.s))),
+        )
 
-    def syncmers(data: Column) -> Column:
-        places = F.sequence(F.lit(1), F.octet_length(data) - s + 1)
-        smers = F.transform(places, lambda place: F.crc32(F.substring(data, place, s)))
+    def closed(hashes: Column) -> Column:
+        tiling = sorted({*range(0, window, scheme.s), window - 1})
         return F.transform(
-            let(smers, lambda hashes: _closed_positions(hashes, k - s + 1)),
-            lambda position: F.struct(
-                position.alias("position"), F.hash(F.substring(data, position + 1, k)).alias("hash")
+            _closed_positions(hashes, window),
+            lambda first: F.struct(
+                (first - (scheme.k - 1)).alias("position"),
+                F.hash(*(hashes[first + step] for step in tiling)).alias("hash"),
             ),
         )
 
-    return let(filled, syncmers)
+    return let(let(F.concat(padding, found, padding), inner_hashes), closed)
 
 
-def fingerprint(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
+def fingerprint(text: Column, scheme: Syncmers = Syncmers()) -> Column:
     """The anchors as text: `hash:distance` for each, the distance being from the one before.
 
     Distances keep the anchors' layout, but unlike positions they survive an insertion elsewhere.
@@ -45,13 +66,13 @@ def fingerprint(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Colum
 
     def written(found: Column) -> Column:
         def entry(anchor: Column, place: Column) -> Column:
-            distance = anchor.position - F.zeroifnull(F.get(found, place - 1).position)
+            before = F.coalesce(F.get(found, place - 1).position, F.lit(1 - scheme.k))
             digits = F.hex(anchor.hash.cast("long").bitwiseAND(0xFFFFFFFF))
-            return F.concat(digits, F.lit(":"), F.hex(distance))
+            return F.concat(digits, F.lit(":"), F.hex(anchor.position - before))
 
         return F.array_join(F.transform(found, entry), " ")
 
-    return let(anchors(text, k, s), written)
+    return let(anchors(text, scheme), written)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -60,20 +81,21 @@ def likeness(one: Column, other: Column) -> Column:
     An anchor counts as shared only if it also lies equally far behind its predecessor.
     """
 
-    def jaccard(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1]))
-        return let(shared, lambda count: count / (F.size(sets[0]) + F.size(sets[1]) - count))
+    def jaccard(entries: Column) -> Column:
+        both, either = (combine(entries[0], entries[1]) for combine in (F.array_intersect, F.array_union))
+        return F.size(both) / F.size(either)
 
-    return let(F.array(*(F.array_distinct(F.split(each, " ")) for each in (one, other))), jaccard)
+    return let(F.array(F.split(one, " "), F.split(other, " ")), jaccard)
 
 
-def with_fingerprints(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES) -> DataFrame:
+def with_fingerprints(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
     """Add the `fingerprint` of each whole `text`, in place of any column of that name.
 
     Nothing is shuffled, and rows do not affect each other: repeated rows and rows without an id get
-    theirs like any other. Equal texts have equal fingerprints, and null equals empty.
+    theirs like any other. Equal texts have equal fingerprints, and null equals empty. The time is
+    linear in a text's length.
     """
-    return docs.withColumn("fingerprint", fingerprint(F.col("text").cast("string"), k, s))
+    return docs.withColumn("fingerprint", fingerprint(F.col("text").cast("string"), scheme))
 
 
 def _closed_positions(hashes: Column, window: int) -> Column:
@@ -81,7 +103,7 @@ def _closed_positions(hashes: Column, window: int) -> Column:
 
     def closed(minima: Column) -> Column:
         return F.filter(
-            F.sequence(F.lit(0), F.size(minima) - 1),
+            F.sequence(F.lit(0), F.size(hashes) - window),
             lambda first: minima[first] == F.least(hashes[first], hashes[first + (window - 1)]),
         )
 
@@ -89,13 +111,15 @@ def _closed_positions(hashes: Column, window: int) -> Column:
 
 
 def _sliding_minima(values: Column, window: int) -> Column:
-    """The minimum of every `window` consecutive values, in passes that double the reach."""
+    """The minimum of the `window` values from each one on, in passes that double the reach."""
     if window == 1:
         return values
     step = window // 2
+    return let(
+        _sliding_minima(values, window - step),
+        lambda minima: F.zip_with(minima, F.slice(minima, step + 1, F.size(minima)), _smaller),
+    )
 
-    def doubled(minima: Column) -> Column:
-        later = F.slice(minima, step + 1, F.size(minima))
-        return F.transform(later, lambda value, place: F.least(value, minima[place]))
 
-    return let(_sliding_minima(values, window - step), doubled)
+def _smaller(one: Column, other: Column) -> Column:
+    return F.least(one, other)
