@@ -70,3 +70,15 @@ def test_publishing_again_adds_no_message(spark, awkward_dir, tmp_path):
     lines = [line for file in tmp_path.glob("*.json") for line in file.read_bytes().splitlines()]
     expected = [{**row.asDict(), "report_date": str(row.report_date)} for row in first]
     assert sorted(map(json.loads, lines), key=str) == sorted(expected, key=str)
+
+
+def test_the_anomaly_report_also_lists_its_first_hundred(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    assert JOBS["zscore_anomalies"](spark, data_dir).count() > 100
+    assert_matches_sql(spark.table("first_anomalies"), statement("first_anomalies"), data_dir)
+
+
+def test_the_validation_report_logs_the_number_of_kpi_rows(spark, awkward_dir, caplog):
+    with caplog.at_level("INFO", "coldstore"):
+        report = JOBS["kpi_validation_report"](spark, awkward_dir)
+    assert f"has {report.count()} rows" in caplog.text

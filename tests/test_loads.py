@@ -2,8 +2,10 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldstore.defaults import RUN_TIME
 from coldstore.gateways.buffers import REJECTED_RECORDS
@@ -15,17 +17,18 @@ from coldstore.gateways.csv_exports import (
 )
 from coldstore.gateways.meter_frames import REJECTED_FRAMES
 from coldstore.jobs import JOBS
+from coldstore.plans.serving import read_dashboards
 from coldstore.plans.silver import MINUTE_READINGS, REJECTED_READINGS, best_per_minute
 from coldstore.plans.staging import REJECTED_DELIVERIES
 from coldstore.plans.store_master import REJECTED_ENTRIES
 from coldstore.plans.uploads import REJECTED_UPLOADS
-from coldstore.sources.feeds import UPLOADS, WATERMARKS
+from coldstore.sources.feeds import STORE_ENTRIES, UPLOADS, WATERMARKS
 from coldstore.sources.inputs import Inputs
-from coldstore.sources.tables import KPIS, READINGS
+from coldstore.sources.tables import KPIS, READINGS, STAGING, STORES
 from coldstore.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import SimulatedStop, forget_catalog, run_with_stops, torn_write
-from tests.tables import at, reading, store, write_inputs
+from tests.tables import at, deliver, frame, reading, store, write_inputs
 
 
 def job_in(warehouse, name, data_dir):
@@ -146,6 +149,102 @@ def test_retention_drops_old_days_for_good_and_leaves_the_rest(two_months, wareh
     assert files_of(warehouse, READINGS) == february
 
 
+@pytest.mark.parametrize("same_run", [True, False])
+def test_after_expiry_the_table_its_streams_and_its_loads_agree(
+    spark, two_months, warehouse, monkeypatch, same_run
+):
+    job_in(warehouse, "bronze_table_build", two_months)()
+    if not same_run:
+        monkeypatch.setattr("coldstore.sources.folders._OWN_FOLDERS", set())
+    job_in(warehouse, "retention_expiry", two_months)()
+    bronze = warehouse.table(READINGS)
+    assert (bronze.location / "partition_day=2024-01-05").exists() != same_run
+    hours = JOBS["stream_hourly_metrics"](spark, str(warehouse.location)).collect()
+    assert sum(hour.readings for hour in hours) == bronze.read().count() == 4
+
+    deliver(Path(two_months), UPLOADS, [reading("B", "2021-03-01")])
+    for name in ("staging_merge", "staging_merge", "sensor_append_load"):
+        job_in(warehouse, name, two_months)()
+    assert bronze.read().count() == 6
+    assert not (bronze.location / "partition_day=2024-01-06").exists()
+    for quarantine, rows in ((REJECTED_DELIVERIES, 2), (REJECTED_UPLOADS, 1)):
+        reasons = warehouse.table(quarantine).read().select("rejection_reason")
+        assert reasons.collect() == [("expired",)] * rows
+
+
+def test_silver_forgets_a_day_whose_readings_are_no_longer_accepted(spark, warehouse, tmp_path):
+    rows = [reading("A", "2024-03-01"), reading("A", "2024-04-03")]
+    promote = job_in(warehouse, "silver_promotion", write_inputs(tmp_path, sensor_measurements=rows))
+    promote(run_time=at("2024-04-05"))
+    assert [row.outcome for row in sorted(promote().collect())] == ["accepted", "timestamp"]
+
+
+def test_kpis_outlive_their_readings_but_not_their_active_stores(two_months, warehouse):
+    for name in ("warehouse_deploy", "retention_expiry"):
+        job_in(warehouse, name, two_months)()
+    warehouse.table(STORES).rewrite(lambda stores: stores.withColumn("is_active", F.lit(False)))
+    kpis = job_in(warehouse, "kpi_monthly", str(warehouse.location))()
+    assert [row.report_month for row in kpis.collect()] == [date(2024, 1, 1)] * 2
+
+
+def test_a_refresh_sees_all_stores_after_a_stopped_upsert(spark, warehouse, tmp_path):
+    data_dir = write_inputs(
+        tmp_path,
+        installation_metadata=map(store, "ABCDEFGH"),
+        sensor_measurements=[reading(name, "2024-03-01") for name in "ABCDEFGH"],
+        sensor_measurements_staging=[reading("A", "2024-03-02")],
+    )
+    deliver(tmp_path, STORE_ENTRIES, [store("A", entry_id=1, entered_at=RUN_TIME)])
+    job_in(warehouse, "warehouse_deploy", data_dir)()
+    with pytest.raises(SimulatedStop, match=STORES.name), torn_write(2):
+        job_in(warehouse, "installation_upsert", data_dir)()
+    assert job_in(forget_catalog(warehouse), "kpi_scheduled_refresh", data_dir)().count() == 8
+
+
+def test_reports_and_other_sessions_see_later_loads_and_restatements(spark, two_months, warehouse):
+    def dashboards():
+        return read_dashboards(reader, warehouse.database, date(2024, 2, 1), date(2024, 2, 29))
+
+    deliver(Path(two_months), READINGS, [reading("B", "2024-02-05", temp_cabinet=-20.0)])
+    job_in(warehouse, "warehouse_deploy", two_months)()
+    reader = spark.newSession()
+    assert dashboards().where("view_name = 'vw_hourly_metrics'").count() == 2
+    for name in ("staging_merge", "kpi_month_update"):
+        job_in(warehouse, name, two_months)()
+    assert dashboards().where("view_name = 'vw_hourly_metrics'").count() == 3
+    for report in (dashboards(), JOBS["vw_kpis_with_metadata"](spark, str(warehouse.location))):
+        assert report.agg(F.max("energy_efficiency_ratio")).first()[0] == pytest.approx(1.2)
+
+
+@pytest.mark.parametrize("name", ["dashboard_refresh", "kpi_history_reports"])
+def test_serving_again_recalculates_nothing(awkward_dir, warehouse, name):
+    job_in(warehouse, name, awkward_dir)()
+    again = job_in(forget_catalog(warehouse), name, awkward_dir)()
+    assert_matches_sql(again, statement(name), awkward_dir)
+
+
+def test_bronze_gains_the_accepted_gateway_minutes_once(spark, data_root, warehouse):
+    data_dir = str(data_root / "sf0.001")
+    job_in(warehouse, "gateway_staging_load", data_dir)()
+    staged = job_in(warehouse, "gateway_staging_load", data_dir)()
+    outcomes = dict(staged.groupBy("outcome").count().collect())
+    gained = warehouse.table(READINGS).read().count() - Inputs(spark, data_dir).readings.count()
+    assert gained == outcomes.pop("accepted") > 0
+    outcomes.pop("present", 0)
+    assert warehouse.table(REJECTED_DELIVERIES).read().count() == sum(outcomes.values())
+
+
+def test_ingest_lists_what_it_added_from_the_warehouse_s_own_staging(spark, two_months, warehouse):
+    job_in(warehouse, "warehouse_deploy", two_months)()
+    ingest = job_in(warehouse, "stream_ingest", str(warehouse.location))
+    new, loaded_meanwhile = reading("A", "2024-03-01"), reading("B", "2024-03-01")
+    warehouse.table(STAGING).append(frame(spark, STAGING, [new]))
+    ingest()
+    for table in (READINGS, STAGING):
+        warehouse.table(table).append(frame(spark, table, [loaded_meanwhile]))
+    assert [row.measurement_id for row in ingest().collect()] == [new["measurement_id"]]
+
+
 def test_a_stopped_upload_is_completed_and_not_doubled(spark, awkward_dir, warehouse):
     load = job_in(warehouse, "sensor_append_load", awkward_dir)
     run_with_stops(load, warehouse)

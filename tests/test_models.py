@@ -53,6 +53,11 @@ def by_hour(result, column, until):
     return {row[:2]: row[column] for row in result.collect() if row.hour <= until}
 
 
+def recorded_quality(output_dir):
+    (report,) = output_dir.glob("*/quality.json")
+    return json.loads(report.read_text())
+
+
 def test_failure_risk_ranks_the_held_out_month(spark, data_root, tmp_path):
     data = Inputs(spark, str(data_root / "sf0.1"))
     result = failure_prediction(spark, data.folder, str(tmp_path))
@@ -86,11 +91,13 @@ def test_failure_risk_is_complete_and_ignores_the_future(spark, awkward_dir, oth
     assert by_hour(other, "risk", last) == pytest.approx(by_hour(result, "risk", last), abs=1e-9)
 
 
-def test_diagnosis_is_mostly_right_on_held_out_failures(spark, data_root):
-    cases = fault_diagnosis(spark, str(data_root / "sf0.1")).toPandas()
+def test_diagnosis_is_mostly_right_on_held_out_failures(spark, data_root, tmp_path):
+    cases = fault_diagnosis(spark, str(data_root / "sf0.1"), str(tmp_path)).toPandas()
     cases = cases.dropna(subset="failure_kind")
     assert len(cases) >= 50
-    assert (cases.predicted_kind == cases.failure_kind).mean() >= 0.7
+    accuracy = (cases.predicted_kind == cases.failure_kind).mean()
+    assert accuracy >= 0.7
+    assert recorded_quality(tmp_path) == pytest.approx({"accuracy": accuracy})
 
 
 def test_diagnosis_learns_every_kind(spark):
@@ -118,11 +125,13 @@ def test_diagnosis_is_complete_and_ignores_the_answer(spark, awkward_dir, other_
     assert set(before.values()) <= {"refrigerant_leak", "compressor_trip"}
 
 
-def test_the_forecast_beats_repeating_the_last_hour(spark, data_root):
-    hours = hourly_power_forecast(spark, str(data_root / "sf0.1")).toPandas()
+def test_the_forecast_beats_repeating_the_last_hour(spark, data_root, tmp_path):
+    hours = hourly_power_forecast(spark, str(data_root / "sf0.1"), str(tmp_path)).toPandas()
     errors = hours[["forecast_kw", "previous_kw"]].sub(hours.actual_kw, axis=0).to_numpy()
     forecast_error, naive_error = np.sqrt((errors**2).mean(axis=0))
     assert len(hours) >= 500 and forecast_error <= 0.9 * naive_error
+    reported = {"rmse_forecast_kw": forecast_error, "rmse_previous_kw": naive_error}
+    assert recorded_quality(tmp_path) == pytest.approx(reported)
 
 
 def test_the_forecast_is_complete_and_ignores_the_future(spark, awkward_dir, other_future_dir):

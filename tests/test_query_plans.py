@@ -10,6 +10,8 @@ import pytest
 from coldstore.energy.consumption import period_report
 from coldstore.jobs import JOBS
 from coldstore.kpis.monthly import store_months
+from coldstore.plans.deployment import publish_dashboards
+from coldstore.plans.serving import read_dashboards
 from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READINGS, STORES
 
@@ -106,3 +108,11 @@ def test_a_filter_on_a_report_prunes_the_warehouse_partitions(data, warehouse, n
     report = JOBS[name](data.spark, str(warehouse.location))
     (scan,) = scans_of_readings(plan_of(report.where(report[period] == date(2024, 2, 1))))
     assert re.search(r"PartitionFilters: \[[^]]*2024-02-01", scan)
+
+
+def test_the_dashboards_read_only_the_period_s_days_of_bronze(data, warehouse):
+    publish_dashboards(warehouse)
+    shown = read_dashboards(data.spark, warehouse.database, date(2024, 2, 1), date(2024, 2, 7))
+    scans = scans_of_readings(plan_of(shown))
+    assert len(scans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^]]*2024-02-01[^]]*2024-02-07", s) for s in scans)

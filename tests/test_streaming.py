@@ -15,6 +15,7 @@ from coldstore.sources.inputs import Inputs
 from coldstore.sources.tables import READING_DIGEST, READINGS, STAGING
 from coldstore.statements import statement
 from coldstore.streaming.benchmark_board import REJECTED_REPORTS, parse_reports
+from coldstore.streaming.hourly import HOURLY_TOTALS
 from coldstore.streaming.runner import Pace
 from coldstore.streaming.status_board import LATEST_READINGS, start_status
 from tests.awkward import awkward_tables
@@ -54,6 +55,15 @@ def test_batches_and_stops_do_not_change_the_result(warehouse, tmp_path, name, f
     assert_matches_sql(result, statement(name), str(tmp_path))
 
 
+def test_compaction_leaves_one_stored_row_per_hour(spark, awkward_dir, warehouse):
+    folder = str(warehouse.location)
+    hours = JOBS["stream_hourly_metrics"](spark, awkward_dir, folder, Pace(files_per_batch=1)).count()
+    assert warehouse.table(HOURLY_TOTALS).read().count() > hours
+    compact = partial(JOBS["hourly_metrics_compaction"], spark, awkward_dir, folder)
+    assert_matches_sql(run_with_stops(compact, warehouse), statement("stream_hourly_metrics"), awkward_dir)
+    assert warehouse.table(HOURLY_TOTALS).read().count() == hours
+
+
 def test_each_critical_hour_is_alerted_once(warehouse, tmp_path):
     alerts = trickle(warehouse, tmp_path, "stream_critical_alerts", READINGS).collect()
     critical = sql_rows(statement("stream_critical_alerts"), str(tmp_path))
@@ -117,6 +127,7 @@ def test_payloads_are_held_to_strict_json_and_types(spark):
         *(payload(day=day) for day in ('"2023-5-9"', '"2023-02-29"', '"2023-05-09 "', "20230509")),
         *(payload(kpi=kpi) for kpi in ('"1.5"', "NaN", "true", "[1]", "01", "null")),
         *(payload() + tail for tail in ("x", "}", "]", ",1", ', "a": 1', payload())),
+        payload(day='"0000-01-01"'),
         payload().replace("report_date", "Report_Date"),
         f"[{payload()}]",
         payload()[:-1],
