@@ -109,6 +109,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"run_id": 2, "last_processed": None},
             {"run_id": 3, "last_processed": at("2024-03-01")},
         ],
+        "refrigeration_plants": [{"installation_id": "HUB", "refrigerant": " unlisted"}],
+        "refrigerant_properties": [],
     }
     for rows in tables.values():
         random.shuffle(rows)
