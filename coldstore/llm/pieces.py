@@ -23,7 +23,7 @@ from coldstore.llm.piece_table import (
     PieceTable,
     load_piece_table,
 )
-from coldstore.llm.storage import Blocks, from_block, saved, shuffle_partitions
+from coldstore.llm.storage import Blocks, bucketed, from_block, shuffle_partitions
 from coldstore.llm.texts import (
     Texts,
     Words,
@@ -59,20 +59,23 @@ def encode_pieces(
     table = load_piece_table(model_path or tokenizer_file(DEFAULT_MODEL))
     blocks, separable = Blocks(id_and_text(docs), block_bytes), table.separable_bytes()
     words = blocks.each(partial(_block_vocabulary, separable), "block long, code int, word string")
-    words = saved(words)
-    lexicon = saved(encode_words(words.select("word"), table))
+    words = words.repartition(shuffle_partitions(docs.sparkSession), "word")
+    words = bucketed(words, "word")
     return blocks.each_with(
-        words.join(lexicon, "word").drop("word"),
+        words.join(encode_words(words, table).hint("merge"), "word").drop("word"),
         partial(_block_ids, separable),
         "doc_id long, text string, ids array<int>",
     )
 
 
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Each distinct `word`, none of which may be empty, with its `ids`."""
+    """Each distinct `word`, none of which may be empty, with its `ids`.
+
+    The lattice is built and folded in the partition that holds the word, so no edge is shuffled.
+    The piece table is broadcast; it has one row per entry of the vocabulary.
+    """
     spark, start, end = words.sparkSession, F.col("start"), F.col("end")
-    # A word makes a hundred substrings, so its few bytes must not decide the number of tasks.
-    distinct = words.repartition(shuffle_partitions(spark), "word").distinct()
+    distinct = words.select("word").distinct()
     starts = F.sequence(F.greatest(end - table.longest_piece, F.lit(0)), end - 1)
     substrings = (
         distinct.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))

@@ -32,6 +32,23 @@ def saved(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `saved`, but in buckets, so that grouping or joining by `key` needs no shuffle.
+
+    Each task writes a file per bucket that it has rows for, so deal the rows by `key` beforehand.
+    """
+    spark, table = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    with _releasing_shuffles(spark):
+        rows.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key).saveAsTable(
+            table, format="parquet", compression="zstd", path=f"{scratch_folder(spark)}/rows"
+        )
+    stored = spark.table(table)
+    # The DataFrame remembers the files and their bucketing, so the catalog need not.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 class Blocks:
     """A copy of the documents in numbered blocks of bounded size, bucketed by block.
 
@@ -41,16 +58,8 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int):
-        spark, table = docs.sparkSession, f"corpus_blocks_{uuid.uuid4().hex}"
         schema = StructType(list(docs.schema)).add("block", "long").add("row", "integer")
-        numbered = map_batches(docs, partial(_numbered, block_bytes), schema)
-        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        numbered.write.bucketBy(min(shuffle_partitions(spark), most_buckets), "block").saveAsTable(
-            table, format="parquet", compression="zstd", path=f"{scratch_folder(spark)}/rows"
-        )
-        self.rows = spark.table(table)
-        # The DataFrame remembers the files and their bucketing, so the catalog need not.
-        spark.sql(f"DROP TABLE {table}")
+        self.rows = bucketed(map_batches(docs, partial(_numbered, block_bytes), schema), "block")
 
     def each(self, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Apply `work` to the documents of each block, in order of `row`."""
