@@ -33,6 +33,10 @@ TRAINING_STEPS = 200
 TEXTS_PER_LABEL_AND_STEP = 16
 LEARNING_RATE = 0.02
 
+# The chance that a text without a toxic window is labelled toxic. Allowing for it keeps the network
+# from blaming harmless words for such labels.
+LABEL_NOISE = 0.1
+
 _WINDOWS_PER_PASS = 1024
 
 
@@ -101,7 +105,9 @@ class _Windows:
     def gradients(self, weights: Weights, chosen: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradients of the mean cross-entropy on the chosen windows."""
         run, uses = self._run(weights, chosen, training=True)
-        errors = (sigmoid(run.logits) - labels) / len(labels)
+        chances = sigmoid(run.logits)
+        deserved = chances / (chances + LABEL_NOISE * (1 - chances))
+        errors = (chances - labels * deserved) / len(labels)
         gradients, d_inputs = run.backward(errors.astype(np.float32))
         d_tables = np.split(d_inputs.reshape(-1, 2 * EMBEDDING_SIZE), 2, axis=1)
         for (table, (places, rows)), d_places in zip(uses.items(), d_tables, strict=True):
