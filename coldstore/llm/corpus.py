@@ -36,7 +36,7 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def with_others_folded(docs: DataFrame, *more: Column) -> DataFrame:
-    """`doc_id`, `text`, `more`, and a struct `others` in which all other columns travel unharmed."""
+    """`doc_id`, `text`, `more`, and a struct `others` that carries all other columns."""
     others = [
         _named(name).alias(f"column_{place}")
         for place, name in enumerate(docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coldstore.llm.corpus import let
 
 # Thai, Lao, kana and ideographs, which are written without spaces.
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 
 # Two alphabets. With words, a very long run counts as several and an unspaced character as one.
 WORDS = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}|[{_UNSPACED}]"
@@ -82,8 +82,8 @@ def likeness(one: Column, other: Column) -> Column:
     """
 
     def jaccard(entries: Column) -> Column:
-        both, either = (combine(entries[0], entries[1]) for combine in (F.array_intersect, F.array_union))
-        return F.size(both) / F.size(either)
+        both = F.array_intersect(entries[0], entries[1])
+        return F.size(both) / F.size(F.array_union(entries[0], entries[1]))
 
     return let(F.array(F.split(one, " "), F.split(other, " ")), jaccard)
 

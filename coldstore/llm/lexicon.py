@@ -44,7 +44,8 @@ class Lexicon:
     def fit(cls, words: Words, labels: np.ndarray) -> "Lexicon":
         """Choose from the words of texts that have these labels, 0 or 1."""
         size = len(words.vocabulary)
-        text, word = np.divmod(pc.unique(owners(words.bounds) * size + words.codes).to_numpy(), size)
+        occurrences = pc.unique(owners(words.bounds) * size + words.codes)
+        text, word = np.divmod(occurrences.to_numpy(), size)
         word_counts = [np.bincount(word[labels[text] == label], minlength=size) for label in (0, 1)]
         holders, grams = _character_grams(words.vocabulary)
         grams = pa.array(grams).dictionary_encode()

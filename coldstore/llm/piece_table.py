@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from coldstore.llm.texts import flat_bytes
+
 SPACE_MARK = "▁"
 
 RANK_SHIFT = 40
@@ -37,7 +39,7 @@ class PieceTable:
         """For each pair of bytes, as a 16-bit number: whether no piece or character spans them."""
         separable = np.ones((256, 256), bool)
         separable[:, 0x80:0xC0] = False
-        data = np.frombuffer(b"\xff".join(map(str.encode, self.pieces["piece"].to_pylist())), np.uint8)
+        data, _ = flat_bytes(self.pieces["piece"], after=b"\xff")
         separable[data[:-1], data[1:]] = False
         return separable.ravel()
 
@@ -47,7 +49,8 @@ def load_piece_table(model_path: str) -> PieceTable:
     """Read a BPE model that has byte fallback, puts a space first and normalises nothing."""
     model = SentencePieceProcessor(model_file=model_path)
     first_byte_id, probe = model.piece_to_id("<0x00>"), " ﬁ  A\n"
-    if not model.is_byte(first_byte_id) or model.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
+    is_lossless = model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+    if not (is_lossless and model.is_byte(first_byte_id)):
         raise ValueError(f"{model_path} is not a lossless model with byte fallback")
     ids, spellings = {}, []
     for number in range(len(model)):

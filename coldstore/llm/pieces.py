@@ -27,7 +27,6 @@ from coldstore.llm.storage import Blocks, bucketed, from_block, shuffle_partitio
 from coldstore.llm.texts import (
     Texts,
     Words,
-    as_binary,
     as_lists,
     bounds_of,
     flat_bytes,
@@ -97,7 +96,8 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     Null ids give null. Control ids and null elements spell nothing, and bytes that are no UTF-8
     become U+FFFD. An id outside the vocabulary is an error.
     """
-    table, rows = load_piece_table(model_path or tokenizer_file(DEFAULT_MODEL)), rows.drop("decoded")
+    table = load_piece_table(model_path or tokenizer_file(DEFAULT_MODEL))
+    rows = rows.drop("decoded")
     schema = StructType(list(rows.schema)).add("decoded", "string")
     return map_batches(rows, partial(_decoded, table.spellings), schema)
 
@@ -115,7 +115,8 @@ def _viterbi(edges: Column, first_byte_id: int) -> Column:
         shift = F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
         path = F.concat(state.best[edge.start], F.transform(steps, lambda step: step + shift))
         leader = F.least(state.leader, F.sort_array(path))
-        closed = F.struct(F.concat(state.best, F.array(leader)).alias("best"), no_path.alias("leader"))
+        extended = F.concat(state.best, F.array(leader))
+        closed = F.struct(extended.alias("best"), no_path.alias("leader"))
         still_open = F.struct(state.best.alias("best"), leader.alias("leader"))
         return F.when(edge.start == edge.end - 1, closed).otherwise(still_open)
 
@@ -157,8 +158,8 @@ def _block_words(docs: pa.Table, separable: np.ndarray) -> list[Words]:
 
 
 def _block_vocabulary(separable: np.ndarray, docs: pa.Table) -> pa.Table:
-    words = _block_words(docs, separable)[0].vocabulary
-    return from_block(docs, code=np.arange(len(words), dtype=np.int32), word=words.cast(pa.string()))
+    words = _block_words(docs, separable)[0].vocabulary.cast(pa.string())
+    return from_block(docs, code=np.arange(len(words), dtype=np.int32), word=words)
 
 
 def _block_ids(separable: np.ndarray, docs: pa.Table, lexicon: pa.Table) -> pa.Table:
@@ -173,18 +174,17 @@ def _block_ids(separable: np.ndarray, docs: pa.Table, lexicon: pa.Table) -> pa.T
 
 
 def _decoded(spellings: pa.Array, batches: Batches) -> Batches:
-    data, bounds = flat_bytes(spellings)
     for batch in batches:
         for first in range(0, len(batch), _ROWS_PER_DECODING):
             rows = batch.slice(first, _ROWS_PER_DECODING)
-            ids = rows["ids"]
-            lengths = ids.value_lengths().fill_null(0)
-            # One more, empty spelling stands for a null element.
-            pieces = Words(ids.flatten().fill_null(len(spellings)).to_numpy(), spellings, bounds_of(lengths))
-            spelled = as_binary(*spelled_out(pieces, data, np.append(bounds, bounds[-1])))
-            texts = [text.decode(errors="replace").removeprefix(" ") for text in spelled.to_pylist()]
-            is_null = ids.is_null().to_numpy(zero_copy_only=False)
-            yield rows.append_column("decoded", pa.array(texts, pa.string(), mask=is_null))
+            yield rows.append_column("decoded", _spelled(rows["ids"], spellings))
+
+
+def _spelled(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    pieces = spellings.take(ids.flatten()).fill_null(b"")
+    joined = pc.binary_join(as_lists(pieces, bounds_of(ids.value_lengths().fill_null(0))), b"")
+    texts = [text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()]
+    return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

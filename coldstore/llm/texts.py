@@ -66,7 +66,7 @@ def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def flat_bytes(
     texts: Texts, before: bytes = b"", after: bytes = b""
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, each between `before` and `after`, and their bounds. Null is empty."""
+    """All texts' bytes, each between `before` and `after`, and their bounds. Null is empty."""
     padded = pc.binary_join_element_wise(before, texts.cast(pa.binary()).fill_null(b""), after, b"")
     if isinstance(padded, pa.ChunkedArray):
         padded = padded.combine_chunks()

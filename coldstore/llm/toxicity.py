@@ -115,7 +115,9 @@ class _Windows:
             np.add.at(gradients[table], rows, d_places[places])
         return gradients
 
-    def _run(self, weights: Weights, chosen: np.ndarray, training: bool = False) -> tuple[Pass, dict]:
+    def _run(
+        self, weights: Weights, chosen: np.ndarray, training: bool = False
+    ) -> tuple[Pass, dict]:
         """A pass, and for each embedding table which input places used which of its rows."""
         positions = self._starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         codes = self._codes[np.minimum(positions, len(self._codes) - 1)].ravel()
@@ -124,7 +126,8 @@ class _Windows:
             counts = bounds[codes + 1] - bounds[codes]
             known = np.flatnonzero(counts)
             rows = entries[ranges(bounds[codes[known]], counts[known])]
-            inputs[known, half] = np.add.reduceat(weights[table][rows], bounds_of(counts[known])[:-1])
+            firsts = bounds_of(counts[known])[:-1]
+            inputs[known, half] = np.add.reduceat(weights[table][rows], firsts)
             uses[table] = np.repeat(known, counts[known]), rows
         inputs = inputs.reshape(*positions.shape, 2 * EMBEDDING_SIZE)
         return Pass(weights, inputs, positions < self._text_ends[chosen], training), uses
@@ -163,4 +166,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), id_remainder(3) == 1
     model = fit_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

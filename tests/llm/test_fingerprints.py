@@ -26,7 +26,7 @@ def test_anchors_are_the_kmers_with_their_smallest_substring_at_an_edge(spark, s
     text, k, s = prose(0, 300) + " é😀" + " la" * 30, scheme.k, scheme.s
     symbols = [""] * (k - 1) + split(text) + [""] * (k - 1)
     inner = [(symbols[first : first + s],) for first in range(len(symbols) - s + 1)]
-    hashes = [row[0] for row in frame(spark, "x array<string>", inner).select(F.hash("x")).collect()]
+    hashes = frame(spark, "x array<string>", inner).select(F.hash("x")).collect()
     windows = [hashes[first : first + k - s + 1] for first in range(len(symbols) - k + 1)]
     closed = [first - k + 1 for first, w in enumerate(windows) if min(w) in (w[0], w[-1])]
     assert [anchor.position for anchor in anchors_of(spark, text, scheme)] == closed
@@ -44,7 +44,7 @@ def test_likeness_follows_the_share_in_common(spark):
     text = prose(4, 600)
     others = [text, f"new {text}", f"{prose(4, 400)} {prose(5, 200)}", prose(6, 600)]
     like = likeness(fingerprint(F.lit(text)), fingerprint(F.col("text")))
-    found = [row[1] for row in sorted(corpus(spark, enumerate(others)).select("doc_id", like).collect())]
+    found = dict(corpus(spark, enumerate(others)).select("doc_id", like).collect())
     assert found[0] == 1 and found[1] > 0.9 and 0.4 < found[2] < 0.6 and found[3] < 0.02
 
 

@@ -20,7 +20,7 @@ def test_case_whitespace_and_length_at_their_limits(spark, tmp_path, no_broadcas
     texts = [
         f"{NOTICE}\nown\n{NOTICE}\n",
         f"\t {NOTICE.upper()}\x0b\r\n{short}\n{enough}",
-        f"{NOTICE.lower()}\n {short} \n{enough}\n {NOTICE}",
+        f"{NOTICE.lower()}\n {short} \n{enough}\n\xa0{NOTICE}",
         f"{NOTICE}\n{short}\n{enough}\n{NOTICE}",
         None,
         "",

@@ -47,7 +47,7 @@ def test_no_link_is_lost_in_circles_of_many_tiles(spark, tmp_path):
 def test_the_estimate_passes_links_and_stops_unlike_pairs():
     random, similarity = Random(1), Similarity()
     original = words(random, 2000)
-    texts = [" ".join(edited(random, original, changes)) for changes in [0] + [40] * 99 + [400] * 99]
+    texts = [" ".join(edited(random, original, count)) for count in [0] + [40] * 99 + [400] * 99]
     sets = list(similarity.shingle_sets(pa.table({"text": texts})))
     sketches = [members[: similarity.sketch_size] for members in sets]
     plausible = similarity.plausible(sketches, np.array([len(members) for members in sets]))

@@ -27,7 +27,8 @@ def recall(found, vectors, query_ids):
 
 def test_recall_on_the_sample_embeddings(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    vectors = np.array([row.embedding for row in sorted(read_embeddings(spark, data_dir).collect())])
+    rows = sorted(read_embeddings(spark, data_dir).collect())
+    vectors = np.array([row.embedding for row in rows])
     found = embedding_search(spark, data_dir).collect()
     assert recall(found, vectors, range(0, len(vectors), 100)) >= 0.93
 

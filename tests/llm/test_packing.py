@@ -66,7 +66,7 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, data_root):
 
 def test_any_text_gets_the_library_s_ids_in_any_shard(spark):
     random = Random(0)
-    parts = [" ", "  ", "\n", "\t", " ", "　", "\x85", "\x1f", "a", "'s", "'", "é", "7", "."]
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85", "\x1f", "a", "'s", "'", "é", "7", "."]
     parts += ["語", "😀", "мир", "<|endoftext|>", "\0"]
     rows = [(n, "".join(random.choices(parts, k=random.randrange(40)))) for n in range(2000)]
     pieces = pack_documents(corpus(spark, rows), sequence_length=16, shard_bytes=50_000).collect()
@@ -84,7 +84,8 @@ def test_odd_rows_are_all_packed_and_sequences_hold_their_pieces(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, rows):
-    assert [piece.length for piece in pack_documents(corpus(spark, rows)).collect()] == [1] * len(rows)
+    pieces = pack_documents(corpus(spark, rows)).collect()
+    assert [piece.length for piece in pieces] == [1] * len(rows)
 
 
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):
