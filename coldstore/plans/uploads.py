@@ -70,8 +70,8 @@ def append_uploads(
     """Complete and append the uploads, adding any columns that bronze lacks; read them back.
 
     Repeats are loaded as they come, even of readings that bronze has. A load is known by its time:
-    running it again with the same `load_time` only adds what the earlier attempt did not. Of bronze,
-    only the files that the load adds are read, and on a retry the days that it touches.
+    running it again with the same `load_time` only adds what the earlier attempt did not. Of
+    bronze, only the files that the load adds are read, and on a retry the days that it touches.
     """
     quarantine, bronze = warehouse.table(REJECTED_UPLOADS), warehouse.table(READINGS)
     failed = F.coalesce(first_missing(READINGS.required), failed_retention_check(bronze))

@@ -50,12 +50,13 @@ def _daily_runs(readings: DataFrame) -> DataFrame:
     def summary(sensor: str) -> Column:
         start, valued = F.col(f"start_{sensor}"), F.count_if(f"valued_{sensor}")
         run = F.struct(start.alias("start"), minute.alias("end"), F.col(sensor).alias("value"))
-        orders = (F.struct(start, -minute), -minute, F.struct(start - minute, start))
+        first, last, longest = F.struct(start, -minute), -minute, F.struct(start - minute, start)
+        runs = [F.min_by(run, F.when(F.isnotnull(sensor), by)) for by in (first, last, longest)]
         return F.struct(
             F.lit(sensor).alias("sensor"),
             valued.alias("valued_minutes"),
             (F.count("*") - valued).alias("blank_minutes"),
-            F.array(*(F.min_by(run, F.when(F.isnotnull(sensor), by)) for by in orders)).alias("runs"),
+            F.array(*runs).alias("runs"),
         )
 
     return (

@@ -71,8 +71,8 @@ class CatalogTable:
         expired = [day for day in self.partitions() if day < first_kept]
         (self._notes / f"kept_from/{first_kept}").touch()
         self._refresh()
-        stored = self._dates(self.location.names())
-        folders = [f"{self.definition.partition_column}={day}" for day in stored if day < first_kept]
+        stored = [day for day in self._dates(self.location.names()) if day < first_kept]
+        folders = [f"{self.definition.partition_column}={day}" for day in stored]
         if left := [name for name in folders if not self.location.erase_own(name)]:
             log.warning("expired folders of earlier runs remain in %s: %s", self.location, left)
         return expired

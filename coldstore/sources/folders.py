@@ -93,7 +93,7 @@ class Location:
 
     @contextmanager
     def owning_new_subfolders(self) -> Iterator[None]:
-        """Remember the subfolders that a write creates here, so that `erase_own` may remove them."""
+        """Remember the subfolders that a write creates here, which `erase_own` may remove."""
         before, parent = set(self.names()), str(self)
         yield
         _OWN_FOLDERS.update((parent, name) for name in set(self.names()) - before)

@@ -135,7 +135,7 @@ def stream_hourly_metrics(
 def hourly_metrics_compaction(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Catch the hourly metrics up, fold their table to one row per store and hour, and read them."""
+    """Catch the hourly metrics up, and fold their table to one row per store and hour."""
     warehouse = Warehouse(spark, warehouse_dir)
     stream_hourly_metrics(spark, data_dir, str(warehouse.location))
     compact_hours(warehouse.table(HOURLY_TOTALS))

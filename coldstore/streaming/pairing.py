@@ -66,7 +66,7 @@ def start_pairing(
             halves = (_with_minute(records, "timestamp_utc"), _with_minute(decoded, "polled_at"))
             touched = DataFrame.union(*(half.select(_MEETING) for half in halves)).distinct()
             with working_copy(touched) as minutes:
-                partners = (_in_minutes(table, minutes) for table in (stored_records, stored_frames))
+                partners = (_in_minutes(feed, minutes) for feed in (stored_records, stored_frames))
                 combined.insert_new(pair(*partners), [*RECORD_KEY, "frame_id"])
 
     # One query reads both feeds, so that two halves of a pair cannot pass each other unseen.

@@ -174,7 +174,8 @@ def test_after_expiry_the_table_its_streams_and_its_loads_agree(
 
 def test_silver_forgets_a_day_whose_readings_are_no_longer_accepted(spark, warehouse, tmp_path):
     rows = [reading("A", "2024-03-01"), reading("A", "2024-04-03")]
-    promote = job_in(warehouse, "silver_promotion", write_inputs(tmp_path, sensor_measurements=rows))
+    data_dir = write_inputs(tmp_path, sensor_measurements=rows)
+    promote = job_in(warehouse, "silver_promotion", data_dir)
     promote(run_time=at("2024-04-05"))
     assert [row.outcome for row in sorted(promote().collect())] == ["accepted", "timestamp"]
 

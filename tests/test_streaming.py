@@ -56,11 +56,12 @@ def test_batches_and_stops_do_not_change_the_result(warehouse, tmp_path, name, f
 
 
 def test_compaction_leaves_one_stored_row_per_hour(spark, awkward_dir, warehouse):
-    folder = str(warehouse.location)
-    hours = JOBS["stream_hourly_metrics"](spark, awkward_dir, folder, Pace(files_per_batch=1)).count()
+    folder, file_by_file = str(warehouse.location), Pace(files_per_batch=1)
+    hours = JOBS["stream_hourly_metrics"](spark, awkward_dir, folder, file_by_file).count()
     assert warehouse.table(HOURLY_TOTALS).read().count() > hours
     compact = partial(JOBS["hourly_metrics_compaction"], spark, awkward_dir, folder)
-    assert_matches_sql(run_with_stops(compact, warehouse), statement("stream_hourly_metrics"), awkward_dir)
+    compacted = run_with_stops(compact, warehouse)
+    assert_matches_sql(compacted, statement("stream_hourly_metrics"), awkward_dir)
     assert warehouse.table(HOURLY_TOTALS).read().count() == hours
 
 
