@@ -23,7 +23,7 @@ from coldstore.llm.corpus import (
 )
 from coldstore.llm.kneser_ney import MODEL_SHIFT, probabilities
 from coldstore.llm.storage import Blocks, from_block, saved
-from coldstore.llm.texts import flat_bytes, owners, packed_grams, sliced
+from coldstore.llm.texts import byte_lengths, flat_bytes, owners, packed_grams, sliced
 from coldstore.operators.joins import join_lookup
 
 BLOCK_BYTES = 32 << 20
@@ -36,14 +36,16 @@ _OTHER_HALF = 1 << MODEL_SHIFT
 
 @dataclass(frozen=True)
 class Threshold:
-    """A language's limit: `tolerance` times the `quantile` of its trusted texts' perplexities.
+    """A text of n bytes may reach `tolerance + leeway / sqrt(n)` times its language's `quantile`.
 
-    A quantile alone would always reject some good text. A language with fewer than `min_trusted`
-    trusted texts takes the quantile of all its texts instead.
+    The quantile is that of the language's trusted texts' perplexities, or of all its texts' if it
+    has fewer than `min_trusted`. By itself it would always reject some good text, and mostly short
+    text, where a single rare word moves the perplexity a long way.
     """
 
-    quantile: float = 0.75
-    tolerance: float = 1.6
+    quantile: float = 0.9
+    tolerance: float = 1.1
+    leeway: float = 12.0
     min_trusted: int = 5
 
 
@@ -54,7 +56,7 @@ def score_quality(
     threshold: Threshold = Threshold(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Per row: `doc_id`, `lang`, `trusted`, `perplexity`, its language's `max_perplexity`, `kept`.
+    """Per row: `doc_id`, `lang`, `trusted`, `perplexity`, its limit `max_perplexity`, and `kept`.
 
     The model learns from all documents whose `doc_id` is in `trusted`. A null or empty text has no
     perplexity and is not kept. A null language is a language of its own. Without trusted text all
@@ -98,9 +100,13 @@ def _verdicts(
     scored = saved(rows.join(perplexities, ["block", "row"]))
     # A language's key is never null, so documents without a language find their limit too.
     scored = scored.withColumn("language", F.to_json(F.array("lang")))
+    factor = threshold.tolerance + threshold.leeway / F.sqrt("predicted")
     is_good = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))
-    return join_lookup(scored, saved(_limits(scored, threshold)), ["language"]).select(
-        "doc_id", "lang", "trusted", "perplexity", "max_perplexity", is_good.alias("kept"), "row_hash"
+    return (
+        join_lookup(scored, saved(_quantiles(scored, threshold)), ["language"])
+        .withColumn("max_perplexity", factor * F.col("quantile"))
+        .withColumn("kept", is_good)
+        .select("doc_id", "lang", "trusted", "perplexity", "max_perplexity", "kept", "row_hash")
     )
 
 
@@ -117,17 +123,17 @@ def _perplexities(blocks: Blocks, trusted_rows: DataFrame, order: int) -> DataFr
     return blocks.each_with(
         grams.select("block", "key").join(model, "key"),
         partial(_block_perplexities, order),
-        "block long, row int, perplexity double",
+        "block long, row int, predicted long, perplexity double",
     )
 
 
-def _limits(scored: DataFrame, threshold: Threshold) -> DataFrame:
+def _quantiles(scored: DataFrame, threshold: Threshold) -> DataFrame:
     of_trusted = F.when(F.col("trusted"), F.col("perplexity"))
     quantile = F.when(
         F.count(of_trusted) >= threshold.min_trusted,
         F.percentile_approx(of_trusted, threshold.quantile),
     ).otherwise(F.percentile_approx("perplexity", threshold.quantile))
-    return scored.groupBy("language").agg((threshold.tolerance * quantile).alias("max_perplexity"))
+    return scored.groupBy("language").agg(quantile.alias("quantile"))
 
 
 def _grams(docs: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +168,12 @@ def _block_perplexities(order: int, docs: pa.Table, model: pa.Table) -> pa.Table
         keys, codes, text = _grams(part, order)
         total, predicted = np.bincount(text, surprises[known.searchsorted(keys)][codes]), np.bincount(text)
         perplexities.append(pa.array(np.exp(total / predicted), mask=predicted == 1))
-    return from_block(docs, row=docs["row"], perplexity=pa.concat_arrays(perplexities))
+    return from_block(
+        docs,
+        row=docs["row"],
+        predicted=byte_lengths(docs["text"]) + len(END),
+        perplexity=pa.concat_arrays(perplexities),
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

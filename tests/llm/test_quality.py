@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from coldstore.llm.corpus import read_labels
 from coldstore.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts
-from coldstore.llm.quality import END, START, drop_low_quality, quality_scores, score_quality
+from coldstore.llm.quality import (
+    END,
+    START,
+    Threshold,
+    drop_low_quality,
+    quality_scores,
+    score_quality,
+)
 from tests.compare import assert_same_rows
 from tests.llm.rows import ODD_ROWS, corpus, prose, with_clashes
 from tests.tables import frame
@@ -70,7 +77,15 @@ def test_good_documents_of_the_sample_corpus_stay_and_junk_goes(spark, data_root
     rows = quality_scores(spark, data_dir).join(read_labels(spark, data_dir), "doc_id").toPandas()
     assert rows.kept[rows.quality == 1].mean() > 0.99
     assert rows.kept[rows.quality == 0].mean() < 0.15
-    assert rows.max_perplexity.nunique() == rows.lang.nunique()
+
+
+def test_each_language_has_its_own_limit(spark):
+    rows = [(n, "xx", prose(n, 200)[:599]) for n in range(20)]
+    rows += [(n, "yy", prose(n, 200, ["zu", "po"])[:599]) for n in range(20, 40)]
+    docs = frame(spark, "doc_id long, lang string, text string", rows)
+    threshold = Threshold(quantile=0.5, tolerance=1, leeway=0)
+    kept = score_quality(docs, docs, threshold=threshold).where("kept").groupBy("lang").count()
+    assert dict(kept.collect()) == {"xx": 10, "yy": 10}
 
 
 def test_odd_rows_null_languages_and_junk(spark):
