@@ -9,6 +9,9 @@ MEGABYTE = 1024 * 1024
 # The most that is ever sent to every executor, as measured in memory.
 BROADCAST_LIMIT_BYTES = 128 * MEGABYTE
 
+# A broadcast is first built in the application's own heap, at several times the size of its rows.
+_SHARE_OF_HEAP = 1 / 32
+
 # The planner counts compressed bytes, so only a far smaller estimate is taken on trust.
 _SURELY_SMALL_BYTES = 4 * MEGABYTE
 
@@ -34,7 +37,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are small enough to broadcast, and the session allows broadcasts at all."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return (
-        estimated_bytes(rows) <= _SURELY_SMALL_BYTES
-        or measured_bytes(rows) <= BROADCAST_LIMIT_BYTES
-    )
+    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    limit = min(BROADCAST_LIMIT_BYTES, heap * _SHARE_OF_HEAP)
+    return estimated_bytes(rows) <= _SURELY_SMALL_BYTES or measured_bytes(rows) <= limit

@@ -172,7 +172,9 @@ def test_freezers_have_a_lower_cop_than_chillers(spark, data_root):
     months = measured_cop(spark, str(data_root / "sf0.01")).toPandas()
     typical = months.groupby("cabinet_type").cop_measured.median()
     assert 1 < typical["frozen"] < typical["fruit"] < 5
-    assert (months.cop_measured < months.carnot_cop).all()
+    is_rated = months.unrated_hours < months.cooling_hours
+    assert is_rated.mean() > 0.8 and months.cop_measured[~is_rated].isna().all()
+    assert (months.cop_measured < months.carnot_cop)[is_rated].all()
 
 
 def test_the_drill_through_agrees_with_the_reports(spark, awkward_dir):
