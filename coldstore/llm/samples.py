@@ -32,7 +32,8 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     turn = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) * F.col("size")).alias("turn")
     ranked = join_lookup(labelled, sizes, ["label"]).select("doc_id", "label", turn)
     chosen = F.broadcast(ranked.orderBy("turn", "doc_id").limit(bound.documents))
-    found = id_and_text(docs).where(F.length("text") > 0).join(chosen, "doc_id")
+    texts = id_and_text(docs).where(F.octet_length("text").between(1, bound.text_bytes))
+    found = texts.join(chosen, "doc_id")
     sample = saved(found.groupBy("turn", "doc_id", "label").agg(F.max("text").alias("text")))
     weighed = sample.select("turn", F.octet_length("text").alias("bytes")).toArrow().sort_by("turn")
     fits = np.cumsum(weighed["bytes"].to_numpy(), dtype=np.int64) <= bound.text_bytes
