@@ -2,44 +2,45 @@
 
 BPE takes the best available merge again and again. Of all ways to cut a word into pieces, it
 therefore finds the one whose merges, sorted by rank and position, come first in dictionary order.
-A piece's score is accordingly a list: one *step* for each merge inside it, and a last one, ranked
-behind all merges, that emits its id. Lists are added by merging them and compared as Spark compares
-arrays. With a plain sum of ranks, Viterbi would cut words otherwise than the model expects.
+A piece's score is accordingly the list of the merges inside it. Lists are added by merging them and
+compared as Spark compares arrays. With a plain sum of ranks, Viterbi would cut words otherwise than
+the model expects.
 
-A step is one number: rank, position and id, from the high bits to the low ones.
+A merge is one number, with its rank above its byte position. Joining the bytes of a character comes
+before all else, so bytes stand alone only where the character is no piece.
 """
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from coldstore.llm.texts import flat_bytes
+from coldstore.llm.texts import byte_lengths, flat_bytes
 
 SPACE_MARK = "▁"
 
 RANK_SHIFT = 40
 POSITION_SHIFT = 24
-ID_BITS = 22
-EMIT = 1 << (RANK_SHIFT + ID_BITS)
 
 
 @dataclass(frozen=True)
 class PieceTable:
-    """What encoding and decoding need from a model file. Pieces are written with plain spaces."""
+    """Per `id`: the `piece` as bytes with plain spaces; its `merges` if encoding can give it."""
 
-    pieces: pa.Table
-    longest_piece: int
-    first_byte_id: int
-    spellings: pa.Array
+    rows: pa.Table
+
+    def longest_piece(self) -> int:
+        """The bytes in the longest piece."""
+        return int(byte_lengths(self.rows["piece"]).max())
 
     def separable_bytes(self) -> np.ndarray:
         """For each pair of bytes, as a 16-bit number: whether no piece or character spans them."""
         separable = np.ones((256, 256), bool)
         separable[:, 0x80:0xC0] = False
-        data, _ = flat_bytes(self.pieces["piece"], after=b"\xff")
+        data, _ = flat_bytes(self.rows["piece"], after=b"\xff")
         separable[data[:-1], data[1:]] = False
         return separable.ravel()
 
@@ -47,35 +48,34 @@ class PieceTable:
 @cache
 def load_piece_table(model_path: str) -> PieceTable:
     """Read a BPE model that has byte fallback, puts a space first and normalises nothing."""
-    model = SentencePieceProcessor(model_file=model_path)
-    first_byte_id, probe = model.piece_to_id("<0x00>"), " ﬁ  A\n"
+    model, probe = SentencePieceProcessor(model_file=model_path), " ﬁ  A\n"
     is_lossless = model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
-    if not (is_lossless and model.is_byte(first_byte_id)):
+    if not (is_lossless and model.is_byte(model.piece_to_id("<0x00>"))):
         raise ValueError(f"{model_path} is not a lossless model with byte fallback")
-    ids, spellings = {}, []
-    for number in range(len(model)):
-        name = model.id_to_piece(number).replace(SPACE_MARK, " ")
-        if model.is_byte(number):
-            spellings.append(bytes([number - first_byte_id]))
-        elif model.is_control(number) or model.is_unknown(number) or model.is_unused(number):
-            spellings.append(model.decode([number]).encode())
-        else:
-            ids[name] = number
-            spellings.append(name.encode())
-    _, ranks = np.unique([-model.get_score(number) for number in ids.values()], return_inverse=True)
-    ranks = dict(zip(ids, ranks.tolist(), strict=True))
-    steps = {
-        piece: [*merges, EMIT + number]
-        for piece, number in ids.items()
-        if len(merges := _merges(piece, ranks)) == len(piece) - 1
+    special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+    ordinary = {
+        number: model.id_to_piece(number).replace(SPACE_MARK, " ").encode()
+        for number in range(len(model))
+        if not any(is_special(number) for is_special in special)
     }
-    pieces = pa.table({"piece": list(steps), "steps": list(steps.values())})
-    return PieceTable(pieces, max(map(len, steps)), first_byte_id, pa.array(spellings, pa.binary()))
+    _, ranks = np.unique([-model.get_score(number) for number in ordinary], return_inverse=True)
+    ranks = dict(zip(ordinary.values(), (ranks + 1).tolist(), strict=True))
+
+    def row(number: int) -> dict:
+        if number in ordinary:
+            return {"piece": ordinary[number], "merges": _merges(ordinary[number], ranks)}
+        if model.is_byte(number):
+            byte = bytes.fromhex(model.id_to_piece(number)[3:5])
+            return {"piece": byte, "merges": None if byte in ranks else []}
+        return {"piece": model.decode([number]).encode(), "merges": None}
+
+    return PieceTable(pa.Table.from_pylist([{"id": n, **row(n)} for n in range(len(model))]))
 
 
-def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
-    """The steps by which BPE joins the piece's characters; too few if it never forms the piece."""
-    cuts, steps = list(range(len(piece) + 1)), []
+def _merges(piece: bytes, ranks: dict[bytes, int]) -> list[int] | None:
+    """The merges by which BPE forms the piece; None if it never does."""
+    cuts = list(accumulate((len(letter.encode()) for letter in piece.decode()), initial=0))
+    merges = [cut << POSITION_SHIFT for cut in cuts[:-1] if cut + 1 not in cuts]
     while options := [
         (ranks[piece[start:end]], cut)
         for start, cut, end in zip(cuts, cuts[1:], cuts[2:], strict=False)
@@ -83,5 +83,5 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
     ]:
         rank, cut = min(options)
         cuts.remove(cut)
-        steps.append((rank << RANK_SHIFT) + (cut << POSITION_SHIFT))
-    return sorted(steps)
+        merges.append((rank << RANK_SHIFT) + (cut << POSITION_SHIFT))
+    return sorted(merges) if len(cuts) == 2 else None

@@ -5,6 +5,8 @@ the corpus is then encoded once: its substrings are joined to the piece table, a
 this yields are folded by the Viterbi algorithm.
 """
 
+import json
+from base64 import b64encode
 from functools import partial
 
 import numpy as np
@@ -12,13 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from coldstore.llm.corpus import id_and_text, read_documents, tokenizer_file
+from coldstore.llm.corpus import id_and_text, let, read_documents, tokenizer_file
 from coldstore.llm.piece_table import (
-    EMIT,
-    ID_BITS,
     POSITION_SHIFT,
+    RANK_SHIFT,
     SPACE_MARK,
     PieceTable,
     load_piece_table,
@@ -34,7 +34,6 @@ from coldstore.llm.texts import (
     spelled_out,
     with_one_vocabulary,
 )
-from coldstore.llm.workers import Batches, map_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 32 << 20
@@ -42,7 +41,11 @@ BLOCK_BYTES = 32 << 20
 # The fold is quadratic in a word's length, so an unbroken run is cut after this many bytes.
 LONGEST_WORD = 512
 
-_ROWS_PER_DECODING = 256
+# An edge of the lattice is one number, laid out like a merge: its end in place of the rank, then
+# its start, then its id. A high bit sorts all edges behind all merges.
+_EDGE = 1 << 62
+_ID_MASK = (1 << POSITION_SHIFT) - 1
+_START_MASK = (1 << RANK_SHIFT) - 1 - _ID_MASK
 
 
 def encode_pieces(
@@ -73,70 +76,77 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     The lattice is built and folded in the partition that holds the word, so no edge is shuffled.
     The piece table is broadcast; it has one row per entry of the vocabulary.
     """
-    spark, start, end = words.sparkSession, F.col("start"), F.col("end")
-    distinct = words.select("word").distinct()
-    starts = F.sequence(F.greatest(end - table.longest_piece, F.lit(0)), end - 1)
+    pieces = words.sparkSession.createDataFrame(table.rows)
+    start, end, data = F.col("start"), F.col("end"), F.col("word").cast("binary")
+    starts = F.sequence(F.greatest(end - table.longest_piece(), F.lit(0)), end - 1)
     substrings = (
-        distinct.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.select("word")
+        .distinct()
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.octet_length(data))))
         .withColumn("start", F.explode(starts))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        .withColumn("piece", F.substring(data, start + 1, end - start))
     )
-    edges = substrings.join(F.broadcast(spark.createDataFrame(table.pieces)), "piece", "left")
-    return (
-        edges.where(F.col("steps").isNotNull() | (start == end - 1))
+    edge = _EDGE + end * (1 << RANK_SHIFT) + start.cast("long") * (1 << POSITION_SHIFT) + pieces.id
+    lattices = (
+        substrings.join(F.broadcast(pieces.dropna()), "piece")
         .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct(end, start, "steps"))).alias("edges"))
-        .select("word", _viterbi(F.col("edges"), table.first_byte_id).alias("ids"))
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
+    merges = _constant(table.rows["merges"].to_pylist(), "array<array<long>>")
+    return lattices.select("word", _viterbi(F.col("edges"), merges).alias("ids"))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the text that `ids` spell as `decoded`, in place of any column of that name.
 
-    Null ids give null. Control ids and null elements spell nothing, and bytes that are no UTF-8
-    become U+FFFD. An id outside the vocabulary is an error.
+    Null ids give null. Control ids, null elements and ids outside the vocabulary spell nothing, and
+    bytes that are no UTF-8 become U+FFFD.
     """
     table = load_piece_table(model_path or tokenizer_file(DEFAULT_MODEL))
-    rows = rows.drop("decoded")
-    schema = StructType(list(rows.schema)).add("decoded", "string")
-    return map_batches(rows, partial(_decoded, table.spellings), schema)
+    encoded = [b64encode(piece).decode() for piece in table.rows["piece"].to_pylist()]
+    spellings = _constant(encoded, "array<binary>").cast("array<string>")
+    joined = F.array_join(F.transform("ids", lambda number: F.get(spellings, number)), "")
+    return rows.withColumn("decoded", let(F.make_valid_utf8(joined), _without_first_space))
 
 
-def _viterbi(edges: Column, first_byte_id: int) -> Column:
-    """The ids on the best path through edges that are sorted by end and start.
+def _without_first_space(text: Column) -> Column:
+    return F.substr(text, text.startswith(" ").cast("int") + 1)
 
-    `best[p]` is the best path over the first p characters, and `leader` the best so far into the
-    next position. Every position is closed by the edge of its single character.
+
+def _constant(values: list, data_type: str) -> Column:
+    """A long array literal. It is sent as one text, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
+
+
+def _viterbi(edges: Column, merges: Column) -> Column:
+    """The ids on the best path through sorted edges. A path lists its merges and then its edges.
+
+    `best[p]` is the best path over the first p bytes, and `leader` the best so far into the next
+    position. Every position is closed by the edge of its single byte, which has no merges.
     """
     no_path = F.lit(None).cast("array<long>")
 
     def relax(state: Column, edge: Column) -> Column:
-        steps = F.coalesce(edge.steps, _byte_steps(F.substring("word", edge.end, 1), first_byte_id))
-        shift = F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
-        path = F.concat(state.best[edge.start], F.transform(steps, lambda step: step + shift))
-        leader = F.least(state.leader, F.sort_array(path))
-        extended = F.concat(state.best, F.array(leader))
-        closed = F.struct(extended.alias("best"), no_path.alias("leader"))
-        still_open = F.struct(state.best.alias("best"), leader.alias("leader"))
-        return F.when(edge.start == edge.end - 1, closed).otherwise(still_open)
+        shift = edge.bitwiseAND(_START_MASK)
+        start = F.shiftright(shift, POSITION_SHIFT)
+        placed = F.transform(merges[edge.bitwiseAND(_ID_MASK)], lambda merge: merge + shift)
+        by_piece = F.sort_array(F.concat(placed, state.best[start], F.array(edge)))
+        by_byte = F.concat(state.best[start], F.array(edge))
+        closed = F.concat(state.best, F.array(F.least(state.leader, by_byte)))
+        return F.when(start + 1 == F.size(state.best), _state(closed, no_path)).otherwise(
+            _state(state.best, F.least(state.leader, by_piece))
+        )
 
     def emitted(state: Column) -> Column:
-        steps = F.filter(F.element_at(state.best, -1), lambda step: step >= EMIT)
-        return F.transform(steps, lambda step: step.bitwiseAND((1 << ID_BITS) - 1).cast("int"))
-
-    nothing_read = F.array(F.array()).cast("array<array<long>>").alias("best")
-    return F.aggregate(edges, F.struct(nothing_read, no_path.alias("leader")), relax, emitted)
+        taken = F.filter(F.element_at(state.best, -1), lambda step: step >= _EDGE)
+        return F.transform(taken, lambda edge: edge.bitwiseAND(_ID_MASK).cast("int"))
 
+    nothing_read = F.array(F.array()).cast("array<array<long>>")
+    return F.aggregate(edges, _state(nothing_read, no_path), relax, emitted)
 
-def _byte_steps(character: Column, first_byte_id: int) -> Column:
-    """The steps that emit, in order, the bytes of a character that is no piece."""
-    data = character.cast("binary")
 
-    def step(place: Column) -> Column:
-        byte = F.conv(F.hex(F.substring(data, place + 1, 1)), 16, 10).cast("long")
-        return EMIT + F.shiftleft(place, ID_BITS) + first_byte_id + byte
-
-    return F.transform(F.sequence(F.lit(0), F.octet_length(data) - 1), step)
+def _state(best: Column, leader: Column) -> Column:
+    return F.struct(best.alias("best"), leader.alias("leader"))
 
 
 def _words(texts: Texts, separable: np.ndarray) -> Words:
@@ -173,20 +183,6 @@ def _block_ids(separable: np.ndarray, docs: pa.Table, lexicon: pa.Table) -> pa.T
     return pa.concat_tables(encoded)
 
 
-def _decoded(spellings: pa.Array, batches: Batches) -> Batches:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_DECODING):
-            rows = batch.slice(first, _ROWS_PER_DECODING)
-            yield rows.append_column("decoded", _spelled(rows["ids"], spellings))
-
-
-def _spelled(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
-    pieces = spellings.take(ids.flatten()).fill_null(b"")
-    joined = pc.binary_join(as_lists(pieces, bounds_of(ids.value_lengths().fill_null(0))), b"")
-    texts = [text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()]
-    return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
-
-
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its `ids`, their number, and whether they decode to the text again."""
     encoded = encode_pieces(read_documents(spark, data_dir))
