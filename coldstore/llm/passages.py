@@ -6,10 +6,10 @@
 2. The windows around shared anchors are hashed in full. That confirms which of them recur, and
    which document had each first. Runs of them are cut out of that document as passages.
 3. Each block of documents compiles the passages that recur in it into an Aho-Corasick automaton,
-   and streams all its texts through it. Only the automaton decides what is removed, and it compares
-   the words themselves.
+   and streams its texts through it to locate every occurrence. It compares the words themselves.
 
-No automaton grows with the corpus, and a text meets only one of them.
+No automaton grows with the corpus, and a text meets only one of them. A later exact copy of a whole
+text is one repeated passage by itself and the first holder of none, so it is spared the search.
 """
 
 from functools import partial
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from coldstore.llm.corpus import WHITESPACE, read_documents, unfolded, with_others_folded
 from coldstore.llm.storage import Blocks, from_block, saved
 from coldstore.llm.texts import Words, owners, sliced, with_one_vocabulary, word_extents
-from coldstore.operators.joins import salted_join
+from coldstore.operators.joins import join_lookup, salted_join
 
 # An automaton can take some tens of bytes for each byte of its block.
 BLOCK_BYTES = 4 << 20
@@ -52,14 +52,19 @@ def drop_repeated_passages(
     a text that loses all its words becomes empty. Rows that share an id take nothing from each
     other. Rows without an id neither count nor change.
     """
-    blocks = Blocks(with_others_folded(docs), block_bytes)
-    anchors = blocks.each(partial(_block_anchors, window), "block long, anchor long, holders int")
+    text_hash = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("text_hash")
+    blocks = Blocks(with_others_folded(docs, text_hash), block_bytes)
+    copies = saved(_later_copies(blocks.rows.select("block", "row", "doc_id", "text_hash.*")))
+    with_copies = partial(copies.unionByName, allowMissingColumns=True)
+    anchors = blocks.each_with(
+        copies, partial(_block_anchors, window), "block long, anchor long, holders int"
+    )
     holders = F.sum("holders").over(Window.partitionBy("anchor"))
     shared = anchors.withColumn("holders", holders).where("holders > 1").drop("holders")
     windows = blocks.each_with(
-        saved(shared),
+        with_copies(saved(shared)),
         partial(_block_windows, window),
-        "block long, hash long, doc_id long, row int, word int, run int, last_holder long",
+        "block long, hash long, doc_id long, row int, word int, run int, again boolean",
     )
     wanted = saved(_recurring_passages(windows, window))
     phrases = blocks.each_with(
@@ -69,16 +74,27 @@ def drop_repeated_passages(
     ).withColumnRenamed("block", "source_block")
     shards = salted_join(wanted, saved(phrases), _PHRASE, "inner")
     schema = StructType([blocks.rows.schema["others"], *StructType.fromDDL(_RESULT)])
-    cleaned = blocks.each_with(shards.select("block", "source_id", "text"), _clean_block, schema)
+    shards = with_copies(shards.select("block", "source_id", "text"))
+    cleaned = blocks.each_with(shards, partial(_clean_block, window), schema)
     return unfolded(cleaned, docs, "n_words", "n_removed", "removed")
 
 
+def _later_copies(rows: DataFrame) -> DataFrame:
+    """Per block, each row, as `copy`, whose whole text a document with a smaller id has too."""
+    same_text, first = rows.columns[3:], F.col("first")
+    holders = rows.groupBy(same_text).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
+    copied = join_lookup(rows, saved(holders.where(first < F.col("last"))), same_text)
+    return copied.where(F.col("doc_id") > first).select("block", F.col("row").alias("copy"))
+
+
 def _recurring_passages(windows: DataFrame, window: int) -> DataFrame:
     """The ranges of words in earlier documents that each `block` must look for."""
     source = F.min(F.struct("doc_id", "block", "row", "word")).over(Window.partitionBy("hash"))
     repeats = (
         windows.withColumn("source", source)
-        .where(F.col("source.doc_id") < F.col("last_holder"))
+        .where(F.col("again") | (F.col("source.doc_id") < F.col("doc_id")))
         .select(
             "block",
             "run",
@@ -98,9 +114,11 @@ def _recurring_passages(windows: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _identified(docs: pa.Table) -> list[pa.Table]:
-    """The rows with an id in rising order of it, as one or more slices."""
-    named = docs.select(["doc_id", "row", "text"]).filter(pc.field("doc_id").is_valid())
+def _searched(docs: pa.Table, answers: pa.Table) -> list[pa.Table]:
+    """The rows that have an id and are no copies, by rising id, as one or more slices."""
+    is_original = pc.invert(pc.is_in(docs["row"], answers["copy"].drop_null()))
+    originals = docs.select(["doc_id", "row", "text"]).filter(is_original)
+    named = originals.filter(originals["doc_id"].is_valid())
     return list(sliced([named.sort_by("doc_id")])) or [named]
 
 
@@ -116,10 +134,10 @@ def _anchored(docs: pa.Table, window: int) -> tuple[Words, np.ndarray, np.ndarra
     return words, starts, owners(bounds), smallest[starts]
 
 
-def _block_anchors(window: int, docs: pa.Table) -> pa.Table:
+def _block_anchors(window: int, docs: pa.Table, copies: pa.Table) -> pa.Table:
     """The block's distinct anchors, each with the number of places that hold it."""
     places = []
-    for part in _identified(docs):
+    for part in _searched(docs, copies):
         _, _, text, anchors = _anchored(part, window)
         is_new = np.diff(text, prepend=-1) != 0
         is_new[1:] |= anchors[1:] != anchors[:-1]
@@ -128,14 +146,15 @@ def _block_anchors(window: int, docs: pa.Table) -> pa.Table:
     return from_block(docs, anchor=distinct, holders=holders.astype(np.int32))
 
 
-def _block_windows(window: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
+def _block_windows(window: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """The block's distinct windows with a shared anchor, each at its first place in the block.
 
-    Consecutive windows form a `run` if they stand together wherever one of them stands in the
-    block. Any stretch of a run can therefore be searched for as a whole.
+    `again` says whether a later document of the block has the window too. Consecutive windows form
+    a `run` if they stand together wherever one of them stands in the block. Any stretch of a run
+    can therefore be searched for as a whole.
     """
-    shared_anchors, places = shared["anchor"].combine_chunks(), []
-    for part in _identified(docs):
+    shared_anchors, places = answers["anchor"].drop_null(), []
+    for part in _searched(docs, answers):
         words, starts, text, anchors = _anchored(part, window)
         is_shared = pc.is_in(anchors, shared_anchors).to_numpy(zero_copy_only=False)
         starts, text = starts[is_shared], text[is_shared]
@@ -162,7 +181,7 @@ def _block_windows(window: int, docs: pa.Table, shared: pa.Table) -> pa.Table:
         row=rows[firsts],
         word=word[firsts],
         run=np.cumsum(starts_run[:-1], dtype=np.int32),
-        last_holder=last_holder,
+        again=last_holder > doc_ids[firsts],
     )
 
 
@@ -176,16 +195,21 @@ def _cut_phrases(docs: pa.Table, wanted: pa.Table) -> pa.Table:
     return named.append_column("text", pa.array(texts, pa.string()))
 
 
-def _clean_block(docs: pa.Table, phrases: pa.Table) -> pa.Table:
+def _clean_block(window: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    phrases, copies = answers.filter(answers["copy"].is_null()), set(answers["copy"].to_pylist())
     slices = sliced([docs, phrases])
     parts = with_one_vocabulary([Words.between_whitespace(part["text"]) for part in slices])
     width = max(-(-len(parts[0].vocabulary).bit_length() // 6), 1)
     streams = [stream for words in parts for stream in _as_symbols(words, width)]
     automaton = _compiled(streams[docs.num_rows :], phrases["source_id"].to_pylist())
+    n_words = [len(stream) // width for stream in streams[: docs.num_rows]]
     texts, removed = docs["text"].to_pylist(), []
     for row, doc_id in enumerate(docs["doc_id"].to_pylist()):
-        searched = len(automaton) and doc_id is not None
-        spans = _occurrences(automaton, streams[row], doc_id, width) if searched else []
+        spans = []
+        if row in copies and n_words[row] >= window:
+            spans = [(0, n_words[row])]
+        elif len(automaton) and doc_id is not None:
+            spans = _occurrences(automaton, streams[row], doc_id, width)
         removed.append(spans)
         if spans:
             texts[row] = _without(texts[row], spans)
@@ -193,7 +217,7 @@ def _clean_block(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         {
             "others": docs["others"],
             "text": pa.array(texts, pa.string()),
-            "n_words": [len(stream) // width for stream in streams[: docs.num_rows]],
+            "n_words": n_words,
             "n_removed": [sum(end - start for start, end in spans) for spans in removed],
             "removed": pa.array(removed, _SPANS),
         }
