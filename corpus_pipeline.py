@@ -8,6 +8,7 @@ empty texts, and the others let them pass; rows without an id are never taken fo
 repeated row is a near duplicate of itself; and an empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from coldstore.llm.corpus import read_documents, read_labels, unfolded, with_others_folded
 from coldstore.llm.lines import drop_repeated_lines
 from coldstore.llm.near_duplicates import drop_near_duplicates
-from coldstore.llm.packing import pack_documents
+from coldstore.llm.packing import pack_documents, training_sequences
 from coldstore.llm.passages import drop_repeated_passages
 from coldstore.llm.quality import drop_low_quality, trusted_ids
 from coldstore.llm.storage import saved
+from coldstore.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +72,16 @@ def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFram
     if "n_chars" not in docs.columns:
         return edited
     return edited.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main() -> None:
+    """Clean a corpus, and write it as training sequences to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    training_sequences(run(build_session(), options.data_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
