@@ -22,7 +22,7 @@ from coldstore.llm.corpus import (
     with_others_folded,
 )
 from coldstore.llm.kneser_ney import MODEL_SHIFT, probabilities
-from coldstore.llm.storage import Blocks, from_block, saved
+from coldstore.llm.storage import Blocks, bucketed, from_block, saved, shuffle_partitions
 from coldstore.llm.texts import byte_lengths, flat_bytes, owners, packed_grams, sliced
 from coldstore.operators.joins import join_lookup
 
@@ -94,8 +94,7 @@ def _verdicts(
     half = F.xxhash64("text").bitwiseAND(1).alias("half")
     blocks = Blocks(id_and_text(docs, F.col("lang").cast("string"), half, _row_hash()), block_bytes)
     marks = saved(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    rows = join_lookup(blocks.rows.drop("text", "half"), marks, ["doc_id"], "left")
-    rows = rows.fillna({"trusted": False})
+    rows = blocks.rows.drop("text", "half").join(marks, "doc_id", "left").fillna({"trusted": False})
     perplexities = _perplexities(blocks, rows.where("trusted").select("block", "row"), order)
     scored = saved(rows.join(perplexities, ["block", "row"]))
     # A language's key is never null, so documents without a language find their limit too.
@@ -113,7 +112,8 @@ def _verdicts(
 def _perplexities(blocks: Blocks, trusted_rows: DataFrame, order: int) -> DataFrame:
     """Count each block's n-grams, estimate the models, and send each block its probabilities."""
     schema = "block long, key long, count long"
-    grams = saved(blocks.each_with(trusted_rows, partial(_block_counts, order), schema))
+    grams = blocks.each_with(trusted_rows, partial(_block_counts, order), schema)
+    grams = bucketed(grams.repartition(shuffle_partitions(grams.sparkSession), "key"), "key")
     mirrored = F.col("key").bitwiseXOR(_OTHER_HALF).alias("key")
     totals = grams.groupBy("key").agg(F.sum("count").alias("count"))
     both = F.array(F.struct("key", "count"), F.struct(mirrored, F.lit(0).alias("count")))
@@ -166,7 +166,8 @@ def _block_perplexities(order: int, docs: pa.Table, model: pa.Table) -> pa.Table
     known, surprises = model["key"].to_numpy(), model["surprise"].to_numpy()
     for part in sliced([docs]):
         keys, codes, text = _grams(part, order)
-        total, predicted = np.bincount(text, surprises[known.searchsorted(keys)][codes]), np.bincount(text)
+        total = np.bincount(text, surprises[known.searchsorted(keys)][codes])
+        predicted = np.bincount(text)
         perplexities.append(pa.array(np.exp(total / predicted), mask=predicted == 1))
     return from_block(
         docs,
@@ -177,5 +178,5 @@ def _block_perplexities(order: int, docs: pa.Table, model: pa.Table) -> pa.Table
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    """Every document's perplexity under a model of the well-labelled ones, and its verdict."""
     return score_quality(read_documents(spark, data_dir), trusted_ids(read_labels(spark, data_dir)))
