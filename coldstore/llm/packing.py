@@ -1,9 +1,11 @@
 """Packing of tokenized documents into training sequences, cutting only those that cannot fit."""
 
 import json
+import os
 from functools import cache, partial
 from math import ceil
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,9 @@ _PIECES = (
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
+
 _WORDS_PER_CALL = 256
 
 
@@ -120,12 +125,17 @@ def _pack_shard(definition: Broadcast, capacity: int, end_id: int, batches: Batc
 
 
 def _spaced_words(texts: Texts) -> Words:
-    """Cut before each space that leads a word. No token crosses such a cut or depends on it."""
+    """Cut before a space that leads a word, and between a letter and punctuation.
+
+    No token crosses such a cut or depends on what lies beyond it.
+    """
     data, bounds = flat_bytes(texts)
     leads_word = (data[:-1] == 32) & _BEGINS_WORD[data[1:]]
     last_bytes = bounds[1:] - 1
     leads_word[last_bytes[(last_bytes >= 0) & (last_bytes < len(leads_word))]] = False
-    return Words.cut(data, bounds, leads_word[1:])
+    is_cut = _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+    is_cut[:-1] |= leads_word[1:]
+    return Words.cut(data, bounds, is_cut)
 
 
 def _encoded(definition: str, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +163,8 @@ def _encoded(definition: str, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
 @cache
 def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and the bytes that each id stands for: one per character of its name."""
+    # A task has one core, on which the library's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
