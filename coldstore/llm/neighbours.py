@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from coldstore.llm.corpus import read_embeddings
 from coldstore.llm.dimension_scan import DimensionScan, squared_distances
-from coldstore.llm.storage import saved, shuffle_partitions
-from coldstore.llm.texts import as_lists, bounds_of
+from coldstore.llm.storage import saved
+from coldstore.llm.texts import as_lists
 from coldstore.llm.workers import Batches, map_batches
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
+_ROUTED = "list long, cell long, query_id array<long>, queries array<double>, radii array<double>"
+
 _ROWS_PER_BLOCK = 1024
 _CLUSTERING_PASSES = 10
 
@@ -38,7 +40,10 @@ class IndexSettings:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, count: int = 10, settings: IndexSettings = IndexSettings()
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int = 10,
+    settings: IndexSettings = IndexSettings(),
 ) -> DataFrame:
     """Each query's `count` nearest vectors found: `query_id`, `rank`, `vec_id` and exact `score`.
 
@@ -64,10 +69,12 @@ class VectorIndex:
         self._settings, context = settings, vectors.sparkSession.sparkContext
         lot = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) / (1 << 52)
         drawn = vectors.where(lot <= 2 * settings.sample_size / size).orderBy(lot, "vec_id")
-        self._sample = _matrix(drawn.limit(settings.sample_size).toArrow()["vector"].combine_chunks())
+        sample = drawn.limit(settings.sample_size).toArrow()
+        self._sample = _matrix(sample["vector"].combine_chunks())
         lists = max(min(isqrt(size), len(self._sample) // 8), 1)
         self._centroids = context.broadcast(_clustered(self._sample, lists))
-        self._scan = context.broadcast(DimensionScan.create(self._sample.shape[1], settings.significance))
+        scan = DimensionScan.create(self._sample.shape[1], settings.significance)
+        self._scan = context.broadcast(scan)
         schema = "vec_id long, vector array<double>, list long"
         listed = saved(map_batches(vectors, partial(_with_list, self._centroids), schema))
         self._sizes = np.zeros(lists, np.int64)
@@ -101,13 +108,11 @@ class VectorIndex:
 
     def _probe(self, queries: DataFrame, count: int, probes: int | None) -> DataFrame:
         """Candidates from the closest lists that can fill a result, or from the other `probes`."""
-        routed = partial(_routed, self._centroids, self._sizes, self._settings.cell_size, count, probes)
-        schema = "list long, cell long, query_id array<long>, queries array<double>, radii array<double>"
-        # Few bytes mean much work here, so the tasks must not be merged by size.
-        blocks = map_batches(queries, routed, schema).repartition(
-            shuffle_partitions(queries.sparkSession), "list", "cell"
-        )
-        pairs = blocks.join(self._cells, ["list", "cell"])
+        cell_size = self._settings.cell_size
+        route = partial(_routed, self._centroids, self._sizes, cell_size, count, probes)
+        # The planner takes routed queries to be as small as the queries, and would broadcast them.
+        cells = self._cells.hint("merge")
+        pairs = map_batches(queries, route, _ROUTED).join(cells, ["list", "cell"])
         schema = "query_id long, vec_id long, score double"
         return map_batches(pairs, partial(_candidates, self._scan, count), schema)
 
@@ -116,7 +121,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return (
-        rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+        rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
         .where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
         .groupBy("vec_id")
         .agg(F.min(vector).alias("vector"))
@@ -191,7 +196,8 @@ def _routed(
         in_turn = is_close if probes is None else ~is_close & (np.arange(len(sizes)) < probes)
         probed = np.zeros(order.shape, bool)
         np.put_along_axis(probed, order, in_turn, axis=1)
-        carried = {"query_id": rows["vec_id"].to_numpy(), "queries": vectors, "radii": rows["radius"].to_numpy()}
+        ids, radii = rows["vec_id"].to_numpy(), rows["radius"].to_numpy()
+        carried = {"query_id": ids, "queries": vectors, "radii": radii}
         for number in np.flatnonzero(probed.any(axis=0)):
             chosen = {name: values[probed[:, number]].ravel() for name, values in carried.items()}
             block = {name: as_lists(flat, [0, len(flat)]) for name, flat in chosen.items()}
