@@ -37,7 +37,7 @@ _TILE = ["circle", "low_block", "high_block"]
 def duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """Per `doc_id`: `n_shingles`, `component_id` (its group's smallest id) and whether it is `kept`.
+    """Per `doc_id`: `n_shingles`, `component_id` (its group's smallest id) and `kept`.
 
     Words lie between ASCII whitespace and are compared with A to Z in lower case. A text shorter
     than a shingle is one shingle. A null or wordless text has none and is a group of its own.
@@ -59,7 +59,7 @@ def duplicate_groups(
     )
     members = sketched.select("doc_id", "n_shingles", "set_hash")
     component = F.coalesce("root", "doc_id")
-    return join_lookup(members, saved(groups), ["set_hash"], "left").select(
+    return members.join(saved(groups), "set_hash", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -161,7 +161,7 @@ class _CircleSearch:
         )
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal probes and other members into blocks, and pair each block of probes with the rest."""
+        """Deal probes and other members into blocks, and pair each probe block with the rest."""
         probe, probing, resting = F.col("probe"), F.col("probing"), F.col("resting")
         blocks = members.groupBy("circle").agg(
             self._blocks(probe).alias("probing"),
@@ -203,8 +203,9 @@ def _circle_entries(originals: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("circle"))
         .where(F.col("holders") > 1)
     )
+    # Both sides are stored tables, so adaptive execution can split the join's hot values.
     shared = (
-        join_lookup(values, lists, ["value"])
+        values.join(lists, "value")
         .groupBy("doc_id", "n_shingles")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "value", "circle"))).alias("lists"),
