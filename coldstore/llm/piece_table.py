@@ -10,9 +10,12 @@ A merge is one number, with its rank above its byte position. Joining the bytes
 before all else, so bytes stand alone only where the character is no piece.
 """
 
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate
+from heapq import heappop, heappush
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +29,48 @@ RANK_SHIFT = 40
 POSITION_SHIFT = 24
 
 
+@dataclass(frozen=True)
+class Seams:
+    """Where a text can be cut into words without changing its ids.
+
+    `separable` says for each pair of bytes, as a 16-bit number, that nothing ever spans them. In a
+    run without such a pair, the seams depend on the `ranks` of the pieces. What follows a place can
+    move them only through a chain of pieces of rising rank, and so by no more than `reach` bytes.
+    """
+
+    separable: np.ndarray
+    ranks: dict[bytes, int]
+    reach: int
+
+    def within(self, run: bytes, longest: int) -> Iterator[int]:
+        """The fewest seams that leave no part of `run` above `longest` bytes."""
+        start, ends = 0, [0]
+        while len(run) - start > longest:
+            if ends[-1] < min(start + longest + self.reach, len(run)):
+                ahead = run[start : start + longest + 2 * self.reach].decode(errors="ignore")
+                ends = [start + end for end in _merged(ahead.encode(), self.ranks)[1]]
+            start = ends[bisect_right(ends, start + longest) - 1]
+            yield start
+
+
 @dataclass(frozen=True)
 class PieceTable:
     """Per `id`: the `piece` as bytes with plain spaces; its `merges` if encoding can give it."""
 
     rows: pa.Table
+    ranks: dict[bytes, int]
 
     def longest_piece(self) -> int:
         """The bytes in the longest piece."""
         return int(byte_lengths(self.rows["piece"]).max())
 
-    def separable_bytes(self) -> np.ndarray:
-        """For each pair of bytes, as a 16-bit number: whether no piece or character spans them."""
+    def seams(self) -> Seams:
+        """Where these pieces allow a text to be cut."""
         separable = np.ones((256, 256), bool)
         separable[:, 0x80:0xC0] = False
         data, _ = flat_bytes(self.rows["piece"], after=b"\xff")
         separable[data[:-1], data[1:]] = False
-        return separable.ravel()
+        return Seams(separable.ravel(), self.ranks, len(data))
 
 
 @cache
@@ -69,19 +97,35 @@ def load_piece_table(model_path: str) -> PieceTable:
             return {"piece": byte, "merges": None if byte in ranks else []}
         return {"piece": model.decode([number]).encode(), "merges": None}
 
-    return PieceTable(pa.Table.from_pylist([{"id": n, **row(n)} for n in range(len(model))]))
+    rows = [{"id": number, **row(number)} for number in range(len(model))]
+    return PieceTable(pa.Table.from_pylist(rows), ranks)
 
 
 def _merges(piece: bytes, ranks: dict[bytes, int]) -> list[int] | None:
     """The merges by which BPE forms the piece; None if it never does."""
-    cuts = list(accumulate((len(letter.encode()) for letter in piece.decode()), initial=0))
-    merges = [cut << POSITION_SHIFT for cut in cuts[:-1] if cut + 1 not in cuts]
-    while options := [
-        (ranks[piece[start:end]], cut)
-        for start, cut, end in zip(cuts, cuts[1:], cuts[2:], strict=False)
-        if piece[start:end] in ranks
-    ]:
-        rank, cut = min(options)
-        cuts.remove(cut)
-        merges.append((rank << RANK_SHIFT) + (cut << POSITION_SHIFT))
-    return sorted(merges) if len(cuts) == 2 else None
+    merges, ends = _merged(piece, ranks)
+    merges += [(0, place) for place, byte in enumerate(piece) if byte >= 0xC0]
+    numbers = sorted((rank << RANK_SHIFT) + (cut << POSITION_SHIFT) for rank, cut in merges)
+    return numbers if len(ends) == 1 else None
+
+
+def _merged(run: bytes, ranks: dict[bytes, int]) -> tuple[list[tuple[int, int]], list[int]]:
+    """The rank and place of each merge that BPE makes in `run`, and where its parts then end."""
+    cuts = list(accumulate((len(letter.encode()) for letter in run.decode()), initial=0))
+    following, preceding = dict(pairwise(cuts)), dict(pairwise(reversed(cuts)))
+    options, merges = [], []
+
+    def offer(cut: int) -> None:
+        if 0 < cut < len(run) and (rank := ranks.get(run[preceding[cut] : following[cut]])):
+            heappush(options, (rank, cut, preceding[cut], following[cut]))
+
+    for cut in cuts:
+        offer(cut)
+    while options:
+        rank, cut, start, end = heappop(options)
+        if (preceding.get(cut), following.get(cut)) == (start, end):
+            following[start], preceding[end] = following.pop(cut), preceding.pop(cut)
+            merges.append((rank, cut))
+            offer(start)
+            offer(end)
+    return merges, sorted(preceding)

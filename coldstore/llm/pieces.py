@@ -21,6 +21,7 @@ from coldstore.llm.piece_table import (
     RANK_SHIFT,
     SPACE_MARK,
     PieceTable,
+    Seams,
     load_piece_table,
 )
 from coldstore.llm.storage import Blocks, bucketed, from_block, shuffle_partitions
@@ -38,7 +39,7 @@ from coldstore.llm.texts import (
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 32 << 20
 
-# The fold is quadratic in a word's length, so an unbroken run is cut after this many bytes.
+# The fold is quadratic in a word's length, so a run of more bytes is cut between two pieces.
 LONGEST_WORD = 512
 
 # An edge of the lattice is one number, laid out like a merge: its end in place of the rank, then
@@ -53,19 +54,18 @@ def encode_pieces(
 ) -> DataFrame:
     """Per row: `doc_id`, `text`, and the `ids` of the whole text under a SentencePiece BPE model.
 
-    The ids are those of the SentencePiece library, which also reads U+2581 as a space. They may
-    differ, and still decode to the text, only at the cuts in a run of over LONGEST_WORD bytes that
-    has no natural one. A null text has null ids and an empty text none. Repeated rows and rows
-    without an id are encoded like any other. Other columns are ignored.
+    The ids are those of the SentencePiece library, which also reads U+2581 as a space. A null text
+    has null ids and an empty text none. Repeated rows and rows without an id are encoded like any
+    other. Other columns are ignored.
     """
     table = load_piece_table(model_path or tokenizer_file(DEFAULT_MODEL))
-    blocks, separable = Blocks(id_and_text(docs), block_bytes), table.separable_bytes()
-    words = blocks.each(partial(_block_vocabulary, separable), "block long, code int, word string")
+    blocks, seams = Blocks(id_and_text(docs), block_bytes), table.seams()
+    words = blocks.each(partial(_block_vocabulary, seams), "block long, code int, word string")
     words = words.repartition(shuffle_partitions(docs.sparkSession), "word")
     words = bucketed(words, "word")
     return blocks.each_with(
         words.join(encode_words(words, table).hint("merge"), "word").drop("word"),
-        partial(_block_ids, separable),
+        partial(_block_ids, seams),
         "doc_id long, text string, ids array<int>",
     )
 
@@ -149,34 +149,32 @@ def _state(best: Column, leader: Column) -> Column:
     return F.struct(best.alias("best"), leader.alias("leader"))
 
 
-def _words(texts: Texts, separable: np.ndarray) -> Words:
+def _words(texts: Texts, seams: Seams) -> Words:
     spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE_MARK, " "), " ")
     data, bounds = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
-    is_cut = separable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+    is_cut = seams.separable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     is_cut[bounds[(bounds > 0) & (bounds < len(data))] - 1] = True
     edges = np.concatenate([[0], np.flatnonzero(is_cut) + 1, [len(data)]])
     for run in np.flatnonzero(np.diff(edges) > LONGEST_WORD):
-        for cut in range(edges[run] + LONGEST_WORD, edges[run + 1], LONGEST_WORD):
-            while data[cut] & 0xC0 == 0x80:
-                cut -= 1
-            is_cut[cut - 1] = True
+        for cut in seams.within(data[edges[run] : edges[run + 1]].tobytes(), LONGEST_WORD):
+            is_cut[edges[run] + cut - 1] = True
     return Words.cut(data, bounds, is_cut)
 
 
-def _block_words(docs: pa.Table, separable: np.ndarray) -> list[Words]:
-    return with_one_vocabulary([_words(part["text"], separable) for part in sliced([docs])])
+def _block_words(docs: pa.Table, seams: Seams) -> list[Words]:
+    return with_one_vocabulary([_words(part["text"], seams) for part in sliced([docs])])
 
 
-def _block_vocabulary(separable: np.ndarray, docs: pa.Table) -> pa.Table:
-    words = _block_words(docs, separable)[0].vocabulary.cast(pa.string())
+def _block_vocabulary(seams: Seams, docs: pa.Table) -> pa.Table:
+    words = _block_words(docs, seams)[0].vocabulary.cast(pa.string())
     return from_block(docs, code=np.arange(len(words), dtype=np.int32), word=words)
 
 
-def _block_ids(separable: np.ndarray, docs: pa.Table, lexicon: pa.Table) -> pa.Table:
+def _block_ids(seams: Seams, docs: pa.Table, lexicon: pa.Table) -> pa.Table:
     by_code = lexicon.sort_by("code")["ids"].combine_chunks()
     word_ids, word_bounds = by_code.flatten().to_numpy(), bounds_of(by_code.value_lengths())
     encoded = []
-    for part, words in zip(sliced([docs]), _block_words(docs, separable), strict=True):
+    for part, words in zip(sliced([docs]), _block_words(docs, seams), strict=True):
         ids = as_lists(*spelled_out(words, word_ids, word_bounds))
         ids = pc.if_else(part["text"].is_valid(), ids, pa.scalar(None, ids.type))
         encoded.append(part.select(["doc_id", "text"]).append_column("ids", ids))

@@ -46,6 +46,14 @@ def test_odd_rows_and_unbroken_runs_come_back(spark):
     assert {row.text: row.ids for row in decoded if not row.text} == {None: None, "": []}
 
 
+def test_unbroken_runs_get_the_library_s_ids(spark, library):
+    random = Random(1)
+    texts = ["b" + "a" * 500_000, "x" + " " * 5001, "=" * 2999, "the" * 700, "ко" * 999]
+    texts += ["".join(random.choices(letters, k=3000)) for letters in ("aeinrst", "aeé", "аеонт")]
+    encoded = encode_pieces(corpus(spark, enumerate(texts))).drop("text").collect()
+    assert [row.ids for row in sorted(encoded)] == library.encode(texts)
+
+
 def test_decoding_control_ids_nulls_and_broken_bytes(spark, library):
     hello, lone_byte = library.encode("Hello"), library.piece_to_id("<0xE2>")
     ids = frame(spark, "ids array<int>", [([1, *hello, None, 2],), ([*hello, lone_byte],)])
