@@ -4,6 +4,9 @@ The model predicts bytes, so it needs no tokenizer and has no unknown words in a
 fall into two halves by hash, each half's trusted texts train one model, and every text is scored by
 the other half's. Trusted documents thus get no advantage, and their perplexities show fairly what
 good text in their language looks like.
+
+The model remembers only a few bytes, so one good word said over and over never surprises it. A low
+perplexity therefore counts only if most of the n-grams behind it are no *echo* of one just before.
 """
 
 from dataclasses import dataclass
@@ -31,6 +34,9 @@ BLOCK_BYTES = 32 << 20
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xff", b"\xfe"
 
+# An n-gram is an echo if the same text had it at most this many bytes earlier.
+ECHO_BYTES = 32
+
 _OTHER_HALF = 1 << MODEL_SHIFT
 
 
@@ -41,12 +47,16 @@ class Threshold:
     The quantile is that of the language's trusted texts' perplexities, or of all its texts' if it
     has fewer than `min_trusted`. By itself it would always reject some good text, and mostly short
     text, where a single rare word moves the perplexity a long way.
+
+    The share of echoes may exceed its own such quantile by `echo_room` of the way from there to 1.
+    With a room of 1, the perplexity alone decides.
     """
 
     quantile: float = 0.9
     tolerance: float = 1.1
     leeway: float = 12.0
     min_trusted: int = 5
+    echo_room: float = 0.5
 
 
 def score_quality(
@@ -56,12 +66,12 @@ def score_quality(
     threshold: Threshold = Threshold(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Per row: `doc_id`, `lang`, `trusted`, `perplexity`, its limit `max_perplexity`, and `kept`.
+    """Per row: `doc_id`, `lang`, `trusted`, `perplexity`, `max_perplexity`, `echo` and `kept`.
 
     The model learns from all documents whose `doc_id` is in `trusted`. A null or empty text has no
-    perplexity and is not kept. A null language is a language of its own. Without trusted text all
-    bytes are equally likely, and every other text is kept. Repeated rows and rows without an id are
-    scored like any other. Columns but `doc_id`, `text` and `lang` are ignored.
+    perplexity or echo and is not kept. A null language is a language of its own. Without trusted
+    text all bytes are equally likely, and only echoes reject a text. Repeated rows and rows without
+    an id are scored like any other. Columns but `doc_id`, `text` and `lang` are ignored.
     """
     return _verdicts(docs, trusted, order, threshold, block_bytes).drop("row_hash")
 
@@ -100,12 +110,14 @@ def _verdicts(
     # A language's key is never null, so documents without a language find their limit too.
     scored = scored.withColumn("language", F.to_json(F.array("lang")))
     factor = threshold.tolerance + threshold.leeway / F.sqrt("predicted")
-    is_good = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))
+    is_fluent = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))
+    is_varied = 1 - F.col("echo") >= (1 - threshold.echo_room) * (1 - F.col("usual_echo"))
+    measures = ["perplexity", "max_perplexity", "echo"]
     return (
         join_lookup(scored, saved(_quantiles(scored, threshold)), ["language"])
-        .withColumn("max_perplexity", factor * F.col("quantile"))
-        .withColumn("kept", is_good)
-        .select("doc_id", "lang", "trusted", "perplexity", "max_perplexity", "kept", "row_hash")
+        .withColumn("max_perplexity", factor * F.col("usual_perplexity"))
+        .withColumn("kept", is_fluent & is_varied)
+        .select("doc_id", "lang", "trusted", *measures, "kept", "row_hash")
     )
 
 
@@ -123,17 +135,20 @@ def _perplexities(blocks: Blocks, trusted_rows: DataFrame, order: int) -> DataFr
     return blocks.each_with(
         grams.select("block", "key").join(model, "key"),
         partial(_block_perplexities, order),
-        "block long, row int, predicted long, perplexity double",
+        "block long, row int, predicted long, perplexity double, echo double",
     )
 
 
 def _quantiles(scored: DataFrame, threshold: Threshold) -> DataFrame:
-    of_trusted = F.when(F.col("trusted"), F.col("perplexity"))
-    quantile = F.when(
-        F.count(of_trusted) >= threshold.min_trusted,
-        F.percentile_approx(of_trusted, threshold.quantile),
-    ).otherwise(F.percentile_approx("perplexity", threshold.quantile))
-    return scored.groupBy("language").agg(quantile.alias("quantile"))
+    def usual(measure: str) -> Column:
+        of_trusted = F.when(F.col("trusted"), F.col(measure))
+        quantile = F.when(
+            F.count(of_trusted) >= threshold.min_trusted,
+            F.percentile_approx(of_trusted, threshold.quantile),
+        ).otherwise(F.percentile_approx(measure, threshold.quantile))
+        return quantile.alias(f"usual_{measure}")
+
+    return scored.groupBy("language").agg(usual("perplexity"), usual("echo"))
 
 
 def _grams(docs: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,21 +177,32 @@ def _block_counts(order: int, docs: pa.Table, trusted: pa.Table) -> pa.Table:
 
 
 def _block_perplexities(order: int, docs: pa.Table, model: pa.Table) -> pa.Table:
-    model, perplexities = model.sort_by("key"), []
+    model, perplexities, echoes = model.sort_by("key"), [], []
     known, surprises = model["key"].to_numpy(), model["surprise"].to_numpy()
     for part in sliced([docs]):
         keys, codes, text = _grams(part, order)
         total = np.bincount(text, surprises[known.searchsorted(keys)][codes])
         predicted = np.bincount(text)
         perplexities.append(pa.array(np.exp(total / predicted), mask=predicted == 1))
+        is_echo = _seen_just_before(text * len(keys) + codes)
+        echoed = np.bincount(text[is_echo], minlength=len(part))
+        echoes.append(pa.array(echoed / predicted, mask=predicted == 1))
     return from_block(
         docs,
         row=docs["row"],
         predicted=byte_lengths(docs["text"]) + len(END),
         perplexity=pa.concat_arrays(perplexities),
+        echo=np.concatenate(echoes),
     )
 
 
+def _seen_just_before(values: np.ndarray) -> np.ndarray:
+    seen = np.zeros(len(values), bool)
+    for lag in range(1, ECHO_BYTES + 1):
+        seen[lag:] |= values[lag:] == values[:-lag]
+    return seen
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the well-labelled ones, and its verdict."""
     return score_quality(read_documents(spark, data_dir), trusted_ids(read_labels(spark, data_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coldstore.llm.corpus import read_labels
 from coldstore.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts
 from coldstore.llm.quality import (
+    ECHO_BYTES,
     END,
     START,
     Threshold,
@@ -76,7 +77,7 @@ def test_good_documents_of_the_sample_corpus_stay_and_junk_goes(spark, data_root
     data_dir = str(data_root / "sf0.01")
     rows = quality_scores(spark, data_dir).join(read_labels(spark, data_dir), "doc_id").toPandas()
     assert rows.kept[rows.quality == 1].mean() > 0.99
-    assert rows.kept[rows.quality == 0].mean() < 0.15
+    assert rows.kept[rows.quality == 0].mean() < 0.03
 
 
 def test_each_language_has_its_own_limit(spark):
@@ -88,6 +89,22 @@ def test_each_language_has_its_own_limit(spark):
     assert dict(kept.collect()) == {"xx": 10, "yy": 10}
 
 
+def test_a_loop_of_good_words_goes_although_it_surprises_nobody(spark):
+    # The last two texts stutter on purpose.
+    texts = [*(prose(n, 100) for n in range(40)), "lolo " * 200, "bako nera lima " * 60]
+    docs = corpus(spark, enumerate(texts)).withColumn("lang", F.lit("xx"))
+    rows = sorted(score_quality(docs, docs.where("doc_id < 40")).collect())
+
+    def echo(text):
+        grams = grams_of(text, 5)
+        seen = [gram in grams[max(n - ECHO_BYTES, 0) : n] for n, gram in enumerate(grams)]
+        return sum(seen) / len(seen)
+
+    assert [row.echo for row in rows] == pytest.approx([echo(text) for text in texts])
+    assert all(row.perplexity <= row.max_perplexity for row in rows)
+    assert [row.doc_id for row in rows if not row.kept] == [40, 41]
+
+
 def test_odd_rows_null_languages_and_junk(spark):
     # The last text is corrupted on purpose.
     good = [(n, prose(n, 100)) for n in range(10, 50)]
