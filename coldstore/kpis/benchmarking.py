@@ -77,7 +77,7 @@ def rank_store_months(kpis: DataFrame, stores: DataFrame) -> DataFrame:
     `uptime_percentage` relates the month's runtime to a single week, so it can exceed 100.
     """
     best = kpis.agg(F.min("energy_per_sqm")).scalar()
-    ranked = with_rank(kpis, "energy_per_sqm", "efficiency_rank")
+    ranked = with_rank(kpis, "energy_per_sqm", "efficiency_rank", spread_by=STORE)
     return ranked.join(stores, STORE).select(
         STORE,
         "report_month",
@@ -141,7 +141,8 @@ def month_on_month(kpis: DataFrame) -> DataFrame:
     follows = F.lag("report_month").over(history) == F.add_months("report_month", -1)
     previous = F.when(follows, F.lag("energy_per_sqm").over(history))
     previous_rank = F.when(follows, F.lag("month_rank").over(history))
-    return with_rank(measured, "energy_per_sqm", "month_rank", ["report_month"]).withColumns(
+    ranked = with_rank(measured, "energy_per_sqm", "month_rank", ["report_month"], spread_by=STORE)
+    return ranked.withColumns(
         {
             "previous_energy_per_sqm": previous,
             "change_pct": F.try_divide((F.col("energy_per_sqm") - previous) * 100, previous),

@@ -34,18 +34,24 @@ def running_total(
     return _continue_blocks(blocked, offsets, keys, order, amount, name)
 
 
-def with_rank(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    rows: DataFrame, value: str, name: str, within: Sequence[str] = (), *, spread_by: str
+) -> DataFrame:
     """Add `name`: one plus the number of rows in the group with a smaller `value`.
 
-    Ties share a rank and nulls are smallest. Ties are counted before anything is sorted, so a
-    value that very many rows share costs no more than any other.
+    Ties share a rank and nulls are smallest. Ties are counted before anything is sorted, and
+    fetch their rank in different tasks by the hash of the column `spread_by`. A value that very
+    many rows share thus costs no more than any other.
     """
-    block = magnitude_block(value)
-    tallies = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
-    ranks = running_total(tallies, within, value, block, "_ties", "_through").select(
-        *within, value, (F.col("_through") - F.col("_ties") + 1).alias(name)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    tallies = salted.groupBy(*within, value).agg(
+        F.count("*").alias("_ties"), F.collect_set("_salt").alias("_salts")
     )
-    ranked = rows.join(ranks, [*within, value], "left")
+    rank = (F.col("_through") - F.col("_ties") + 1).alias(name)
+    totals = running_total(tallies, within, value, magnitude_block(value), "_ties", "_through")
+    ranks = totals.select(*within, value, rank, F.explode_outer("_salts").alias("_salt"))
+    ranked = salted.join(ranks, [*within, value, "_salt"], "left")
     return ranked.select(*rows.columns, F.coalesce(name, F.lit(1)).alias(name))
 
 

@@ -18,6 +18,9 @@ from coldstore.operators.sizes import fits_broadcast
 # A stream cannot be counted in advance, so each of its keys is spread over this many tasks.
 STREAM_SALTS = 32
 
+# A tile of a many-to-many join has about this many rows of each side at most.
+TILE_ROWS = 2000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -47,6 +50,29 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(
+    one: DataFrame, other: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join of distinct rows in which a key may be crowded on either side, or on both.
+
+    Such a key's rows are dealt by hash into blocks, and each two blocks meet in a tile of their
+    own. All other rows are shuffled once, as in a plain join. The keys are read twice.
+    """
+    keys, sides = list(keys), {"_down": one, "_across": other}
+    marked = (rows.select(*keys, F.lit(axis).alias("_axis")) for axis, rows in sides.items())
+    blocks = (F.ceil(F.count_if(F.col("_axis") == axis) / tile_rows).alias(axis) for axis in sides)
+    grids = DataFrame.union(*marked).groupBy(keys).agg(*blocks)
+    crowded = materialize(grids.where(F.col("_down") * F.col("_across") > 1))
+
+    def tiled(own: str, opposite: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*sides[own].columns), F.coalesce(own, F.lit(1)))
+        partners = F.sequence(F.lit(0), F.coalesce(opposite, F.lit(1)) - 1)
+        sized = join_lookup(sides[own], crowded, keys, "left")
+        return sized.withColumn(own, block).withColumn(opposite, F.explode(partners))
+
+    return tiled("_down", "_across").join(tiled("_across", "_down"), [*keys, *sides]).drop(*sides)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill over half a shuffle partition, with the pieces (`_salts`) each needs.
 

@@ -75,7 +75,7 @@ def start_board(reports: DataFrame, warehouse: Warehouse, pace: Pace = CATCH_UP)
 def ranked_board(statements: DataFrame, stores: DataFrame) -> DataFrame:
     """The statements with their store's cabinet type and their rank within the month."""
     return (
-        with_rank(statements, "energy_per_sqm", "month_rank", within=["report_month"])
+        with_rank(statements, "energy_per_sqm", "month_rank", ["report_month"], spread_by=STORE)
         .join(stores, STORE, "left")
         .select(STORE, "report_month", "report_id", "energy_per_sqm", "cabinet_type", "month_rank")
     )

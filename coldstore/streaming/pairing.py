@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldstore.functions.clock import minute_number, minute_start
 from coldstore.gateways.buffers import CONTROLLER_RECORDS, RECORD_KEY, split_messages
 from coldstore.gateways.meter_frames import METER_READINGS, decode_frames
-from coldstore.operators.joins import join_lookup
+from coldstore.operators.joins import join_lookup, tiled_join
 from coldstore.operators.reuse import working_copy
 from coldstore.sources.definitions import Field, TableDefinition
 from coldstore.sources.feeds import GATEWAY_MESSAGES, METER_FRAMES
@@ -40,9 +40,14 @@ _MEETING = [STORE, "gateway_id", "minute"]
 
 
 def pair(records: DataFrame, frames: DataFrame) -> DataFrame:
-    """Each record with each frame of its minute and gateway; gateways split a hub's rows."""
-    by_minute, polled = _with_minute(records, "timestamp_utc"), _with_minute(frames, "polled_at")
-    return by_minute.join(polled, _MEETING).select(COMBINED_READINGS.columns)
+    """Each record with each frame of its minute and gateway.
+
+    A stopped clock can put any number of either into one minute, which is then split over tasks.
+    """
+    needed = {*_MEETING, *COMBINED_READINGS.columns}
+    halves = _with_minute(records, "timestamp_utc"), _with_minute(frames, "polled_at")
+    narrow = (half.select([name for name in half.columns if name in needed]) for half in halves)
+    return tiled_join(*narrow, _MEETING).select(COMBINED_READINGS.columns)
 
 
 def start_pairing(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldstore.operators import sizes
 from coldstore.operators.cumulative import exact_median, running_total, with_rank
-from coldstore.operators.joins import hot_keys, join_lookup, salted_join, unseen
+from coldstore.operators.joins import hot_keys, join_lookup, salted_join, tiled_join, unseen
 from coldstore.operators.look_back import LookBack
 from coldstore.operators.picking import first_per_key, last_per_key, nulls_last
 from coldstore.operators.rolling import with_rolling_mean
@@ -60,6 +60,29 @@ def test_copies_in_a_single_file_are_spread_too(spark, tmp_path, no_broadcasts,
     assert max(task_sizes) < 60_000 / 5
 
 
+def test_a_tiled_join_equals_a_plain_one(spark):
+    def side(name, counts):
+        rows = [(key, number) for key, count in counts.items() for number in range(count)]
+        return frame(spark, f"key string, {name} int", rows)
+
+    one = side("x", {"both": 40, "first": 50, "second": 2, "few": 3, "alone": 30, None: 30})
+    other = side("y", {"both": 35, "first": 1, "second": 60, "few": 2, None: 30})
+    tiled, plain = tiled_join(one, other, ["key"], tile_rows=8), one.join(other, "key")
+    assert tiled.columns == plain.columns
+    assert Counter(tiled.collect()) == Counter(plain.collect())
+
+
+@pytest.mark.parametrize("counts", [(300, 200), (1, 60_000), (60_000, 1)])
+def test_a_crowded_key_is_tiled_over_several_tasks(spark, no_broadcasts, configure, counts):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.enabled", "false")
+    one, other = (spark.range(count).selectExpr("0 AS key", f"id AS n{count}") for count in counts)
+    joined = tiled_join(one, other, ["key"], tile_rows=20)
+    task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 60_000
+    assert max(task_sizes) < 60_000 / 10
+
+
 def test_a_salt_is_a_file_position_only_where_that_is_stable(spark, tmp_path):
     def salts(rows):
         return [row.salt for row in with_origin(rows.coalesce(1), "salt").collect()]
@@ -117,10 +140,20 @@ def test_ranks_count_the_smaller_values(spark, within):
         peers = [x for k, x in rows if k == key or not within]
         return 1 if value is None else 1 + sum(x is None or x < value for x in peers)
 
-    found = with_rank(frame(spark, "key string, x double", rows), "x", "rank", within)
+    data = frame(spark, "id int, key string, x double", [(n, *row) for n, row in enumerate(rows)])
+    found = with_rank(data, "x", "rank", within, spread_by="id").drop("id")
     assert_same_rows(found.collect(), [(key, x, rank(key, x)) for key, x in rows])
 
 
+def test_tied_rows_fetch_their_rank_in_several_tasks(skewed, no_broadcasts, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.enabled", "false")
+    ranked = with_rank(skewed, "key", "rank", spread_by="id")
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("rank") == 1)).collect()
+    assert sum(tied for _, tied in tasks) == skewed.where("key = 0").count()
+    assert max(tied for _, tied in tasks) < 20_000 / 4
+
+
 def test_medians_are_exact(spark):
     random = Random(4)
     pool = [*EXTREMES, *(random.gauss(2.5, 0.01) for _ in range(40))]
