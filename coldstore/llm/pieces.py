@@ -37,7 +37,9 @@ from coldstore.llm.texts import (
 )
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-BLOCK_BYTES = 32 << 20
+
+# A task needs about seven times its block in memory. Smaller blocks ask for more words in all.
+BLOCK_BYTES = 16 << 20
 
 # The fold is quadratic in a word's length, so a run of more bytes is cut between two pieces.
 LONGEST_WORD = 512
@@ -62,9 +64,11 @@ def encode_pieces(
     blocks, seams = Blocks(id_and_text(docs), block_bytes), table.seams()
     words = blocks.each(partial(_block_vocabulary, seams), "block long, code int, word string")
     words = words.repartition(shuffle_partitions(docs.sparkSession), "word")
-    words = bucketed(words, "word")
+    words = bucketed(words, "word", sort=True)
+    narrowest = "array<short>" if table.rows.num_rows <= 1 << 15 else "array<int>"
+    lexicon = encode_words(words, table).withColumn("ids", F.col("ids").cast(narrowest))
     return blocks.each_with(
-        words.join(encode_words(words, table).hint("merge"), "word").drop("word"),
+        words.join(lexicon.hint("merge"), "word").drop("word"),
         partial(_block_ids, seams),
         "doc_id long, text string, ids array<int>",
     )
@@ -172,8 +176,8 @@ def _block_vocabulary(seams: Seams, docs: pa.Table) -> pa.Table:
 
 def _block_ids(seams: Seams, docs: pa.Table, lexicon: pa.Table) -> pa.Table:
     by_code = lexicon.sort_by("code")["ids"].combine_chunks()
-    word_ids, word_bounds = by_code.flatten().to_numpy(), bounds_of(by_code.value_lengths())
-    encoded = []
+    word_ids = by_code.flatten().cast(pa.int32()).to_numpy()
+    word_bounds, encoded = bounds_of(by_code.value_lengths()), []
     for part, words in zip(sliced([docs]), _block_words(docs, seams), strict=True):
         ids = as_lists(*spelled_out(words, word_ids, word_bounds))
         ids = pc.if_else(part["text"].is_valid(), ids, pa.scalar(None, ids.type))

@@ -32,15 +32,17 @@ def saved(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def bucketed(rows: DataFrame, key: str) -> DataFrame:
+def bucketed(rows: DataFrame, key: str, sort: bool = False) -> DataFrame:
     """Like `saved`, but in buckets, so that grouping or joining by `key` needs no shuffle.
 
     Each task writes a file per bucket that it has rows for, so deal the rows by `key` beforehand.
+    With `sort`, files are in order of `key`, in which long and repeated keys compress far better.
     """
     spark, table = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key)
     with _releasing_shuffles(spark):
-        rows.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key).saveAsTable(
+        (writer.sortBy(key) if sort else writer).saveAsTable(
             table, format="parquet", compression="zstd", path=f"{scratch_folder(spark)}/rows"
         )
     stored = spark.table(table)
