@@ -19,6 +19,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from coldstore.llm.texts import byte_lengths, flat_bytes
@@ -33,15 +34,26 @@ POSITION_SHIFT = 24
 class Seams:
     """Where a text can be cut into words without changing its ids.
 
-    `separable` says for each pair of bytes, as a 16-bit number, that nothing ever spans them. In a
-    run without such a pair, the seams depend on the `ranks` of the pieces. What follows a place can
-    move them only through a chain of pieces of rising rank, and so by no more than `reach` bytes.
+    `separable` says for each pair of bytes, as a 16-bit number, that nothing ever spans them. One
+    byte tells little of a longer character, so the pairs with one that do occur in a piece are
+    listed as `joinable`.
+
+    In a run without such a seam, the seams depend on the `ranks` of the pieces. What follows a
+    place can move them only through a chain of pieces of rising rank, so within `reach` bytes.
     """
 
     separable: np.ndarray
+    joinable: pa.Array
     ranks: dict[bytes, int]
     reach: int
 
+    def between(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes of valid UTF-8: whether no piece can span them."""
+        is_seam = self.separable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        places, pairs = _wide_pairs(data)
+        is_seam[places] = ~pc.is_in(pairs, self.joinable).to_numpy(zero_copy_only=False)
+        return is_seam
+
     def within(self, run: bytes, longest: int) -> Iterator[int]:
         """The fewest seams that leave no part of `run` above `longest` bytes."""
         start, ends = 0, [0]
@@ -70,7 +82,8 @@ class PieceTable:
         separable[:, 0x80:0xC0] = False
         data, _ = flat_bytes(self.rows["piece"], after=b"\xff")
         separable[data[:-1], data[1:]] = False
-        return Seams(separable.ravel(), self.ranks, len(data))
+        _, pairs = _wide_pairs(np.frombuffer(b"\xff".join(self.ranks), np.uint8))
+        return Seams(separable.ravel(), pc.unique(pairs), self.ranks, len(data))
 
 
 @cache
@@ -101,6 +114,15 @@ def load_piece_table(model_path: str) -> PieceTable:
     return PieceTable(pa.Table.from_pylist(rows), ranks)
 
 
+def _wide_pairs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters meet that are not both ASCII, and up to two bytes of each as a number."""
+    places = np.flatnonzero(((data[:-1] | data[1:]) > 127) & (data[1:] & 0xC0 != 0x80))
+    around = data.take(places[:, None] + np.arange(-1, 3), mode="clip")
+    around[:, 0] *= around[:, 1] > 127
+    around[:, 3] *= around[:, 2] > 127
+    return places, around.view(np.uint32).ravel()
+
+
 def _merges(piece: bytes, ranks: dict[bytes, int]) -> list[int] | None:
     """The merges by which BPE forms the piece; None if it never does."""
     merges, ends = _merged(piece, ranks)

@@ -156,7 +156,7 @@ def _state(best: Column, leader: Column) -> Column:
 def _words(texts: Texts, seams: Seams) -> Words:
     spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE_MARK, " "), " ")
     data, bounds = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
-    is_cut = seams.separable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+    is_cut = seams.between(data)
     is_cut[bounds[(bounds > 0) & (bounds < len(data))] - 1] = True
     edges = np.concatenate([[0], np.flatnonzero(is_cut) + 1, [len(data)]])
     for run in np.flatnonzero(np.diff(edges) > LONGEST_WORD):
